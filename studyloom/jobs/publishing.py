@@ -1,0 +1,44 @@
+"""What all jobs share: writing independent outputs side by side, and the run log."""
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+from studyloom.sources.folders import Folder
+from studyloom.sources.stored import StoredTable
+
+PREVIEW_ROWS = 10
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that one's last tasks do not leave the cluster idle.
+
+    Returns their results in order. A failure is raised once the other steps have ended.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
+def write_run_log(
+    folder: Folder,
+    metrics: DataFrame,
+    *,
+    inputs: Sequence[str],
+    outputs: Sequence[str],
+    columns: Sequence[str],
+    preview: DataFrame | None = None,
+) -> DataFrame:
+    """Store a job's quality metrics, noting when it ran, on what, and a few of its rows."""
+    return StoredTable(folder).replace(
+        metrics,
+        run_at=datetime.now(UTC).isoformat(timespec="seconds"),
+        inputs=list(inputs),
+        outputs=list(outputs),
+        columns=list(columns),
+        preview=[] if preview is None else [row.asDict() for row in preview.take(PREVIEW_ROWS)],
+    )
