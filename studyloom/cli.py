@@ -131,7 +131,11 @@ def _ask(domains: Domains, _output: None, options: Options) -> DataFrame:
 
 
 def _published(spark: SparkSession, path: str | None) -> DataFrame | None:
-    return None if path is None else StoredTable(Folder(spark, path)).read()
+    """A table that one of the jobs published, or plain Parquet from elsewhere."""
+    if path is None:
+        return None
+    table = StoredTable(Folder(spark, path))
+    return table.read() if table.exists() else spark.read.parquet(path)
 
 
 def _show_log(folder: Folder) -> DataFrame:
@@ -167,7 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--stop-after", type=int, choices=range(1, 7), help="end the run after this step")
     add = command("disposition", _disposition, codes=True)
     add("--skip-day-zero", action="store_true", help="count the day before day 1 as day -1")
-    add("--legacy-missing-reasons", action="store_true", help="code missing reasons as old runs did")
+    add("--legacy-missing-reasons", action="store_true", help="give missing reasons a code too")
     add = command("subject-level", _subject_level, codes=True)
     add("--disposition", metavar="TABLE", help="a published disposition table (default: the forms)")
     add = command("safety-report", _safety_report)

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studyloom.concurrency import run_together
 from studyloom.conventions import KEYWORD_RULES, CohortFilter, KeywordRule
 from studyloom.functions.columns import is_filled
 from studyloom.functions.filter_specs import filter_spec_json
-from studyloom.jobs.publishing import run_together
 from studyloom.plans import cohorts as plans
 from studyloom.plans.routing import ROUTE_COLUMNS, route_questions, validate_filter_specs
 from studyloom.sources.domains import Domains
@@ -22,13 +22,17 @@ EXPORT, FILTERS, LISTS, ANSWERS = "adae_csv", "question_filters", "cohort_lists"
 SPEC_COUNTS, REJECTED_SPECS = "filter_spec_counts", "filter_specs_quarantine"
 
 
-def question_filters(questions: DataFrame, rules: Sequence[KeywordRule] = KEYWORD_RULES) -> DataFrame:
+def question_filters(
+    questions: DataFrame, rules: Sequence[KeywordRule] = KEYWORD_RULES
+) -> DataFrame:
     """Each question's filter, both as columns and as JSON."""
     routed = route_questions(questions, rules)
     return routed.select("question_id", *ROUTE_COLUMNS, filter_spec_json().alias("spec_json"))
 
 
-def run(domains: Domains, output: Folder, rules: Sequence[KeywordRule] = KEYWORD_RULES) -> DataFrame:
+def run(
+    domains: Domains, output: Folder, rules: Sequence[KeywordRule] = KEYWORD_RULES
+) -> DataFrame:
     """Publish every question's filter and answer, and the full list of each cohort asked for.
 
     The answers come from a CSV export of the events that is published with them, so that anyone
@@ -49,7 +53,8 @@ def ask(
 ) -> DataFrame:
     """Answer a few questions on the spot. ``question_id`` counts them from 1."""
     schema = "question_id bigint, question string"
-    routed = route_questions(literal_table(adae.sparkSession, enumerate(questions, 1), schema), rules)
+    asked = literal_table(adae.sparkSession, enumerate(questions, 1), schema)
+    routed = route_questions(asked, rules)
     lists = _lists_asked_for(routed, adae.where(is_filled("usubjid")))
     return plans.answer_questions(routed, lists)
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.jobs.publishing import PREVIEW_ROWS, run_together, write_run_log
+from studyloom.concurrency import run_together
+from studyloom.jobs.run_log import PREVIEW_ROWS, write_run_log
 from studyloom.operators.joins import join_null_safe
 from studyloom.operators.ordering import top_k
 from studyloom.operators.profiling import profile_dataset
@@ -25,8 +26,8 @@ def load_dictionary(domains: Domains) -> DataFrame:
 
 def load_records(domains: Domains, null_matches: bool = False) -> DataFrame:
     """The disposition records of all raw forms, before study day and numbering."""
-    dictionary = load_dictionary(domains)
-    return disposition_records(domains["ds_raw"], dictionary, null_matches=null_matches)
+    forms, *terminology = domains.load("ds_raw", "study_ct", "manual_map")
+    return disposition_records(forms, build_dictionary(*terminology), null_matches=null_matches)
 
 
 def publish_table(

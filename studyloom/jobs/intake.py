@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studyloom.concurrency import run_together
 from studyloom.jobs.disposition import load_dictionary
-from studyloom.jobs.publishing import run_together
 from studyloom.plans import quality, vitals
 from studyloom.plans.disposition import form_findings
-from studyloom.sources.domains import Domains, load_domain
+from studyloom.sources.domains import Domains
 from studyloom.sources.folders import Folder
 from studyloom.sources.schemas import source_name, standard_name
 from studyloom.sources.stored import CsvTable, StoredTable
@@ -25,12 +25,13 @@ def _publish_checked(checked: DataFrame, folder: Folder) -> DataFrame:
 def validate_domains(domains: Domains, output: Folder) -> DataFrame:
     """Split exposure, vital signs and events into passing and quarantined rows, and count them.
 
-    Rows are kept whole, undeclared columns included.
+    Rows are kept whole, undeclared columns included. One of those that is itself called ``status``
+    or ``outcome`` gets the prefix ``source_``.
     """
     dm = domains["dm"]
+    clashes = {name: f"source_{name}" for name in ("status", "outcome")}
     tables = {
-        name: load_domain(domains.spark, domains.root, name, keep_extra=True)
-        for name in quality.DATE_COLUMNS
+        name: domains.whole(name).withColumnsRenamed(clashes) for name in quality.DATE_COLUMNS
     }
 
     def publish(name: str) -> DataFrame:

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studyloom.concurrency import run_together
 from studyloom.conventions import HIGH_DOSE_ARM, LOW_DOSE_ARM, PLACEBO_ARM
 from studyloom.functions.cells import EMPTY_CELL
 from studyloom.functions.columns import quoted
-from studyloom.jobs.publishing import run_together, write_run_log
+from studyloom.jobs.run_log import write_run_log
 from studyloom.operators.counting import arm_titles, list_arms
 from studyloom.plans import safety_report as plans
 from studyloom.plans.populations import teaes

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from studyloom.concurrency import run_together
 from studyloom.jobs.disposition import load_records
-from studyloom.jobs.publishing import run_together, write_run_log
+from studyloom.jobs.run_log import write_run_log
 from studyloom.operators.profiling import profile_dataset
 from studyloom.plans.subject_level import build_subject_level
 from studyloom.sources.domains import Domains

@@ -7,8 +7,8 @@ row, and publishes its accuracy on the remaining fifth beside the predictions.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studyloom.concurrency import run_together
 from studyloom.functions.columns import is_filled
-from studyloom.jobs.publishing import run_together
 from studyloom.models.text_classifier import TextClassifier
 from studyloom.operators.terminology import map_terminology
 from studyloom.sources.folders import Folder

@@ -92,7 +92,8 @@ def teae_hazard_ratios(
         return F.array(*(F.count_if(condition & (F.col("actarm") == arm)) for arm in arms))
 
     from_this_day_on = Window.partitionBy("studyid").orderBy(F.desc("study_day"))
-    at_risk = (F.sum(F.col("leaving")[arm_no]).over(from_this_day_on) for arm_no in range(len(arms)))
+    leaving = F.col("leaving")
+    at_risk = (F.sum(leaving[arm_no]).over(from_this_day_on) for arm_no in range(len(arms)))
     days = checkpointed(
         followed.groupBy("studyid", "study_day")
         .agg(

@@ -29,7 +29,7 @@ _RIDGE_PENALTY = 0.01
 
 
 def early_course(dm: DataFrame, adae: DataFrame, vs: DataFrame) -> DataFrame:
-    """For each subject still treated on the prediction day: what was known then, and the outcome."""
+    """Per subject still treated on the prediction day: what was known then, and the outcome."""
     start = dtc_to_date("rfxstdtc")
     days_treated = F.datediff(dtc_to_date("rfxendtc"), start)
     subjects = dm.where(days_treated >= PREDICTION_DAY).select(
@@ -93,7 +93,9 @@ def predict_dropout(course: DataFrame) -> DataFrame:
         }
     )
     hasher = FeatureHasher(
-        inputCols=["age", *_COUNTS, *_CATEGORIES], outputCol="features", numFeatures=_HASHED_FEATURES
+        inputCols=["age", *_COUNTS, *_CATEGORIES],
+        outputCol="features",
+        numFeatures=_HASHED_FEATURES,
     )
     regression = LogisticRegression(regParam=_RIDGE_PENALTY)
     model = Pipeline(stages=[hasher, regression]).fit(prepared.where(is_training))

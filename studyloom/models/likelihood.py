@@ -5,6 +5,7 @@ happens in small trials as soon as everyone in one arm has an event.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -41,7 +42,7 @@ class Fit(NamedTuple):
 def maximise(rows: DataFrame, likelihood: Likelihood) -> Fit | None:
     """The maximum and its standard errors, or None if there is no unique, finite one."""
     size = len(likelihood.score)
-    terms = [likelihood.value, *likelihood.score, *(x for row in likelihood.information for x in row)]
+    terms = [likelihood.value, *likelihood.score, *chain(*likelihood.information)]
     totals = [F.coalesce(F.sum(term), F.lit(0.0)) for term in terms]
 
     def evaluate(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from studyloom.operators.counting import record_counts
 from studyloom.operators.joins import lookup_join
 from studyloom.sources.folders import Folder
+from studyloom.sources.scratch import written
 from studyloom.sources.stored import StoredTable
 
 # Words, pairs of words, and four-character pieces of words, which survive typing errors.
@@ -30,7 +31,7 @@ def _normalised(text: str) -> Column:
 
 
 def _with_features(texts: DataFrame) -> DataFrame:
-    """One row per distinct feature of ``_text``. All texts share one, so each gets some vote."""
+    """Replace ``_text`` by a row per feature. All texts share one, so each gets some vote."""
     words = F.concat(F.lit(" "), F.regexp_replace("_text", r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     features = F.concat(
         F.array(F.lit(""), F.concat(F.lit("="), "_text")),
@@ -40,7 +41,7 @@ def _with_features(texts: DataFrame) -> DataFrame:
         texts.withColumn("_words", words)
         .withColumn("feature", F.explode(F.array_distinct(features)))
         .withColumn("feature", F.xxhash64("feature"))
-        .drop("_words")
+        .drop("_text", "_words")
     )
 
 
@@ -79,17 +80,19 @@ class TextClassifier:
     def predict(self, df: DataFrame, text: str) -> DataFrame:
         """Add ``prediction`` and a ``confidence`` from 0 to 1; null only if nothing was learnt.
 
-        Each distinct text is scored once, however often it occurs.
+        Each distinct text is scored once, however often it occurs. Its features carry only its
+        digest, since a long text has thousands of them.
         """
-        rows = df.withColumn("_text", _normalised(text))
+        key = F.md5(_normalised(text)).alias("_key")
+        features = _with_features(df.select(key, _normalised(text).alias("_text")).distinct())
         tallies = (
-            lookup_join(_with_features(rows.select("_text").distinct()), self.votes, ["feature"], "inner")
-            .groupBy("_text", "label")
+            lookup_join(features, self.votes, ["feature"], "inner")
+            .groupBy("_key", "label")
             .agg(F.sum("weight").alias("weight"))
         )
-        predictions = tallies.groupBy("_text").agg(
+        predictions = tallies.groupBy("_key").agg(
             F.max(F.struct("weight", "label"))["label"].alias("prediction"),
             (F.max("weight") / (F.sum("weight") + _FULL_VOTE)).alias("confidence"),
         )
-        scored = lookup_join(rows, predictions, ["_text"])
-        return scored.select(*df.columns, "prediction", "confidence")
+        predictions = written(predictions, "predictions")
+        return lookup_join(df.select("*", key), predictions, ["_key"]).drop("_key")

@@ -1,11 +1,14 @@
 """Grouping texts that are linked by chains of single-character edits."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyloom.operators.joins import lookup_join
 from studyloom.sources.scratch import written
 
+# Two 64-bit halves, so that no two different texts share a digest even among trillions.
+_DIGEST = ["digest_1", "digest_2"]
+
 
 def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
     """Links (``high``, ``low``) between the ids of distinct texts that are one edit apart.
@@ -13,29 +16,49 @@ def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
     Texts are never compared in pairs. Each is shortened by every one of its characters in turn.
     A shortened text that equals another whole text is a deletion. Texts that become equal by
     losing the same position differ by a replacement; each is linked only to the lowest id among
-    them, which connects the same texts as all pairs would. Only digests are shuffled.
+    them, which connects the same texts as all pairs would.
     """
-
-    def digest(value: Column) -> Column:
-        return F.unhex(F.md5(value)).alias("digest")
-
-    whole, position = F.col(text), F.col("position")
-    remainder = F.concat(F.left(whole, position - 1), F.substr(whole, position + 1))
-    shortened = written(
-        texts.where(whole != "")
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(whole))))
-        .select(F.col(node).alias("node"), "position", digest(remainder)),
-        "shortened-texts",
-    )
-
-    deletions = shortened.join(texts.select(F.col(node).alias("other"), digest(whole)), "digest")
+    variants = written(_shortened_digests(texts, node, text), "shortened-texts")
+    shortened = variants.where(~F.col("is_whole"))
+    whole = variants.where("is_whole").select(F.col("node").alias("other"), *_DIGEST)
     shared_remainders = (
-        shortened.groupBy("digest", "position")
+        shortened.groupBy(*_DIGEST, "position")
         .agg(F.min("node").alias("other"), F.count("*").alias("n_texts"))
         .where(F.col("n_texts") > 1)
     )
-    replacements = shortened.join(shared_remainders, ["digest", "position"])
-    return _as_links(deletions.select("node", "other").union(replacements.select("node", "other")))
+    deletions = shortened.join(whole, _DIGEST).select("node", "other")
+    replacements = shortened.join(shared_remainders, [*_DIGEST, "position"]).select("node", "other")
+    return _as_links(deletions.union(replacements))
+
+
+def _shortened_digests(texts: DataFrame, node: str, text: str) -> DataFrame:
+    """The digest of each text without the character at ``position``, and of the whole text.
+
+    A digest is the exclusive or of one hash per character and place (Zobrist hashing). Deleting a
+    character keeps the hashes before it and moves those after it up one place, so running totals
+    give all of a text's digests in time proportional to its length.
+    """
+    # The pattern also matches the empty text at the very end; deleting that leaves the whole.
+    each_character = F.posexplode(F.regexp_extract_all(text, F.lit("(?s).?"), 0))
+    characters = texts.repartition(node).select(
+        F.col(node).alias("node"), each_character.alias("position", "character")
+    )
+    position, is_end = F.col("position"), F.col("character") == ""
+    in_order = Window.partitionBy("node").orderBy("position")
+    through_here = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    throughout = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def digest(half: str) -> Column:
+        in_place, moved_up = (
+            F.when(is_end, 0).otherwise(F.xxhash64(F.lit(half), place, "character"))
+            for place in (position, position - 1)
+        )
+        before = F.bit_xor(in_place).over(through_here).bitwiseXOR(in_place)
+        moved = F.bit_xor(moved_up)
+        after = moved.over(throughout).bitwiseXOR(moved.over(through_here))
+        return before.bitwiseXOR(after).alias(half)
+
+    return characters.select("node", "position", is_end.alias("is_whole"), *map(digest, _DIGEST))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Operators on ranges of days.
+"""Operators on days and ranges of days.
 
 Rows are reduced to one per group and day before any window, so no window is longer than the
 calendar, however many rows one group holds.
@@ -9,13 +9,24 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studyloom.functions.dates import calendar_block
+from studyloom.functions.dates import calendar_block, dtc_to_date
 from studyloom.operators.joins import lookup_join
 from studyloom.operators.ordering import last_record
 
 _MASK_DAYS = 64
 
 
+def with_dates(df: DataFrame, **dtc_columns: str) -> DataFrame:
+    """Add the days of date texts, as in ``with_dates(ex, dose_start="exstdtc")``.
+
+    The optimizer copies an ordinary expression into every filter that uses it. It leaves the
+    output of a generator alone, so this way each text is parsed only once.
+    """
+    for name, dtc in dtc_columns.items():
+        df = df.withColumn(name, F.explode(F.array(dtc_to_date(dtc))))
+    return df
+
+
 def as_of_join(
     rows: DataFrame,
     history: DataFrame,

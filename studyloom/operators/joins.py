@@ -5,14 +5,17 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType
 
-from studyloom.functions.columns import all_of
+from studyloom.functions.columns import all_of, quoted
 
 # The 100 heaviest keys include every key with a hundredth of the rows. Lighter skew is left to
 # adaptive execution. The sample only finds those keys; every row takes part in the join.
 _HEAVY_KEYS = 100
 _SAMPLE_FRACTION = 0.01
 
+_EXACT_TYPES = (StringType, IntegralType, DateType, TimestampNTZType)
+
 
 def union_all(frames: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allow_missing_columns), frames)
@@ -44,7 +47,8 @@ def lookup_join(
 
     A lookup that is small enough is broadcast. Otherwise the rows of the heaviest keys are salted
     over all shuffle partitions, and only those keys' lookup rows are copied to meet them.
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. The salt reads every column of ``rows``,
+    so select the needed ones first.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
@@ -52,8 +56,7 @@ def lookup_join(
     elif not rows.isStreaming:
         is_heavy = _is_heavy_key(rows, keys)
         n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Unlike a random salt, the input partition is the same when a lost task runs again.
-        own_salt = F.when(is_heavy, F.spark_partition_id() % n_salts).otherwise(0)
+        own_salt = F.when(is_heavy, F.pmod(_row_hash(rows), F.lit(n_salts))).otherwise(0)
         all_salts = F.sequence(F.lit(0), F.when(is_heavy, n_salts - 1).otherwise(0))
         rows = rows.withColumn("_salt", own_salt)
         lookup = lookup.withColumn("_salt", F.explode(all_salts))
@@ -63,6 +66,15 @@ def lookup_join(
     return rows.join(lookup, keys, how).drop("_salt")
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A number that varies between rows yet, unlike a random one, is the same if a task reruns.
+
+    The input partition is part of it, so that even exact copies of one row are spread.
+    """
+    exact = (field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES))
+    return F.hash(F.spark_partition_id(), *map(quoted, exact))
+
+
 def _is_heavy_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A test for the most frequent keys, by hash so that it covers null and composite keys."""
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))

@@ -1,20 +1,25 @@
 """Numbering, ranking and choosing rows by an order, without sorting any group in one task.
 
 A plain window sends a whole group, or the whole table, to a single task. Here the order is cut
-into slices that are numbered side by side, and only the slices' totals meet in one window.
+into slices that are numbered side by side, and only the slices' totals come together.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyloom.functions.columns import ColumnOrName, as_column
 from studyloom.sources.scratch import checkpointed
 
+# A generated id holds a row's place in its partition in this many bits, below the partition's.
+_ROW_BITS = 33
+
 
 def sequence_number(
-    df: DataFrame, position: str, name: str, by: Sequence[str] = (), slice_bits: int = 18
+    df: DataFrame, position: str, name: str, by: Sequence[str] = (), slice_bits: int = 16
 ) -> DataFrame:
     """Number each group's rows from 1 by a unique integer position in their source.
 
@@ -41,12 +46,26 @@ def running_total(
 
 
 def rank_rows(
-    df: DataFrame, order_by: Sequence[ColumnOrName], name: str, by: Sequence[str] = ()
+    df: DataFrame, order_by: Sequence[ColumnOrName], name: str, by: Sequence[str]
 ) -> DataFrame:
     """Number each group's rows from 1 in any order that has no ties."""
     return running_total(df, F.lit(1), order_by, name, by)
 
 
+def sort_and_number(df: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Sort a whole table in an order that has no ties, and number its rows from 1.
+
+    The slices are the partitions of Spark's own sort, so there is no further shuffle.
+    """
+    in_order = checkpointed(df.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_BITS)
+    sizes = dict(in_order.groupBy(partition).count().collect())
+    partitions = range(max(sizes, default=0))
+    first_numbers = list(accumulate((sizes.get(number, 0) for number in partitions), initial=1))
+    first_number = F.lit(np.array(first_numbers, dtype=np.int64))[partition]
+    return in_order.withColumn(name, first_number + F.col(name) % 2**_ROW_BITS)
+
+
 def _accumulate(
     sliced: DataFrame,
     amount: Column,

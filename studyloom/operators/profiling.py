@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from studyloom.conventions import MISSING_TEXT
-from studyloom.functions.columns import quoted
+from studyloom.functions.columns import all_of, quoted
 from studyloom.operators.counting import record_counts
+from studyloom.sources.lookups import literal_table
 
 
 def frequency_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -48,24 +49,38 @@ def profile_dataset(
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
-    """One row per column, even of an empty table: shape, missing values and distinct values."""
+    """One row per column, even of an empty table: shape, missing values and distinct values.
 
-    def describe(field: StructField) -> Column:
-        column = quoted(field.name)
+    All figures come from one count of (column, value) pairs. A value keeps its type, in one slot
+    for each type in the table, because turning numbers and times into text would be slow.
+    """
+    types = dict.fromkeys([StringType(), *(field.dataType for field in df.schema)])
+    slots = {f"slot_{number}": data_type for number, data_type in enumerate(types)}
+
+    def in_its_slot(field: StructField) -> Column:
+        values = (
+            (quoted(field.name) if field.dataType == kind else F.lit(None).cast(kind)).alias(slot)
+            for slot, kind in slots.items()
+        )
+        return F.struct(*values).alias(field.name)
 
-        def spelled(text: str) -> Column:
-            is_text = isinstance(field.dataType, StringType)
-            return F.count_if(column == text) if is_text else F.lit(0).cast("long")
+    cells = df.select(*map(in_its_slot, df.schema)).unpivot([], None, "column_name", "value")
+    counts = record_counts(cells.select("column_name", "value.*"), ["column_name", *slots], "n")
+    every_column = literal_table(df.sparkSession, zip(df.columns), "column_name string")
 
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("n_rows"),
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    text, is_null = F.col("slot_0"), all_of(map(F.isnull, slots))
+    return (
+        counts.unionByName(every_column, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            rows_where(F.lit(True)).alias("n_rows"),
             F.lit(len(df.columns)).alias("n_columns"),
-            F.count_if(column.isNull()).alias("n_null"),
-            spelled("").alias("n_empty"),
-            spelled(MISSING_TEXT).alias("n_na_text"),
-            F.count_distinct(column).alias("n_distinct"),
+            rows_where(is_null).alias("n_null"),
+            rows_where(text == "").alias("n_empty"),
+            rows_where(text == MISSING_TEXT).alias("n_na_text"),
+            F.count_if(~is_null).alias("n_distinct"),
         )
-
-    described = F.array(*(describe(field) for field in df.schema))
-    return df.agg(described.alias("described")).select(F.inline("described"))
+    )

@@ -15,6 +15,7 @@ from studyloom.operators.joins import union_all
 from studyloom.operators.ordering import last_record, rank_rows
 from studyloom.plans.populations import teaes
 from studyloom.sources.schemas import EVENT_COLUMNS
+from studyloom.sources.scratch import checkpointed
 
 AMENDMENT_ORDER = ("amended_at", "amendment_id")
 
@@ -69,46 +70,44 @@ def event_version_history(adae: DataFrame, amendments: DataFrame) -> DataFrame:
     a record with a vast number of amendments is spread over many tasks.
     """
     content = F.struct(*EVENT_COLUMNS).alias("content")
-    numbered = rank_rows(amendments.distinct(), AMENDMENT_ORDER, "step", by=["row_id"]).select(
-        "row_id", "step", "amendment_id", "is_deleted", F.col("amended_at").alias("valid_from"), content
-    )
     originals = adae.select(
         "row_id",
-        F.lit(0).alias("step"),
         F.lit(False).alias("is_deleted"),
         F.col("received_at").alias("valid_from"),
         content,
     )
-    versions = numbered.unionByName(originals, allowMissingColumns=True)
-
-    step = F.col("step")
-    predecessors = versions.select("row_id", (step + 1).alias("step"), F.col("content").alias("old"))
-    successors = numbered.select(
-        "row_id", (step - 1).alias("step"), F.col("valid_from").alias("valid_to")
+    corrections = amendments.distinct().select(
+        "row_id", "amendment_id", "is_deleted", F.col("amended_at").alias("valid_from"), content
     )
-    later_versions = (
-        numbered.join(predecessors, ["row_id", "step"], "left")
-        .join(adae.select("row_id", F.lit(1).alias("n_originals")), "row_id", "left")
-        .withColumn("version_no", step + F.coalesce("n_originals", F.lit(0)))
+    amended_ids = amendments.select("row_id").distinct()
+    unnumbered = corrections.unionByName(
+        originals.join(amended_ids, "row_id", "semi"), allowMissingColumns=True
     )
+    original_first = [F.isnotnull("amendment_id"), "valid_from", "amendment_id"]
+    versions = checkpointed(rank_rows(unnumbered, original_first, "version_no", by=["row_id"]))
+
+    keys = ["row_id", "version_no"]
+
+    def neighbour(distance: int, column: str, name: str) -> DataFrame:
+        return versions.select("row_id", F.col("version_no") - distance, column).toDF(*keys, name)
+
+    linked = versions.join(neighbour(-1, "content", "old"), keys, "left").join(
+        neighbour(1, "valid_from", "valid_to"), keys, "left"
+    )
+    never_amended = originals.join(amended_ids, "row_id", "anti").withColumn("version_no", F.lit(1))
     old, new = F.col("old"), F.col("content")
     changed = labels_that_apply(
         (old.isNotNull() & ~old[name].eqNullSafe(new[name]), name) for name in sorted(EVENT_COLUMNS)
     )
-    return (
-        originals.withColumn("version_no", F.lit(1))
-        .unionByName(later_versions, allowMissingColumns=True)
-        .join(successors, ["row_id", "step"], "left")
-        .select(
-            "row_id",
-            F.col("version_no").cast("int"),
-            "amendment_id",
-            "is_deleted",
-            "valid_from",
-            "valid_to",
-            "content.*",
-            changed.alias("changed_columns"),
-        )
+    return linked.unionByName(never_amended, allowMissingColumns=True).select(
+        "row_id",
+        F.col("version_no").cast("int"),
+        "amendment_id",
+        "is_deleted",
+        "valid_from",
+        "valid_to",
+        "content.*",
+        changed.alias("changed_columns"),
     )
 
 

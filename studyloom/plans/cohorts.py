@@ -17,7 +17,7 @@ from studyloom.conventions import (
     KeywordRule,
 )
 from studyloom.functions.cells import id_preview
-from studyloom.functions.columns import any_of, assign_category
+from studyloom.functions.columns import any_of, recode
 from studyloom.operators.counting import record_counts, subject_counts
 from studyloom.operators.joins import join_null_safe, lookup_join
 from studyloom.operators.ordering import sequence_number
@@ -137,29 +137,21 @@ def answer_compound_questions(
 ) -> DataFrame:
     """Count subjects with one event that meets everything a question names, as in "mild rash".
 
-    A cube over the values that the rules can choose holds every possible answer, so its size
-    depends on the rules alone. ``n_subjects`` is null for a question that names nothing.
+    Every combination that the rules can choose is counted once, so the table of answers depends
+    on the rules alone for its size. ``n_subjects`` is null for a question that names nothing.
     """
     columns = [column.lower() for column in FILTER_COLUMNS]
+    # An event meets the combinations that ask for its own value of a column, or for none (null).
+    combinations = adae.select("usubjid", *(F.upper(column).alias(column) for column in columns))
+    for column in columns:
+        values = [rule.filter_value for rule in rules if rule.target_column.lower() == column]
+        own_value = recode(column, {value.upper(): value for value in values}).cast("string")
+        met = F.array_distinct(F.array(own_value, F.lit(None)))
+        combinations = combinations.withColumn(column, F.explode(met))
 
-    def choosable_value(column: str) -> Column:
-        values = {rule.filter_value for rule in rules if rule.target_column.lower() == column}
-        return assign_category((F.col(column) == value.upper(), value) for value in sorted(values))
-
-    events = (
-        adae.select("usubjid", *(F.upper(column).alias(column) for column in columns))
-        .withColumns({column: choosable_value(column).cast("string") for column in columns})
-        .distinct()
-    )
-    # A null in the cube means "not asked for" only where the column was rolled up.
-    has_other_value = any_of((F.grouping(column) == 0) & F.isnull(column) for column in columns)
-    answers = (
-        events.cube(*columns)
-        .agg(F.count_distinct("usubjid").alias("n_subjects"), has_other_value.alias("is_other"))
-        .where(~F.col("is_other"))
-    )
-    routed = route_per_column(questions, rules)
     names_something = F.coalesce(*columns).isNotNull()
+    answers = subject_counts(combinations.where(names_something), columns)
+    routed = route_per_column(questions, rules)
     return join_null_safe(routed, F.broadcast(answers), columns, "left").select(
         "question_id",
         *columns,

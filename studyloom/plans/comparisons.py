@@ -21,10 +21,13 @@ def _each_of(arms: Sequence[str]) -> Column:
 
 
 def arm_incidence_with_ci(adae: DataFrame, subjects: DataFrame, level: float = 0.95) -> DataFrame:
-    """Exact intervals for every term in every arm, also where no subject had the term."""
+    """Exact intervals for every term in every arm, also where no subject had the term.
+
+    Most terms are rare and share their count, so an interval is solved once per arm and count.
+    """
     population = safety_population(subjects)
     affected = affected_subjects(adae.where(F.isnotnull("aeterm")), population, ["aeterm"])
-    counts = (
+    counts = checkpointed(
         record_counts(affected, ["actarm", "aeterm"], "n")
         .withColumn("shown_arm", F.explode(_each_of(list_arms(population))))
         .groupBy("shown_arm", "aeterm")
@@ -32,9 +35,10 @@ def arm_incidence_with_ci(adae: DataFrame, subjects: DataFrame, level: float = 0
         .withColumnRenamed("shown_arm", "actarm")
     )
     ci_low, ci_high = exact_binomial_interval("n", "denom", level)
-    return attach_denominator(counts, population, ["actarm"]).withColumns(
-        {"proportion": F.col("n") / F.col("denom"), "ci_low": ci_low, "ci_high": ci_high}
-    )
+    estimates = {"proportion": F.col("n") / F.col("denom"), "ci_low": ci_low, "ci_high": ci_high}
+    distinct_counts = attach_denominator(counts.drop("aeterm").distinct(), population, ["actarm"])
+    solved = distinct_counts.withColumns(estimates)
+    return counts.join(solved, ["actarm", "n"]).select(*counts.columns, "denom", *estimates)
 
 
 def _sum_where(condition: Column, name: str) -> Column:

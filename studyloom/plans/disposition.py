@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from studyloom.conventions import DISPOSITION_EVENT, FORM_CATEGORIES, RANDOMIZED, VISIT_SCHEDULE
 from studyloom.functions.clinical import subject_id, visit_number
-from studyloom.functions.columns import first_present, is_filled, labels_that_apply, recode
+from studyloom.functions.columns import (
+    assign_category,
+    first_present,
+    is_filled,
+    labels_that_apply,
+    recode,
+)
 from studyloom.functions.dates import dtc_to_date, study_day, to_iso_date
 from studyloom.operators.counting import attach_proportion, record_counts
 from studyloom.operators.joins import add_subject_columns
-from studyloom.operators.ordering import last_record, rank_rows, sequence_number
+from studyloom.operators.ordering import last_record, sequence_number, sort_and_number
 from studyloom.operators.terminology import map_terminology
 
 DS_COLUMNS = (
@@ -110,10 +116,36 @@ def coding_trace(forms: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
+def legacy_disposition_changes(forms: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Records that the legacy rule for missing reasons ``added``, ``recoded`` or ``renumbered``.
+
+    It explains every difference between this disposition table and one made under that rule.
+    """
+
+    def numbered(null_matches: bool) -> DataFrame:
+        records = disposition_records(forms, dictionary, null_matches=null_matches)
+        return number_records(records.select("row_id", "usubjid", "dsdecod"))
+
+    current, legacy = numbered(null_matches=False), numbered(null_matches=True)
+    change = assign_category(
+        [
+            (F.isnull("dsseq"), "added"),
+            (~F.col("dsdecod").eqNullSafe(F.col("legacy_dsdecod")), "recoded"),
+            (F.col("dsseq") != F.col("legacy_dsseq"), "renumbered"),
+        ]
+    )
+    return (
+        legacy.withColumnsRenamed({"dsdecod": "legacy_dsdecod", "dsseq": "legacy_dsseq"})
+        .join(current.drop("usubjid"), "row_id", "left")
+        .withColumn("change", change)
+        .where(F.isnotnull("change"))
+    )
+
+
 def unmapped_terms(ds: DataFrame) -> DataFrame:
     """The coders' work list: reported terms without a standard code, most frequent first."""
     counts = record_counts(ds.where(F.col("dsdecod").isNull()), ["dsterm"], "n_records")
-    return rank_rows(counts, [F.desc("n_records"), "dsterm"], "row_no").orderBy("row_no")
+    return sort_and_number(counts, [F.desc("n_records"), "dsterm"], "row_no")
 
 
 def form_findings(forms: DataFrame, dictionary: DataFrame, dm: DataFrame) -> DataFrame:

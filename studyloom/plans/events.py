@@ -8,14 +8,14 @@ from studyloom.functions.clinical import is_flagged
 from studyloom.functions.columns import assign_category, level_at, level_rank
 from studyloom.functions.dates import dtc_to_date, study_day
 from studyloom.operators.counting import row_count
-from studyloom.operators.intervals import merge_intervals
+from studyloom.operators.intervals import merge_intervals, with_dates
 from studyloom.operators.joins import add_subject_columns, join_with_suffixes
 from studyloom.operators.ordering import top_k
 from studyloom.plans.populations import teae_records
 
 
 def with_onset_date(adae: DataFrame) -> DataFrame:
-    return adae.withColumn("onset_date", dtc_to_date("aestdtc"))
+    return with_dates(adae, onset_date="aestdtc")
 
 
 def first_event_rows(adae: DataFrame, n: int = 10) -> DataFrame:
@@ -28,11 +28,9 @@ def first_event_rows(adae: DataFrame, n: int = 10) -> DataFrame:
 def event_study_days(adae: DataFrame, dm: DataFrame) -> DataFrame:
     """Each event's onset on its subject's study calendar, both with and without a day 0."""
     day_one = "reference_date"
-    events = add_subject_columns(with_onset_date(adae), dm, dtc_to_date("rfstdtc").alias(day_one))
-    return events.select(
-        "row_id",
-        "usubjid",
-        "onset_date",
+    onsets = with_onset_date(adae).select("row_id", "usubjid", "onset_date")
+    return add_subject_columns(onsets, dm, dtc_to_date("rfstdtc").alias(day_one)).select(
+        *onsets.columns,
         day_one,
         study_day("onset_date", day_one).alias("study_day"),
         study_day("onset_date", day_one, skip_zero=True).alias("study_day_no_zero"),
@@ -41,8 +39,9 @@ def event_study_days(adae: DataFrame, dm: DataFrame) -> DataFrame:
 
 def teae_flag_audit(adae: DataFrame, dm: DataFrame) -> DataFrame:
     """Events whose supplied treatment-emergent flag contradicts their onset and treatment start."""
+    onsets = with_onset_date(adae).select("row_id", "usubjid", "trtemfl", "onset_date")
     events = add_subject_columns(
-        with_onset_date(adae),
+        onsets,
         dm,
         dtc_to_date("rfxstdtc").alias("trtsdt"),
         F.isnull("rfxstdtc").alias("is_untreated"),
@@ -57,9 +56,8 @@ def teae_flag_audit(adae: DataFrame, dm: DataFrame) -> DataFrame:
             (~flagged & ~before_start, "unflagged_after_start"),
         ]
     )
-    return events.select(
-        "row_id", "usubjid", "trtemfl", "onset_date", "trtsdt", finding.alias("finding")
-    ).where(F.isnotnull("finding"))
+    audited = events.select(*onsets.columns, "trtsdt", finding.alias("finding"))
+    return audited.where(F.isnotnull("finding"))
 
 
 def reconcile_event_arms(adae: DataFrame, subjects: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.functions.clinical import is_flagged, valid_dose
-from studyloom.functions.dates import calendar_block, dtc_to_date
-from studyloom.operators.intervals import as_of_join, covered_days
+from studyloom.functions.dates import calendar_block
+from studyloom.operators.intervals import as_of_join, covered_days, with_dates
 from studyloom.plans.events import with_onset_date
 
 # Doses meet events in calendar blocks about as long as a dosing period. A dose that would touch
@@ -17,9 +17,8 @@ _LONG_DOSE_BLOCK = 2**40
 
 def dosing_periods(ex: DataFrame) -> DataFrame:
     """Valid doses that name their subject, with ``dose_start`` and ``dose_end`` as dates."""
-    return ex.where(F.isnotnull("usubjid") & valid_dose()).withColumns(
-        {"dose_start": dtc_to_date("exstdtc"), "dose_end": dtc_to_date("exendtc")}
-    )
+    doses = ex.where(F.isnotnull("usubjid") & valid_dose())
+    return with_dates(doses, dose_start="exstdtc", dose_end="exendtc")
 
 
 def _closed_periods(ex: DataFrame) -> DataFrame:

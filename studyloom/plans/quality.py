@@ -9,7 +9,7 @@ from studyloom.functions.columns import any_of, assign_category
 from studyloom.functions.csv_lines import split_csv_line
 from studyloom.functions.dates import dtc_kind, dtc_to_date, has_complete_date
 from studyloom.operators.counting import record_counts, row_count
-from studyloom.operators.joins import add_subject_columns, union_all
+from studyloom.operators.joins import add_subject_columns, lookup_join, union_all
 from studyloom.operators.profiling import frequency_table, profile_columns
 from studyloom.sources.schemas import DELIVERED_EVENT_SCHEMA
 
@@ -31,7 +31,8 @@ CATEGORICAL_COLUMNS = {
 
 
 def _stack(results: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all(df.select(F.lit(name).alias("table_name"), "*") for name, df in results.items())
+    labelled = (df.select(F.lit(name).alias("table_name"), "*") for name, df in results.items())
+    return union_all(labelled)
 
 
 def profile_domains(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -58,7 +59,8 @@ def date_quality(
 ) -> DataFrame:
     """Per study and date column, how many values are complete, partial or unreadable."""
     kinds = union_all(
-        df.unpivot("usubjid", list(columns[name]), "column_name", "dtc") for name, df in tables.items()
+        df.unpivot("usubjid", list(columns[name]), "column_name", "dtc")
+        for name, df in tables.items()
     ).withColumn("kind", dtc_kind("dtc"))
     return (
         record_counts(kinds, ["usubjid", "column_name", "kind"], "n")
@@ -101,6 +103,26 @@ def validation_summary(validated: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def double_entries(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Records that repeat an earlier one under a new ``row_id``, each with that ``first_row_id``.
+
+    They inflate every count of records, so data management asks the site about each of them.
+    """
+
+    def repeats(df: DataFrame) -> DataFrame:
+        entries = df.drop("received_at")
+        content = entries.drop("row_id").columns
+        repeated = (
+            entries.groupBy(*content)
+            .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("n_entries"))
+            .where(F.col("n_entries") > 1)
+        )
+        matched = lookup_join(entries, repeated, content, "inner", null_matches=True).drop(*content)
+        return matched.where(F.col("row_id") != F.col("first_row_id"))
+
+    return _stack({name: repeats(df) for name, df in tables.items()})
+
+
 def parse_event_lines(lines: DataFrame) -> DataFrame:
     """Add a ``status`` and the typed fields to each delivered CSV line; header lines are skipped.
 

@@ -54,7 +54,7 @@ def route_questions(
 def route_per_column(
     questions: DataFrame, rules: Sequence[KeywordRule] = KEYWORD_RULES
 ) -> DataFrame:
-    """Add ``aesev``, ``aesoc`` and ``aeterm``, each chosen by its own rules; null without a match."""
+    """Add ``aesev``, ``aesoc`` and ``aeterm``, each chosen by its own rules or else null."""
     chosen = {
         column.lower(): assign_category(
             (_mentions(rule), rule.filter_value) for rule in rules if rule.target_column == column

@@ -28,7 +28,7 @@ from studyloom.operators.counting import (
     subject_counts_with_total,
 )
 from studyloom.operators.joins import union_all
-from studyloom.operators.ordering import rank_rows
+from studyloom.operators.ordering import sort_and_number
 from studyloom.plans.populations import safety_population, teae_records, teaes
 
 REPORT_ROW = ("aesoc", "aeterm")
@@ -69,7 +69,7 @@ def summary_table(incidence: DataFrame, arm_columns: Mapping[str, str | None]) -
         )
     )
     order = [F.desc("_n_total"), *(F.asc_nulls_last(name) for name in REPORT_ROW)]
-    return rank_rows(table, order, "row_no").drop("_n_total").orderBy("row_no")
+    return sort_and_number(table, order, "row_no").drop("_n_total")
 
 
 def report_numbers(report: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.functions.columns import is_finite
-from studyloom.operators.ordering import rank_rows
+from studyloom.operators.ordering import sort_and_number
 from studyloom.plans.events import with_onset_date
 from studyloom.plans.populations import teaes
 
@@ -55,20 +55,20 @@ def approx_cohort_overlap(adae: DataFrame) -> DataFrame:
         .groupBy(F.upper("aesoc").alias("class"))
         .agg(F.theta_sketch_agg(_subject_hash(), SKETCH_BITS).alias("sketch"))
     )
-    ranked = rank_rows(sketches, ["class"], "rank")
+    ranked = sort_and_number(sketches, ["class"], "rank")
     first = ranked.toDF("class_a", "sketch_a", "rank_a")
     second = (
         ranked.toDF("class_b", "sketch_b", "rank_b")
         .where(F.col("rank_b") > 1)
         .withColumn("rank_a", F.explode(F.sequence(F.lit(1), F.col("rank_b") - 1)))
     )
+    either = F.theta_union("sketch_a", "sketch_b", SKETCH_BITS)
+    both = F.theta_intersection("sketch_a", "sketch_b")
     return first.join(second, "rank_a").select(
         "class_a",
         "class_b",
-        F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS)).alias(
-            "approx_either"
-        ),
-        F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")).alias("approx_both"),
+        F.theta_sketch_estimate(either).alias("approx_either"),
+        F.theta_sketch_estimate(both).alias("approx_both"),
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from studyloom.functions.dates import dtc_to_date, study_day
 from studyloom.operators.counting import record_counts
+from studyloom.operators.intervals import with_dates
 from studyloom.operators.joins import union_all
 
 _DAY = ("usubjid", "record_date")
@@ -16,35 +17,39 @@ def subject_timeline(
     """One row per subject and day with a dose start, vital sign, adverse event or disposition."""
 
     def dated(records: DataFrame, dtc: str, *columns: str) -> DataFrame:
-        days = records.select("usubjid", dtc_to_date(dtc).alias("record_date"), *columns)
-        return days.dropna(subset=_DAY)
+        return with_dates(records, record_date=dtc).select(*_DAY, *columns).dropna(subset=_DAY)
 
-    def sorted_set(name: str) -> Column:
-        return F.sort_array(F.collect_set(name))
-
-    # Vital signs are counted first, which keeps their bulk out of the slower set aggregate.
+    # Vital signs are counted on their own, which keeps their bulk out of the slower set aggregate.
+    vitals = record_counts(dated(vs, "vsdtc"), _DAY, "n_vitals")
     sources = [
-        record_counts(dated(vs, "vsdtc"), _DAY, "n_vitals"),
         dated(ex, "exstdtc", "exdose"),
         dated(adae, "aestdtc", "aeterm"),
         dated(ds, "dsstdtc", "dsdecod"),
     ]
-    contents = {
-        "n_vitals": F.coalesce(F.sum("n_vitals"), F.lit(0)),
-        "dose_started": F.max("exdose"),
-        "event_terms": sorted_set("aeterm"),
-        "disposition_codes": sorted_set("dsdecod"),
-    }
-    day_no = F.row_number().over(Window.partitionBy("usubjid").orderBy("record_date"))
-    return (
+    others = (
         union_all(sources, allow_missing_columns=True)
         .groupBy(*_DAY)
-        .agg(*(content.alias(name) for name, content in contents.items()))
+        .agg(
+            F.max("exdose").alias("dose_started"),
+            F.collect_set("aeterm").alias("event_terms"),
+            F.collect_set("dsdecod").alias("disposition_codes"),
+        )
+    )
+
+    def in_order(name: str) -> Column:
+        return F.sort_array(F.coalesce(name, F.array())).alias(name)
+
+    day_no = F.row_number().over(Window.partitionBy("usubjid").orderBy("record_date"))
+    return (
+        vitals.join(others, list(_DAY), "full")
         .join(dm.select("usubjid", dtc_to_date("rfstdtc").alias("day_one")), "usubjid")
         .select(
             *_DAY,
             day_no.alias("day_no"),
             study_day("record_date", "day_one").alias("study_day"),
-            *contents,
+            F.coalesce("n_vitals", F.lit(0)).alias("n_vitals"),
+            "dose_started",
+            in_order("event_terms"),
+            in_order("disposition_codes"),
         )
     )

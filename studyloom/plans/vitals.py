@@ -1,7 +1,7 @@
 """Vital signs, the largest table.
 
-A monitored subject can hold a large share of it, so readings are always reduced to one row per
-subject and day before they are joined or ordered.
+A monitored subject can hold a large share of it, so a subject's readings meet in one task only
+after they are reduced to daily totals.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from studyloom.functions.clinical import has_result, is_flagged
 from studyloom.functions.columns import is_finite
 from studyloom.functions.dates import calendar_block, dtc_to_date
-from studyloom.operators.joins import add_subject_columns
+from studyloom.operators.intervals import with_dates
+from studyloom.operators.joins import add_subject_columns, lookup_join
 from studyloom.plans.events import with_onset_date
 from studyloom.plans.populations import safety_population
 
@@ -28,7 +29,7 @@ _NOISE = 1e-9
 
 def numeric_readings(vs: DataFrame) -> DataFrame:
     """Rows with a subject, a test, a finite result and a ``reading_date``."""
-    readings = vs.where(is_finite("vsstresn")).withColumn("reading_date", dtc_to_date("vsdtc"))
+    readings = with_dates(vs.where(is_finite("vsstresn")), reading_date="vsdtc")
     return readings.dropna(subset=DAY_KEYS)
 
 
@@ -76,12 +77,8 @@ def snapshot_inventory(snapshot: DataFrame) -> DataFrame:
 
 def follow_up_gaps(vs: DataFrame, max_days: int = 42) -> DataFrame:
     """Stretches of more than ``max_days`` between two days on which a subject was measured."""
-    contacts = (
-        vs.where(has_result())
-        .select("usubjid", dtc_to_date("vsdtc").alias("last_seen"))
-        .dropna()
-        .distinct()
-    )
+    measured = with_dates(vs.where(has_result()), last_seen="vsdtc")
+    contacts = measured.select("usubjid", "last_seen").dropna().distinct()
     in_order = Window.partitionBy("usubjid").orderBy("last_seen")
     next_seen = F.lead("last_seen").over(in_order)
     return contacts.withColumns(
@@ -96,8 +93,9 @@ def follow_up_gaps(vs: DataFrame, max_days: int = 42) -> DataFrame:
 def vitals_before_serious_events(adae: DataFrame, vs: DataFrame, days: int = 28) -> DataFrame:
     """Each vital sign from ``days`` before every serious event through its onset.
 
-    A look-back touches at most two calendar blocks of its own length, which makes this an
-    equi-join. Events with the same subject and onset share one summary.
+    Few subjects have a serious event, so the others' readings are discarded first. A look-back
+    touches at most two calendar blocks of its own length, which makes the rest an equi-join.
+    Events with the same subject and onset share one summary.
     """
     events = (
         with_onset_date(adae.where(is_flagged("aeser")))
@@ -107,8 +105,10 @@ def vitals_before_serious_events(adae: DataFrame, vs: DataFrame, days: int = 28)
     first_day = F.date_sub("onset_date", days)
     blocks = F.sequence(calendar_block(first_day, days + 1), calendar_block("onset_date", days + 1))
     look_backs = events.drop("row_id").distinct().withColumn("block", F.explode(blocks))
+    results = vs.select("usubjid", "vstestcd", "vsdtc", "vsstresn")
+    relevant = lookup_join(results, events.select("usubjid").distinct(), ["usubjid"], "semi")
     summaries = (
-        daily_totals(numeric_readings(vs))
+        daily_totals(numeric_readings(relevant))
         .withColumn("block", calendar_block("reading_date", days + 1))
         .join(look_backs, ["usubjid", "block"])
         .where(F.col("reading_date").between(first_day, F.col("onset_date")))
@@ -135,9 +135,11 @@ def vitals_change_from_baseline(vs: DataFrame, subjects: DataFrame) -> DataFrame
         "usubjid", "actarm", dtc_to_date("rfxstdtc").alias("start")
     )
     on_treatment = F.col("reading_date") > F.col("start")
-    # One mean for each day up to the start, and one for each visit after it.
+    # One mean for each day up to the start, and one for each visit after it. The join, this
+    # aggregate and the window below all share one shuffle by subject.
     means = (
         daily_totals(numeric_readings(vs), also_by=["visit"])
+        .repartition("usubjid")
         .join(starts.dropna(), "usubjid")
         .groupBy(
             "usubjid",

@@ -41,6 +41,12 @@ def map_terminology(spark: SparkSession, data_dir: str) -> DataFrame:
     return disposition.coding_trace(domains["ds_raw"], load_dictionary(domains))
 
 
+def legacy_disposition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disposition records that differ under the legacy rule, which gave missing reasons a code."""
+    domains = Domains(spark, data_dir)
+    return disposition.legacy_disposition_changes(domains["ds_raw"], load_dictionary(domains))
+
+
 def unmapped_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported disposition terms that got no standard code, most frequent first."""
     return disposition.unmapped_terms(load_records(Domains(spark, data_dir)))

@@ -1,5 +1,6 @@
 """Checking, profiling, exchanging and amending the incoming records."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,10 @@ from studyloom.sources.scratch import scratch_folder
 INTERIM_CUT = datetime(2024, 1, 1)
 
 
+def _by_name(spark: SparkSession, data_dir: str, names: Collection[str]) -> dict[str, DataFrame]:
+    return dict(zip(names, Domains(spark, data_dir).load(*names), strict=True))
+
+
 def read_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered adverse-event CSV lines as typed columns, with malformed lines set aside."""
     output = scratch_folder(spark, "delivered-events")
@@ -50,6 +55,11 @@ def deduplicate_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.deduplicate_vitals(Domains(spark, data_dir), scratch_folder(spark, "vitals"))
 
 
+def double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forms, doses and adverse events that were entered again under a new record id."""
+    return quality.double_entries(_by_name(spark, data_dir, ["ds_raw", "ex", "adae"]))
+
+
 def merge_event_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored adverse events after merging corrections, new records and deletions."""
     return event_store.run(Domains(spark, data_dir), scratch_folder(spark, "event-store"))
@@ -68,22 +78,19 @@ def teae_counts_between_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, distinct values and missing values of every column of the five input tables."""
-    domains = Domains(spark, data_dir)
-    names = ("dm", "ds_raw", "ex", "vs", "adae")
-    return quality.profile_domains({name: domains[name] for name in names})
+    return quality.profile_domains(_by_name(spark, data_dir, ["dm", "ds_raw", "ex", "vs", "adae"]))
 
 
 def frequency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value counts of the categorical input columns, which expose stray spellings."""
-    domains = Domains(spark, data_dir)
-    return quality.frequency_tables({name: domains[name] for name in quality.CATEGORICAL_COLUMNS})
+    return quality.frequency_tables(_by_name(spark, data_dir, quality.CATEGORICAL_COLUMNS))
 
 
 def date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study, how many collected dates are complete, partial or unreadable."""
-    domains = Domains(spark, data_dir)
-    tables = {name: domains[name] for name in quality.DATE_COLUMNS}
-    return quality.date_quality(tables, domains["dm"])
+    tables = _by_name(spark, data_dir, ["dm", *quality.DATE_COLUMNS])
+    dm = tables.pop("dm")
+    return quality.date_quality(tables, dm)
 
 
 def first_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:

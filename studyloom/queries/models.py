@@ -19,7 +19,7 @@ def teae_hazard_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shrunken_safety_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Terms ranked by the probability of an excess over placebo, rare ones shrunk to their class."""
+    """Terms ranked by the probability of excess over placebo, rare ones shrunk to their class."""
     return safety_signals.shrunken_safety_signals(*Domains(spark, data_dir).load("adae", "dm"))
 
 

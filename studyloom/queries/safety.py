@@ -28,6 +28,12 @@ def teae_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_job.read_planned_arms(output)
 
 
+def teae_summary_all_arms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published report as it is stored, with one column for every arm stated on a TEAE."""
+    output = scratch_folder(spark, "safety-report")
+    return report_job.publish_report(*_events_and_subjects(spark, data_dir), output)
+
+
 def report_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published report's cells turned back into numbers, for checking and reuse."""
     output = scratch_folder(spark, "safety-report")
@@ -42,7 +48,7 @@ def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_terms_with_ci(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten terms with most subjects and exact intervals: the data of the report's forest plot."""
+    """The ten terms with most subjects, with exact intervals: the report's forest plot."""
     output = scratch_folder(spark, "safety-report")
     return report_job.publish_top_terms(*_events_and_subjects(spark, data_dir), output)
 
@@ -127,7 +133,7 @@ def frequent_term_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_subject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated subjects per organ class by month, year and overall, from stored monthly sketches."""
+    """Estimated subjects per organ class by month, year and overall, from stored sketches."""
     monthly = sketches.monthly_subject_sketches(Domains(spark, data_dir)["adae"])
     stored = StoredTable(scratch_folder(spark, "subject-sketches")).replace(monthly)
     return sketches.roll_up_sketches(stored)

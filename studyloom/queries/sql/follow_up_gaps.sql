@@ -2,7 +2,9 @@
 WITH contacts AS (
     SELECT DISTINCT usubjid, vsdt AS last_seen
     FROM dated_vs
-    WHERE usubjid IS NOT NULL AND vsdt IS NOT NULL AND (vsstresn IS NOT NULL OR vsstresc IS NOT NULL)
+    WHERE usubjid IS NOT NULL
+      AND vsdt IS NOT NULL
+      AND (vsstresn IS NOT NULL OR vsstresc IS NOT NULL)
 )
 SELECT *,
        lead(last_seen) OVER in_order AS next_seen,

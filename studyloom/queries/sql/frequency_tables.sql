@@ -2,7 +2,9 @@ WITH cells (table_name, column_name, value) AS (
     SELECT 'dm', unnest(['sex', 'arm', 'armcd', 'actarm']), unnest([sex, arm, armcd, actarm])
     FROM dm
     UNION ALL
-    SELECT 'ds_raw', unnest(['form', 'instance', 'it_dsdecod']), unnest([form, instance, it_dsdecod])
+    SELECT 'ds_raw',
+           unnest(['form', 'instance', 'it_dsdecod']),
+           unnest([form, instance, it_dsdecod])
     FROM ds_raw
     UNION ALL
     SELECT 'ex', 'extrt', extrt FROM ex

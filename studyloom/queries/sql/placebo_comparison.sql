@@ -24,5 +24,6 @@ scaled AS (
     SELECT *, p_value / cume_dist() OVER (PARTITION BY actarm ORDER BY p_value) AS adjusted
     FROM tested
 )
-SELECT * EXCLUDE (adjusted), min(adjusted) OVER (PARTITION BY actarm ORDER BY p_value DESC) AS q_value
+SELECT * EXCLUDE (adjusted),
+       min(adjusted) OVER (PARTITION BY actarm ORDER BY p_value DESC) AS q_value
 FROM scaled

@@ -9,7 +9,7 @@ states AS (
     SELECT usubjid,
            load_no,
            (
-               SELECT first({trtsdtm: trtsdtm, trtstmf: trtstmf} ORDER BY trtsdtm NULLS LAST, row_id)
+               SELECT first(struct_pack(trtsdtm, trtstmf) ORDER BY trtsdtm NULLS LAST, row_id)
                FROM timed_doses AS d
                WHERE d.usubjid = loads.usubjid AND received_at < cut_off
            ) AS dose,
@@ -23,7 +23,8 @@ states AS (
 compared AS (
     SELECT usubjid, load_no, dose.trtsdtm, dose.trtstmf, lstavldt,
            (dose.trtsdtm, dose.trtstmf, lstavldt) IS DISTINCT FROM
-               lag((dose.trtsdtm, dose.trtstmf, lstavldt)) OVER (PARTITION BY usubjid ORDER BY load_no)
+               lag((dose.trtsdtm, dose.trtstmf, lstavldt))
+                   OVER (PARTITION BY usubjid ORDER BY load_no)
                AS has_changed
     FROM states
 )

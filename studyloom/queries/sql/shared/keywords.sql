@@ -18,7 +18,8 @@ FROM (
         (14, 'stomach', 'AESOC', 'GASTROINTESTINAL DISORDERS'),
         (15, 'gut', 'AESOC', 'GASTROINTESTINAL DISORDERS'),
         (16, 'general', 'AESOC', 'GENERAL DISORDERS AND ADMINISTRATION SITE CONDITIONS'),
-        (17, 'administration site', 'AESOC', 'GENERAL DISORDERS AND ADMINISTRATION SITE CONDITIONS'),
+        (17, 'administration site', 'AESOC',
+            'GENERAL DISORDERS AND ADMINISTRATION SITE CONDITIONS'),
         (18, 'headache', 'AETERM', 'HEADACHE'),
         (19, 'nausea', 'AETERM', 'NAUSEA'),
         (20, 'dizziness', 'AETERM', 'DIZZINESS'),

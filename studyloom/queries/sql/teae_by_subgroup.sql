@@ -4,7 +4,7 @@ WITH members AS (
            actarm,
            unnest(['age', 'sex', 'race', 'country']) AS factor,
            unnest([
-               CASE WHEN age < 18 THEN '<18' WHEN age <= 50 THEN '18 - 50' WHEN age > 50 THEN '>50' END,
+               ['<18', '18 - 50', '>50'][1 + (age >= 18)::INTEGER + (age > 50)::INTEGER],
                sex, race, country
            ]) AS subgroup
     FROM population

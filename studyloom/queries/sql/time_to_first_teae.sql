@@ -29,5 +29,6 @@ at_risk AS (
            n_censored
     FROM days
 )
-SELECT *, product(1 - n_events / n_at_risk) OVER (PARTITION BY actarm ORDER BY study_day) AS event_free
+SELECT *,
+       product(1 - n_events / n_at_risk) OVER (PARTITION BY actarm ORDER BY study_day) AS event_free
 FROM at_risk

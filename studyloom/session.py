@@ -22,6 +22,8 @@ _STARTUP_SETTINGS = {
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A write into a few partition folders then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # The live tables accept records however late, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

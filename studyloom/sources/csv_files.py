@@ -14,6 +14,8 @@ _DIALECT = {
     "encoding": "UTF-8",
     "nullValue": MISSING_TEXT,
     "escape": '"',
+    # The default is the NUL character, which would then be lost from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

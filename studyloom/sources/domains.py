@@ -1,10 +1,13 @@
 """Loading the input tables by name, from files or from a catalog."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from studyloom.concurrency import run_together
 from studyloom.sources.csv_files import read_csv, read_header
 from studyloom.sources.folders import Folder
 from studyloom.sources.schemas import SCHEMAS, conform_columns, standard_name
@@ -28,15 +31,30 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     if parquet.exists():
         return spark.read.parquet(parquet.path)
     if csv.exists():
-        types = {field.name: field.dataType for field in SCHEMAS[name]}
-        fields = [
-            StructField(title, types.get(standard_name(title), StringType()))
-            for title in read_header(spark, csv.path)
-        ]
-        return read_csv(spark, csv.path, StructType(fields))
+        return _read_csv_export(spark, csv.path, SCHEMAS[name])
     raise FileNotFoundError(f"Neither {parquet.path} nor {csv.path} exists")
 
 
+def _read_csv_export(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """Read CSV with the declared types, whatever the order and spelling of its columns.
+
+    A single file may leave out ``row_id`` and ``received_at``, which other tools do not keep. They
+    then follow from the order of its records and the time at which it was written.
+    """
+    types = {field.name: field.dataType for field in declared}
+    titles = read_header(spark, path)
+    fields = [StructField(title, types.get(standard_name(title), StringType())) for title in titles]
+    df = read_csv(spark, path, StructType(fields))
+    implied = {
+        "row_id": F.monotonically_increasing_id() + 1,
+        "received_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
+    }
+    absent = implied.keys() & (types.keys() - map(standard_name, titles))
+    if absent and len(df.inputFiles()) == 1:
+        return df.withColumns({name: implied[name] for name in absent})
+    return df
+
+
 class Domains:
     """The input tables under one root, each loaded and checked on first use: ``domains["dm"]``.
 
@@ -48,15 +66,24 @@ class Domains:
     ):
         self.spark = spark
         self.root = str(root)
-        self._loaded = {
-            name: conform_columns(df, SCHEMAS[name], name) for name, df in (overrides or {}).items()
+        self._tables = {
+            name: conform_columns(df, SCHEMAS[name], name, keep_extra=True)
+            for name, df in (overrides or {}).items()
         }
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._loaded:
-            self._loaded[name] = load_domain(self.spark, self.root, name)
-        return self._loaded[name]
+        table = self.whole(name)
+        undeclared = table.columns[len(SCHEMAS[name]) :]
+        return table.drop(*undeclared) if undeclared else table
+
+    def whole(self, name: str) -> DataFrame:
+        """A table with its undeclared columns too."""
+        if name not in self._tables:
+            self._tables[name] = load_domain(self.spark, self.root, name, keep_extra=True)
+        return self._tables[name]
 
     def load(self, *names: str) -> list[DataFrame]:
         """Several tables at once. Jobs call this first, so that a bad input stops them early."""
+        unread = [name for name in dict.fromkeys(names) if name not in self._tables]
+        run_together(self.spark, *(partial(self.whole, name) for name in unread))
         return [self[name] for name in names]

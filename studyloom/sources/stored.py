@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from studyloom.functions.columns import quoted
 from studyloom.sources.csv_files import read_csv, write_csv
 from studyloom.sources.folders import Folder
 from studyloom.sources.lookups import literal_table
@@ -134,7 +135,7 @@ class StoredTable:
 
     def _read_files(self, path: str, schema: StructType) -> DataFrame:
         df = self.folder.spark.read.schema(schema).parquet(path)
-        return df.select(*schema.names) if self.partition_by else df
+        return df.select(*map(quoted, schema.names)) if self.partition_by else df
 
 
 class CsvTable(StoredTable):

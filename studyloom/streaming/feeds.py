@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.jobs.publishing import run_together
+from studyloom.concurrency import run_together
 from studyloom.sources.folders import Folder
 from studyloom.sources.schemas import SCHEMAS, conform_columns
 
