@@ -79,19 +79,20 @@ def awkward_study(seed: int = 0, n_subjects: int = 70) -> dict[str, list[dict]]:
     def moment() -> datetime:
         return datetime(pick([2023, 2024]), pick([1, 7]), 1) + timedelta(seconds=pick([-1, 0, 9]))
 
-    def patient() -> str:
-        return "0" if rng.random() < 1 / 3 else str(rng.randrange(n_subjects + 3))
+    def patient(lowest: int = 1) -> str:
+        return "0" if rng.random() < 1 / 3 else str(rng.randrange(lowest, n_subjects + 3))
 
-    def subject() -> str | None:
-        return pick([None, "", "NA"]) if rng.random() < 0.08 else f"01-{patient()}"
+    def subject(lowest: int = 1) -> str | None:
+        return pick([None, "", "NA"]) if rng.random() < 0.08 else f"01-{patient(lowest)}"
 
     def ids(count: int) -> list[int]:
         """Unique ids in no order, some negative and some far apart."""
         return [n * 2**40 if n % 3 == 0 else n for n in rng.sample(range(-50, 2 * count), count)]
 
     def event() -> dict:
+        """An adverse event. A third of the subjects never have one."""
         return {
-            "usubjid": subject(),
+            "usubjid": subject(lowest=n_subjects // 3),
             "actarm": pick([*ARMS, "2.5 mg `open`"]),
             "aesoc": pick(CLASSES),
             "aeterm": pick(TERMS),
@@ -170,7 +171,7 @@ def awkward_study(seed: int = 0, n_subjects: int = 70) -> dict[str, list[dict]]:
             for row_id in ids(300)
         ],
         "vs": vs + [row | {"received_at": moment()} for row in vs[:150]],
-        "adae": adae,
+        "adae": adae + [row | {"row_id": 20_000 + n} for n, row in enumerate(adae[:9] + adae[:3])],
         "ae_amendments": amendments + amendments[:20],
         "ae_export_lines": [{"file_name": "a.csv", "line_text": line} for line in CSV_LINES],
         "questions": [

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from studyloom.session import build_session
 from studyloom.sources.folders import Folder
 from tests.awkward_study import awkward_study
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,9 +41,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, str], None]) -> None:
-    """Makes small tables take the paths of large ones: no broadcasts, and many partitions."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)
 
 
 @pytest.fixture
@@ -65,3 +64,8 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["programme_dir", "awkward_dir", "empty_dir"])
+def any_data_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)

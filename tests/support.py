@@ -16,6 +16,12 @@ from studyloom.sources.schemas import SCHEMAS
 
 Records = Sequence[Mapping]
 
+# Settings that make small tables take the paths of large ones: no broadcasts, many partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _DEFAULTS = {
     "received_at": datetime(2023, 1, 1),
     "amended_at": datetime(2023, 6, 1),
@@ -65,12 +71,22 @@ def evaluate(spark: SparkSession, expression: Column, schema: str, inputs: Itera
     return [row[0] for row in literal_table(spark, rows, schema).select(expression).collect()]
 
 
+def assert_gives(spark: SparkSession, expression: Column, schema: str, cases: Mapping) -> None:
+    """Check an expression against a mapping from inputs to expected values."""
+    assert dict(zip(cases, evaluate(spark, expression, schema, cases), strict=True)) == cases
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, with nulls first."""
     selected = df.select(*columns) if columns else df
     return sorted((tuple(row) for row in selected.collect()), key=_nulls_first)
 
 
+def file_states(folder: str) -> dict[Path, int]:
+    """Every file under the folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -1,31 +1,43 @@
 """Every query that SQL can state returns the rows of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from studyloom.queries import catalog
 from studyloom.queries.statements import sql_statement, stated_queries
-from tests.support import assert_same_rows, run_sql
-
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql
 
-def assert_matches_sql(spark, name, data_dir):
-    result = catalog()[name](spark, data_dir)
-    columns, rows = run_sql(data_dir, sql_statement(name))
-    assert result.columns == columns
-    assert_same_rows(result.collect(), rows)
-    return rows
+# The session settings under which each set of tables is queried.
+SETTINGS = {"programme_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
 
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_on_the_programme(spark, programme_dir, name):
-    assert assert_matches_sql(spark, name, programme_dir)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases' results, computed side by side since one query leaves cores idle."""
+    sessions = {tables: spark.newSession() for tables in SETTINGS}
+    for tables, session in sessions.items():
+        for key, value in SETTINGS[tables].items():
+            session.conf.set(key, value)
 
+    def run(name, session, data_dir):
+        result = catalog()[name](session, data_dir)
+        return result.columns, result.collect()
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", stated_queries())
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert assert_matches_sql(spark, name, awkward_dir)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (name, tables): pool.submit(run, name, sessions[tables], request.getfixturevalue(tables))
+        for name, tables in ((case["name"], case["tables"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(spark, name, empty_dir)
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_query_matches_its_sql(request, results, name, tables):
+    columns, rows = results[name, tables].result()
+    expected_columns, expected_rows = run_sql(request.getfixturevalue(tables), sql_statement(name))
+    assert expected_rows or tables == "empty_dir"
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
