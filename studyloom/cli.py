@@ -2,8 +2,10 @@
 
 import argparse
 import json
+import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import wraps
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,7 @@ from studyloom.session import build_session
 from studyloom.sources.domains import Domains
 from studyloom.sources.folders import Folder
 from studyloom.sources.lookups import builtin_terminology
+from studyloom.sources.schemas import SchemaError
 from studyloom.sources.stored import StoredTable
 from studyloom.streaming.catalog import LIVE_TABLES, open_live_table
 
@@ -45,6 +48,14 @@ _PLAIN_JOBS = {
 }
 
 
+def _without_options(job: Callable[[Domains, Folder], DataFrame]) -> Job:
+    @wraps(job)
+    def run(domains: Domains, output: Folder, _options: Options) -> DataFrame:
+        return job(domains, output)
+
+    return run
+
+
 def _disposition(domains: Domains, output: Folder, options: Options) -> DataFrame:
     """Publish the disposition table as Parquet and CSV, with its log and the uncoded terms."""
     disposition.run(domains, output, options.legacy_missing_reasons, options.skip_day_zero)
@@ -152,14 +163,15 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
 
     def command(
-        name: str, job: Job, about: str | None = None, codes: bool = False, stores: bool = True
+        name: str, job: Job, codes: bool = False, stores: bool = True
     ) -> Callable[..., argparse.Action]:
         """Add a command, and return the function that gives it further arguments."""
-        summary = (about or job.__doc__).splitlines()[0]
+        summary = job.__doc__.splitlines()[0]
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(job=job, output=None, builtin_terminology=False)
         add = subparser.add_argument
         add("--input", required=True, help="folder of input tables, or catalog:DATABASE")
+        add("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         if stores:
             add("--output", required=True, help="folder under which the results are published")
         if codes:
@@ -177,12 +189,7 @@ def build_parser() -> argparse.ArgumentParser:
     add = command("safety-report", _safety_report)
     add("--subjects", metavar="TABLE", help="a published subject table (default: demographics)")
     for name, job in _PLAIN_JOBS.items():
-        command(
-            name,
-            lambda domains, output, _options, job=job: job(domains, output),
-            about=job.__doc__,
-            codes=job is intake.validate_forms,
-        )
+        command(name, _without_options(job), codes=job is intake.validate_forms)
     add = command("ask", _ask, stores=False)
     add("questions", nargs="+", metavar="QUESTION")
     add = command("snapshot-vitals", _snapshot_vitals)
@@ -206,7 +213,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
-    spark = build_session(f"studyloom {options.command}")
+    settings = {key: value for key, _, value in (text.partition("=") for text in options.conf)}
+    spark = build_session(f"studyloom {options.command}", settings=settings)
     terminology = builtin_terminology(spark) if options.builtin_terminology else None
     output = Folder(spark, options.output) if options.output else None
-    options.job(Domains(spark, options.input, terminology), output, options).show(truncate=60)
+    try:
+        result = options.job(Domains(spark, options.input, terminology), output, options)
+    except (FileNotFoundError, SchemaError) as bad_input:
+        sys.exit(f"studyloom: {bad_input}")
+    result.show(truncate=80)

@@ -44,7 +44,7 @@ class EventStore:
 
 
 def run(domains: Domains, output: Folder) -> DataFrame:
-    """Merge the amendments into the stored events, which the first run takes from ``adae``."""
+    """Merge the amendments into the stored events, which start out as the original ones."""
     adae, amendments = domains.load("adae", "ae_amendments")
     store = EventStore(output / TABLE)
     store.start_from(adae)

@@ -62,9 +62,7 @@ def run(
     for name, publish in steps[len(finished) : stop_after]:
         finished.append([len(finished) + 1, name, publish().count(), progress["attempt"]])
         journal.record(progress)
-    if len(finished) < len(steps):
-        return manifest()
-
-    published = StoredTable(output / MANIFEST).replace(manifest(), run_id=run_id)
-    journal.record({**progress, "is_complete": True})
-    return published
+    if len(finished) == len(steps):
+        StoredTable(output / MANIFEST).replace(manifest(), run_id=run_id)
+        journal.record({**progress, "is_complete": True})
+    return manifest()

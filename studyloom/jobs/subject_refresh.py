@@ -1,7 +1,8 @@
 """Keeping each subject's first dose and last-alive date current, one load of records at a time.
 
 Both are extremes, so a new load can be folded into the stored values without reading any earlier
-record again. The result always equals a full rebuild.
+record again. The result equals a full rebuild, provided that a subject is in demographics by the
+time its records arrive.
 """
 
 from collections.abc import Sequence

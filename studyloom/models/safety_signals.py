@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from studyloom.conventions import PLACEBO_ARM
 from studyloom.functions.statistics import normal_cdf
 from studyloom.operators.joins import join_null_safe
-from studyloom.operators.ordering import rank_rows
+from studyloom.operators.ordering import sequence_number
 from studyloom.plans.comparisons import fourfold_tables
 from studyloom.plans.populations import safety_population
 from studyloom.sources.scratch import checkpointed
@@ -58,8 +58,8 @@ def shrunken_safety_signals(
         F.round(effect / F.sqrt(uncertainty), 9).alias("z"),
     )
     order = [F.desc("z"), F.asc_nulls_last("aesoc"), "aeterm"]
-    scored = signals.withColumn("prob_excess", normal_cdf("z"))
-    return rank_rows(scored, order, "signal_rank", by=["actarm"]).drop("z")
+    scored = checkpointed(signals.withColumn("prob_excess", normal_cdf("z")))
+    return sequence_number(scored, ["actarm"], order, "signal_rank").drop("z")
 
 
 def _evidence(adae: DataFrame, subjects: DataFrame, control_arm: str) -> DataFrame:

@@ -1,98 +1,105 @@
-"""Numbering, ranking and choosing rows by an order, without sorting any group in one task.
+"""Numbering, ranking and choosing rows by an order, without sorting a large group in one task.
 
-A plain window sends a whole group, or the whole table, to a single task. Here the order is cut
-into slices that are numbered side by side, and only the slices' totals come together.
+A plain window sends a whole group, or the whole table, to a single task. Here a large one is cut
+into ranges that are numbered side by side, and only the ranges' totals come together. Spark draws
+the ranges' bounds from a sample, so a checkpoint fixes them once they are drawn.
 """
 
 from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from studyloom.functions.columns import ColumnOrName, as_column
+from studyloom.operators.joins import join_null_safe
 from studyloom.sources.scratch import checkpointed
 
 # A generated id holds a row's place in its partition in this many bits, below the partition's.
 _ROW_BITS = 33
 
+# The session setting for the most rows of one group that a single task may number.
+GROUP_ROWS_SETTING = "spark.studyloom.maxGroupRowsPerTask"
+_DEFAULT_GROUP_ROWS = "10000"
+# Up to this many large groups are picked out by name. Beyond that, every group is cut into ranges.
+_LISTED_GROUPS = 1000
 
-def sequence_number(
-    df: DataFrame, position: str, name: str, by: Sequence[str] = (), slice_bits: int = 16
-) -> DataFrame:
-    """Number each group's rows from 1 by a unique integer position in their source.
 
-    A slice is ``2 ** slice_bits`` consecutive positions, so it cannot hold more rows than that.
-    Null is a group like any other. For orders other than a position, use ``rank_rows``.
+def sort_and_number(df: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Sort a whole table in an order that has no ties, and number its rows from 1.
+
+    The ranges are the partitions of Spark's own sort, so there is no further shuffle.
     """
-    sliced = df.withColumn("_slice", F.shiftright(position, slice_bits))
-    return _accumulate(sliced, F.lit(1), [position], name, by)
+    in_order = checkpointed(df.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_BITS)
+    sizes = dict(in_order.groupBy(partition).count().collect())
+    partitions = range(max(sizes, default=0))
+    first_numbers = list(accumulate((sizes.get(number, 0) for number in partitions), initial=1))
+    first_number = F.lit(np.array(first_numbers, dtype=np.int64))[partition]
+    return in_order.withColumn(name, first_number + F.col(name) % 2**_ROW_BITS)
+
+
+def sequence_number(
+    df: DataFrame, by: Sequence[str], order_by: Sequence[ColumnOrName], name: str
+) -> DataFrame:
+    """Number each group's rows from 1, in an order that has no ties."""
+    return running_total(df, by, order_by, F.lit(1), name)
 
 
 def running_total(
     df: DataFrame,
-    amount: ColumnOrName,
+    by: Sequence[str],
     order_by: Sequence[ColumnOrName],
+    amount: ColumnOrName,
     name: str,
-    by: Sequence[str] = (),
 ) -> DataFrame:
     """Add up ``amount`` through each row of its group, in an order that has no ties.
 
-    Spark draws the slices' bounds from a sample, so a checkpoint fixes them once drawn.
+    A first pass over the keys finds the groups that are too large for one task, and only those
+    are cut into ranges. Null is a group like any other.
     """
-    sliced = df.repartitionByRange(*by, *order_by).withColumn("_slice", F.spark_partition_id())
-    return _accumulate(checkpointed(sliced), as_column(amount), order_by, name, by)
+    group_hash = F.xxhash64(*by)
+    task_rows = int(df.sparkSession.conf.get(GROUP_ROWS_SETTING, _DEFAULT_GROUP_ROWS))
+    sizes = df.groupBy(group_hash).count()
+    large = [row[0] for row in sizes.where(F.col("count") > task_rows).take(_LISTED_GROUPS + 1)]
+    if len(large) > _LISTED_GROUPS:
+        return _total_in_ranges(df, by, order_by, amount, name)
 
+    in_one_task = F.sum(amount).over(_rows_so_far(by, order_by))
+    if not large:
+        return df.withColumn(name, in_one_task)
+    is_large = group_hash.isin(large)
+    in_ranges = _total_in_ranges(df.where(is_large), by, order_by, amount, name)
+    return df.where(~is_large).withColumn(name, in_one_task).unionByName(in_ranges)
 
-def rank_rows(
-    df: DataFrame, order_by: Sequence[ColumnOrName], name: str, by: Sequence[str]
-) -> DataFrame:
-    """Number each group's rows from 1 in any order that has no ties."""
-    return running_total(df, F.lit(1), order_by, name, by)
 
+def _rows_so_far(by: Sequence[str], order_by: Sequence[ColumnOrName]) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
 
-def sort_and_number(df: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Sort a whole table in an order that has no ties, and number its rows from 1.
 
-    The slices are the partitions of Spark's own sort, so there is no further shuffle.
-    """
-    in_order = checkpointed(df.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _ROW_BITS)
-    sizes = dict(in_order.groupBy(partition).count().collect())
-    partitions = range(max(sizes, default=0))
-    first_numbers = list(accumulate((sizes.get(number, 0) for number in partitions), initial=1))
-    first_number = F.lit(np.array(first_numbers, dtype=np.int64))[partition]
-    return in_order.withColumn(name, first_number + F.col(name) % 2**_ROW_BITS)
-
-
-def _accumulate(
-    sliced: DataFrame,
-    amount: Column,
+def _total_in_ranges(
+    df: DataFrame,
+    by: Sequence[str],
     order_by: Sequence[ColumnOrName],
+    amount: ColumnOrName,
     name: str,
-    by: Sequence[str],
 ) -> DataFrame:
-    # As one struct the key matches null to null, and the join and the window share a shuffle.
-    key = F.struct(*by, "_slice").alias("_key")
-    earlier_slices = (
-        Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    ranged = checkpointed(
+        df.repartitionByRange(*by, *order_by).withColumn("_range", F.spark_partition_id())
     )
-    carried = (
-        sliced.groupBy(*by, "_slice")
+    keys = [*by, "_range"]
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # Only a range's first group can continue from the range before: one row per range at most.
+    carried = F.broadcast(
+        ranged.groupBy(*keys)
         .agg(F.sum(amount).alias("_amount"))
-        .select(key, F.sum("_amount").over(earlier_slices).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
-    )
-    slice_so_far = (
-        Window.partitionBy("_key").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return (
-        sliced.select("*", key)
-        .join(carried, "_key", "left")
-        .withColumn(name, F.coalesce("_carried", F.lit(0)) + F.sum(amount).over(slice_so_far))
-        .drop("_key", "_slice", "_carried")
+        .select(*keys, F.sum("_amount").over(earlier).alias("_carried"))
+        .where(F.isnotnull("_carried"))
     )
+    total = F.coalesce("_carried", F.lit(0)) + F.sum(amount).over(_rows_so_far(keys, order_by))
+    joined = join_null_safe(ranged, carried, keys, "left")
+    return joined.withColumn(name, total).drop("_range", "_carried")
 
 
 def top_k(

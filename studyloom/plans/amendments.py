@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from studyloom.functions.columns import labels_that_apply
 from studyloom.functions.dates import wall_clock
 from studyloom.operators.joins import union_all
-from studyloom.operators.ordering import last_record, rank_rows
+from studyloom.operators.ordering import last_record, sequence_number
 from studyloom.plans.populations import teaes
 from studyloom.sources.schemas import EVENT_COLUMNS
 from studyloom.sources.scratch import checkpointed
@@ -80,11 +80,10 @@ def event_version_history(adae: DataFrame, amendments: DataFrame) -> DataFrame:
         "row_id", "amendment_id", "is_deleted", F.col("amended_at").alias("valid_from"), content
     )
     amended_ids = amendments.select("row_id").distinct()
-    unnumbered = corrections.unionByName(
-        originals.join(amended_ids, "row_id", "semi"), allowMissingColumns=True
-    )
+    amended_originals = originals.join(amended_ids, "row_id", "semi")
+    unnumbered = checkpointed(corrections.unionByName(amended_originals, allowMissingColumns=True))
     original_first = [F.isnotnull("amendment_id"), "valid_from", "amendment_id"]
-    versions = checkpointed(rank_rows(unnumbered, original_first, "version_no", by=["row_id"]))
+    versions = checkpointed(sequence_number(unnumbered, ["row_id"], original_first, "version_no"))
 
     keys = ["row_id", "version_no"]
 

@@ -76,7 +76,7 @@ def cohort_sizes(members: DataFrame) -> DataFrame:
 def cohort_lists(members: DataFrame) -> DataFrame:
     """Number each cohort's members in first-seen order (``list_no``), and add its size."""
     members = checkpointed(members)
-    numbered = sequence_number(members, "first_row_id", "list_no", by=FILTER_KEYS)
+    numbered = sequence_number(members, FILTER_KEYS, ["first_row_id"], "list_no")
     # There is one size for each of the filters that were listed to get the members.
     return numbered.join(F.broadcast(cohort_sizes(members)), list(FILTER_KEYS))
 

@@ -9,6 +9,7 @@ from studyloom.functions.dates import dtc_to_date
 from studyloom.operators.counting import record_counts
 from studyloom.operators.joins import join_null_safe
 from studyloom.operators.ordering import running_total
+from studyloom.sources.scratch import checkpointed
 
 # The margins of a cube over study and arm, by Spark's grouping id.
 _LEVELS = {0: "study_arm", 1: "study", 2: "arm", 3: "all"}
@@ -41,14 +42,14 @@ def _median_ages(subjects: DataFrame) -> DataFrame:
     """Exact medians from cumulative counts. Spark's own holds a group's values in one task."""
     margins = [["studyid", "arm"], ["studyid"], ["arm"], []]
     margin_id = 2 * F.grouping("studyid") + F.grouping("arm")
-    histogram = (
+    histogram = checkpointed(
         record_counts(subjects.where(F.isnotnull("age")), ["studyid", "arm", "age"], "n")
         .groupingSets([[*margin, "age"] for margin in margins], "studyid", "arm", "age")
         .agg(recode(margin_id, _LEVELS).alias("level"), F.sum("n").alias("n"))
     )
     group = ["level", "studyid", "arm"]
     halves = histogram.groupBy(*group).agg((F.sum("n") / 2).alias("half"))
-    cumulative = running_total(histogram, "n", ["age"], "through", by=group)
+    cumulative = running_total(histogram, group, ["age"], "n", "through")
     # One age straddles the halfway mark, or two meet exactly at it.
     in_the_middle = F.col("half").between(F.col("through") - F.col("n"), F.col("through"))
     return (

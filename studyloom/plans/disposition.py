@@ -79,7 +79,7 @@ def disposition_records(forms: DataFrame, dictionary: DataFrame, **conventions)
 
 def number_records(records: DataFrame) -> DataFrame:
     """Add ``dsseq``, which follows the order of entry and not the dates."""
-    numbered = sequence_number(records, "row_id", "dsseq", by=["usubjid"])
+    numbered = sequence_number(records, ["usubjid"], ["row_id"], "dsseq")
     return numbered.withColumn("dsseq", F.col("dsseq").cast("int"))
 
 
@@ -97,7 +97,7 @@ def build_disposition(records: DataFrame, dm: DataFrame, skip_day_zero: bool = F
 
 def stamp_provenance(forms: DataFrame, source: str = "DS_RAW") -> DataFrame:
     """Add a gap-free record number, the source's name and the patient number, for tracing."""
-    return sequence_number(forms, "row_id", "oak_id").withColumns(
+    return sort_and_number(forms, ["row_id"], "oak_id").withColumns(
         {"raw_source": F.lit(source), "patient_number": F.col("patnum")}
     )
 

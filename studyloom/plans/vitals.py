@@ -1,11 +1,9 @@
 """Vital signs, the largest table.
 
 A monitored subject can hold a large share of it, so a subject's readings meet in one task only
-after they are reduced to daily totals.
+after they are reduced to totals per day or visit.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +31,9 @@ def numeric_readings(vs: DataFrame) -> DataFrame:
     return readings.dropna(subset=DAY_KEYS)
 
 
-def daily_totals(readings: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+def daily_totals(readings: DataFrame) -> DataFrame:
     """Count, minimum, sum and maximum of the readings per subject, test and day."""
-    return readings.groupBy(*DAY_KEYS, *also_by).agg(
+    return readings.groupBy(*DAY_KEYS).agg(
         F.count("*").alias("n_readings"),
         F.min("vsstresn").alias("min_value"),
         F.sum("vsstresn").alias("sum_value"),
@@ -134,13 +132,11 @@ def vitals_change_from_baseline(vs: DataFrame, subjects: DataFrame) -> DataFrame
     starts = safety_population(subjects).select(
         "usubjid", "actarm", dtc_to_date("rfxstdtc").alias("start")
     )
+    readings = numeric_readings(vs).select(*DAY_KEYS, "visit", "vsstresn")
     on_treatment = F.col("reading_date") > F.col("start")
-    # One mean for each day up to the start, and one for each visit after it. The join, this
-    # aggregate and the window below all share one shuffle by subject.
+    # One mean for each day up to the start, and one for each visit after it.
     means = (
-        daily_totals(numeric_readings(vs), also_by=["visit"])
-        .repartition("usubjid")
-        .join(starts.dropna(), "usubjid")
+        lookup_join(readings, starts.dropna(), ["usubjid"], "inner")
         .groupBy(
             "usubjid",
             "vstestcd",
@@ -148,7 +144,7 @@ def vitals_change_from_baseline(vs: DataFrame, subjects: DataFrame) -> DataFrame
             F.when(~on_treatment, F.col("reading_date")).alias("untreated_day"),
             F.when(on_treatment, F.col("visit")).alias("visit"),
         )
-        .agg((F.sum("sum_value") / F.sum("n_readings")).alias("value"))
+        .agg(F.avg("vsstresn").alias("value"))
     )
     baseline = F.max_by("value", "untreated_day").over(Window.partitionBy("usubjid", "vstestcd"))
     change = F.col("value") - F.col("baseline")

@@ -31,8 +31,8 @@ def disposition_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw form's gap-free record number, source name and patient number."""
-    stamped = disposition.stamp_provenance(Domains(spark, data_dir)["ds_raw"])
-    return stamped.select("row_id", "oak_id", "raw_source", "patient_number")
+    forms = Domains(spark, data_dir)["ds_raw"].select("row_id", "patnum")
+    return disposition.stamp_provenance(forms).drop("patnum")
 
 
 def map_terminology(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,13 @@ _RECORDS_PER_FILE = 1_000_000
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. ``CsvTable`` replaces an earlier one."""
-    df.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
+    writer = df.write.options(
+        **_DIALECT,
+        lineSep="\n",
+        timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        maxRecordsPerFile=_RECORDS_PER_FILE,
+    )
+    writer.csv(path)
 
 
 def read_csv(

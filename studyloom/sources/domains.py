@@ -47,7 +47,7 @@ def _read_csv_export(spark: SparkSession, path: str, declared: StructType) -> Da
     df = read_csv(spark, path, StructType(fields))
     implied = {
         "row_id": F.monotonically_increasing_id() + 1,
-        "received_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
+        "received_at": F.col("_metadata.file_modification_time"),
     }
     absent = implied.keys() & (types.keys() - map(standard_name, titles))
     if absent and len(df.inputFiles()) == 1:

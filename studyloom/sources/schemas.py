@@ -1,6 +1,8 @@
 """Declared schemas of the input tables, and the check against them."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -11,9 +13,11 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 from studyloom.functions.columns import quoted
+from studyloom.functions.dates import wall_clock
 
 
 class SchemaError(ValueError):
@@ -119,9 +123,10 @@ DELIVERED_EVENT_SCHEMA = StructType(
 )
 
 # Stored types that fit a declared type without loss.
-_NARROWER_TYPES = {
+_CONVERTIBLE_TYPES = {
     "bigint": {"tinyint", "smallint", "int"},
     "double": {"tinyint", "smallint", "int", "float"},
+    "timestamp_ntz": {"timestamp"},
 }
 
 
@@ -144,7 +149,7 @@ def check_schema(actual: StructType, declared: StructType, table_name: str) -> N
         wanted = field.dataType.simpleString()
         if field.name not in found:
             problems.append(f"column {field.name} is missing")
-        elif found[field.name] not in {wanted, *_NARROWER_TYPES.get(wanted, ())}:
+        elif found[field.name] not in {wanted, *_CONVERTIBLE_TYPES.get(wanted, ())}:
             problems.append(f"column {field.name} is {found[field.name]}, not {wanted}")
     if problems:
         raise SchemaError(f"Table {table_name}: {'; '.join(problems)}")
@@ -155,15 +160,21 @@ def conform_columns(
 ) -> DataFrame:
     """Check a table and return it under the declared names, types and order, NaN as null."""
     check_schema(df.schema, declared, table_name)
-    stored_names = {standard_name(name): name for name in df.columns}
-    columns = []
-    for field in declared:
-        column = quoted(stored_names.pop(field.name))
-        if isinstance(field.dataType, DoubleType):
-            column = F.nanvl(column.cast("double"), F.lit(None))
-        elif isinstance(field.dataType, LongType):
-            column = column.cast("long")
-        columns.append(column.alias(field.name))
+    stored = {standard_name(field.name): field for field in df.schema}
+    columns = [_as_declared(stored.pop(field.name), field) for field in declared]
     if keep_extra:
-        columns.extend(quoted(name) for name in stored_names.values())
+        columns.extend(quoted(field.name) for field in stored.values())
     return df.select(*columns)
+
+
+def _as_declared(stored: StructField, declared: StructField) -> Column:
+    column = quoted(stored.name)
+    if isinstance(stored.dataType, TimestampType):
+        # An instant becomes its wall-clock time in UTC. A cast would use the session's zone.
+        epoch = wall_clock(datetime(1970, 1, 1))
+        column = F.timestamp_add("microsecond", F.unix_micros(column), epoch)
+    elif stored.dataType != declared.dataType:
+        column = column.cast(declared.dataType)
+    if isinstance(declared.dataType, DoubleType):
+        column = F.nanvl(column, F.lit(None))
+    return column.alias(declared.name)

@@ -114,9 +114,8 @@ class StoredTable:
         return state
 
     def _commit(self, parts: list[str], schema: StructType, notes: Mapping[str, Any]) -> None:
-        self._journal.record(
-            {"parts": parts, "notes": {**self.notes(), **notes}, "schema": schema.jsonValue()}
-        )
+        entry = {"kind": type(self).__name__, "parts": parts, "notes": {**self.notes(), **notes}}
+        self._journal.record({**entry, "schema": schema.jsonValue()})
 
     def _write_part(self, df: DataFrame) -> str:
         part = f"v{len(self._journal) + 1}-{uuid.uuid4().hex[:8]}"
@@ -126,6 +125,8 @@ class StoredTable:
     def _read_parts(self) -> list[DataFrame]:
         """One DataFrame for each write since the last replacement, oldest first; at least one."""
         state = self._state()
+        if state["kind"] != type(self).__name__:
+            raise TypeError(f"{self.folder.path} must be read as a {state['kind']}")
         schema = StructType.fromJson(state["schema"])
         parts = [self._read_files((self.folder / part).path, schema) for part in state["parts"]]
         return parts or [literal_table(self.folder.spark, [], schema)]

@@ -28,15 +28,13 @@ def spark() -> SparkSession:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Changes session settings for the length of one test."""
-    originals = {}
-
-    def set_value(key: str, value: str) -> None:
-        originals.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield set_value
-    for key, value in originals.items():
-        spark.conf.set(key, value)
+    before = spark.conf.getAll
+    yield spark.conf.set
+    for key, _ in spark.conf.getAll.items() - before.items():
+        if key in before:
+            spark.conf.set(key, before[key])
+        else:
+            spark.conf.unset(key)
 
 
 @pytest.fixture

@@ -11,15 +11,17 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from studyloom.operators.ordering import GROUP_ROWS_SETTING
 from studyloom.sources.lookups import literal_table
 from studyloom.sources.schemas import SCHEMAS
 
 Records = Sequence[Mapping]
 
-# Settings that make small tables take the paths of large ones: no broadcasts, many partitions.
+# Settings that make small tables take the paths of large ones: no broadcasts, and split groups.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    GROUP_ROWS_SETTING: "4",
 }
 
 _DEFAULTS = {

@@ -3,7 +3,7 @@
 import pytest
 
 from studyloom.cli import main
-from studyloom.sources.stored import CsvTable, StoredTable
+from studyloom.sources.stored import CsvTable, KeyedTable, StoredTable
 from tests.support import rows_of, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -56,7 +56,13 @@ def test_commands_publish_their_tables(empty_dir, output, arguments, published):
 def test_a_live_table_can_start_before_any_delivery(empty_dir, tmp_path, output):
     folders = ["--input", empty_dir, "--output", output.path, "--landing", f"{tmp_path}/landing"]
     main(["stream", "first_dose", *folders])
-    assert StoredTable(output / "first_dose").read().isEmpty()
+    assert KeyedTable(output / "first_dose", ["usubjid"]).read().isEmpty()
+
+
+def test_a_missing_input_ends_the_job_with_a_plain_message(tmp_path, output):
+    with pytest.raises(SystemExit, match="studyloom: Neither .*ds_raw.parquet"):
+        main(["disposition", "--input", str(tmp_path), "--output", output.path])
+    assert not output.exists()
 
 
 def test_questions_are_answered_on_the_spot(awkward_dir, capsys):

@@ -12,9 +12,9 @@ from studyloom.operators.clustering import connected_components
 from studyloom.operators.intervals import as_of_join, covered_days, merge_intervals
 from studyloom.operators.joins import lookup_join
 from studyloom.operators.ordering import (
+    GROUP_ROWS_SETTING,
     first_record,
     last_record,
-    rank_rows,
     running_total,
     sequence_number,
     sort_and_number,
@@ -53,15 +53,21 @@ class TestNumbering:
             so_far[group] += amount(position)
             yield group, position, so_far[group]
 
-    @pytest.mark.parametrize("slice_bits", [0, 4, 16])
-    def test_sequence_numbers_run_on_across_slices(self, spark, rows, slice_bits):
+    @pytest.mark.parametrize("task_rows", ["1", "150", "400"], ids=["all", "one", "none"])
+    def test_numbers_are_the_same_whichever_groups_are_cut(self, spark, configure, rows, task_rows):
+        configure(GROUP_ROWS_SETTING, task_rows)
         df = literal_table(spark, rows, "g string, position bigint")
-        numbered = sequence_number(df, "position", "number", ["g"], slice_bits)
+        numbered = sequence_number(df, ["g"], ["position"], "number")
         assert_same_rows(numbered.collect(), self.totals(sorted(rows, key=lambda row: row[1])))
 
+    def test_thousands_of_groups_can_be_large(self, spark):
+        df = spark.range(15_000).withColumn("g", F.col("id") % 3_000)
+        numbered = sequence_number(df, ["g"], ["id"], "number")
+        assert rows_of(numbered, "id", "number") == [(n, n // 3_000 + 1) for n in range(15_000)]
+
     def test_running_totals_follow_any_order(self, spark, rows):
         df = literal_table(spark, rows, "g string, position bigint")
-        totals = running_total(df, "position", [F.desc("position")], "total", ["g"])
+        totals = running_total(df, ["g"], [F.desc("position")], "position", "total")
         assert_same_rows(totals.collect(), self.totals(sorted(rows, key=lambda row: -row[1]), int))
 
     def test_no_task_ranks_the_whole_table(self, spark):
@@ -71,7 +77,8 @@ class TestNumbering:
         assert max(Counter(row.task for row in rows).values()) < 5_000
 
     def test_no_task_ranks_a_whole_group(self, spark):
-        ranked = rank_rows(spark.range(20_000).withColumn("g", F.lit("a")), ["id"], "rank", ["g"])
+        df = spark.range(20_000).selectExpr("id", "'a' AS g", "id * id * id AS sparse_id")
+        ranked = sequence_number(df, ["g"], ["sparse_id"], "rank")
         rows = ranked.withColumn("task", F.spark_partition_id()).collect()
         assert all(row.rank == row.id + 1 for row in rows)
         assert max(Counter(row.task for row in rows).values()) < 10_000

@@ -1,5 +1,6 @@
 """Loading inputs, and tables that survive a failed write."""
 
+from datetime import datetime
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -33,6 +34,12 @@ class TestLoading:
         assert loaded.dtypes == table(spark, "ex").dtypes
         assert rows_of(loaded, "row_id", "exdose") == [(1, None), (2, 2.5)]
 
+    def test_instants_are_read_as_utc_whatever_the_session_zone(self, spark):
+        instant = F.timestamp_seconds(F.lit(2**31))
+        stored = table(spark, "vs", [{}]).withColumn("received_at", instant)
+        loaded = conform_columns(stored, SCHEMAS["vs"], "vs")
+        assert rows_of(loaded, "received_at") == [(datetime(2038, 1, 19, 3, 14, 8),)]
+
     def test_csv_inputs_may_use_source_names_in_any_order(self, spark, tmp_path):
         (tmp_path / "manual_map.csv").write_bytes(
             b'TERM.VALUE,Remark.1,ENTRY_NO,COLLECTED_VALUE\r\n007,x,2,"a,\n""b"""\r\nNA,y,3,""\r\n'
@@ -71,6 +78,11 @@ class TestCsv:
         expected = [None if text in ("", "NA") else text for text in texts]
         assert_same_rows(CsvTable(output).replace(df).collect(), zip(expected, expected))
 
+    def test_timestamps_keep_their_microseconds(self, spark, output):
+        rows = [(datetime(2023, 4, 7, 8, 42, 10, 123456),)]
+        read_back = CsvTable(output).replace(literal_table(spark, rows, "t timestamp_ntz"))
+        assert rows_of(read_back) == rows
+
     def test_files_have_a_header_and_na_for_null(self, spark, output):
         csv_table = CsvTable(output)
         csv_table.replace(literal_table(spark, [(None, 'a"b')], "n int, text string").coalesce(1))
@@ -131,6 +143,8 @@ class TestStoredTables:
             expected |= changes
             assert_same_rows(keyed.read().collect(), expected.items())
         assert len(keyed.locations()) == 2
+        with pytest.raises(TypeError, match="must be read as a KeyedTable"):
+            StoredTable(output).read()
 
     def test_totals_add_up_across_merges(self, spark, output):
         keyed = KeyedTable(output, ["k"], totals={"n": F.sum, "low": F.min}, max_parts=2)
