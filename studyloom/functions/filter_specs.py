@@ -5,9 +5,18 @@ from pyspark.sql import functions as F
 
 from studyloom.functions.columns import ColumnOrName
 
+_MEMBERS = ("target_column", "filter_value")
+_AS_TEXT = (
+    "documents array<struct<target_column: string, filter_value: string, end_mark: string>>, "
+    "damaged string"
+)
 # Variants keep each member's JSON type, so the number 5 does not pass for the string "5".
-_DOCUMENTS = "array<struct<target_column: variant, filter_value: variant, end_mark: string>>"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WITH_TYPES = "target_column variant, filter_value variant"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 
 def filter_spec_json(
@@ -27,17 +36,23 @@ def parse_filter_spec(text: ColumnOrName) -> Column:
     an end mark that it cannot forge (its own digest). The mark must come back in second place.
     """
     end_mark = F.md5(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"end_mark":"'), end_mark, F.lit('"}]'))
-
-    def string_members(documents: Column) -> Column:
-        spec, mark = F.get(documents, 0), F.get(documents, 1)
-        members = (
-            F.when(F.schema_of_variant(spec[name]) == "STRING", spec[name].try_cast("string"))
-            .alias(name)
-            for name in ("target_column", "filter_value")
-        )
-        return F.when(spec.isNotNull() & (mark["end_mark"] == end_mark), F.struct(*members))
-
-    # Passing the parsed value through a lambda parses each text once, however often it is used.
-    parsed = F.array(F.from_json(wrapped, _DOCUMENTS, _STANDARD_JSON))
-    return F.transform(parsed, string_members)[0]
+    wrapped = F.format_string('{"documents": [%s, {"end_mark": "%s"}]}', text, end_mark)
+    readings = F.struct(
+        F.from_json(wrapped, _AS_TEXT, _STANDARD_JSON).alias("as_text"),
+        F.from_json(text, _WITH_TYPES).alias("typed"),
+    )
+
+    def string_members(parsed: Column) -> Column:
+        as_text, typed = parsed["as_text"], parsed["typed"]
+        spec, mark = (F.get(as_text["documents"], place) for place in (0, 1))
+        is_object = as_text["damaged"].isNull() & spec.isNotNull() & (mark["end_mark"] == end_mark)
+
+        def member(name: str) -> Column:
+            is_string = F.schema_of_variant(typed[name]) == "STRING"
+            is_the_last = typed[name].try_cast("string") == spec[name]
+            return F.when(is_string & is_the_last, spec[name]).alias(name)
+
+        return F.when(is_object, F.struct(*map(member, _MEMBERS)))
+
+    # Passing the parsed values through a lambda parses each text once, however often they are used.
+    return F.transform(F.array(readings), string_members)[0]

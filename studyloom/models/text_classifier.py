@@ -22,12 +22,16 @@ from studyloom.sources.stored import StoredTable
 # Words, pairs of words, and four-character pieces of words, which survive typing errors.
 _FEATURE_PATTERNS = (r"(?=( \S+ ))", r"(?= (\S+ \S+))", r"(?=(.\S\S.))")
 _SHARPNESS = 4
+# The whole text is a feature too. It counts this many times, so that a well-known term is not
+# outvoted by pieces that it shares with a longer and commoner one.
+_WHOLE_TEXT_VOTES = 8
 # Weights are whole numbers, so that their sums do not depend on the order of addition.
 _FULL_VOTE = 1_000_000
 
 
 def _normalised(text: str) -> Column:
-    return F.lower(F.coalesce(text, F.lit("")))
+    """Without case. Going through capitals also folds pairs such as "ß" and "SS"."""
+    return F.lower(F.upper(F.coalesce(text, F.lit(""))))
 
 
 def _with_features(texts: DataFrame) -> DataFrame:
@@ -40,6 +44,7 @@ def _with_features(texts: DataFrame) -> DataFrame:
     return (
         texts.withColumn("_words", words)
         .withColumn("feature", F.explode(F.array_distinct(features)))
+        .withColumn("is_whole", F.col("feature").startswith("="))
         .withColumn("feature", F.xxhash64("feature"))
         .drop("_text", "_words")
     )
@@ -57,16 +62,19 @@ class TextClassifier:
         pairs = examples.select(_normalised(text).alias("_text"), F.col(label).alias("label"))
         counts = (
             _with_features(record_counts(pairs, ["_text", "label"], "n"))
-            .groupBy("feature", "label")
+            .groupBy("feature", "is_whole", "label")
             .agg(F.sum("n").alias("n"))
         )
         # The added one keeps a feature that was seen only once or twice from looking certain.
         purity = F.max("n") / (F.sum("n") + 1)
+        n_votes = F.when(F.col("is_whole"), _WHOLE_TEXT_VOTES).otherwise(1)
         return cls(
-            counts.groupBy("feature").agg(
+            counts.groupBy("feature", "is_whole")
+            .agg(
                 F.max(F.struct("n", "label"))["label"].alias("label"),
-                F.ceil(purity**_SHARPNESS * _FULL_VOTE).alias("weight"),
+                F.ceil(purity**_SHARPNESS * n_votes * _FULL_VOTE).alias("weight"),
             )
+            .drop("is_whole")
         )
 
     @classmethod
@@ -86,7 +94,7 @@ class TextClassifier:
         key = F.md5(_normalised(text)).alias("_key")
         features = _with_features(df.select(key, _normalised(text).alias("_text")).distinct())
         tallies = (
-            lookup_join(features, self.votes, ["feature"], "inner")
+            lookup_join(features.drop("is_whole"), self.votes, ["feature"], "inner")
             .groupBy("_key", "label")
             .agg(F.sum("weight").alias("weight"))
         )

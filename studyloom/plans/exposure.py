@@ -8,9 +8,9 @@ from studyloom.functions.dates import calendar_block
 from studyloom.operators.intervals import as_of_join, covered_days, with_dates
 from studyloom.plans.events import with_onset_date
 
-# Doses meet events in calendar blocks about as long as a dosing period. A dose that would touch
+# Doses meet events in calendar blocks that hold a few dosing periods. A dose that would touch
 # too many (say, one ending on 9999-12-31) goes to an extra block that every event visits.
-_BLOCK_DAYS = 64
+_BLOCK_DAYS = 128
 _MAX_BLOCKS = 16
 _LONG_DOSE_BLOCK = 2**40
 

@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studyloom.session import is_local
 from studyloom.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     in_use = context.getCheckpointDir()
     path = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if path is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="studyloom-")
     if in_use is None:

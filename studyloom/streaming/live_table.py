@@ -3,34 +3,53 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from studyloom.session import is_local
 from studyloom.sources.folders import Folder
 from studyloom.sources.stored import KeyedTable, StoredTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class LiveTable:
     """A stream that is ready to start, and the way to read the table that it maintains."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last stop, then stop again."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing new arrivals until the returned query is stopped."""
-        return self.writer.trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
     def shown_as(self, view: Transform) -> "LiveTable":
         """The same table, with ``view`` applied whenever it is read."""
         return replace(self, read=lambda: view(self.read()))
 
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start the stream, which keeps a copy of the session's settings.
+
+        State cannot be coalesced like a shuffle, and Spark's default of 200 partitions swamps a
+        single machine. There it gets one partition per core, unless the session has chosen.
+        """
+        writer, settings = self.writer.trigger(**trigger), self.spark.conf
+        if not is_local(self.spark) or settings.get(_PARTITIONS, None):
+            return writer.start()
+        settings.set(_PARTITIONS, self.spark.sparkContext.defaultParallelism)
+        try:
+            return writer.start()
+        finally:
+            settings.unset(_PARTITIONS)
+
 
 def has_batch(table: StoredTable, batch_id: int) -> bool:
     """Whether a batch is in the table already. Spark repeats the last one after a failure."""
@@ -71,7 +90,7 @@ def merged_into(
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(changes(batch), batch_id=batch_id)
 
-    return LiveTable(for_each_batch(stream, table, merge), table.read)
+    return LiveTable(stream.sparkSession, for_each_batch(stream, table, merge), table.read)
 
 
 def appended_to(stream: DataFrame, folder: Folder) -> LiveTable:
@@ -80,4 +99,5 @@ def appended_to(stream: DataFrame, folder: Folder) -> LiveTable:
     writer = stream.writeStream.format("parquet").options(
         path=rows.path, checkpointLocation=(folder / "_checkpoint").path
     )
-    return LiveTable(writer, lambda: folder.spark.read.schema(stream.schema).parquet(rows.path))
+    spark = stream.sparkSession
+    return LiveTable(spark, writer, lambda: spark.read.schema(stream.schema).parquet(rows.path))

@@ -81,7 +81,7 @@ def live_amended_severity(amendments: DataFrame, adae: DataFrame, folder: Folder
         events.table.merge(changes.drop("old"), batch_id=batch_id)
 
     writer = for_each_batch(amendments, events.table, apply)
-    return LiveTable(writer, lambda: counts.read().where(F.col("n_events") > 0))
+    return LiveTable(folder.spark, writer, lambda: counts.read().where(F.col("n_events") > 0))
 
 
 def live_serious_event_alerts(adae: DataFrame, ex: DataFrame, folder: Folder) -> LiveTable:

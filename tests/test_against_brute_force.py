@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from studyloom.functions.cells import EMPTY_CELL
 from studyloom.plans import co_occurrence, sketches, spelling
+from studyloom.plans.routing import validate_filter_specs
 from studyloom.plans.safety_report import report_numbers
 from studyloom.queries import cohorts, intake, listings, safety
 from studyloom.queries.statements import sql_statement
 from studyloom.sources.domains import load_domain
+from studyloom.sources.lookups import literal_table
 from tests.support import assert_same_rows, read_records, run_sql, table
 
 
@@ -61,33 +63,60 @@ def test_spelling_clusters_of_long_and_repetitive_texts(spark):
     assert_same_rows(spelling.term_spelling_clusters(adae).collect(), expected_clusters(terms))
 
 
-def test_saved_filters(spark, any_data_dir):
-    events = read_records(any_data_dir, "adae")
+def judged_filter(text):
+    """A saved filter's status, column and value, by Python's own JSON parser."""
 
     def refuse(constant):
         raise ValueError(constant)
 
-    def outcome(text):
-        try:
-            spec = json.loads(text or "", parse_constant=refuse)
-        except ValueError:
-            spec = None
-        if not isinstance(spec, dict):
-            return "not_json", None, None, None
-        column, value = spec.get("target_column"), spec.get("filter_value")
-        if not (isinstance(column, str) and isinstance(value, str)):
-            return "incomplete", None, None, None
-        if column not in ("AESEV", "AETERM", "AESOC"):
-            return "unknown_column", None, None, None
-        known = (event for event in events if None not in (event["usubjid"], event[column.lower()]))
-        matching = {e["usubjid"] for e in known if e[column.lower()].upper() == value.upper()}
-        return "ok", column, value.upper(), len(matching)
-
-    specs = read_records(any_data_dir, "filter_specs")
-    expected = [(spec["spec_id"], *outcome(spec["spec_json"])) for spec in specs]
+    try:
+        spec = json.loads(text or "", parse_constant=refuse)
+    except ValueError:
+        spec = None
+    if not isinstance(spec, dict):
+        return "not_json", None, None
+    column, value = spec.get("target_column"), spec.get("filter_value")
+    if not (isinstance(column, str) and isinstance(value, str)):
+        return "incomplete", None, None
+    if column not in ("AESEV", "AETERM", "AESOC"):
+        return "unknown_column", None, None
+    return "ok", column, value.upper()
+
+
+def test_saved_filters(spark, any_data_dir):
+    members = defaultdict(set)
+    for event in read_records(any_data_dir, "adae"):
+        for column in ("aesev", "aeterm", "aesoc"):
+            if None not in (event["usubjid"], event[column]):
+                members[column.upper(), event[column].upper()].add(event["usubjid"])
+    expected = []
+    for spec in read_records(any_data_dir, "filter_specs"):
+        status, column, value = judged_filter(spec["spec_json"])
+        size = len(members[column, value]) if status == "ok" else None
+        expected.append((spec["spec_id"], status, column, value, size))
     assert_same_rows(cohorts.run_filter_specs(spark, any_data_dir).collect(), expected)
 
 
+def test_damaged_filters_are_judged_as_a_strict_parser_would(spark):
+    # The filters are made up, and then damaged at random places for the test.
+    originals = [
+        '{"target_column":"AESEV","filter_value":"x"}',
+        '{"filter_value":["a",{"b":1,"b":[2]},null],"target_column":"AESEV"}',
+        '{"target_column":{"a":[1e999]},"z":"\\u00e9","filter_value":"","target_column":"AESOC"}',
+        '{"filter_value":"x","target_column":"AESEV","filter_value":{"a":1,"a":2}}',
+        '{"end_mark":[1,{"a":"b"}],"filter_value":"x","target_column":"AESEV"}',
+    ]
+    rng, texts = random.Random(4), set(originals)
+    for text in originals * 1000:
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(len(text) + 1)
+            mark = rng.choice(["", *'{}[],:"\\ \t\n\0\f1-.a\'/'])
+            text = text[:at] + mark + text[at + rng.randrange(2) :]
+        texts.add(text)
+    validated = validate_filter_specs(literal_table(spark, zip(texts), "spec_json string"))
+    assert_same_rows(validated.collect(), [(text, *judged_filter(text)) for text in texts])
+
+
 def test_cutting_subjects_into_tiles_changes_no_term_pair(spark, awkward_dir):
     pairs = co_occurrence.term_pairs(load_domain(spark, awkward_dir, "adae"), tile_terms=2)
     assert_same_rows(pairs.collect(), run_sql(awkward_dir, sql_statement("term_pairs"))[1])

@@ -78,6 +78,13 @@ def test_disposition_codes_are_mostly_right_and_surer_when_right(spark, programm
     assert rows_of(review_list, "row_id", "prediction") == sorted(uncoded)
 
 
+def test_a_known_term_is_not_outvoted_by_a_longer_one(spark):
+    rows = [("ERYTHEMA", "SKIN")] * 20 + [("PATCH AREA ERYTHEMA", "GENERAL")] * 60
+    examples = literal_table(spark, rows, "text string, label string")
+    predicted = TextClassifier.train(examples, "text", "label").predict(examples, "text")
+    assert rows_of(predicted, "text", "prediction") == rows
+
+
 def test_organ_classes_are_found_even_for_unseen_spellings(spark, programme_dir):
     terms = {row["row_id"]: row["aeterm"] for row in read_records(programme_dir, "adae")}
     rows = models.suggest_organ_class(spark, programme_dir).collect()
