@@ -42,24 +42,24 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     null_matches: bool = False,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large table, in which one key may dominate, to a lookup of any size.
 
     A lookup that is small enough is broadcast. Otherwise the rows of the heaviest keys are salted
     over all shuffle partitions, and only those keys' lookup rows are copied to meet them.
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. The salt reads every column of ``rows``,
-    so select the needed ones first.
+    so select the needed ones first. If ``rows`` is costly to compute, ``keys_like`` names a cheaper
+    table in which to look for the heavy keys.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     elif not rows.isStreaming:
-        is_heavy = _is_heavy_key(rows, keys)
-        n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        own_salt = F.when(is_heavy, F.pmod(_row_hash(rows), F.lit(n_salts))).otherwise(0)
-        all_salts = F.sequence(F.lit(0), F.when(is_heavy, n_salts - 1).otherwise(0))
+        n_salts = salts_per_key(rows if keys_like is None else keys_like, keys)
+        own_salt = F.when(n_salts > 1, F.pmod(_row_hash(rows), n_salts)).otherwise(0)
         rows = rows.withColumn("_salt", own_salt)
-        lookup = lookup.withColumn("_salt", F.explode(all_salts))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         keys.append("_salt")
     if null_matches:
         return join_null_safe(rows, lookup, keys, how).drop("_salt")
@@ -75,8 +75,11 @@ def _row_hash(rows: DataFrame) -> Column:
     return F.hash(F.spark_partition_id(), *map(quoted, exact))
 
 
-def _is_heavy_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A test for the most frequent keys, by hash so that it covers null and composite keys."""
+def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Over how many tasks to spread a row's key: all for the table's heaviest keys, else one.
+
+    Keys are recognised by their hash, which covers null and composite ones alike.
+    """
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     heaviest = (
         rows.select(key_hash.alias("key_hash"))
@@ -86,7 +89,8 @@ def _is_heavy_key(rows: DataFrame, keys: Sequence[str]) -> Column:
         .orderBy(F.desc("count"))
         .take(_HEAVY_KEYS)
     )
-    return key_hash.isin([row.key_hash for row in heaviest])
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.when(key_hash.isin([row.key_hash for row in heaviest]), n_tasks).otherwise(1)
 
 
 def add_subject_columns(

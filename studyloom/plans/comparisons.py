@@ -75,10 +75,11 @@ def fourfold_tables(
         )
 
     named = adae.where(F.isnotnull("aeterm"))
-    affected = side_by_side(affected_subjects(named, population, event), [*strata, *event], "n")
+    affected = affected_subjects(named, population, event, keep=["actarm", *strata])
+    counts = side_by_side(affected, [*strata, *event], "n")
     sizes = side_by_side(population, strata, "denom")
     comparable = sizes.where(F.least("denom_arm", "denom_placebo") > 0)
-    return join_null_safe(affected, comparable, ["actarm", *strata])
+    return join_null_safe(counts, comparable, ["actarm", *strata])
 
 
 def placebo_comparison(

@@ -46,7 +46,7 @@ def top_terms_per_study(adae: DataFrame, subjects: DataFrame, k: int = 10) -> Da
     """The ``k`` terms with most subjects in every study and arm, against its own denominator."""
     population = safety_population(subjects)
     group = ["studyid", "actarm"]
-    affected = affected_subjects(adae, population, ["aeterm"])
+    affected = affected_subjects(adae, population, ["aeterm"], keep=group)
     counts = record_counts(affected, [*group, "aeterm"], "n_subjects")
     order = [F.desc("n_subjects"), F.asc_nulls_last("aeterm")]
     leaders = top_k(counts, k, order, "term_rank", by=group)
@@ -59,7 +59,7 @@ def teae_by_subgroup(adae: DataFrame, subjects: DataFrame) -> DataFrame:
     """Incidence of each organ class per arm within age, sex, race and country subgroups."""
     factors = ["age", "sex", "race", "country"]
     population = safety_population(subjects).withColumn("age", age_band("age"))
-    affected = affected_subjects(adae, population, ["aesoc"])
+    affected = affected_subjects(adae, population, ["aesoc"], keep=["actarm", *factors])
     group = ["factor", "subgroup", "actarm"]
     counts = record_counts(
         affected.unpivot(["actarm", "aesoc"], factors, "factor", "subgroup"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from studyloom.conventions import SCREEN_FAILURE_ARM
 from studyloom.functions.clinical import is_flagged
 from studyloom.operators.counting import record_counts
+from studyloom.operators.joins import lookup_join
 
 
 def safety_population(subjects: DataFrame, excluded_arm: str = SCREEN_FAILURE_ARM) -> DataFrame:
@@ -25,13 +26,17 @@ def teaes(adae: DataFrame) -> DataFrame:
     return teae_records(adae).where(F.isnotnull("usubjid"))
 
 
-def affected_subjects(adae: DataFrame, population: DataFrame, by: Sequence[str]) -> DataFrame:
+def affected_subjects(
+    adae: DataFrame, population: DataFrame, by: Sequence[str], keep: Sequence[str] = ("actarm",)
+) -> DataFrame:
     """One row per subject of the population and group of its TEAEs, with their ``n_events``.
 
-    The arm and the other subject columns come from the population. Events are counted before the
-    join, so a subject with very many of them weighs no more than its number of groups.
+    ``keep`` names the columns to take from the population, whose arm may not be the event's.
     """
-    return record_counts(teaes(adae), ["usubjid", *by], "n_events").join(population, "usubjid")
+    events = teaes(adae)
+    counts = record_counts(events, ["usubjid", *by], "n_events")
+    subjects = population.select("usubjid", *keep)
+    return lookup_join(counts, subjects, ["usubjid"], "inner", keys_like=events)
 
 
 def flag_any_teae(subjects: DataFrame, adae: DataFrame) -> DataFrame:

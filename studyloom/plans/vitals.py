@@ -11,7 +11,7 @@ from studyloom.functions.clinical import has_result, is_flagged
 from studyloom.functions.columns import is_finite
 from studyloom.functions.dates import calendar_block, dtc_to_date
 from studyloom.operators.intervals import with_dates
-from studyloom.operators.joins import add_subject_columns, lookup_join
+from studyloom.operators.joins import add_subject_columns, lookup_join, salts_per_key
 from studyloom.plans.events import with_onset_date
 from studyloom.plans.populations import safety_population
 
@@ -136,7 +136,7 @@ def vitals_change_from_baseline(vs: DataFrame, subjects: DataFrame) -> DataFrame
     on_treatment = F.col("reading_date") > F.col("start")
     # One mean for each day up to the start, and one for each visit after it.
     means = (
-        lookup_join(readings, starts.dropna(), ["usubjid"], "inner")
+        lookup_join(readings, starts.dropna(), ["usubjid"], "inner", keys_like=vs)
         .groupBy(
             "usubjid",
             "vstestcd",
@@ -146,11 +146,16 @@ def vitals_change_from_baseline(vs: DataFrame, subjects: DataFrame) -> DataFrame
         )
         .agg(F.avg("vsstresn").alias("value"))
     )
-    baseline = F.max_by("value", "untreated_day").over(Window.partitionBy("usubjid", "vstestcd"))
+    # A heavy subject's visits are dealt out over many windows, each with its untreated days.
+    n_salts, is_visit = salts_per_key(vs, ["usubjid"]), F.isnull("untreated_day")
+    own_salt = F.array(F.pmod(F.hash("visit"), n_salts))
+    salts = F.when(is_visit, own_salt).otherwise(F.sequence(F.lit(0), n_salts - 1))
+    series = Window.partitionBy("usubjid", "vstestcd", "salt")
     change = F.col("value") - F.col("baseline")
     return (
-        means.withColumn("baseline", baseline)
-        .where(F.isnull("untreated_day") & F.isnotnull("baseline"))
+        means.withColumn("salt", F.explode(salts))
+        .withColumn("baseline", F.max_by("value", "untreated_day").over(series))
+        .where(is_visit & F.isnotnull("baseline"))
         .groupBy("actarm", "vstestcd", "visit")
         .agg(
             F.count("*").alias("n_subjects"),

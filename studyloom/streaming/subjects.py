@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.operators.joins import join_null_safe
+from studyloom.functions.clinical import subject_id
+from studyloom.operators.joins import lookup_join
 from studyloom.operators.terminology import build_dictionary
 from studyloom.plans.disposition import (
     DS_COLUMNS,
@@ -61,8 +62,10 @@ def live_disposition(
 
     def new_and_renumbered(batch: DataFrame) -> DataFrame:
         arrived = unnumbered(batch)
-        subjects = disposition_records(batch, dictionary).select("usubjid").distinct()
-        stored = table.read(lambda rows: join_null_safe(rows, subjects, ["usubjid"], "semi"))
+        subjects = batch.select(subject_id("study", "patnum").alias("usubjid")).distinct()
+        stored = table.read(
+            lambda rows: lookup_join(rows, subjects, ["usubjid"], "semi", null_matches=True)
+        )
         records = checkpointed(arrived.unionByName(stored).withColumnRenamed("dsseq", "old_dsseq"))
         moved = ~F.col("dsseq").eqNullSafe(F.col("old_dsseq"))
         return number_records(records).where(moved).select(*arrived.columns)
