@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -213,6 +214,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("studyloom").setLevel(logging.INFO)
     settings = {key: value for key, _, value in (text.partition("=") for text in options.conf)}
     spark = build_session(f"studyloom {options.command}", settings=settings)
     terminology = builtin_terminology(spark) if options.builtin_terminology else None

@@ -1,5 +1,6 @@
 """The whole reporting run, from raw forms to cohort answers, which can resume after a stop."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from studyloom.sources.stored import Journal, StoredTable
 MANIFEST = "manifest"
 _MANIFEST_SCHEMA = "step_no int, output_name string, n_rows bigint, attempt int"
 
+_log = logging.getLogger(__name__)
+
 
 def _steps(domains: Domains, output: Folder) -> dict[str, Callable[[], DataFrame]]:
     """The steps in order. Each reads what it needs from the published outputs of earlier ones."""
@@ -54,9 +57,11 @@ def run(
         return literal_table(domains.spark, finished, _MANIFEST_SCHEMA)
 
     if progress["is_complete"]:
+        _log.warning("Run %s is complete already; use a new run id to process new data", run_id)
         return manifest()
     progress["attempt"] += 1
     journal.record(progress)
+    _log.info("Run %s starts at step %d", run_id, len(finished) + 1)
 
     steps = list(_steps(domains, output).items())
     for name, publish in steps[len(finished) : stop_after]:

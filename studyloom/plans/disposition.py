@@ -20,6 +20,7 @@ from studyloom.operators.joins import add_subject_columns
 from studyloom.operators.ordering import last_record, sequence_number, sort_and_number
 from studyloom.operators.terminology import map_terminology
 
+# The columns of the disposition table, in their standard order.
 DS_COLUMNS = (
     "studyid",
     "domain",

@@ -24,11 +24,34 @@ from studyloom.functions.dates import (
 from studyloom.operators.joins import union_all
 from studyloom.operators.ordering import first_record
 
+# The columns of the subject-level table, in their standard order.
 ADSL_COLUMNS = (
-    *("studyid", "usubjid", "subjid", "siteid", "age", "ageu", "sex", "race", "ethnic"),
-    *("armcd", "arm", "actarmcd", "actarm", "country"),
-    *("rfstdtc", "rfendtc", "rfxstdtc", "rfxendtc"),
-    *("trtsdt", "trtedt", "trtsdtm", "trtstmf", "agegr9", "agegr9n", "ittfl", "lstavldt"),
+    "studyid",
+    "usubjid",
+    "subjid",
+    "siteid",
+    "age",
+    "ageu",
+    "sex",
+    "race",
+    "ethnic",
+    "armcd",
+    "arm",
+    "actarmcd",
+    "actarm",
+    "country",
+    "rfstdtc",
+    "rfendtc",
+    "rfxstdtc",
+    "rfxendtc",
+    "trtsdt",
+    "trtedt",
+    "trtsdtm",
+    "trtstmf",
+    "agegr9",
+    "agegr9n",
+    "ittfl",
+    "lstavldt",
 )
 
 # The order of a subject's doses: by start, unreadable starts last, then by order of entry.

@@ -13,6 +13,7 @@ what can go. A table has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
@@ -27,6 +28,10 @@ from studyloom.sources.csv_files import read_csv, write_csv
 from studyloom.sources.folders import Folder
 from studyloom.sources.lookups import literal_table
 
+Transform = Callable[[DataFrame], DataFrame]
+
+_log = logging.getLogger(__name__)
+
 
 class Journal:
     """Numbered JSON entries in a folder. The newest one is the current state."""
@@ -116,6 +121,7 @@ class StoredTable:
     def _commit(self, parts: list[str], schema: StructType, notes: Mapping[str, Any]) -> None:
         entry = {"kind": type(self).__name__, "parts": parts, "notes": {**self.notes(), **notes}}
         self._journal.record({**entry, "schema": schema.jsonValue()})
+        _log.info("Published %s", self.folder.path)
 
     def _write_part(self, df: DataFrame) -> str:
         part = f"v{len(self._journal) + 1}-{uuid.uuid4().hex[:8]}"
@@ -181,8 +187,10 @@ class KeyedTable(StoredTable):
     """A stored table with one row per key, where a merge writes only the changed rows.
 
     Reading combines a key's rows: the newest wins, or, if ``totals`` maps the other columns to
-    aggregates such as ``F.sum``, they are added up. Once ``max_parts`` writes have piled up the
-    table is rewritten as one, which keeps reading cheap. Null is a key like any other.
+    aggregates such as ``F.sum``, they are added up. Null is a key like any other.
+
+    To keep reading cheap, every ``fold_size`` merges are folded into one part, as many of those
+    into one again, and so on. So the table is never rewritten for the sake of a small change.
     """
 
     def __init__(
@@ -190,33 +198,42 @@ class KeyedTable(StoredTable):
         folder: Folder,
         keys: Sequence[str],
         totals: Mapping[str, Callable[[str], Column]] | None = None,
-        max_parts: int = 16,
+        fold_size: int = 8,
     ):
         super().__init__(folder)
         self.keys = list(keys)
         self._totals = totals
-        self._max_parts = max_parts
+        self._fold_size = fold_size
+
+    def replace(self, df: DataFrame, **notes: Any) -> DataFrame:
+        return super().replace(df, **notes, times_folded=[])
 
     def merge(self, changes: DataFrame, **notes: Any) -> None:
         """Upsert rows, of which there must be at most one per key."""
-        self.append(changes, **notes)
-        if len(self.locations()) > self._max_parts:
-            self.replace(self.read())
-
-    def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        times_folded = [*self.notes().get("times_folded", []), 0]
+        self.append(changes, **notes, times_folded=times_folded)
+        size = self._fold_size
+        while times_folded[-size:] == times_folded[-1:] * size:
+            times_folded[-size:] = [times_folded[-1] + 1]
+            folded = self._combine(self._read_parts()[-size:])
+            parts = [*self._state()["parts"][:-size], self._write_part(folded)]
+            self._commit(parts, folded.schema, {"times_folded": times_folded})
+
+    def read(self, restrict: Transform | None = None) -> DataFrame:
         """The current rows. ``restrict`` picks keys first, so that only those are shuffled."""
-        parts = self._read_parts()
+        return self._combine(self._read_parts(), restrict)
+
+    def _combine(self, parts: list[DataFrame], restrict: Transform | None = None) -> DataFrame:
         columns = parts[0].columns
         numbered = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
         rows = reduce(DataFrame.unionByName, numbered)
         if restrict:
             rows = restrict(rows)
-        return (self._combine(rows) if len(parts) > 1 else rows).select(*columns)
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        by_key = rows.groupBy(*self.keys)
+        if len(parts) == 1:
+            return rows.select(*columns)
         if self._totals:
-            return by_key.agg(*(total(name).alias(name) for name, total in self._totals.items()))
-        values = [name for name in rows.columns if name not in self.keys]
-        newest = by_key.agg(F.max_by(F.struct(*values), "_part").alias("_newest"))
-        return newest.select(*self.keys, "_newest.*")
+            values = F.struct(*(total(name).alias(name) for name, total in self._totals.items()))
+        else:
+            values = F.max_by(F.struct(*rows.drop(*self.keys).columns), "_part")
+        combined = rows.groupBy(*self.keys).agg(values.alias("_values"))
+        return combined.select(*self.keys, "_values.*").select(*columns)

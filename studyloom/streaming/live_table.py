@@ -8,9 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from studyloom.session import is_local
 from studyloom.sources.folders import Folder
-from studyloom.sources.stored import KeyedTable, StoredTable
-
-Transform = Callable[[DataFrame], DataFrame]
+from studyloom.sources.stored import KeyedTable, StoredTable, Transform
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 

@@ -1,12 +1,13 @@
 """Every query that SQL can state returns the rows of that statement."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from studyloom.queries import catalog
 from studyloom.queries.statements import sql_statement, stated_queries
-from tests.support import AS_IF_LARGE, assert_same_rows, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, plan_of, run_sql
 
 # The session settings under which each set of tables is queried.
 SETTINGS = {"programme_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
@@ -22,7 +23,7 @@ def results(request, spark):
 
     def run(name, session, data_dir):
         result = catalog()[name](session, data_dir)
-        return result.columns, result.collect()
+        return result.columns, result.collect(), plan_of(result)
 
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(max_workers=5)
@@ -36,8 +37,9 @@ def results(request, spark):
 @pytest.mark.parametrize("name", stated_queries())
 @pytest.mark.parametrize("tables", SETTINGS)
 def test_query_matches_its_sql(request, results, name, tables):
-    columns, rows = results[name, tables].result()
+    columns, rows, plan = results[name, tables].result()
     expected_columns, expected_rows = run_sql(request.getfixturevalue(tables), sql_statement(name))
     assert expected_rows or tables == "empty_dir"
     assert columns == expected_columns
     assert_same_rows(rows, expected_rows)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)

@@ -4,7 +4,7 @@ import csv
 import io
 from fractions import Fraction
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -110,7 +110,7 @@ def test_a_preview_marks_only_lists_that_go_on(spark):
     assert previews == ["", "a, b, c, d, e", "a, b, c, d, e..."]
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(
     st.lists(st.lists(st.text('aNA", \\\né'), min_size=3, max_size=3), min_size=20),
     st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]),

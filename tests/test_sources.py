@@ -136,18 +136,22 @@ class TestStoredTables:
             output.write_text("note", "second")
         assert output.read_text("note") == "first"
 
-    def test_the_newest_row_of_a_key_wins_before_and_after_compaction(self, spark, output):
-        keyed, expected = KeyedTable(output, ["k"], max_parts=3), {}
+    def test_the_newest_row_of_a_key_wins_before_and_after_folding(self, spark, output):
+        keyed, expected = KeyedTable(output, ["k"], fold_size=2), {"a": 0, "z": 0}
+        keyed.replace(literal_table(spark, expected.items(), "k string, v int"))
+        (original,) = keyed.locations()
+        n_parts = []
         for changes in [{"a": 1, None: 2}, {"b": 3}, {"a": None, None: 5}, {"c": 6}, {"b": 7}]:
             keyed.merge(literal_table(spark, changes.items(), "k string, v int"))
             expected |= changes
             assert_same_rows(keyed.read().collect(), expected.items())
-        assert len(keyed.locations()) == 2
+            n_parts.append(len(keyed.locations()))
+        assert n_parts == [2, 2, 3, 2, 3] and keyed.locations()[0] == original
         with pytest.raises(TypeError, match="must be read as a KeyedTable"):
             StoredTable(output).read()
 
     def test_totals_add_up_across_merges(self, spark, output):
-        keyed = KeyedTable(output, ["k"], totals={"n": F.sum, "low": F.min}, max_parts=2)
+        keyed = KeyedTable(output, ["k"], totals={"n": F.sum, "low": F.min}, fold_size=3)
         for row in [("a", 1, 5), ("a", 2, 3), ("b", 1, 9), ("a", -1, 4)]:
             keyed.merge(literal_table(spark, [row], "k string, n bigint, low int"))
         assert rows_of(keyed.read()) == [("a", 2, 3), ("b", 1, 9)]
