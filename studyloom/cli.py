@@ -160,6 +160,7 @@ def _show_log(folder: Folder) -> DataFrame:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Each sets ``job`` to the function that carries it out."""
     parser = argparse.ArgumentParser(prog="studyloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
 
@@ -213,6 +214,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command and show the first rows of its result."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("studyloom").setLevel(logging.INFO)

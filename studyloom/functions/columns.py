@@ -13,6 +13,7 @@ ColumnOrName = Column | str
 
 
 def as_column(column: ColumnOrName) -> Column:
+    """A name as its column; an expression as it is."""
     return F.col(column) if isinstance(column, str) else column
 
 
@@ -23,10 +24,12 @@ def quoted(name: str) -> Column:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of the conditions; true if there are none."""
     return reduce(lambda left, right: left & right, conditions, F.lit(True))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of the conditions; false if there are none."""
     return reduce(lambda left, right: left | right, conditions, F.lit(False))
 
 

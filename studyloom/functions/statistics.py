@@ -30,6 +30,7 @@ def _log_choose(chosen: Column, others: Column) -> Column:
 
 
 def sigmoid(logit: Column) -> Column:
+    """The probability whose log odds are ``logit``."""
     return 1 / (1 + F.exp(-logit))
 
 

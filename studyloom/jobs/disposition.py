@@ -21,6 +21,7 @@ TABLE, CSV, UNMAPPED, LOG = "ds", "ds_csv", "ds_unmapped_terms", "ds_log"
 
 
 def load_dictionary(domains: Domains) -> DataFrame:
+    """The study's codelist and manual map as one lookup."""
     return build_dictionary(*domains.load("study_ct", "manual_map"))
 
 
@@ -33,6 +34,7 @@ def load_records(domains: Domains, null_matches: bool = False) -> DataFrame:
 def publish_table(
     records: DataFrame, dm: DataFrame, output: Folder, skip_day_zero: bool = False
 ) -> DataFrame:
+    """Store the disposition table with its types, and return it as read back."""
     return StoredTable(output / TABLE).replace(build_disposition(records, dm, skip_day_zero))
 
 

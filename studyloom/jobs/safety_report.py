@@ -44,10 +44,12 @@ def read_planned_arms(output: Folder) -> DataFrame:
 
 
 def publish_severity(adae: DataFrame, output: Folder) -> DataFrame:
+    """Store the data of the stacked bar chart."""
     return StoredTable(output / SEVERITY).replace(plans.severity_distribution(adae))
 
 
 def publish_top_terms(adae: DataFrame, subjects: DataFrame, output: Folder) -> DataFrame:
+    """Store the data of the forest plot."""
     return StoredTable(output / TOP_TERMS).replace(plans.top_terms_with_ci(adae, subjects))
 
 

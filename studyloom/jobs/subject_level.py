@@ -23,6 +23,7 @@ def derive(domains: Domains, ds: DataFrame | None = None) -> DataFrame:
 
 
 def publish_table(domains: Domains, output: Folder, ds: DataFrame | None = None) -> DataFrame:
+    """Store the subject-level table with its types, and return it as read back."""
     return StoredTable(output / TABLE).replace(derive(domains, ds))
 
 

@@ -53,7 +53,10 @@ def keyword_model(
     rules: Sequence[KeywordRule] = KEYWORD_RULES, fallback: CohortFilter = FALLBACK_FILTER
 ) -> LanguageModel:
     """A stand-in that replies by the keyword rules, for use where no hosted model is set up."""
-    replies = [(rule.keyword, json.dumps(CohortFilter(*rule[1:])._asdict())) for rule in rules]
+    replies = [
+        (keyword.lower(), json.dumps(CohortFilter(column, value)._asdict()))
+        for keyword, column, value in rules
+    ]
     fallback_reply = json.dumps(fallback._asdict())
 
     def reply(_instructions: str, question: str) -> str:

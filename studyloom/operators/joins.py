@@ -18,6 +18,7 @@ _EXACT_TYPES = (StringType, IntegralType, DateType, TimestampNTZType)
 
 
 def union_all(frames: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:
+    """Stack tables by column name."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allow_missing_columns), frames)
 
 

@@ -16,52 +16,51 @@ def term_pairs(adae: DataFrame, days: int = 7, tile_terms: int = 256) -> DataFra
     """For every two terms that share a subject: in how many, how often within ``days``, and lift.
 
     Records are never paired. They are first reduced to one row per subject and term, so each
-    match is one unit of ``n_both``. A subject with more than ``tile_terms`` terms is cut into
-    tiles that are matched in different tasks.
+    match is one unit of ``n_both``, and matches are counted before they are shuffled.
     """
     dated = with_onset_date(teaes(adae)).dropna(subset=["aeterm", "onset_date"])
-    histories = checkpointed(
-        dated.groupBy("usubjid", "aeterm").agg(
-            F.collect_set(F.unix_date("onset_date")).alias("onsets")
-        )
-    )
+    onsets = F.collect_set(F.unix_date("onset_date")).alias("onsets")
+    histories = checkpointed(dated.groupBy("usubjid", "aeterm").agg(onsets))
     subjects = record_counts(histories, ["usubjid"], "n_terms")
-    n_tiles = F.ceil(F.col("n_terms") / tile_terms)
-    own_tile = F.pmod(F.xxhash64("aeterm"), n_tiles)
-    every_tile = F.explode(F.sequence(F.lit(0), n_tiles - 1))
-    tiled = histories.join(subjects.where(F.col("n_terms") > 1), "usubjid")
-
-    def side(own: str, other: str) -> DataFrame:
-        return tiled.select(
-            "usubjid",
-            own_tile.alias(f"tile_{own}"),
-            every_tile.alias(f"tile_{other}"),
-            F.col("aeterm").alias(f"term_{own}"),
-            F.col("onsets").alias(f"onsets_{own}"),
-        )
-
-    def term_sizes(own: str) -> DataFrame:
-        sizes = record_counts(histories, ["aeterm"], f"n_{own}")
-        return sizes.withColumnRenamed("aeterm", f"term_{own}")
+    term_sizes = record_counts(histories, ["aeterm"], "n")
 
     start_together = F.exists(
         "onsets_a", lambda a: F.exists("onsets_b", lambda b: F.abs(a - b) <= days)
     )
+    with_several_terms = histories.join(subjects.where(F.col("n_terms") > 1), "usubjid")
     pairs = (
-        side("a", "b")
-        .join(side("b", "a"), ["usubjid", "tile_a", "tile_b"])
-        .where(F.col("term_a") < F.col("term_b"))
+        _match_terms(with_several_terms, tile_terms)
         .groupBy("term_a", "term_b")
         .agg(F.count("*").alias("n_both"), F.count_if(start_together).alias("n_within_week"))
     )
     lift = F.col("n_both") / F.col("n_a") * row_count(subjects) / F.col("n_b")
     return (
-        pairs.join(term_sizes("a"), "term_a")
-        .join(term_sizes("b"), "term_b")
+        pairs.join(term_sizes.toDF("term_a", "n_a"), "term_a")
+        .join(term_sizes.toDF("term_b", "n_b"), "term_b")
         .select("term_a", "term_b", "n_a", "n_b", "n_both", "n_within_week", lift.alias("lift"))
     )
 
 
+def _match_terms(histories: DataFrame, tile_terms: int) -> DataFrame:
+    """Set each of a subject's terms beside its later ones in code point order.
+
+    A subject with more than ``tile_terms`` terms is cut into tiles that meet in different tasks.
+    """
+    n_tiles = F.ceil(F.col("n_terms") / tile_terms)
+
+    def side(own: str, other: str) -> DataFrame:
+        return histories.select(
+            "usubjid",
+            F.pmod(F.xxhash64("aeterm"), n_tiles).alias(f"tile_{own}"),
+            F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias(f"tile_{other}"),
+            F.col("aeterm").alias(f"term_{own}"),
+            F.col("onsets").alias(f"onsets_{own}"),
+        )
+
+    in_one_tile = side("a", "b").join(side("b", "a"), ["usubjid", "tile_a", "tile_b"])
+    return in_one_tile.where(F.col("term_a") < F.col("term_b"))
+
+
 def frequent_term_sets(adae: DataFrame, min_subjects: int = 5, min_percent: int = 1) -> DataFrame:
     """Sets of two or more terms that many subjects have all had, mined by parallel FP-growth.
 

@@ -19,7 +19,7 @@ from studyloom.conventions import (
 from studyloom.functions.cells import id_preview
 from studyloom.functions.columns import any_of, recode
 from studyloom.operators.counting import record_counts, subject_counts
-from studyloom.operators.joins import join_null_safe, lookup_join
+from studyloom.operators.joins import fits_broadcast, join_null_safe, lookup_join
 from studyloom.operators.ordering import sequence_number
 from studyloom.plans.routing import ROUTE_COLUMNS, route_per_column
 from studyloom.sources.scratch import checkpointed
@@ -70,6 +70,7 @@ def cohort_members(adae: DataFrame, filters: Sequence[CohortFilter]) -> DataFram
 
 
 def cohort_sizes(members: DataFrame) -> DataFrame:
+    """``n_subjects`` of each cohort that has any."""
     return record_counts(members, FILTER_KEYS, "n_subjects")
 
 
@@ -126,7 +127,11 @@ def site_cohort_lists(adae: DataFrame, dm: DataFrame, filters: Sequence[CohortFi
 
 def count_filter_cohorts(validated: DataFrame, adae: DataFrame) -> DataFrame:
     """Add ``n_subjects`` to the accepted rows of ``validate_filter_specs``."""
-    sizes = subject_counts(_filter_matches(adae, FILTER_COLUMNS), FILTER_KEYS)
+    matches, asked = _filter_matches(adae, FILTER_COLUMNS), validated.select(*FILTER_KEYS)
+    # Leaving out the values that nobody asked for pays only if it takes no shuffle of its own.
+    if fits_broadcast(asked):
+        matches = matches.join(F.broadcast(asked.distinct()), list(FILTER_KEYS), "semi")
+    sizes = subject_counts(matches, FILTER_KEYS)
     return lookup_join(validated, sizes, FILTER_KEYS).withColumn(
         "n_subjects", F.when(F.col("status") == "ok", F.coalesce("n_subjects", F.lit(0)))
     )

@@ -15,6 +15,7 @@ from studyloom.plans.populations import teae_records
 
 
 def with_onset_date(adae: DataFrame) -> DataFrame:
+    """Add ``onset_date``, which is null for a partial or unreadable onset."""
     return with_dates(adae, onset_date="aestdtc")
 
 

@@ -33,9 +33,10 @@ def route_questions(
     """Add ``matched_keyword``, ``target_column`` and ``filter_value``. Works on streams.
 
     The first rule whose keyword occurs anywhere in the question decides, even inside a word.
-    Without one the fallback applies, which a null ``matched_keyword`` makes visible.
+    Without one the fallback applies, which a null ``matched_keyword`` makes visible. Values are
+    given in capitals, as cohorts are.
     """
-    routes = [*rules, (None, *fallback)]
+    routes = [(word, column, value.upper()) for word, column, value in (*rules, (None, *fallback))]
     route_no = assign_category(
         ((_mentions(rule), number) for number, rule in enumerate(rules)), default=len(rules)
     )

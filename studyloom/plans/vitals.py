@@ -116,10 +116,9 @@ def vitals_before_serious_events(adae: DataFrame, vs: DataFrame, days: int = 28)
             F.max("reading_date").alias("last_date"),
         )
     )
+    per_event = lookup_join(events, summaries, ["usubjid", "onset_date"], "inner")
     return sum_to_mean(
-        events.join(summaries, ["usubjid", "onset_date"]).select(
-            "row_id", "vstestcd", "usubjid", *DAILY_TOTALS, "last_date"
-        )
+        per_event.select("row_id", "vstestcd", "usubjid", *DAILY_TOTALS, "last_date")
     )
 
 

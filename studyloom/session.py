@@ -14,6 +14,8 @@ _STARTUP_SETTINGS = {
     # adaptive execution unless outsized blocks are reported exactly.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same plans in every batch; they do not all fit the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,12 +26,6 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A write into a few partition folders then needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # The live tables accept records however late, so their state belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -48,7 +44,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for key, value in _SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    apply_defaults(spark, _SQL_DEFAULTS)
     return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set those of the settings that nobody has chosen yet, and return their keys."""
+    unchosen = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unchosen:
+        spark.conf.set(key, defaults[key])
+    return unchosen

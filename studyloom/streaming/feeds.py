@@ -12,7 +12,10 @@ from studyloom.sources.schemas import SCHEMAS, conform_columns
 
 
 def read_feed(landing: Folder, name: str, max_files_per_batch: int = 10_000) -> DataFrame:
-    """The files that arrive anywhere under ``landing/<name>``, read with the declared schema."""
+    """The files that arrive anywhere under ``landing/<name>``, read with the declared schema.
+
+    Each file must appear whole, by a rename. A column that it lacks is read as null.
+    """
     stream = (
         landing.spark.readStream.schema(SCHEMAS[name])
         .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)

@@ -1,16 +1,25 @@
 """Sinks that take effect exactly once, however often a stream stops and resumes."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from studyloom.session import is_local
+from studyloom.session import apply_defaults, is_local
 from studyloom.sources.folders import Folder
 from studyloom.sources.stored import KeyedTable, StoredTable, Transform
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# Records are accepted however late, so state only grows, and belongs on disk and not on the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -34,19 +43,22 @@ class LiveTable:
         return replace(self, read=lambda: view(self.read()))
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start the stream, which keeps a copy of the session's settings.
+        """Start the stream, which copies the session's settings, and leave those as they were.
 
         State cannot be coalesced like a shuffle, and Spark's default of 200 partitions swamps a
         single machine. There it gets one partition per core, unless the session has chosen.
         """
-        writer, settings = self.writer.trigger(**trigger), self.spark.conf
-        if not is_local(self.spark) or settings.get(_PARTITIONS, None):
-            return writer.start()
-        settings.set(_PARTITIONS, self.spark.sparkContext.defaultParallelism)
-        try:
-            return writer.start()
-        finally:
-            settings.unset(_PARTITIONS)
+        defaults = dict(_STATE_DEFAULTS)
+        if is_local(self.spark):
+            n_cores = self.spark.sparkContext.defaultParallelism
+            defaults["spark.sql.shuffle.partitions"] = str(n_cores)
+        with _STARTING:
+            applied = apply_defaults(self.spark, defaults)
+            try:
+                return self.writer.trigger(**trigger).start()
+            finally:
+                for key in applied:
+                    self.spark.conf.unset(key)
 
 
 def has_batch(table: StoredTable, batch_id: int) -> bool:

@@ -17,6 +17,8 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Lets the sessions that streams make share their generated code, which saves time.
+        "spark.sql.artifact.isolation.enabled": "false",
         # A zone with an odd offset and summer time shows up any result that depends on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -147,6 +147,11 @@ class TestCohorts:
             ("mild", None, "AESER", "Y"),
         ]
 
+    def test_a_rule_may_spell_its_value_in_any_case(self, spark):
+        adae = table(spark, "adae", [teae("a", "COUGH")])
+        answers = ask(adae, ["any cough?"], [KeywordRule("cough", "AETERM", "Cough")])
+        assert rows_of(answers, "filter_value", "n_subjects") == [("COUGH", 1)]
+
     def test_filters_match_whole_values_of_any_column_in_any_case(self, spark):
         events = [teae("a", "pruritus", trtemfl=None), teae("b", "SITE PRURITUS", aeser="y")]
         adae = table(spark, "adae", [*events, teae("c", "PRURITUS "), teae("a", "PRURITUS")])

@@ -79,17 +79,18 @@ def test_an_earlier_dose_replaces_the_stored_one(spark, tmp_path):
     assert rows_of(site.deliver(ex=[dose(2, "2023-04-01")]), "row_id") == [(4,)]
 
 
-def test_one_machine_gets_one_state_partition_per_core(spark, tmp_path):
+def test_state_is_kept_on_disk_in_one_partition_per_core(spark, tmp_path):
     setting = "spark.sql.shuffle.partitions"
     chosen = spark.conf.get(setting)
     spark.conf.unset(setting)
+    before = spark.conf.getAll
     try:
         Site(spark, tmp_path, "first_dose").deliver(ex=[{}])
-        assert spark.conf.get(setting, None) is None
+        assert spark.conf.getAll == before
     finally:
         spark.conf.set(setting, chosen)
-    partitions = list(tmp_path.glob("first_dose/_checkpoint/state/0/[0-9]*"))
-    assert len(partitions) == spark.sparkContext.defaultParallelism
+    rocksdb_logs = list(tmp_path.glob("first_dose/_checkpoint/state/0/*/1.changelog"))
+    assert len(rocksdb_logs) == spark.sparkContext.defaultParallelism
 
 
 def test_the_last_alive_date_never_moves_back(spark, tmp_path):
