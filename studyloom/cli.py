@@ -197,7 +197,7 @@ def build_parser() -> argparse.ArgumentParser:
     add = command("snapshot-vitals", _snapshot_vitals)
     add("--study", help="replace only this study")
     add = command("refresh-subjects", _refresh_subjects, codes=True)
-    add("cut_offs", nargs="+", type=datetime.fromisoformat, help="the end of every load so far")
+    add("cut_offs", nargs="+", type=datetime.fromisoformat, help="the end of each new load")
     command("learn-router", _learn_router)
     command("suggest-codes", _suggest_codes, codes=True)
     command("suggest-classes", _suggest_classes)
@@ -224,6 +224,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     output = Folder(spark, options.output) if options.output else None
     try:
         result = options.job(Domains(spark, options.input, terminology), output, options)
-    except (FileNotFoundError, SchemaError) as bad_input:
+    except (FileNotFoundError, SchemaError, reporting_run.RunIdTaken) as bad_input:
         sys.exit(f"studyloom: {bad_input}")
     result.show(truncate=80)

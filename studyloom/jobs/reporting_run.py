@@ -17,6 +17,10 @@ _MANIFEST_SCHEMA = "step_no int, output_name string, n_rows bigint, attempt int"
 _log = logging.getLogger(__name__)
 
 
+class RunIdTaken(ValueError):
+    """The run id belongs to a run over other inputs, whose outputs must not be mixed in."""
+
+
 def _steps(domains: Domains, output: Folder) -> dict[str, Callable[[], DataFrame]]:
     """The steps in order. Each reads what it needs from the published outputs of earlier ones."""
     adae = domains["adae"]
@@ -50,7 +54,11 @@ def run(
     """
     domains.load(*disposition.INPUTS, *subject_level.INPUTS, *cohorts.INPUTS)
     journal = Journal(output / "_runs" / run_id)
-    progress = journal.latest() or {"attempt": 0, "finished": [], "is_complete": False}
+    root = domains.root.rstrip("/")
+    fresh = {"input": root, "attempt": 0, "finished": [], "is_complete": False}
+    progress = journal.latest() or fresh
+    if progress["input"] != root:
+        raise RunIdTaken(f"Run {run_id} read {progress['input']}; choose another run id")
     finished = progress["finished"]
 
     def manifest() -> DataFrame:

@@ -7,7 +7,6 @@ time its records arrive.
 
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +21,10 @@ from studyloom.sources.folders import Folder
 from studyloom.sources.stored import KeyedTable
 
 TABLE = "subject_dates"
+
+# The cut-off of a last load, which takes all remaining records.
+FINAL_CUT_OFF = datetime.max
+
 _VALUES = ("trtsdtm", "trtstmf", "lstavldt")
 # The dose's row_id is stored too, because it settles a tie with a dose of a later load.
 _STATE = (*_VALUES, "row_id")
@@ -33,30 +36,34 @@ class SubjectDates:
     def __init__(self, folder: Folder):
         self.table = KeyedTable(folder, keys=["usubjid"])
 
-    def applied_loads(self) -> list[int]:
-        return self.table.notes().get("applied_loads", [])
-
-    def apply_load(
-        self,
-        load_no: int,
-        dm: DataFrame,
-        ex: DataFrame,
-        vs: DataFrame,
-        adae: DataFrame,
-        ds: DataFrame,
-    ) -> None:
-        """Upsert the subjects that a load changes. A load that was applied before is skipped."""
-        applied = self.applied_loads()
-        if load_no in applied:
+    def applied_cut_offs(self) -> list[datetime]:
+        """The end of every load so far, in order."""
+        return [datetime.fromisoformat(text) for text in self.table.notes().get("cut_offs", [])]
+
+    def apply_load(self, domains: Domains, cut_off: datetime) -> None:
+        """Upsert the subjects changed by the records received from the last cut-off to this one.
+
+        A cut-off that the table has reached already changes nothing.
+        """
+        applied = self.applied_cut_offs()
+        if applied and cut_off <= applied[-1]:
             return
+        received = F.col("received_at")
+        in_load = F.lit(True) if cut_off == FINAL_CUT_OFF else received < wall_clock(cut_off)
+        if applied:
+            in_load &= received >= wall_clock(applied[-1])
+
+        dm, *feeds = domains.load("dm", "ex", "vs", "adae", "ds_raw")
+        ex, vs, adae, forms = (feed.where(in_load) for feed in feeds)
+        ds = disposition_records(forms, load_dictionary(domains))
         arrived = (
             dm.select("usubjid")
             .join(treatment_start(ex), "usubjid", "left")
             .join(last_known_alive(vs, adae, ds, ex), "usubjid", "left")
-            .select("usubjid", *_STATE, F.lit(load_no).alias("changed_in_load"))
+            .select("usubjid", *_STATE, F.lit(len(applied) + 1).alias("changed_in_load"))
         )
         changes = _changed_subjects(self.table.read(), arrived) if applied else arrived
-        self.table.merge(changes, applied_loads=[*applied, load_no])
+        self.table.merge(changes, cut_offs=[moment.isoformat() for moment in (*applied, cut_off)])
 
     def read(self) -> DataFrame:
         return self.table.read().drop("row_id")
@@ -84,20 +91,9 @@ def _changed_subjects(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
-def run(domains: Domains, output: Folder, cut_offs: Sequence[datetime | None]) -> DataFrame:
-    """Apply every load that is still missing from the stored subject dates.
-
-    Load 1 is the records received before the first cut-off, load 2 those from then until the
-    second, and so on. A last cut-off of None closes the table with all remaining records.
-    """
-    dm, *feeds = domains.load("dm", "ex", "vs", "adae", "ds_raw")
-    dictionary = load_dictionary(domains)
+def run(domains: Domains, output: Folder, cut_offs: Sequence[datetime]) -> DataFrame:
+    """Bring the stored subject dates up to each cut-off in turn, skipping those it has reached."""
     subject_dates = SubjectDates(output / TABLE)
-    received = F.col("received_at")
-    for load_no, (since, until) in enumerate(pairwise([None, *cut_offs]), 1):
-        in_load = F.lit(True) if since is None else received >= wall_clock(since)
-        if until is not None:
-            in_load &= received < wall_clock(until)
-        ex, vs, adae, forms = (feed.where(in_load) for feed in feeds)
-        subject_dates.apply_load(load_no, dm, ex, vs, adae, disposition_records(forms, dictionary))
+    for cut_off in sorted(cut_offs):
+        subject_dates.apply_load(domains, cut_off)
     return subject_dates.read()

@@ -13,7 +13,7 @@ from studyloom.sources.domains import Domains
 from studyloom.sources.scratch import scratch_folder
 
 # The programme's records came in three loads, each ending just before its cut-off.
-LOAD_CUT_OFFS = (datetime(2023, 7, 1), datetime(2024, 7, 1), None)
+LOAD_CUT_OFFS = (datetime(2023, 7, 1), datetime(2024, 7, 1), subject_refresh.FINAL_CUT_OFF)
 
 
 def build_disposition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -166,7 +166,7 @@ class PartitionedTable(StoredTable):
 
     def replace_partition(self, value: str | None, df: DataFrame) -> None:
         """Replace one partition by its rows in ``df``, even if there are none."""
-        replaced = self.notes()["replaced_partitions"]
+        replaced = self._state()["notes"]["replaced_partitions"]
         self.append(df.where(self._holds(value)), replaced_partitions=[*replaced, value])
 
     def read(self) -> DataFrame:

@@ -67,6 +67,10 @@ class TestReportingRun:
         assert rows_of(manifest) == rows_of(stored)
         assert file_states(resumed_run.path) == before
 
+    def test_a_run_id_cannot_be_reused_for_other_inputs(self, spark, empty_dir, resumed_run):
+        with pytest.raises(reporting_run.RunIdTaken, match="choose another run id"):
+            reporting_run.run(Domains(spark, empty_dir), resumed_run)
+
     @pytest.mark.parametrize(
         ("name", "query"),
         [
@@ -185,10 +189,11 @@ class TestMerges:
     def test_each_load_is_applied_once_and_writes_only_changes(self, spark, awkward_dir, output):
         domains = Domains(spark, awkward_dir)
         subject_refresh.run(domains, output, LOAD_CUT_OFFS[:2])
+        subject_refresh.run(domains, output, LOAD_CUT_OFFS[2:])
         refreshed = subject_refresh.run(domains, output, LOAD_CUT_OFFS)
         assert_same_rows(refreshed.collect(), stated_rows(awkward_dir, "refresh_subject_level"))
 
         stored = subject_refresh.SubjectDates(output / subject_refresh.TABLE)
-        assert stored.applied_loads() == [1, 2, 3]
+        assert stored.applied_cut_offs() == list(LOAD_CUT_OFFS)
         first, *later = (spark.read.parquet(path).count() for path in stored.table.locations())
         assert len(later) == 2 and max(later) < first == domains["dm"].count()

@@ -84,6 +84,20 @@ class TestNumbering:
         assert max(Counter(row.task for row in rows).values()) < 10_000
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_numbers_and_salts_survive_the_loss_of_everything_an_executor_held(spark):
+    rows = spark.range(0, 6_000, numPartitions=4).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    numbered = sequence_number(sort_and_number(rows, [F.desc("id")], "rank"), ["key"], ["id"], "n")
+    result = lookup_join(numbered, spark.range(6_000).toDF("key"), ["key"], "inner")
+    before = rows_of(result)
+
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert rows_of(result) == before and len(before) == 6_000
+
+
 def test_top_k_keeps_no_extra_rows_for_ties(spark):
     rows = [("a", 1, "x"), ("a", 1, "y"), (None, 0, "z")]
     df = literal_table(spark, rows, "g string, n int, t string")
