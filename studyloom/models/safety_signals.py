@@ -32,9 +32,9 @@ def shrunken_safety_signals(
     """
     terms = checkpointed(_evidence(adae, subjects, control_arm))
     score, information, spread = F.col("score"), F.col("information"), F.col("term_variance")
-    terms = terms.join(_term_variance(terms), "actarm").withColumn(
-        "shrinkage", 1 / (1 + spread * information)
-    )
+    # There is one variance per arm, and the number of arms was checked when they were listed.
+    terms = terms.join(F.broadcast(_term_variance(terms)), "actarm")
+    terms = terms.withColumn("shrinkage", 1 / (1 + spread * information))
     shrinkage = F.col("shrinkage")
 
     class_precision = 1 / _CLASS_VARIANCE + F.sum(shrinkage * information)

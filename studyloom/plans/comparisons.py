@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from studyloom.conventions import PLACEBO_ARM
 from studyloom.functions.statistics import exact_binomial_interval, fisher_exact_greater
 from studyloom.operators.counting import attach_denominator, list_arms, record_counts
-from studyloom.operators.joins import join_null_safe
+from studyloom.operators.joins import join_null_safe, lookup_join
 from studyloom.plans.populations import affected_subjects, safety_population
-from studyloom.sources.scratch import checkpointed
+from studyloom.sources.scratch import checkpointed, written
 
 # Smaller p-values are reported as this one, so that their logarithms can still be plotted.
 SMALLEST_P_VALUE = 1e-300
@@ -37,8 +37,8 @@ def arm_incidence_with_ci(adae: DataFrame, subjects: DataFrame, level: float = 0
     ci_low, ci_high = exact_binomial_interval("n", "denom", level)
     estimates = {"proportion": F.col("n") / F.col("denom"), "ci_low": ci_low, "ci_high": ci_high}
     distinct_counts = attach_denominator(counts.drop("aeterm").distinct(), population, ["actarm"])
-    solved = distinct_counts.withColumns(estimates)
-    return counts.join(solved, ["actarm", "n"]).select(*counts.columns, "denom", *estimates)
+    solved = written(distinct_counts.withColumns(estimates), "intervals")
+    return lookup_join(counts, solved, ["actarm", "n"]).select(*counts.columns, "denom", *estimates)
 
 
 def _sum_where(condition: Column, name: str) -> Column:
@@ -106,7 +106,7 @@ def placebo_comparison(
         .withColumn("q_value", F.min("adjusted").over(arm.orderBy(F.desc("p_value"))))
     )
     difference = F.col("n_arm") / F.col("denom_arm") - F.col("n_placebo") / F.col("denom_placebo")
-    return tables.join(tested, ["actarm", *counts]).select(
+    return lookup_join(tables, written(tested, "exact-tests"), ["actarm", *counts]).select(
         "actarm", "aeterm", *counts, difference.alias("risk_difference"), "p_value", "q_value"
     )
 
