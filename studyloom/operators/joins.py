@@ -5,16 +5,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType
 
-from studyloom.functions.columns import all_of, quoted
+from studyloom.functions.columns import all_of
+from studyloom.operators.skew import HeavyKeys
 
-# The 100 heaviest keys include every key with a hundredth of the rows. Lighter skew is left to
-# adaptive execution. The sample only finds those keys; every row takes part in the join.
-_HEAVY_KEYS = 100
-_SAMPLE_FRACTION = 0.01
-
-_EXACT_TYPES = (StringType, IntegralType, DateType, TimestampNTZType)
+# A Bloom filter has at most this many 64-bit words, which bounds its broadcast.
+_BLOOM_WORDS = 1 << 21
 
 
 def union_all(frames: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:
@@ -43,55 +39,46 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     null_matches: bool = False,
-    keys_like: DataFrame | None = None,
+    heavy: HeavyKeys | None = None,
 ) -> DataFrame:
     """Join a large table, in which one key may dominate, to a lookup of any size.
 
-    A lookup that is small enough is broadcast. Otherwise the rows of the heaviest keys are salted
-    over all shuffle partitions, and only those keys' lookup rows are copied to meet them.
+    A lookup that is small enough is broadcast. Otherwise the rows of heavy keys are salted over all
+    shuffle partitions, and only those keys' lookup rows are copied to meet them. Without heavy keys
+    it is a plain join, whose partitioning later steps can reuse.
+
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. The salt reads every column of ``rows``,
-    so select the needed ones first. If ``rows`` is costly to compute, ``keys_like`` names a cheaper
-    table in which to look for the heavy keys.
+    so select the needed ones first. Pass ``heavy`` to share one search for heavy keys between
+    steps, or to look for them in a table that is cheaper to compute than ``rows``.
     """
     keys = list(keys)
+    heavy = HeavyKeys(rows, keys) if heavy is None else heavy
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
-    elif not rows.isStreaming:
-        n_salts = salts_per_key(rows if keys_like is None else keys_like, keys)
-        own_salt = F.when(n_salts > 1, F.pmod(_row_hash(rows), n_salts)).otherwise(0)
-        rows = rows.withColumn("_salt", own_salt)
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    elif not rows.isStreaming and heavy:
+        rows, lookup = heavy.salted(rows), heavy.with_every_salt(lookup)
         keys.append("_salt")
     if null_matches:
         return join_null_safe(rows, lookup, keys, how).drop("_salt")
     return rows.join(lookup, keys, how).drop("_salt")
 
 
-def _row_hash(rows: DataFrame) -> Column:
-    """A number that varies between rows yet, unlike a random one, is the same if a task reruns.
-
-    The input partition is part of it, so that even exact copies of one row are spread.
-    """
-    exact = (field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES))
-    return F.hash(F.spark_partition_id(), *map(quoted, exact))
-
-
-def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Over how many tasks to spread a row's key: all for the table's heaviest keys, else one.
+def bloom_prefilter(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without shuffling them, most rows whose key is not in ``lookup``, and no others.
 
-    Keys are recognised by their hash, which covers null and composite ones alike.
+    For use before an exact join. A key sets three bits in one word of the filter. Beyond some
+    hundred million keys the filter fills up and lets nearly every row through.
     """
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    heaviest = (
-        rows.select(key_hash.alias("key_hash"))
-        .sample(_SAMPLE_FRACTION, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .orderBy(F.desc("count"))
-        .take(_HEAVY_KEYS)
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(key_hash, F.lit(_BLOOM_WORDS))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key_hash, F.lit(number)))
+        for number in range(3)
     )
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(key_hash.isin([row.key_hash for row in heaviest]), n_tasks).otherwise(1)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), is_set, "semi")
 
 
 def add_subject_columns(

@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 
 from studyloom.functions.columns import ColumnOrName, as_column
 from studyloom.operators.joins import join_null_safe
+from studyloom.operators.skew import max_group_rows
 from studyloom.sources.scratch import checkpointed
 
 # A generated id holds a row's place in its partition in this many bits, below the partition's.
 _ROW_BITS = 33
 
-# The session setting for the most rows of one group that a single task may number.
-GROUP_ROWS_SETTING = "spark.studyloom.maxGroupRowsPerTask"
-_DEFAULT_GROUP_ROWS = "10000"
 # Up to this many large groups are picked out by name. Beyond that, every group is cut into ranges.
 _LISTED_GROUPS = 1000
 
@@ -60,7 +58,7 @@ def running_total(
     are cut into ranges. Null is a group like any other.
     """
     group_hash = F.xxhash64(*by)
-    task_rows = int(df.sparkSession.conf.get(GROUP_ROWS_SETTING, _DEFAULT_GROUP_ROWS))
+    task_rows = max_group_rows(df.sparkSession)
     sizes = df.groupBy(group_hash).count()
     large = [row[0] for row in sizes.where(F.col("count") > task_rows).take(_LISTED_GROUPS + 1)]
     if len(large) > _LISTED_GROUPS:

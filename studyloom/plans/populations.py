@@ -9,6 +9,7 @@ from studyloom.conventions import SCREEN_FAILURE_ARM
 from studyloom.functions.clinical import is_flagged
 from studyloom.operators.counting import record_counts
 from studyloom.operators.joins import lookup_join
+from studyloom.operators.skew import HeavyKeys
 
 
 def safety_population(subjects: DataFrame, excluded_arm: str = SCREEN_FAILURE_ARM) -> DataFrame:
@@ -36,7 +37,7 @@ def affected_subjects(
     events = teaes(adae)
     counts = record_counts(events, ["usubjid", *by], "n_events")
     subjects = population.select("usubjid", *keep)
-    return lookup_join(counts, subjects, ["usubjid"], "inner", keys_like=events)
+    return lookup_join(counts, subjects, ["usubjid"], "inner", heavy=HeavyKeys(events, ["usubjid"]))
 
 
 def flag_any_teae(subjects: DataFrame, adae: DataFrame) -> DataFrame:

@@ -11,9 +11,11 @@ from studyloom.functions.clinical import has_result, is_flagged
 from studyloom.functions.columns import is_finite
 from studyloom.functions.dates import calendar_block, dtc_to_date
 from studyloom.operators.intervals import with_dates
-from studyloom.operators.joins import add_subject_columns, lookup_join, salts_per_key
+from studyloom.operators.joins import add_subject_columns, bloom_prefilter, lookup_join
+from studyloom.operators.skew import HeavyKeys
 from studyloom.plans.events import with_onset_date
 from studyloom.plans.populations import safety_population
+from studyloom.session import shuffle_partitions
 
 MEASUREMENT_COLUMNS = ("usubjid", "vstestcd", "visit", "vsdtc", "vsstresn", "vsstresc")
 DAY_KEYS = ("usubjid", "vstestcd", "reading_date")
@@ -91,9 +93,9 @@ def follow_up_gaps(vs: DataFrame, max_days: int = 42) -> DataFrame:
 def vitals_before_serious_events(adae: DataFrame, vs: DataFrame, days: int = 28) -> DataFrame:
     """Each vital sign from ``days`` before every serious event through its onset.
 
-    Few subjects have a serious event, so the others' readings are discarded first. A look-back
-    touches at most two calendar blocks of its own length, which makes the rest an equi-join.
-    Events with the same subject and onset share one summary.
+    Few subjects have a serious event, so the others' readings are discarded in the scan. A
+    look-back touches at most two calendar blocks of its own length, which makes the rest an
+    equi-join. Events with the same subject and onset share one summary.
     """
     events = (
         with_onset_date(adae.where(is_flagged("aeser")))
@@ -103,10 +105,8 @@ def vitals_before_serious_events(adae: DataFrame, vs: DataFrame, days: int = 28)
     first_day = F.date_sub("onset_date", days)
     blocks = F.sequence(calendar_block(first_day, days + 1), calendar_block("onset_date", days + 1))
     look_backs = events.drop("row_id").distinct().withColumn("block", F.explode(blocks))
-    results = vs.select("usubjid", "vstestcd", "vsdtc", "vsstresn")
-    relevant = lookup_join(results, events.select("usubjid").distinct(), ["usubjid"], "semi")
     summaries = (
-        daily_totals(numeric_readings(relevant))
+        daily_totals(numeric_readings(bloom_prefilter(vs, events, ["usubjid"])))
         .withColumn("block", calendar_block("reading_date", days + 1))
         .join(look_backs, ["usubjid", "block"])
         .where(F.col("reading_date").between(first_day, F.col("onset_date")))
@@ -127,34 +127,44 @@ def vitals_change_from_baseline(vs: DataFrame, subjects: DataFrame) -> DataFrame
 
     The baseline is a subject's mean on its last day of readings up to the start of treatment.
     Every subject weighs the same, however often it was measured.
+
+    One shuffle by subject serves the join, the totals and the baseline. Only the totals of heavy
+    subjects, whose readings are spread over all tasks, have to be brought together again.
     """
+    heavy = HeavyKeys(vs, ["usubjid"])
+    placement = ["usubjid", "_salt"]
     starts = safety_population(subjects).select(
         "usubjid", "actarm", dtc_to_date("rfxstdtc").alias("start")
     )
-    readings = numeric_readings(vs).select(*DAY_KEYS, "visit", "vsstresn")
     on_treatment = F.col("reading_date") > F.col("start")
-    # One mean for each day up to the start, and one for each visit after it.
-    means = (
-        lookup_join(readings, starts.dropna(), ["usubjid"], "inner", keys_like=vs)
+    # One total for each day up to the start, and one for each visit after it.
+    totals = (
+        heavy.salted(numeric_readings(vs).select(*DAY_KEYS, "visit", "vsstresn"))
+        .repartition(*placement)
+        .join(heavy.with_every_salt(starts.dropna()), placement)
         .groupBy(
-            "usubjid",
+            *placement,
             "vstestcd",
             "actarm",
             F.when(~on_treatment, F.col("reading_date")).alias("untreated_day"),
             F.when(on_treatment, F.col("visit")).alias("visit"),
         )
-        .agg(F.avg("vsstresn").alias("value"))
+        # A filter on an aggregate stays above the shuffle, which both branches can then share.
+        .agg(
+            F.sum("vsstresn").alias("total"),
+            F.count("*").alias("n_readings"),
+            F.bool_or(heavy.is_heavy).alias("is_spread"),
+        )
     )
-    # A heavy subject's visits are dealt out over many windows, each with its untreated days.
-    n_salts, is_visit = salts_per_key(vs, ["usubjid"]), F.isnull("untreated_day")
-    own_salt = F.array(F.pmod(F.hash("visit"), n_salts))
-    salts = F.when(is_visit, own_salt).otherwise(F.sequence(F.lit(0), n_salts - 1))
-    series = Window.partitionBy("usubjid", "vstestcd", "salt")
+    if heavy:
+        visits = _with_baseline(totals.where(~F.col("is_spread"))).unionByName(
+            _with_baseline(_dealt_by_visit(totals.where("is_spread")))
+        )
+    else:
+        visits = _with_baseline(totals)
     change = F.col("value") - F.col("baseline")
     return (
-        means.withColumn("salt", F.explode(salts))
-        .withColumn("baseline", F.max_by("value", "untreated_day").over(series))
-        .where(is_visit & F.isnotnull("baseline"))
+        visits.where(F.isnotnull("baseline"))
         .groupBy("actarm", "vstestcd", "visit")
         .agg(
             F.count("*").alias("n_subjects"),
@@ -166,5 +176,28 @@ def vitals_change_from_baseline(vs: DataFrame, subjects: DataFrame) -> DataFrame
     )
 
 
+def _dealt_by_visit(totals: DataFrame) -> DataFrame:
+    """Add up spread totals, and salt them anew: each visit once, each untreated day everywhere."""
+    n_salts = F.lit(shuffle_partitions(totals.sparkSession))
+    own_salt = F.array(F.pmod(F.hash("visit"), n_salts))
+    salts = F.when(F.isnull("untreated_day"), own_salt).otherwise(F.sequence(F.lit(0), n_salts - 1))
+    return (
+        totals.groupBy("usubjid", "vstestcd", "actarm", "untreated_day", "visit")
+        .agg(F.sum("total").alias("total"), F.sum("n_readings").alias("n_readings"))
+        .withColumn("_salt", F.explode(salts))
+    )
+
+
+def _with_baseline(totals: DataFrame) -> DataFrame:
+    """Each visit's mean ``value`` beside the ``baseline`` of its subject and test."""
+    series = Window.partitionBy("usubjid", "_salt", "vstestcd")
+    return (
+        totals.withColumn("value", F.col("total") / F.col("n_readings"))
+        .withColumn("baseline", F.max_by("value", "untreated_day").over(series))
+        .where(F.isnull("untreated_day"))
+        .select("actarm", "vstestcd", "visit", "value", "baseline")
+    )
+
+
 def _without_noise(number: Column) -> Column:
     return F.when(F.abs(number) < _NOISE, 0.0).otherwise(number)

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from studyloom.operators.ordering import GROUP_ROWS_SETTING
+from studyloom.operators.skew import GROUP_ROWS_SETTING
 from studyloom.sources.lookups import literal_table
 from studyloom.sources.schemas import SCHEMAS
 
@@ -90,7 +90,8 @@ def file_states(folder: str) -> dict[Path, int]:
 
 
 def plan_of(df: DataFrame) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan; after ``collect``, the one that ran."""
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:

@@ -12,7 +12,6 @@ from studyloom.operators.clustering import connected_components
 from studyloom.operators.intervals import as_of_join, covered_days, merge_intervals
 from studyloom.operators.joins import lookup_join
 from studyloom.operators.ordering import (
-    GROUP_ROWS_SETTING,
     first_record,
     last_record,
     running_total,
@@ -20,6 +19,7 @@ from studyloom.operators.ordering import (
     sort_and_number,
     top_k,
 )
+from studyloom.operators.skew import GROUP_ROWS_SETTING
 from studyloom.sources.lookups import literal_table
 from tests.support import assert_same_rows, plan_of, rows_of
 

@@ -61,5 +61,6 @@ def test_all_cohorts_come_from_one_scan(domains):
 def test_a_large_subject_table_is_salted_and_never_broadcast(domains, derive, records):
     result = derive(*domains.load(records, "dm"))
     assert "Broadcast" not in plan_of(result) and "_salt" in plan_of(result)
+    result.collect()
     (scan,) = scans_of(result, records)
     assert "received_at" not in columns_read(scan)
