@@ -20,6 +20,12 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, for readers that do not share Spark's defaults."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -61,12 +67,15 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new file that readers see either whole or not at all."""
         draft = self / f".draft-{uuid.uuid4().hex}"
         file_system, path = draft._resolve()
         stream = file_system.create(path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft.move_to(self / name)
