@@ -3,7 +3,9 @@
 Placement follows Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing" (2006). Count
 the open sequences by the gap that they have left; a piece goes where the sum of the squared counts
 becomes smallest. That keeps a sequence with nearly every gap on hand, so most end exactly full.
-Pieces are placed longest first, and those in sequences that stay open are then placed anew.
+
+Pieces are placed longest first. The rule keeps gaps in stock for pieces that never come, so those
+of the sequences that stay open are placed anew, at last without opening any sequence ahead of need.
 """
 
 import math
@@ -95,26 +97,30 @@ def _pack_until_settled(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     """``sum_of_squares``, repeated on the items of unfilled bins for as long as that saves bins."""
     openers, offsets = np.empty((2, len(lengths)), np.int64)
     items, n_bins_before = np.arange(len(lengths)), np.inf
-    while len(items):
-        opener, offset = sum_of_squares(lengths[items].tolist(), capacity)
-        if len(set(opener)) >= n_bins_before:
-            break
-        openers[items], offsets[items] = items[opener], offset
-        items = items[np.bincount(opener, lengths[items])[opener] < capacity]
-        n_bins_before = len(np.unique(openers[items]))
+    for opens_early in (True, False):
+        while len(items):
+            opener, offset = sum_of_squares(lengths[items].tolist(), capacity, opens_early)
+            if len(set(opener)) >= n_bins_before:
+                break
+            openers[items], offsets[items] = items[opener], offset
+            items = items[np.bincount(opener, lengths[items])[opener] < capacity]
+            n_bins_before = len(np.unique(openers[items]))
     return openers, offsets
 
 
-def sum_of_squares(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
+def sum_of_squares(
+    lengths: list[int], capacity: int, opens_early: bool = True
+) -> tuple[list[int], list[int]]:
     """For each item in turn: the index of the item that opened its bin, and its offset there.
 
-    Of several equally good places it takes the tightest.
+    Of several equally good places it takes the tightest. Unless it ``opens_early``, a new bin is a
+    place only for an item that fits no other.
     """
     bins_by_gap: list[list[int]] = [[] for _ in range(capacity + 1)]
     # How the sum of squares changes when a bin leaves or enters each gap. Full bins (gap 0) and
     # unopened ones (gap ``capacity``) are not counted.
     leaving, entering = np.full(capacity + 1, np.inf), np.ones(capacity + 1)
-    leaving[capacity] = entering[0] = 0
+    leaving[capacity], entering[0] = 0 if opens_early else np.finfo(float).max, 0
     openers, offsets = [], []
     for item, length in enumerate(lengths):
         if length not in range(1, capacity + 1):
