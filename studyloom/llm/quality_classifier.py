@@ -15,6 +15,7 @@ from studyloom.llm.batches import chunk_function, flatten, unflatten
 from studyloom.llm.columns import whole_text, with_fields
 from studyloom.llm.network import Network, fit_calibrated
 from studyloom.llm.word_vectors import DIMENSIONS, N_POOLS, WordVectors, learn_word_vectors
+from studyloom.sources.scratch import written
 
 _N_INPUTS = N_POOLS * DIMENSIONS
 # Means of unit vectors are short. This brings them to the scale that the network starts at.
@@ -48,28 +49,25 @@ def train_quality_classifier(
         offsets = np.arange(len(texts) + 1) * _N_INPUTS
         return unflatten(_inputs(shared.value, texts).ravel(), offsets)
 
-    chosen = (
-        labels.where(F.col("quality").cast("double").isin(0, 1))
+    quality = F.col("quality").cast("double")
+    labelled = (
+        labels.where(quality.isin(0, 1))
         .groupBy("doc_id")
-        .agg(F.avg(F.col("quality").cast("double")).alias("label"))
+        .agg(F.avg(quality).alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
-    examples = (
+    chosen = _lowest_hashes(labelled.withColumn("hash", F.xxhash64("doc_id")), max_examples)
+    pooled = (
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .select(
-            F.xxhash64("doc_id", "text").alias("order"),
+            F.xxhash64("doc_id", "text").alias("hash"),
             "label",
             chunk_function(spark, as_bytes, "binary")("text").alias("inputs"),
         )
-        # Many rows may share a chosen id, so the bound is applied again.
-        .dropDuplicates(["order"])
-        .orderBy("order")
-        .limit(max_examples)
-        .toArrow()
     )
+    # Many rows may share a chosen id, so the bound is applied again.
+    examples = _lowest_hashes(pooled.dropDuplicates(["hash"]), max_examples).toArrow()
     inputs, _ = flatten(examples["inputs"].combine_chunks())
     inputs = inputs.view(np.float32).reshape(-1, _N_INPUTS)
     return QualityClassifier(word_vectors, fit_calibrated(inputs, examples["label"].to_numpy()))
@@ -92,5 +90,12 @@ def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
     return with_fields(docs, scored(whole_text()))
 
 
+def _lowest_hashes(rows: DataFrame, size: int) -> DataFrame:
+    """The rows with the lowest ``hash``. A filter goes first, lest each task send ``size`` rows."""
+    rows = written(rows, "examples")
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(F.col("hash") / 2.0**64 + 0.5 <= share).orderBy("hash").limit(size)
+
+
 def _inputs(word_vectors: WordVectors, texts: pa.Array) -> np.ndarray:
     return _INPUT_GAIN * word_vectors.pool(texts).reshape(-1, _N_INPUTS)
