@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Callable, Sequence
+from functools import cache
 from itertools import combinations
 
 from xxhash import xxh64_intdigest
@@ -45,6 +46,7 @@ def base_counts(text: str | None) -> tuple[int, int, int, int, int]:
     )
 
 
+@cache
 def simhash(text: str | None, size: int = 4) -> int:
     words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     starts = range(max(len(words) - size + 1, 1) if words else 0)
