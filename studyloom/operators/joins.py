@@ -1,5 +1,6 @@
 """Joins: null-safe keys, clashing column names, and lookups that survive a dominant key."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -11,6 +12,7 @@ from studyloom.operators.skew import HeavyKeys
 
 # A Bloom filter has at most this many 64-bit words, which bounds its broadcast.
 _BLOOM_WORDS = 1 << 21
+_TILE_LEVELS = 256
 
 
 def union_all(frames: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:
@@ -63,11 +65,14 @@ def lookup_join(
     return rows.join(lookup, keys, how).drop("_salt")
 
 
-def bloom_prefilter(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def bloom_prefilter(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "semi"
+) -> DataFrame:
     """Drop, without shuffling them, most rows whose key is not in ``lookup``, and no others.
 
-    For use before an exact join. A key sets three bits in one word of the filter. Beyond some
-    hundred million keys the filter fills up and lets nearly every row through.
+    For use before an exact step; ``how="anti"`` gives the dropped rows instead. The keys must have
+    the same types on both sides. Each sets three bits in one word of the filter, which fills up
+    and lets nearly every row through beyond some hundred million keys.
     """
     key_hash = F.xxhash64(*keys)
     word = F.pmod(key_hash, F.lit(_BLOOM_WORDS))
@@ -78,14 +83,31 @@ def bloom_prefilter(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) ->
     bits = first.bitwiseOR(second).bitwiseOR(third)
     words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), is_set, "semi")
+    return rows.join(F.broadcast(words), is_set, how)
 
 
 def add_subject_columns(
-    records: DataFrame, subjects: DataFrame, *columns: Column | str, how: str = "left"
+    records: DataFrame,
+    subjects: DataFrame,
+    *columns: Column | str,
+    how: str = "left",
+    heavy: HeavyKeys | None = None,
 ) -> DataFrame:
     """Add columns or expressions of a one-row-per-subject table. A null id matches nothing."""
-    return lookup_join(records, subjects.select("usubjid", *columns), ["usubjid"], how)
+    return lookup_join(records, subjects.select("usubjid", *columns), ["usubjid"], how, heavy=heavy)
+
+
+def full_grid(rows: DataFrame, levels: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each row beside every level that agrees with it in ``within``, null matching null.
+
+    For results that must show their empty cells too. Many levels are cut into tiles that meet the
+    rows in different tasks, so the work is that of the result and no side has to be small.
+    """
+    most_levels = levels.groupBy(*within).count().agg(F.max("count")).first()[0] or 1
+    n_tiles = math.ceil(most_levels / _TILE_LEVELS)
+    tiled = levels.withColumn("_tile", F.pmod(F.hash(*levels.columns), F.lit(n_tiles)))
+    rows = rows.withColumn("_tile", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
+    return lookup_join(rows, tiled, [*within, "_tile"], "inner", null_matches=True).drop("_tile")
 
 
 def join_with_suffixes(

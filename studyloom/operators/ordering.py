@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 
 from studyloom.functions.columns import ColumnOrName, as_column
 from studyloom.operators.joins import join_null_safe
-from studyloom.operators.skew import max_group_rows
+from studyloom.operators.skew import HeavyKeys
 from studyloom.sources.scratch import checkpointed
 
 # A generated id holds a row's place in its partition in this many bits, below the partition's.
 _ROW_BITS = 33
 
-# Up to this many large groups are picked out by name. Beyond that, every group is cut into ranges.
-_LISTED_GROUPS = 1000
-
 
 def sort_and_number(df: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Sort a whole table in an order that has no ties, and number its rows from 1.
@@ -39,10 +36,14 @@ def sort_and_number(df: DataFrame, order_by: Sequence[ColumnOrName], name: str)
 
 
 def sequence_number(
-    df: DataFrame, by: Sequence[str], order_by: Sequence[ColumnOrName], name: str
+    df: DataFrame,
+    by: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    name: str,
+    heavy: HeavyKeys | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1, in an order that has no ties."""
-    return running_total(df, by, order_by, F.lit(1), name)
+    return running_total(df, by, order_by, F.lit(1), name, heavy)
 
 
 def running_total(
@@ -51,25 +52,21 @@ def running_total(
     order_by: Sequence[ColumnOrName],
     amount: ColumnOrName,
     name: str,
+    heavy: HeavyKeys | None = None,
 ) -> DataFrame:
     """Add up ``amount`` through each row of its group, in an order that has no ties.
 
-    A first pass over the keys finds the groups that are too large for one task, and only those
-    are cut into ranges. Null is a group like any other.
+    Only the ``heavy`` groups, which are looked for unless given, are cut into ranges. Null is a
+    group like any other.
     """
-    group_hash = F.xxhash64(*by)
-    task_rows = max_group_rows(df.sparkSession)
-    sizes = df.groupBy(group_hash).count()
-    large = [row[0] for row in sizes.where(F.col("count") > task_rows).take(_LISTED_GROUPS + 1)]
-    if len(large) > _LISTED_GROUPS:
+    heavy = HeavyKeys(df, by) if heavy is None else heavy
+    if heavy.may_be_more:
         return _total_in_ranges(df, by, order_by, amount, name)
-
     in_one_task = F.sum(amount).over(_rows_so_far(by, order_by))
-    if not large:
+    if not heavy:
         return df.withColumn(name, in_one_task)
-    is_large = group_hash.isin(large)
-    in_ranges = _total_in_ranges(df.where(is_large), by, order_by, amount, name)
-    return df.where(~is_large).withColumn(name, in_one_task).unionByName(in_ranges)
+    in_ranges = _total_in_ranges(df.where(heavy.is_heavy), by, order_by, amount, name)
+    return df.where(~heavy.is_heavy).withColumn(name, in_one_task).unionByName(in_ranges)
 
 
 def _rows_so_far(by: Sequence[str], order_by: Sequence[ColumnOrName]) -> WindowSpec:

@@ -42,6 +42,11 @@ class HeavyKeys:
     def __bool__(self) -> bool:
         return bool(self._hashes)
 
+    @property
+    def may_be_more(self) -> bool:
+        """Whether there are so many heavy keys that only the heaviest are listed."""
+        return len(self._hashes) == _LISTED_KEYS
+
     @property
     def is_heavy(self) -> Column:
         """Whether a row, of any table with the key columns, has a heavy key. Never null."""

@@ -18,6 +18,7 @@ from studyloom.functions.dates import dtc_to_date, study_day, to_iso_date
 from studyloom.operators.counting import attach_proportion, record_counts
 from studyloom.operators.joins import add_subject_columns
 from studyloom.operators.ordering import last_record, sequence_number, sort_and_number
+from studyloom.operators.skew import HeavyKeys
 from studyloom.operators.terminology import map_terminology
 
 # The columns of the disposition table, in their standard order.
@@ -78,22 +79,26 @@ def disposition_records(forms: DataFrame, dictionary: DataFrame, **conventions)
     return standardised.where("is_kept").select("row_id", *columns)
 
 
-def number_records(records: DataFrame) -> DataFrame:
+def number_records(records: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
     """Add ``dsseq``, which follows the order of entry and not the dates."""
-    numbered = sequence_number(records, ["usubjid"], ["row_id"], "dsseq")
+    numbered = sequence_number(records, ["usubjid"], ["row_id"], "dsseq", heavy)
     return numbered.withColumn("dsseq", F.col("dsseq").cast("int"))
 
 
-def add_study_day(records: DataFrame, dm: DataFrame, skip_day_zero: bool = False) -> DataFrame:
+def add_study_day(
+    records: DataFrame, dm: DataFrame, skip_day_zero: bool = False, heavy: HeavyKeys | None = None
+) -> DataFrame:
     """Add ``dsstdy``, the event's day counted from the subject's start in the study."""
-    dated = add_subject_columns(records, dm, dtc_to_date("rfstdtc").alias("day_one"))
+    dated = add_subject_columns(records, dm, dtc_to_date("rfstdtc").alias("day_one"), heavy=heavy)
     day = study_day(F.col("dsstdtc").cast("date"), "day_one", skip_day_zero)
     return dated.withColumn("dsstdy", day.cast("double")).drop("day_one")
 
 
 def build_disposition(records: DataFrame, dm: DataFrame, skip_day_zero: bool = False) -> DataFrame:
     """The twelve-column disposition table, from the result of ``disposition_records``."""
-    return add_study_day(number_records(records), dm, skip_day_zero).select(*DS_COLUMNS)
+    heavy = HeavyKeys(records, ["usubjid"])
+    numbered = number_records(records, heavy)
+    return add_study_day(numbered, dm, skip_day_zero, heavy).select(*DS_COLUMNS)
 
 
 def stamp_provenance(forms: DataFrame, source: str = "DS_RAW") -> DataFrame:

@@ -4,6 +4,8 @@ A monitored subject can hold a large share of it, so a subject's readings meet i
 after they are reduced to totals per day or visit.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,17 +133,19 @@ def vitals_change_from_baseline(vs: DataFrame, subjects: DataFrame) -> DataFrame
     One shuffle by subject serves the join, the totals and the baseline. Only the totals of heavy
     subjects, whose readings are spread over all tasks, have to be brought together again.
     """
-    heavy = HeavyKeys(vs, ["usubjid"])
-    placement = ["usubjid", "_salt"]
+    readings = numeric_readings(vs).select(*DAY_KEYS, "visit", "vsstresn")
     starts = safety_population(subjects).select(
         "usubjid", "actarm", dtc_to_date("rfxstdtc").alias("start")
     )
+    heavy, placement = HeavyKeys(vs, ["usubjid"]), ["usubjid"]
+    if heavy:
+        readings, starts = heavy.salted(readings), heavy.with_every_salt(starts)
+        placement.append("_salt")
     on_treatment = F.col("reading_date") > F.col("start")
     # One total for each day up to the start, and one for each visit after it.
     totals = (
-        heavy.salted(numeric_readings(vs).select(*DAY_KEYS, "visit", "vsstresn"))
-        .repartition(*placement)
-        .join(heavy.with_every_salt(starts.dropna()), placement)
+        readings.repartition(*placement)
+        .join(starts.dropna(), placement)
         .groupBy(
             *placement,
             "vstestcd",
@@ -156,15 +160,13 @@ def vitals_change_from_baseline(vs: DataFrame, subjects: DataFrame) -> DataFrame
             F.bool_or(heavy.is_heavy).alias("is_spread"),
         )
     )
+    visits = _with_baseline(totals.where(~F.col("is_spread")), placement)
     if heavy:
-        visits = _with_baseline(totals.where(~F.col("is_spread"))).unionByName(
-            _with_baseline(_dealt_by_visit(totals.where("is_spread")))
-        )
-    else:
-        visits = _with_baseline(totals)
+        visits = visits.union(_with_baseline(_dealt_by_visit(totals.where("is_spread")), placement))
     change = F.col("value") - F.col("baseline")
     return (
-        visits.where(F.isnotnull("baseline"))
+        visits.select(F.inline(F.array("visit_mean")))
+        .where(F.isnotnull("baseline"))
         .groupBy("actarm", "vstestcd", "visit")
         .agg(
             F.count("*").alias("n_subjects"),
@@ -188,14 +190,17 @@ def _dealt_by_visit(totals: DataFrame) -> DataFrame:
     )
 
 
-def _with_baseline(totals: DataFrame) -> DataFrame:
-    """Each visit's mean ``value`` beside the ``baseline`` of its subject and test."""
-    series = Window.partitionBy("usubjid", "_salt", "vstestcd")
+def _with_baseline(totals: DataFrame, placement: Sequence[str]) -> DataFrame:
+    """Each visit's mean ``value`` beside the ``baseline`` of its subject and test.
+
+    They come as one struct, since a union's branches share no shuffle of columns that it renames.
+    """
+    series = Window.partitionBy(*placement, "vstestcd")
     return (
         totals.withColumn("value", F.col("total") / F.col("n_readings"))
         .withColumn("baseline", F.max_by("value", "untreated_day").over(series))
         .where(F.isnull("untreated_day"))
-        .select("actarm", "vstestcd", "visit", "value", "baseline")
+        .select(F.struct("actarm", "vstestcd", "visit", "value", "baseline").alias("visit_mean"))
     )
 
 

@@ -94,6 +94,21 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def total_metric(df: DataFrame, operator: str, metric: str) -> int:
+    """A metric summed over the operators of that name, after ``collect``."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(operator) else 0
+        children = node.children()
+        return own + sum(total(children.apply(index)) for index in range(children.size()))
+
+    return total(df._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare rows in any order, exactly but for the last few digits of floats."""
     actual, expected = (sorted(map(tuple, rows), key=_floats_last) for rows in (actual, expected))

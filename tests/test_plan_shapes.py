@@ -6,9 +6,10 @@ import pytest
 
 from studyloom.conventions import STANDING_COHORTS
 from studyloom.jobs import subject_level
+from studyloom.operators.skew import GROUP_ROWS_SETTING
 from studyloom.plans import cohorts, incidence, routing, safety_report, vitals
 from studyloom.sources.domains import Domains
-from tests.support import plan_of
+from tests.support import plan_of, total_metric
 
 
 @pytest.fixture
@@ -64,3 +65,22 @@ def test_a_large_subject_table_is_salted_and_never_broadcast(domains, derive, re
     result.collect()
     (scan,) = scans_of(result, records)
     assert "received_at" not in columns_read(scan)
+
+
+@pytest.mark.parametrize("max_group_rows", ["1000", "1000000"])
+def test_baseline_changes_read_and_shuffle_the_readings_once(domains, configure, max_group_rows):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(GROUP_ROWS_SETTING, max_group_rows)
+    vs, dm = domains.load("vs", "dm")
+    result = vitals.vitals_change_from_baseline(vs, dm)
+    result.collect()
+    assert total_metric(result, "Scan parquet", "numOutputRows") <= vs.count() + dm.count()
+    assert total_metric(result, "Exchange", "shuffleRecordsWritten") < 1.1 * vs.count()
+
+
+def test_readings_of_subjects_without_a_serious_event_are_not_shuffled(domains, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = vitals.vitals_before_serious_events(*domains.load("adae", "vs"))
+    result.collect()
+    assert len(scans_of(result, "vs")) == 1
+    assert total_metric(result, "Exchange", "shuffleRecordsWritten") < domains["vs"].count() / 2
