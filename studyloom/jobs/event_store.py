@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from studyloom.plans.amendments import (
     deciding_amendments,
     event_version_history,
+    original_changes,
     original_records,
     record_changes,
 )
 from studyloom.sources.domains import Domains
 from studyloom.sources.folders import Folder
+from studyloom.sources.scratch import checkpointed
 from studyloom.sources.stored import KeyedTable, StoredTable
 
 TABLE, HISTORY = "adae_current", "adae_history"
@@ -20,19 +22,22 @@ class EventStore:
     """Adverse events by ``row_id``. A merge writes only the records that it changes."""
 
     def __init__(self, folder: Folder):
-        self.table = KeyedTable(folder, keys=["row_id"])
+        self.table = KeyedTable(folder, keys=["row_id"], lookup_key="row_id")
 
     def start_from(self, adae: DataFrame) -> None:
-        """Store the original events, unless an earlier run has done so."""
+        """Store the original events, or, after an earlier run, those that are new or differ."""
         if not self.table.exists():
             self.table.replace(original_records(adae))
+        elif not (changes := self.original_changes(adae)).isEmpty():
+            self.table.merge(changes.drop("old"))
+
+    def original_changes(self, adae: DataFrame) -> DataFrame:
+        """The records that these events would change, each with its stored version as ``old``."""
+        return checkpointed(original_changes(self.table.read(), adae))
 
     def changes(self, amendments: DataFrame) -> DataFrame:
         """The records that the amendments would change, each with its stored version as ``old``."""
-        deciding = deciding_amendments(amendments)
-        amended_ids = amendments.select("row_id").distinct()
-        stored = self.table.read(lambda rows: rows.join(amended_ids, "row_id", "semi"))
-        return record_changes(stored, deciding)
+        return record_changes(self.table.look_up(amendments), deciding_amendments(amendments))
 
     def merge(self, amendments: DataFrame) -> None:
         """Apply updates, inserts and deletions. Order and repetition make no difference."""
@@ -44,7 +49,7 @@ class EventStore:
 
 
 def run(domains: Domains, output: Folder) -> DataFrame:
-    """Merge the amendments into the stored events, which start out as the original ones."""
+    """Merge any new original events, and then the amendments, into the stored events."""
     adae, amendments = domains.load("adae", "ae_amendments")
     store = EventStore(output / TABLE)
     store.start_from(adae)

@@ -1,6 +1,7 @@
 """The vital signs snapshot, stored by study and load year so that studies refresh separately."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from studyloom.plans.vitals import label_study_and_year
@@ -26,9 +27,11 @@ def load(output: Folder) -> DataFrame:
 
 def run(domains: Domains, output: Folder, study: str | None = None) -> DataFrame:
     """Publish the whole snapshot, or replace one study's rows and touch no other file."""
-    labelled = label_study_and_year(*domains.load("vs", "dm"))
+    vs, dm = domains.load("vs", "dm")
     if study is None:
-        _table(output).replace(labelled)
+        _table(output).replace(label_study_and_year(vs, dm))
     else:
-        _table(output).replace_partition(study, labelled)
+        subjects = dm.where(F.col("studyid") == study)
+        likely = bloom_prefilter(vs, subjects, ["usubjid"])
+        _table(output).replace_partition(study, label_study_and_year(likely, subjects))
     return load(output)

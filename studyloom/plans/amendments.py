@@ -45,6 +45,23 @@ def original_records(adae: DataFrame) -> DataFrame:
     )
 
 
+def original_changes(records: DataFrame, adae: DataFrame) -> DataFrame:
+    """The rows to upsert into ``records`` for a later ``adae``, with the stored ones as ``old``.
+
+    An amendment outranks the original even if it came first; its record then counts as updated.
+    """
+    others = records.drop("row_id").columns
+    stored = records.select("row_id", F.struct(*others).alias("old"))
+    originals = original_records(adae).select("row_id", F.struct(*others).alias("original"))
+    amended = F.col("old").withField("origin", F.lit("updated"))
+    return (
+        originals.join(stored, "row_id", "left")
+        .withColumn("new", F.nvl2("old.amendment_id", amended, "original"))
+        .where(~F.col("new").eqNullSafe(F.col("old")))
+        .select("row_id", "new.*", "old")
+    )
+
+
 def record_changes(records: DataFrame, deciding: DataFrame) -> DataFrame:
     """The rows to upsert into ``records``, each with the row it replaces as the struct ``old``.
 

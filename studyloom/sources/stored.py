@@ -14,22 +14,30 @@ what can go. A table has one writer at a time.
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from studyloom.functions.columns import quoted
+from studyloom.operators.joins import bloom_prefilter, fits_broadcast, lookup_join, union_all
 from studyloom.sources.csv_files import read_csv, write_csv
 from studyloom.sources.folders import Folder
 from studyloom.sources.lookups import literal_table
+from studyloom.sources.scratch import written
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Spark's name for the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Up to this many wanted keys are handed to the Parquet reader, which then skips what lacks them.
+_PUSHED_KEYS = 1000
+
 _log = logging.getLogger(__name__)
 
 
@@ -73,6 +81,8 @@ class StoredTable:
     such as the last batch applied. A note stays until a later write changes it.
     """
 
+    _PART_PREFIX = "v"
+
     def __init__(self, folder: Folder, partition_by: Sequence[str] = ()):
         self.folder = folder
         self.partition_by = list(partition_by)
@@ -86,13 +96,25 @@ class StoredTable:
 
     def locations(self) -> list[str]:
         """The folders that hold the current rows, for readers outside this library."""
+        return self.parts()
+
+    def parts(self) -> list[str]:
+        """The folders that the table is read from, oldest first."""
         return [(self.folder / part).path for part in self._state()["parts"]]
 
     def superseded(self) -> list[str]:
         """The folders of earlier and unfinished writes, which the table no longer needs."""
-        current = self._state()["parts"]
-        names = [name for name in self.folder.names() if name.startswith("v")]
-        return [(self.folder / name).path for name in names if name not in current]
+        current = self.parts()
+
+        def unused(folder: Folder) -> list[str]:
+            if folder.path in current:
+                return []
+            if not any(path.startswith(f"{folder.path}/") for path in current):
+                return [folder.path]
+            return [path for name in _partitions_in(folder) for path in unused(folder / name)]
+
+        writes = (name for name in self.folder.names() if name.startswith("v"))
+        return [path for name in writes for path in unused(self.folder / name)]
 
     def create_if_absent(self, schema: StructType) -> None:
         """Make the table readable, without rows, unless it exists already."""
@@ -110,7 +132,7 @@ class StoredTable:
         self._commit([*parts, self._write_part(df)], df.schema, notes)
 
     def read(self) -> DataFrame:
-        return reduce(DataFrame.unionByName, self._read_parts())
+        return union_all(self._read_parts())
 
     def _state(self) -> dict[str, Any]:
         state = self._journal.latest()
@@ -124,18 +146,21 @@ class StoredTable:
         _log.info("Published %s", self.folder.path)
 
     def _write_part(self, df: DataFrame) -> str:
-        part = f"v{len(self._journal) + 1}-{uuid.uuid4().hex[:8]}"
+        part = f"{self._PART_PREFIX}{len(self._journal) + 1}-{uuid.uuid4().hex[:8]}"
         self._write_files(df, (self.folder / part).path)
         return part
 
     def _read_parts(self) -> list[DataFrame]:
         """One DataFrame for each write since the last replacement, oldest first; at least one."""
+        schema = self._schema()
+        parts = [self._read_files(path, schema) for path in self.parts()]
+        return parts or [literal_table(self.folder.spark, [], schema)]
+
+    def _schema(self) -> StructType:
         state = self._state()
         if state["kind"] != type(self).__name__:
             raise TypeError(f"{self.folder.path} must be read as a {state['kind']}")
-        schema = StructType.fromJson(state["schema"])
-        parts = [self._read_files((self.folder / part).path, schema) for part in state["parts"]]
-        return parts or [literal_table(self.folder.spark, [], schema)]
+        return StructType.fromJson(state["schema"])
 
     def _write_files(self, df: DataFrame, path: str) -> None:
         df.write.parquet(path, partitionBy=self.partition_by or None)
@@ -159,28 +184,58 @@ class CsvTable(StoredTable):
 
 
 class PartitionedTable(StoredTable):
-    """A stored table in which one value of the first partition column can be replaced alone."""
+    """A stored table in which one value of the first partition column can be replaced alone.
+
+    The journal names the innermost folders, such as ``version_id=2-9c1f04aa/by_study=A``. Their
+    files hold all columns, so that any tool can read them as they are.
+    """
+
+    # With the write as a partition column too, one scan reads the folders of all writes.
+    _PART_PREFIX = "version_id="
 
     def replace(self, df: DataFrame, **notes: Any) -> DataFrame:
-        return super().replace(df, **notes, replaced_partitions=[])
+        self._commit(self._write_partitions(df), df.schema, notes)
+        return self.read()
+
+    def append(self, df: DataFrame, **notes: Any) -> None:
+        parts = self._journal.latest().get("parts", [])
+        self._commit([*parts, *self._write_partitions(df)], df.schema, notes)
 
     def replace_partition(self, value: str | None, df: DataFrame) -> None:
-        """Replace one partition by its rows in ``df``, even if there are none."""
-        replaced = self._state()["notes"]["replaced_partitions"]
-        self.append(df.where(self._holds(value)), replaced_partitions=[*replaced, value])
+        """Replace one partition by its rows in ``df``, even if there are none. Empty is null."""
+        column = self.partition_by[0]
+        name = f"by_{column}={value or _NULL_PARTITION}"
+        kept = [part for part in self._state()["parts"] if unquote(part.split("/")[1]) != name]
+        holds = F.col(column) == value if value else F.isnull(F.nullif(column, F.lit("")))
+        self._commit([*kept, *self._write_partitions(df.where(holds))], df.schema, {})
 
     def read(self) -> DataFrame:
-        table, *replacements = self._read_parts()
-        for value, rows in zip(self.notes().get("replaced_partitions", ()), replacements):
-            table = table.where(~self._holds(value)).unionByName(rows)
-        return table
-
-    def _holds(self, value: str | None) -> Column:
-        return F.col(self.partition_by[0]).eqNullSafe(value)
+        schema, paths = self._schema(), self.parts()
+        if not paths:
+            return literal_table(self.folder.spark, [], schema)
+        copies = {name: f"by_{name}" for name in self.partition_by}
+        folders = (StructField(copy, schema[name].dataType) for name, copy in copies.items())
+        reader = self.folder.spark.read.schema(StructType([*schema, *folders]))
+        # Taking the values from the folders' names lets a filter on them skip whole folders.
+        columns = (quoted(copies.get(name, name)).alias(name) for name in schema.names)
+        literal = (re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths)
+        return reader.option("basePath", self.folder.path).parquet(*literal).select(*columns)
+
+    def _write_partitions(self, df: DataFrame) -> list[str]:
+        parts = [self._write_part(df)]
+        for _ in self.partition_by:
+            parts = [f"{up}/{name}" for up in parts for name in _partitions_in(self.folder / up)]
+        return parts
 
     def _write_files(self, df: DataFrame, path: str) -> None:
         # Rebalancing gives few files per folder, yet splits a dominant folder over many tasks.
-        super()._write_files(df.hint("rebalance", *self.partition_by), path)
+        copies = {f"by_{name}": F.col(name) for name in self.partition_by}
+        balanced = df.hint("rebalance", *self.partition_by)
+        balanced.withColumns(copies).write.parquet(path, partitionBy=list(copies))
+
+
+def _partitions_in(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if "=" in name]
 
 
 class KeyedTable(StoredTable):
@@ -191,6 +246,8 @@ class KeyedTable(StoredTable):
 
     To keep reading cheap, every ``fold_size`` merges are folded into one part, as many of those
     into one again, and so on. So the table is never rewritten for the sake of a small change.
+
+    Files are sorted by ``lookup_key``, one of the keys, and carry a Bloom filter of it.
     """
 
     def __init__(
@@ -199,11 +256,23 @@ class KeyedTable(StoredTable):
         keys: Sequence[str],
         totals: Mapping[str, Callable[[str], Column]] | None = None,
         fold_size: int = 8,
+        lookup_key: str | None = None,
     ):
         super().__init__(folder)
         self.keys = list(keys)
         self._totals = totals
         self._fold_size = fold_size
+        self._lookup_key = lookup_key
+
+    def locations(self) -> list[str]:
+        """The folder of the current rows. After a merge there is none until ``compact``."""
+        if len(self.parts()) > 1:
+            raise RuntimeError(f"{self.folder.path} has changes stored apart; compact it first")
+        return self.parts()
+
+    def compact(self) -> None:
+        """Rewrite the current rows as one folder, which other tools can read."""
+        self.replace(self.read())
 
     def replace(self, df: DataFrame, **notes: Any) -> DataFrame:
         return super().replace(df, **notes, times_folded=[])
@@ -219,21 +288,53 @@ class KeyedTable(StoredTable):
             parts = [*self._state()["parts"][:-size], self._write_part(folded)]
             self._commit(parts, folded.schema, {"times_folded": times_folded})
 
-    def read(self, restrict: Transform | None = None) -> DataFrame:
-        """The current rows. ``restrict`` picks keys first, so that only those are shuffled."""
-        return self._combine(self._read_parts(), restrict)
+    def read(self) -> DataFrame:
+        """The current rows. Of the oldest part, only rows that may have changed are shuffled."""
+        base, *changes = self._read_parts()
+        if not changes:
+            return base
+        changed = union_all(changes).select(*self.keys)
+        if fits_broadcast(changed) and not self._totals:
+            untouched = lookup_join(base, changed, self.keys, "anti", null_matches=True)
+        else:
+            untouched = bloom_prefilter(base, changed, self.keys, "anti")
+            changes.insert(0, bloom_prefilter(base, changed, self.keys))
+        return untouched.unionByName(self._combine(changes))
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose ``lookup_key`` is in ``wanted``. Null matches null.
+
+        For a few keys only the row groups that hold them are read. Many cost one scan.
+        """
+        key, parts = self._lookup_key, self._read_parts()
+        wanted = wanted.select(key).distinct()
+        values = [row[0] for row in wanted.take(_PUSHED_KEYS + 1)]
+        if len(values) > _PUSHED_KEYS:
+            wanted = written(wanted, "wanted-keys")
+            likely = self._combine([bloom_prefilter(part, wanted, [key]) for part in parts])
+            return lookup_join(likely, wanted, [key], "semi", null_matches=True)
+        is_wanted = F.col(key).isin([value for value in values if value is not None])
+        if None in values:
+            is_wanted |= F.isnull(key)
+        return self._combine([part.where(is_wanted) for part in parts])
 
-    def _combine(self, parts: list[DataFrame], restrict: Transform | None = None) -> DataFrame:
-        columns = parts[0].columns
-        numbered = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
-        rows = reduce(DataFrame.unionByName, numbered)
-        if restrict:
-            rows = restrict(rows)
+    def _write_files(self, df: DataFrame, path: str) -> None:
+        if self._lookup_key is None:
+            return super()._write_files(df, path)
+        index = {
+            f"parquet.bloom.filter.enabled#{self._lookup_key}": True,
+            "parquet.bloom.filter.adaptive.enabled": True,
+            "parquet.page.row.count.limit": 2000,
+        }
+        df.sortWithinPartitions(self._lookup_key).write.options(**index).parquet(path)
+
+    def _combine(self, parts: list[DataFrame]) -> DataFrame:
         if len(parts) == 1:
-            return rows.select(*columns)
+            return parts[0]
+        rows = union_all(part.withColumn("_part", F.lit(age)) for age, part in enumerate(parts))
         if self._totals:
             values = F.struct(*(total(name).alias(name) for name, total in self._totals.items()))
         else:
             values = F.max_by(F.struct(*rows.drop(*self.keys).columns), "_part")
         combined = rows.groupBy(*self.keys).agg(values.alias("_values"))
-        return combined.select(*self.keys, "_values.*").select(*columns)
+        return combined.select(*self.keys, "_values.*").select(*parts[0].columns)

@@ -17,13 +17,7 @@ from studyloom.sources.folders import Folder
 from studyloom.sources.scratch import checkpointed
 from studyloom.sources.stored import KeyedTable, StoredTable
 from studyloom.streaming.deduplication import sightings
-from studyloom.streaming.live_table import (
-    LiveTable,
-    appended_to,
-    for_each_batch,
-    has_batch,
-    merged_into,
-)
+from studyloom.streaming.live_table import LiveTable, appended_to, for_each_batch, merged_into
 
 
 def live_teae_incidence(adae: DataFrame, subjects: DataFrame, folder: Folder) -> LiveTable:
@@ -60,26 +54,41 @@ def _severity_counts(records: DataFrame) -> DataFrame:
 def live_amended_severity(amendments: DataFrame, adae: DataFrame, folder: Folder) -> LiveTable:
     """TEAE records per arm and severity, starting from ``adae``, as amendments stream in.
 
-    Each change counts its new record in and the record that it replaces out.
+    Each change counts its new record in and the record that it replaces out. Events that have
+    joined ``adae`` since the last start are taken up in the same way.
     """
     events = EventStore(folder / "events")
     counts = KeyedTable(
         folder / "counts", ["actarm", "aesev"], totals={"n_events": F.sum, "n_amended": F.sum}
     )
-    events.start_from(adae)
-    if not counts.exists():
-        counts.replace(_severity_counts(events.table.read().withColumn("weight", F.lit(1))))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = checkpointed(events.changes(batch))
+    def store(changes: DataFrame, note: str, number: int) -> None:
         # The counts go first: once the events are merged, the replaced records are out of sight.
-        if not has_batch(counts, batch_id):
+        if counts.notes().get(note, -1) < number:
             added = changes.drop("old").withColumn("weight", F.lit(1))
             taken_back = changes.select("old.*", F.lit(-1).alias("weight"))
             both = added.unionByName(taken_back, allowMissingColumns=True)
-            counts.merge(_severity_counts(both), batch_id=batch_id)
-        events.table.merge(changes.drop("old"), batch_id=batch_id)
+            counts.merge(_severity_counts(both), **{note: number})
+        events.table.merge(changes.drop("old"), **{note: number})
+
+    def take_up_originals() -> None:
+        if not (changes := events.original_changes(adae)).isEmpty():
+            store(changes, "load_no", events.table.notes().get("load_no", 0) + 1)
+
+    def is_half_stored() -> bool:
+        return counts.notes().get("batch_id") != events.table.notes().get("batch_id")
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        was_interrupted = is_half_stored()
+        store(checkpointed(events.changes(batch)), "batch_id", batch_id)
+        if was_interrupted:
+            take_up_originals()
+
+    if not counts.exists():
+        events.start_from(adae)
+        counts.replace(_severity_counts(events.table.read().withColumn("weight", F.lit(1))))
+    elif not is_half_stored():  # An interrupted batch must meet the events as it left them.
+        take_up_originals()
     writer = for_each_batch(amendments, events.table, apply)
     return LiveTable(folder.spark, writer, lambda: counts.read().where(F.col("n_events") > 0))
 

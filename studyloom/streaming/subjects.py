@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.functions.clinical import subject_id
-from studyloom.operators.joins import lookup_join
 from studyloom.operators.terminology import build_dictionary
 from studyloom.plans.disposition import (
     DS_COLUMNS,
@@ -53,7 +52,7 @@ def live_disposition(
     A late form moves its subject's later records up. So the subjects in a batch are numbered
     again, and the records that are new or got another number are upserted.
     """
-    table = KeyedTable(folder, keys=["row_id", "usubjid"])
+    table = KeyedTable(folder, keys=["row_id", "usubjid"], lookup_key="usubjid")
     dictionary = build_dictionary(codelist, manual_map)
 
     def unnumbered(raw_forms: DataFrame) -> DataFrame:
@@ -62,10 +61,7 @@ def live_disposition(
 
     def new_and_renumbered(batch: DataFrame) -> DataFrame:
         arrived = unnumbered(batch)
-        subjects = batch.select(subject_id("study", "patnum").alias("usubjid")).distinct()
-        stored = table.read(
-            lambda rows: lookup_join(rows, subjects, ["usubjid"], "semi", null_matches=True)
-        )
+        stored = table.look_up(batch.select(subject_id("study", "patnum").alias("usubjid")))
         records = checkpointed(arrived.unionByName(stored).withColumnRenamed("dsseq", "old_dsseq"))
         moved = ~F.col("dsseq").eqNullSafe(F.col("old_dsseq"))
         return number_records(records).where(moved).select(*arrived.columns)
