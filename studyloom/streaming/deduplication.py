@@ -10,9 +10,12 @@ def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> Da
     """In update mode, one row per key in each batch, with ``is_new`` in the first that has it.
 
     ``dropDuplicates`` would send every copy of a key to one task. An aggregate merges copies
-    before the shuffle. In a stream the current timestamp is the batch's own, which Spark keeps in
-    the checkpoint, so a repeated batch gives the same answer.
+    before the shuffle. Spark runs a subquery once per batch, so a random id drawn in one marks the
+    batch, whatever the clock says. A repeated batch starts from the state before it, and so finds
+    the same keys new.
     """
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    return stamped.groupBy(*keys).agg(is_new.alias("is_new"), *aggregates)
+    random_id = F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID"))
+    batch_mark = stream.sparkSession.range(0, 1, numPartitions=1).select(F.xxhash64(random_id))
+    is_new = F.min("_batch") == F.max("_batch")
+    marked = stream.withColumn("_batch", batch_mark.scalar())
+    return marked.groupBy(*keys).agg(is_new.alias("is_new"), *aggregates)

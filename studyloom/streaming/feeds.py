@@ -2,28 +2,70 @@
 
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from studyloom.concurrency import run_together
+from studyloom.functions.columns import any_of, assign_category, quoted
 from studyloom.sources.folders import Folder
 from studyloom.sources.schemas import SCHEMAS, conform_columns
 
+# What Spark reads for a column that a file lacks, by type. No record holds these values, so they
+# tell an absent column from a null. A flag has no value to spare, and so may not be null.
+_ABSENT = {
+    "string": "'\uFFFFabsent'",
+    "bigint": "-9223372036854775807L",
+    "double": "-1.7976931348623155E308D",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0001-01-01 00:00:00.000001'",
+    "boolean": "NULL",
+}
+
 
 def read_feed(landing: Folder, name: str, max_files_per_batch: int = 10_000) -> DataFrame:
     """The files that arrive anywhere under ``landing/<name>``, read with the declared schema.
 
-    Each file must appear whole, by a rename. A column that it lacks is read as null.
+    Each file must appear whole, by a rename. It may spell its columns as the source system does.
+    One that lacks a declared column stops the stream before anything of its batch is stored.
     """
+    declared = SCHEMAS[name]
+    stored = [
+        StructField(spelling, field.dataType, metadata={"EXISTS_DEFAULT": _absent(field)})
+        for field in declared
+        for spelling in _spellings(field.name)
+    ]
     stream = (
-        landing.spark.readStream.schema(SCHEMAS[name])
+        landing.spark.readStream.schema(StructType(stored))
         .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)
         # By default Spark ignores a file that is a week older than the newest one it has seen.
         .option("maxFileAge", "36500d")
         .parquet((landing / name).create().path)
     )
-    return conform_columns(stream, SCHEMAS[name], name)
+    sources = {field.name: _sources(field) for field in declared}
+    missing = assign_category(
+        (~any_of(is_there for is_there, _ in own), column) for column, own in sources.items()
+    )
+    complaint = F.format_string("File %s: column %s is missing", "_metadata.file_path", missing)
+    checked = stream.where(F.isnull(F.assert_true(missing.isNull(), complaint)))
+    columns = (assign_category(own).alias(column) for column, own in sources.items())
+    return conform_columns(checked.select(*columns), declared, name)
+
+
+def _absent(field: StructField) -> str:
+    return _ABSENT[field.dataType.simpleString()]
+
+
+def _spellings(name: str) -> list[str]:
+    """The name with any of its underscores as dots. Spark ignores case by itself."""
+    return list(map("".join, product(*("_." if sign == "_" else sign for sign in name))))
+
+
+def _sources(field: StructField) -> list[tuple[Column, Column]]:
+    """For each spelling of a column: whether the row's file has it, and its value."""
+    columns = map(quoted, _spellings(field.name))
+    return [(~column.eqNullSafe(F.expr(_absent(field))), column) for column in columns]
 
 
 def deliver(tables: Mapping[str, DataFrame], landing: Folder, instalments: int) -> Iterator[int]:

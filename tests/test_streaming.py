@@ -4,12 +4,14 @@ from datetime import date, datetime
 from itertools import count
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from studyloom.sources.domains import Domains
 from studyloom.sources.folders import Folder
+from studyloom.sources.schemas import source_name
 from studyloom.sources.stored import KeyedTable
 from studyloom.streaming.catalog import open_live_table
 from tests.support import arrow_table, rows_of, write_tables
@@ -31,7 +33,8 @@ class Site:
         for feed, records in feeds.items():
             folder = (self._folder / "landing" / feed).create()
             upload = self._folder / "upload"
-            pq.write_table(arrow_table(feed, records), upload.path)
+            content = records if isinstance(records, pa.Table) else arrow_table(feed, records)
+            pq.write_table(content, upload.path)
             upload.move_to(folder / f"{next(self._file_numbers)}.parquet")
 
     def deliver(self, **feeds):
@@ -65,10 +68,38 @@ def test_a_late_form_renumbers_only_its_own_subject(spark, tmp_path):
     site.deliver_and_crash(1, ds_raw=[form(2, "a"), form(3, None)])
     numbers = dict(rows_of(site.deliver(), "row_id", "dsseq"))
     assert numbers == {1: 1, 2: 2, 5: 3, 3: 1, 6: 2, 7: 1}
-    last_write = KeyedTable(Folder(spark, f"{tmp_path}/disposition"), []).locations()[-1]
+    last_write = KeyedTable(Folder(spark, f"{tmp_path}/disposition"), []).parts()[-1]
     assert rows_of(spark.read.parquet(last_write), "row_id") == [(2,), (3,), (5,), (6,)]
 
 
+def test_a_feed_may_mix_files_in_the_source_systems_spelling(spark, tmp_path):
+    def forms(row_id):
+        form = {"row_id": row_id, "it_dsterm": "left", "it_dsstdat": "1-2-2023"}
+        return arrow_table("ds_raw", [form])
+
+    site = Site(spark, tmp_path, "disposition")
+    site.send(ds_raw=forms(1))
+    ds = site.deliver(ds_raw=forms(2).rename_columns([*map(source_name, forms(2).column_names)]))
+    assert rows_of(ds, "row_id", "dsterm", "dsstdtc") == [(n, "left", "2023-01-02") for n in (1, 2)]
+
+
+@pytest.mark.parametrize(
+    ("name", "feed", "column"),
+    [
+        ("disposition", "ds_raw", "it_dsterm"),
+        ("first_dose", "ex", "exdose"),
+        ("first_dose", "ex", "received_at"),
+        ("answers", "questions", "question_id"),
+        ("amended_severity", "ae_amendments", "is_deleted"),
+    ],
+)
+def test_a_delivered_file_that_lacks_a_column_stops_the_stream(spark, tmp_path, name, feed, column):
+    site = Site(spark, tmp_path, name)
+    with pytest.raises(StreamingQueryException, match=f"0.parquet: column {column} is missing"):
+        site.deliver(**{feed: arrow_table(feed, [{}]).drop_columns(column)})
+    assert site.open().read().isEmpty()
+
+
 def test_an_earlier_dose_replaces_the_stored_one(spark, tmp_path):
     def dose(row_id, start):
         return {"row_id": row_id, "usubjid": "a", "exdose": 5.0, "exstdtc": start}
@@ -135,6 +166,11 @@ def test_amendments_take_back_what_they_replace(spark, tmp_path, merges_before_c
     outdated = event(2, "MODERATE", amendment_id=8)
     assert rows_of(site.deliver(ae_amendments=[outdated])) == [("X", "SEVERE", 1, 1)]
 
+    more_events = [event(row_id, "MILD") for row_id in (1, 2, 3)]
+    for _ in range(2):
+        counts = Site(spark, tmp_path, "amended_severity", adae=more_events).deliver()
+        assert rows_of(counts) == [("X", "MILD", 1, 0), ("X", "SEVERE", 1, 1)]
+
 
 def test_an_alert_is_raised_once_whichever_record_comes_first(spark, tmp_path):
     def event(row_id, onset):
