@@ -18,6 +18,8 @@ from studyloom.sources.scratch import written
 from studyloom.sources.stored import CsvTable, StoredTable
 
 INPUTS = ("questions", "adae")
+# The event columns that the jobs need. Their input may lack all others.
+EVENT_COLUMNS = ("row_id", "usubjid", "aesev", "aesoc", "aeterm")
 EXPORT, FILTERS, LISTS, ANSWERS = "adae_csv", "question_filters", "cohort_lists", "answers"
 SPEC_COUNTS, REJECTED_SPECS = "filter_spec_counts", "filter_specs_quarantine"
 
@@ -38,7 +40,7 @@ def run(
     The answers come from a CSV export of the events that is published with them, so that anyone
     can check them against it. In that export an empty or ``NA`` subject id is missing.
     """
-    questions, adae = domains.load(*INPUTS)
+    questions, adae = domains.load_with(questions=("question_id", "question"), adae=EVENT_COLUMNS)
     exported, routed = run_together(
         domains.spark,
         lambda: CsvTable(output / EXPORT).replace(adae),
@@ -67,7 +69,7 @@ def _lists_asked_for(routed: DataFrame, adae: DataFrame) -> DataFrame:
 
 def run_filter_specs(domains: Domains, output: Folder) -> DataFrame:
     """Publish the cohort size of every saved JSON filter, and quarantine the unusable ones."""
-    specs, adae = domains.load("filter_specs", "adae")
+    specs, adae = domains.load_with(filter_specs=("spec_id", "spec_json"), adae=EVENT_COLUMNS)
     validated = written(validate_filter_specs(specs), "validated-filters")
     counts = plans.count_filter_cohorts(validated, adae).select(
         "spec_id", "status", *plans.FILTER_KEYS, "n_subjects"

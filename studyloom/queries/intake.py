@@ -78,7 +78,9 @@ def teae_counts_between_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, distinct values and missing values of every column of the five input tables."""
-    return quality.profile_domains(_by_name(spark, data_dir, ["dm", "ds_raw", "ex", "vs", "adae"]))
+    domains, names = Domains(spark, data_dir), ["dm", "ds_raw", "ex", "vs", "adae"]
+    domains.load(*names)
+    return quality.profile_domains({name: domains.whole(name) for name in names})
 
 
 def frequency_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,16 +40,18 @@ def read_csv(
     paths: str | Sequence[str],
     schema: StructType | None = None,
     line_end: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV files, with ``NA`` and empty fields as null whether quoted or not.
 
     With a schema, a header that differs from it or a malformed record is an error. Without one,
     types are inferred, at the cost of a pass over the files. Unless ``line_end`` is given it is
-    detected, and line breaks inside fields may then come back as plain line feeds.
+    detected, and line breaks inside fields may then come back as plain line feeds. Without
+    ``multi_line`` no field may hold a line break, and many tasks can share a large file.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
     paths = paths if isinstance(paths, str) else list(paths)
-    df = reader.csv(paths, schema=schema, inferSchema=schema is None, lineSep=line_end)
+    df = reader.csv(paths, schema, inferSchema=schema is None, lineSep=line_end, mode="FAILFAST")
     texts = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
     return df.withColumns({name: F.when(is_filled(quoted(name)), quoted(name)) for name in texts})
 

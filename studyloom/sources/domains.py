@@ -1,6 +1,8 @@
 """Loading the input tables by name, from files or from a catalog."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from studyloom.concurrency import run_together
+from studyloom.functions.dates import wall_clock
+from studyloom.operators.ordering import sort_and_number
 from studyloom.sources.csv_files import read_csv, read_header
 from studyloom.sources.folders import Folder
 from studyloom.sources.schemas import SCHEMAS, conform_columns, standard_name
@@ -15,43 +19,59 @@ from studyloom.sources.schemas import SCHEMAS, conform_columns, standard_name
 CATALOG_PREFIX = "catalog:"
 
 
-def load_domain(spark: SparkSession, root: str, name: str, keep_extra: bool = False) -> DataFrame:
+@dataclass(frozen=True)
+class CsvOptions:
+    """How to read CSV inputs. Other tools do not keep ``row_id`` and ``received_at``."""
+
+    # Make an absent row_id from the order of the files' names and of the records in each.
+    number_rows: bool = False
+    # The value of an absent received_at.
+    received_at: datetime | None = None
+    # A promise that no field holds a line break, which lets many tasks read one large file.
+    single_line: bool = False
+
+
+def load_domain(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    keep_extra: bool = False,
+    csv: CsvOptions = CsvOptions(),
+) -> DataFrame:
     """Load one input table and check it against its declared schema.
 
     ``root`` is a folder that holds ``<name>.parquet`` or ``<name>.csv`` (a file or a folder of
     files), or ``catalog:<database>``. Undeclared columns are dropped unless ``keep_extra`` is set.
     """
-    return conform_columns(_read(spark, str(root), name), SCHEMAS[name], name, keep_extra)
+    return conform_columns(_read(spark, str(root), name, csv), SCHEMAS[name], name, keep_extra)
 
 
-def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
+def _read(spark: SparkSession, root: str, name: str, options: CsvOptions) -> DataFrame:
     if root.startswith(CATALOG_PREFIX):
         return spark.table(f"{root.removeprefix(CATALOG_PREFIX)}.{name}")
     parquet, csv = (Folder(spark, root) / f"{name}.{suffix}" for suffix in ("parquet", "csv"))
     if parquet.exists():
         return spark.read.parquet(parquet.path)
     if csv.exists():
-        return _read_csv_export(spark, csv.path, SCHEMAS[name])
+        return _read_csv_export(spark, csv.path, SCHEMAS[name], options)
     raise FileNotFoundError(f"Neither {parquet.path} nor {csv.path} exists")
 
 
-def _read_csv_export(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Read CSV with the declared types, whatever the order and spelling of its columns.
-
-    A single file may leave out ``row_id`` and ``received_at``, which other tools do not keep. They
-    then follow from the order of its records and the time at which it was written.
-    """
+def _read_csv_export(
+    spark: SparkSession, path: str, declared: StructType, options: CsvOptions
+) -> DataFrame:
+    """Read CSV with the declared types, whatever the order and spelling of its columns."""
     types = {field.name: field.dataType for field in declared}
     titles = read_header(spark, path)
     fields = [StructField(title, types.get(standard_name(title), StringType())) for title in titles]
-    df = read_csv(spark, path, StructType(fields))
-    implied = {
-        "row_id": F.monotonically_increasing_id() + 1,
-        "received_at": F.col("_metadata.file_modification_time"),
-    }
-    absent = implied.keys() & (types.keys() - map(standard_name, titles))
-    if absent and len(df.inputFiles()) == 1:
-        return df.withColumns({name: implied[name] for name in absent})
+    df = read_csv(spark, path, StructType(fields), multi_line=not options.single_line)
+    absent = types.keys() - map(standard_name, titles)
+    if options.number_rows and "row_id" in absent:
+        place = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+        placed = df.withColumn("_place", F.struct(*place))
+        df = sort_and_number(placed, ["_place"], "row_id").drop("_place")
+    if options.received_at and "received_at" in absent:
+        df = df.withColumn("received_at", wall_clock(options.received_at))
     return df
 
 
@@ -62,14 +82,17 @@ class Domains:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, overrides: Mapping[str, DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        overrides: Mapping[str, DataFrame] | None = None,
+        csv: CsvOptions = CsvOptions(),
     ):
         self.spark = spark
         self.root = str(root)
-        self._tables = {
-            name: conform_columns(df, SCHEMAS[name], name, keep_extra=True)
-            for name, df in (overrides or {}).items()
-        }
+        self._csv = csv
+        self._stored = dict(overrides or {})
+        self._checked: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self.whole(name)
@@ -78,12 +101,29 @@ class Domains:
 
     def whole(self, name: str) -> DataFrame:
         """A table with its undeclared columns too."""
-        if name not in self._tables:
-            self._tables[name] = load_domain(self.spark, self.root, name, keep_extra=True)
-        return self._tables[name]
+        if name not in self._checked:
+            stored = self._as_stored(name)
+            self._checked[name] = conform_columns(stored, SCHEMAS[name], name, keep_extra=True)
+        return self._checked[name]
 
     def load(self, *names: str) -> list[DataFrame]:
         """Several tables at once. Jobs call this first, so that a bad input stops them early."""
-        unread = [name for name in dict.fromkeys(names) if name not in self._tables]
+        unread = [name for name in dict.fromkeys(names) if name not in self._checked]
         run_together(self.spark, *(partial(self.whole, name) for name in unread))
         return [self[name] for name in names]
+
+    def load_with(self, **needed: Collection[str]) -> list[DataFrame]:
+        """Like ``load``, but each table may lack the declared columns that are not ``needed``."""
+
+        def load_one(name: str) -> DataFrame:
+            stored = self._as_stored(name)
+            kept = {*needed[name], *map(standard_name, stored.columns)}
+            declared = StructType([field for field in SCHEMAS[name] if field.name in kept])
+            return conform_columns(stored, declared, name)
+
+        return run_together(self.spark, *(partial(load_one, name) for name in needed))
+
+    def _as_stored(self, name: str) -> DataFrame:
+        if name not in self._stored:
+            self._stored[name] = _read(self.spark, self.root, name, self._csv)
+        return self._stored[name]

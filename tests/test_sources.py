@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from studyloom.sources.csv_files import read_csv
-from studyloom.sources.domains import Domains, load_domain
+from studyloom.sources.domains import CsvOptions, Domains, load_domain
 from studyloom.sources.folders import Folder
 from studyloom.sources.lookups import literal_table
 from studyloom.sources.schemas import SCHEMAS, SchemaError, conform_columns
 from studyloom.sources.scratch import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from studyloom.sources.stored import CsvTable, Journal, KeyedTable, PartitionedTable, StoredTable
-from tests.support import assert_same_rows, file_states, rows_of, table
+from tests.support import assert_same_rows, file_states, rows_of, table, total_metric
 
 
 class TestLoading:
@@ -48,19 +48,31 @@ class TestLoading:
         assert loaded.columns == ["entry_no", "collected_value", "term_value", "Remark.1"]
         assert rows_of(loaded) == [(2, 'a,\n"b"', "007", "x"), (3, None, None, "y")]
 
-    def test_only_a_single_csv_file_has_an_order_to_number_records_by(self, spark, tmp_path):
-        export = "USUBJID,EXTRT,EXDOSE,EXSTDTC,EXENDTC\nb,X,5,2014-03,NA\na,X,NA,,\n"
-        folder = tmp_path / "ex.csv"
-        folder.mkdir()
-        (folder / "first.csv").write_text(export)
-        ex = load_domain(spark, tmp_path, "ex").where("received_at IS NOT NULL")
-        assert rows_of(ex, "row_id", "exdose", "exstdtc") == [(1, 5.0, "2014-03"), (2, None, None)]
-        assert rows_of(ex.where("usubjid = 'a'"), "row_id") == [(2,)]
-
-        (folder / "second.csv").write_text(export)
-        with pytest.raises(SchemaError, match="row_id is missing"):
+    @pytest.mark.parametrize(("n_files", "single_line"), [(1, False), (2, False), (2, True)])
+    def test_csv_gets_record_numbers_and_load_times_only_on_request(
+        self, spark, configure, tmp_path, n_files, single_line
+    ):
+        configure("spark.sql.files.maxPartitionBytes", "64")
+        (tmp_path / "ex.csv").mkdir()
+        for file in range(n_files):
+            records = "".join(f"a,X,{20 * file + dose},2014-03,NA\n" for dose in range(1, 21))
+            header = "USUBJID,EXTRT,EXDOSE,EXSTDTC,EXENDTC\n"
+            (tmp_path / "ex.csv" / f"{file}.csv").write_text(header + records)
+        with pytest.raises(SchemaError, match="row_id is missing; column received_at is missing"):
             load_domain(spark, tmp_path, "ex")
 
+        moment = datetime(2024, 5, 6)
+        ex = load_domain(spark, tmp_path, "ex", csv=CsvOptions(True, moment, single_line))
+        expected = [(number, number, moment) for number in range(1, 20 * n_files + 1)]
+        assert rows_of(ex, "row_id", "exdose", "received_at") == expected
+        assert rows_of(ex.where("exdose = 2"), "row_id", "exstdtc") == [(2, "2014-03")]
+
+    def test_a_job_can_ask_for_just_the_columns_that_it_needs(self, spark):
+        domains = Domains(spark, "", {"dm": table(spark, "dm").select("sex", "usubjid")})
+        assert domains.load_with(dm=["usubjid"])[0].columns == ["usubjid", "sex"]
+        with pytest.raises(SchemaError, match="dm: column actarm is missing$"):
+            domains.load_with(dm=["usubjid", "actarm"])
+
     def test_tables_load_from_a_catalog(self, spark):
         table(spark, "dm", [{"usubjid": "1"}]).createOrReplaceGlobalTempView("dm")
         assert rows_of(Domains(spark, "catalog:global_temp")["dm"], "usubjid") == [("1",)]
@@ -145,11 +157,37 @@ class TestStoredTables:
             keyed.merge(literal_table(spark, changes.items(), "k string, v int"))
             expected |= changes
             assert_same_rows(keyed.read().collect(), expected.items())
-            n_parts.append(len(keyed.locations()))
-        assert n_parts == [2, 2, 3, 2, 3] and keyed.locations()[0] == original
+            n_parts.append(len(keyed.parts()))
+        assert n_parts == [2, 2, 3, 2, 3] and keyed.parts()[0] == original
         with pytest.raises(TypeError, match="must be read as a KeyedTable"):
             StoredTable(output).read()
 
+    def test_other_tools_get_a_merged_table_only_once_it_is_compacted(self, spark, output):
+        keyed = KeyedTable(output, ["id"])
+        keyed.replace(spark.range(3).withColumn("v", F.lit("old")))
+        keyed.merge(spark.range(1).withColumn("v", F.lit("new")))
+        with pytest.raises(RuntimeError, match="compact it first"):
+            keyed.locations()
+        keyed.compact()
+        outside = spark.read.parquet(*keyed.locations())
+        assert rows_of(outside) == [(0, "new"), (1, "old"), (2, "old")]
+
+    @pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+    def test_a_small_merge_makes_no_one_shuffle_or_search_the_whole_table(
+        self, spark, configure, output, broadcast_threshold
+    ):
+        configure("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
+        keyed = KeyedTable(output, ["id"], lookup_key="id")
+        keyed.replace(spark.range(200_000).repartition(8).withColumn("v", F.lit(0)))
+        keyed.merge(spark.range(5).withColumn("v", F.lit(1)))
+        totals = keyed.read().agg(F.count("*"), F.sum("v"))
+        assert totals.collect() == [(200_000, 5)]
+        assert total_metric(totals, "Exchange", "shuffleRecordsWritten") < 100
+
+        found = keyed.look_up(literal_table(spark, [(3,), (77_777,)], "id long"))
+        assert sorted(found.collect()) == [(3, 1), (77_777, 0)]
+        assert 0 < total_metric(found, "Scan parquet", "numOutputRows") < 25_000
+
     def test_totals_add_up_across_merges(self, spark, output):
         keyed = KeyedTable(output, ["k"], totals={"n": F.sum, "low": F.min}, fold_size=3)
         for row in [("a", 1, 5), ("a", 2, 3), ("b", 1, 9), ("a", -1, 4)]:
@@ -167,10 +205,19 @@ class TestStoredTables:
         partitioned.replace_partition("007", newer)
         assert rows_of(partitioned.read()) == [(None, 2020, 0), ("007", 2021, 9), ("7", 2020, 3)]
         assert before.items() <= file_states(output.path).items()
+        assert rows_of(spark.read.parquet(*partitioned.locations())) == rows_of(partitioned.read())
+        assert rows_of(spark.read.parquet(*partitioned.superseded()), "v") == [(1,), (2,)]
 
         partitioned.replace_partition("007", newer.limit(0))
         assert rows_of(partitioned.read()) == [(None, 2020, 0), ("7", 2020, 3)]
 
+    @pytest.mark.parametrize("study", [None, "a/b=c%20 [é]*{1,2}?\\"])
+    def test_any_partition_value_can_be_replaced(self, spark, output, study):
+        partitioned, schema = PartitionedTable(output, ["study"]), "study string, v int"
+        partitioned.replace(literal_table(spark, [(study, 1), ("z", 1)], schema))
+        partitioned.replace_partition(study, literal_table(spark, [(study, 2)], schema))
+        assert rows_of(partitioned.read()) == [(study, 2), ("z", 1)]
+
 
 class TestScratch:
     def test_scratch_folders_lie_in_the_configured_one(self, spark):
