@@ -1,11 +1,15 @@
 """TEAEs that occur together in the same subjects."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.operators.counting import record_counts, row_count
+from studyloom.functions.dates import calendar_block
+from studyloom.operators.counting import record_counts, subject_count, subject_counts
 from studyloom.operators.joins import lookup_join
+from studyloom.operators.skew import HeavyKeys
 from studyloom.plans.events import with_onset_date
 from studyloom.plans.populations import teaes
 from studyloom.sources.lookups import literal_table
@@ -21,43 +25,66 @@ def term_pairs(adae: DataFrame, days: int = 7, tile_terms: int = 256) -> DataFra
     dated = with_onset_date(teaes(adae)).dropna(subset=["aeterm", "onset_date"])
     onsets = F.collect_set(F.unix_date("onset_date")).alias("onsets")
     histories = checkpointed(dated.groupBy("usubjid", "aeterm").agg(onsets))
-    subjects = record_counts(histories, ["usubjid"], "n_terms")
     term_sizes = record_counts(histories, ["aeterm"], "n")
 
     start_together = F.exists(
         "onsets_a", lambda a: F.exists("onsets_b", lambda b: F.abs(a - b) <= days)
     )
-    with_several_terms = histories.join(subjects.where(F.col("n_terms") > 1), "usubjid")
-    pairs = (
-        _match_terms(with_several_terms, tile_terms)
+    pairs = checkpointed(
+        _match_terms(histories, ["usubjid"], tile_terms)
         .groupBy("term_a", "term_b")
         .agg(F.count("*").alias("n_both"), F.count_if(start_together).alias("n_within_week"))
     )
-    lift = F.col("n_both") / F.col("n_a") * row_count(subjects) / F.col("n_b")
-    return (
-        pairs.join(term_sizes.toDF("term_a", "n_a"), "term_a")
-        .join(term_sizes.toDF("term_b", "n_b"), "term_b")
-        .select("term_a", "term_b", "n_a", "n_b", "n_both", "n_within_week", lift.alias("lift"))
+    sized = pairs
+    for term, size in (("term_a", "n_a"), ("term_b", "n_b")):
+        sizes = term_sizes.toDF(term, size)
+        sized = lookup_join(sized, sizes, [term], "inner", heavy=HeavyKeys(pairs, [term]))
+    lift = (F.col("n_both") / F.col("n_a") * subject_count(histories) / F.col("n_b")).alias("lift")
+    return sized.select("term_a", "term_b", "n_a", "n_b", "n_both", "n_within_week", lift)
+
+
+def terms_starting_together(adae: DataFrame, days: int = 7, tile_terms: int = 256) -> DataFrame:
+    """For every two terms that start within ``days`` of each other in a subject: in how many.
+
+    Unlike ``term_pairs`` it meets only terms from the same or adjoining calendar blocks, so a
+    subject with a long history costs in proportion to its length.
+    """
+    dated = with_onset_date(teaes(adae)).dropna(subset=["aeterm", "onset_date"])
+    own_block, day = calendar_block("onset_date", days + 1), F.unix_date("onset_date")
+    is_inside = F.col("block") == own_block
+    onsets = F.struct(
+        F.min(F.when(is_inside, day)).alias("first_inside"), F.max(day).alias("last_so_far")
+    )
+    in_blocks = checkpointed(
+        dated.withColumn("block", F.explode(F.array(own_block, own_block + 1)))
+        .groupBy("usubjid", "block", "aeterm")
+        .agg(onsets.alias("onsets"))
     )
+    a, b = F.col("onsets_a"), F.col("onsets_b")
+    gap = F.least(a.first_inside - b.last_so_far, b.first_inside - a.last_so_far)
+    close = _match_terms(in_blocks, ["usubjid", "block"], tile_terms).where(gap <= days)
+    return subject_counts(close, ["term_a", "term_b"])
 
 
-def _match_terms(histories: DataFrame, tile_terms: int) -> DataFrame:
-    """Set each of a subject's terms beside its later ones in code point order.
+def _match_terms(histories: DataFrame, by: Sequence[str], tile_terms: int) -> DataFrame:
+    """Set each of a group's terms beside its later ones in code point order.
 
-    A subject with more than ``tile_terms`` terms is cut into tiles that meet in different tasks.
+    A group with more than ``tile_terms`` terms is cut into tiles that meet in different tasks.
     """
+    with_several = record_counts(histories, by, "n_terms").where(F.col("n_terms") > 1)
+    histories = lookup_join(histories, with_several, by, "inner")
     n_tiles = F.ceil(F.col("n_terms") / tile_terms)
 
     def side(own: str, other: str) -> DataFrame:
         return histories.select(
-            "usubjid",
+            *by,
             F.pmod(F.xxhash64("aeterm"), n_tiles).alias(f"tile_{own}"),
             F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias(f"tile_{other}"),
             F.col("aeterm").alias(f"term_{own}"),
             F.col("onsets").alias(f"onsets_{own}"),
         )
 
-    in_one_tile = side("a", "b").join(side("b", "a"), ["usubjid", "tile_a", "tile_b"])
+    in_one_tile = side("a", "b").join(side("b", "a"), [*by, "tile_a", "tile_b"])
     return in_one_tile.where(F.col("term_a") < F.col("term_b"))
 
 

@@ -105,6 +105,20 @@ def answer_questions(routed: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
+def site_cohort_members(
+    adae: DataFrame, dm: DataFrame, filters: Sequence[CohortFilter]
+) -> DataFrame:
+    """Each site's subjects in each cohort as rows, numbered in first-seen order by ``list_no``.
+
+    Unlike ``site_cohort_lists`` it gathers no site in one task, so a site may be of any size.
+    """
+    keys = [*FILTER_KEYS, "studyid", "siteid"]
+    sites = dm.select("usubjid", "studyid", "siteid")
+    members = checkpointed(cohort_members(adae, filters).join(sites, "usubjid"))
+    numbered = sequence_number(members, keys, ["first_row_id"], "list_no")
+    return numbered.select(*keys, "list_no", "usubjid")
+
+
 def site_cohort_lists(adae: DataFrame, dm: DataFrame, filters: Sequence[CohortFilter]) -> DataFrame:
     """Each site's own subjects in each cohort, in first-seen order, even if there are none."""
     keys = [*FILTER_KEYS, "studyid", "siteid"]

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.functions.columns import is_finite
+from studyloom.operators.joins import lookup_join
 from studyloom.operators.ordering import sort_and_number
 from studyloom.plans.events import with_onset_date
 from studyloom.plans.populations import teaes
+from studyloom.sources.scratch import written
 
 # Sketches of 2**14 entries have a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -48,23 +50,27 @@ def roll_up_sketches(monthly: DataFrame) -> DataFrame:
 def approx_cohort_overlap(adae: DataFrame) -> DataFrame:
     """Estimated subjects in either and in both of every two organ-class cohorts.
 
-    Events are reduced to one theta sketch per class; only those sketches are then paired.
+    Events are reduced to one theta sketch per class; the classes' numbers are paired and spread
+    over the tasks, and only then meet their sketches.
     """
     sketches = (
         adae.dropna(subset=["usubjid", "aesoc"])
         .groupBy(F.upper("aesoc").alias("class"))
         .agg(F.theta_sketch_agg(_subject_hash(), SKETCH_BITS).alias("sketch"))
     )
-    ranked = sort_and_number(sketches, ["class"], "rank")
-    first = ranked.toDF("class_a", "sketch_a", "rank_a")
-    second = (
-        ranked.toDF("class_b", "sketch_b", "rank_b")
+    ranked = written(sort_and_number(sketches, ["class"], "rank"), "class-sketches")
+    pairs = (
+        ranked.select(F.col("rank").alias("rank_b"))
         .where(F.col("rank_b") > 1)
         .withColumn("rank_a", F.explode(F.sequence(F.lit(1), F.col("rank_b") - 1)))
+        .repartition("rank_a", "rank_b")
     )
+    for side in "ab":
+        own = ranked.toDF(f"class_{side}", f"sketch_{side}", f"rank_{side}")
+        pairs = lookup_join(pairs, own, [f"rank_{side}"], "inner")
     either = F.theta_union("sketch_a", "sketch_b", SKETCH_BITS)
     both = F.theta_intersection("sketch_a", "sketch_b")
-    return first.join(second, "rank_a").select(
+    return pairs.select(
         "class_a",
         "class_b",
         F.theta_sketch_estimate(either).alias("approx_either"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from studyloom.operators.clustering import connected_components, one_edit_links
 from studyloom.operators.counting import record_counts
+from studyloom.operators.joins import lookup_join
 from studyloom.sources.scratch import written
 
 
@@ -31,8 +32,5 @@ def term_spelling_clusters(adae: DataFrame) -> DataFrame:
         F.min_by("spelling", F.struct(-F.col("n_uses"), "spelling")).alias("proposed_term"),
         F.count("*").alias("n_spellings"),
     )
-    return (
-        terms.join(clustered, "spelling")
-        .join(proposals, "cluster")
-        .select(*terms.columns, "proposed_term", "n_spellings")
-    )
+    proposed = lookup_join(terms.join(clustered, "spelling"), proposals, ["cluster"], "inner")
+    return proposed.select(*terms.columns, "proposed_term", "n_spellings")

@@ -44,3 +44,9 @@ def site_cohort_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's own subjects in each standing cohort, with a short preview."""
     adae, dm = Domains(spark, data_dir).load("adae", "dm")
     return cohorts.site_cohort_lists(adae, dm, STANDING_COHORTS)
+
+
+def site_cohort_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's own subjects in each standing cohort as numbered rows, for sites of any size."""
+    adae, dm = Domains(spark, data_dir).load("adae", "dm")
+    return cohorts.site_cohort_members(adae, dm, STANDING_COHORTS)
