@@ -7,40 +7,58 @@ from pyspark.sql import functions as F
 
 from studyloom.concurrency import run_together
 from studyloom.conventions import HIGH_DOSE_ARM, LOW_DOSE_ARM, PLACEBO_ARM
-from studyloom.functions.cells import EMPTY_CELL
-from studyloom.functions.columns import quoted
 from studyloom.jobs.run_log import write_run_log
 from studyloom.operators.counting import arm_titles, list_arms
 from studyloom.plans import safety_report as plans
-from studyloom.plans.populations import teaes
+from studyloom.sources.domains import Domains
 from studyloom.sources.folders import Folder
 from studyloom.sources.stored import StoredTable
 
 REPORT, SEVERITY, TOP_TERMS = "teae_summary", "severity_distribution", "top_terms_with_ci"
-LOG = "safety_log"
+INCIDENCE, PLANNED_REPORT, LOG = "teae_incidence_long", "teae_summary_planned", "safety_log"
 
-# The programme's planned arms, by their column in ``read_planned_arms``.
+# The columns that the job needs. Its inputs may lack all others.
+EVENT_COLUMNS = ("usubjid", "actarm", "aesoc", "aeterm", "aesev", "trtemfl")
+SUBJECT_COLUMNS = ("usubjid", "actarm")
+
+# The programme's planned arms, by their column in the planned report.
 PLANNED_ARMS = {"high_dose": HIGH_DOSE_ARM, "low_dose": LOW_DOSE_ARM, "placebo": PLACEBO_ARM}
 
 
-def publish_report(adae: DataFrame, subjects: DataFrame, output: Folder) -> DataFrame:
+def load_inputs(domains: Domains) -> list[DataFrame]:
+    """The adverse events and demographics, checked for just the columns that the job needs."""
+    return domains.load_with(adae=EVENT_COLUMNS, dm=SUBJECT_COLUMNS)
+
+
+def publish_incidence(adae: DataFrame, subjects: DataFrame, output: Folder) -> DataFrame:
+    """Store the report's numbers in long form, from which both of its layouts are made."""
+    return StoredTable(output / INCIDENCE).replace(plans.teae_incidence(adae, subjects))
+
+
+def publish_all_arms(incidence: DataFrame, output: Folder) -> DataFrame:
     """Store the ordered report, with one column for each arm found among the TEAEs."""
     other_columns = [*plans.REPORT_ROW, plans.TOTAL_TITLE, "row_no"]
-    arm_columns = arm_titles(list_arms(teaes(adae)), taken=other_columns)
-    report = plans.summary_table(plans.teae_incidence(adae, subjects), arm_columns)
+    arm_columns = arm_titles(list_arms(incidence.where(~F.col("is_total"))), taken=other_columns)
+    report = plans.summary_table(incidence, arm_columns)
     return StoredTable(output / REPORT).replace(report, arm_columns=arm_columns)
 
 
-def read_planned_arms(output: Folder) -> DataFrame:
-    """The stored report under fixed column names, whichever arms the data happened to hold."""
-    table = StoredTable(output / REPORT)
-    titles = {arm: title for title, arm in table.notes()["arm_columns"].items()}
-    cells = (
-        (quoted(titles[arm]) if arm in titles else F.lit(EMPTY_CELL)).alias(name)
-        for name, arm in PLANNED_ARMS.items()
+def publish_planned_arms(incidence: DataFrame, output: Folder) -> DataFrame:
+    """Store the ordered report under fixed column names, whichever arms the data holds."""
+    report = plans.summary_table(incidence, PLANNED_ARMS)
+    report = report.withColumnRenamed(plans.TOTAL_TITLE, "total")
+    return StoredTable(output / PLANNED_REPORT).replace(report)
+
+
+def publish_report(adae: DataFrame, subjects: DataFrame, output: Folder) -> DataFrame:
+    """Store the long form and both layouts, and return the layout of the planned arms."""
+    incidence = publish_incidence(adae, subjects, output)
+    planned, _ = run_together(
+        adae.sparkSession,
+        lambda: publish_planned_arms(incidence, output),
+        lambda: publish_all_arms(incidence, output),
     )
-    total = F.col(plans.TOTAL_TITLE).alias("total")
-    return table.read().select(*plans.REPORT_ROW, *cells, total, "row_no")
+    return planned
 
 
 def publish_severity(adae: DataFrame, output: Folder) -> DataFrame:
@@ -58,25 +76,33 @@ def publish_log(
     subjects: DataFrame,
     top_terms: DataFrame,
     output: Folder,
-    outputs: Sequence[str] = (REPORT, SEVERITY, TOP_TERMS),
+    subjects_name: str = "dm",
+    outputs: Sequence[str] = (INCIDENCE, REPORT, PLANNED_REPORT, SEVERITY, TOP_TERMS),
 ) -> DataFrame:
     """Log the records and denominators behind the report, with the most frequent terms."""
     return write_run_log(
         output / LOG,
         plans.report_basis(adae, subjects),
-        inputs=("adae", "subjects"),
+        inputs=("adae", subjects_name),
         outputs=outputs,
         columns=top_terms.columns,
         preview=top_terms.orderBy(F.desc("n"), "level_rank").select("aeterm", "n", "pct"),
     )
 
 
-def run(adae: DataFrame, subjects: DataFrame, output: Folder) -> DataFrame:
+def run(
+    adae: DataFrame, subjects: DataFrame, output: Folder, subjects_name: str = "dm"
+) -> DataFrame:
     """Publish the TEAE report, the data of its two figures, and its log."""
+
+    def top_terms_and_log() -> None:
+        top_terms = publish_top_terms(adae, subjects, output)
+        publish_log(adae, subjects, top_terms, output, subjects_name)
+
     report, *_ = run_together(
         adae.sparkSession,
         lambda: publish_report(adae, subjects, output),
         lambda: publish_severity(adae, output),
-        lambda: publish_log(adae, subjects, publish_top_terms(adae, subjects, output), output),
+        top_terms_and_log,
     )
     return report

@@ -14,6 +14,8 @@ from studyloom.sources.folders import Folder
 from studyloom.sources.stored import CsvTable, StoredTable
 
 INPUTS = ("dm", "ex", "vs", "adae")
+# What is read in the place of a disposition table when none is given.
+FORM_INPUTS = ("ds_raw", "study_ct", "manual_map")
 TABLE, CSV, LOG = "adsl", "adsl_csv", "adsl_log"
 
 
@@ -27,12 +29,17 @@ def publish_table(domains: Domains, output: Folder, ds: DataFrame | None = None)
     return StoredTable(output / TABLE).replace(derive(domains, ds))
 
 
-def publish_log(adsl: DataFrame, output: Folder, outputs: Sequence[str] = (TABLE,)) -> DataFrame:
+def publish_log(
+    adsl: DataFrame,
+    output: Folder,
+    disposition_inputs: Sequence[str] = FORM_INPUTS,
+    outputs: Sequence[str] = (TABLE,),
+) -> DataFrame:
     """Log the table's shape, its populations and age groups, and the missing derived dates."""
     return write_run_log(
         output / LOG,
         profile_dataset(adsl, ["ittfl", "agegr9"], ["trtsdtm", "lstavldt"]),
-        inputs=(*INPUTS, "ds"),
+        inputs=(*INPUTS, *disposition_inputs),
         outputs=outputs,
         columns=adsl.columns,
     )
@@ -44,6 +51,6 @@ def run(domains: Domains, output: Folder, ds: DataFrame | None = None) -> DataFr
     run_together(
         domains.spark,
         lambda: CsvTable(output / CSV).replace(adsl),
-        lambda: publish_log(adsl, output, outputs=(TABLE, CSV)),
+        lambda: publish_log(adsl, output, FORM_INPUTS if ds is None else ["ds"], (TABLE, CSV)),
     )
     return adsl

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from studyloom.conventions import PLACEBO_ARM
 from studyloom.functions.statistics import normal_cdf
-from studyloom.operators.joins import join_null_safe
+from studyloom.operators.joins import lookup_join
 from studyloom.operators.ordering import sequence_number
 from studyloom.plans.comparisons import fourfold_tables
 from studyloom.plans.populations import safety_population
-from studyloom.sources.scratch import checkpointed
+from studyloom.sources.scratch import checkpointed, written
 
 # The prior variance of a class's log odds ratio: few classes are affected more than sevenfold.
 _CLASS_VARIANCE = 1.0
@@ -32,8 +32,7 @@ def shrunken_safety_signals(
     """
     terms = checkpointed(_evidence(adae, subjects, control_arm))
     score, information, spread = F.col("score"), F.col("information"), F.col("term_variance")
-    # There is one variance per arm, and the number of arms was checked when they were listed.
-    terms = terms.join(F.broadcast(_term_variance(terms)), "actarm")
+    terms = lookup_join(terms, written(_term_variance(terms), "term-variances"), ["actarm"])
     terms = terms.withColumn("shrinkage", 1 / (1 + spread * information))
     shrinkage = F.col("shrinkage")
 
@@ -45,7 +44,8 @@ def shrunken_safety_signals(
 
     effect = shrinkage * (F.col("class_effect") + spread * score)
     uncertainty = shrinkage * spread + shrinkage**2 * F.col("class_uncertainty")
-    signals = join_null_safe(terms, classes, ["actarm", "aesoc"]).select(
+    classes = written(classes, "class-effects")
+    signals = lookup_join(terms, classes, ["actarm", "aesoc"], null_matches=True).select(
         "actarm",
         "aesoc",
         "aeterm",

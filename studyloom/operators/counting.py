@@ -4,7 +4,7 @@ Distinct counts are exact. Spark first shuffles them by group and subject togeth
 common term is spread over all tasks.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from studyloom.conventions import MISSING_TEXT
 from studyloom.operators.joins import join_null_safe
 
-# Arms become report columns and literals in plans. Spark's own pivot stops at the same number.
-MAX_ARMS = 10_000
-
 
 def subject_counts(df: DataFrame, by: Sequence[str], name: str = "n_subjects") -> DataFrame:
     """Distinct subjects per group."""
@@ -42,6 +39,11 @@ def row_count(df: DataFrame) -> Column:
     return df.agg(F.count("*")).scalar()
 
 
+def subject_count(df: DataFrame) -> Column:
+    """The number of distinct subjects in ``df``, as a scalar subquery."""
+    return subject_counts(df, []).scalar()
+
+
 def attach_denominator(
     counts: DataFrame, population: DataFrame, by: Sequence[str], name: str = "denom"
 ) -> DataFrame:
@@ -56,10 +58,8 @@ def attach_proportion(counts: DataFrame, population: DataFrame, by: Sequence[str
 
 
 def list_arms(df: DataFrame, arm: str = "actarm") -> list[str | None]:
-    """The arms that occur, in code point order with null last."""
-    arms = [row[0] for row in df.select(arm).distinct().take(MAX_ARMS + 1)]
-    if len(arms) > MAX_ARMS:
-        raise ValueError(f"Column {arm} has over {MAX_ARMS} values, too many for treatment arms")
+    """The arms that occur, in code point order with null last. Only for making them columns."""
+    arms = [row[0] for row in df.select(arm).distinct().collect()]
     return sorted(arms, key=lambda name: (name is None, name))
 
 
@@ -81,14 +81,12 @@ def arm_titles(arms: Iterable[str | None], taken: Iterable[str]) -> dict[str, st
     return titles
 
 
-def pivot_cells(columns: Mapping[str, Column], value: str, fill: str) -> list[Column]:
-    """Aggregates that spread ``value`` over titled columns, each taking one row per group.
+def pivot_cells(position: str, value: str, n_columns: int, fill: str) -> Column:
+    """An aggregate: an array with each row's ``value`` at its ``position``, which is unique.
 
     Only a cell without a row gets ``fill``; a row whose value is null gives a null cell.
     """
-    return [
-        F.when(F.bool_or(selects), F.max(F.when(selects, F.col(value))))
-        .otherwise(fill)
-        .alias(title)
-        for title, selects in columns.items()
-    ]
+    found = F.map_from_entries(F.collect_list(F.struct(position, F.array(value))))
+    positions = F.sequence(F.lit(0), F.lit(n_columns - 1))
+    empty = F.map_from_arrays(positions, F.array_repeat(F.array(F.lit(fill)), n_columns))
+    return F.map_values(F.map_zip_with(empty, found, lambda _, no, cell: F.coalesce(cell, no)[0]))

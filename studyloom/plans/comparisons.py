@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyloom.conventions import PLACEBO_ARM
 from studyloom.functions.statistics import exact_binomial_interval, fisher_exact_greater
-from studyloom.operators.counting import attach_denominator, list_arms, record_counts
-from studyloom.operators.joins import join_null_safe, lookup_join
+from studyloom.operators.counting import record_counts
+from studyloom.operators.joins import full_grid, lookup_join
 from studyloom.plans.populations import affected_subjects, safety_population
 from studyloom.sources.scratch import checkpointed, written
 
@@ -16,10 +16,6 @@ from studyloom.sources.scratch import checkpointed, written
 SMALLEST_P_VALUE = 1e-300
 
 
-def _each_of(arms: Sequence[str]) -> Column:
-    return F.array(*map(F.lit, arms)).cast("array<string>")
-
-
 def arm_incidence_with_ci(adae: DataFrame, subjects: DataFrame, level: float = 0.95) -> DataFrame:
     """Exact intervals for every term in every arm, also where no subject had the term.
 
@@ -27,22 +23,15 @@ def arm_incidence_with_ci(adae: DataFrame, subjects: DataFrame, level: float = 0
     """
     population = safety_population(subjects)
     affected = affected_subjects(adae.where(F.isnotnull("aeterm")), population, ["aeterm"])
-    counts = checkpointed(
-        record_counts(affected, ["actarm", "aeterm"], "n")
-        .withColumn("shown_arm", F.explode(_each_of(list_arms(population))))
-        .groupBy("shown_arm", "aeterm")
-        .agg(_sum_where(F.col("actarm") == F.col("shown_arm"), "n").alias("n"))
-        .withColumnRenamed("shown_arm", "actarm")
-    )
+    observed = checkpointed(record_counts(affected, ["actarm", "aeterm"], "n"))
+    arms = written(record_counts(population, ["actarm"], "denom"), "arms")
+    grid = full_grid(observed.select("aeterm").distinct(), arms)
+    counts = checkpointed(grid.join(observed, ["actarm", "aeterm"], "left").fillna({"n": 0}))
     ci_low, ci_high = exact_binomial_interval("n", "denom", level)
     estimates = {"proportion": F.col("n") / F.col("denom"), "ci_low": ci_low, "ci_high": ci_high}
-    distinct_counts = attach_denominator(counts.drop("aeterm").distinct(), population, ["actarm"])
-    solved = written(distinct_counts.withColumns(estimates), "intervals")
-    return lookup_join(counts, solved, ["actarm", "n"]).select(*counts.columns, "denom", *estimates)
-
-
-def _sum_where(condition: Column, name: str) -> Column:
-    return F.sum(F.when(condition, F.col(name)).otherwise(0))
+    solved = written(counts.select("n", "denom").distinct().withColumns(estimates), "intervals")
+    intervals = lookup_join(counts, solved, ["n", "denom"])
+    return intervals.select("actarm", "aeterm", "n", "denom", *estimates)
 
 
 def fourfold_tables(
@@ -58,28 +47,23 @@ def fourfold_tables(
     ``n_arm``, ``n_placebo``, ``denom_arm`` and ``denom_placebo``. Strata that lack one of the
     arms are left out.
     """
-    other_arms = [arm for arm in list_arms(population) if arm != control_arm]
     is_control = F.col("actarm") == control_arm
-    comparisons = F.when(is_control, _each_of(other_arms)).otherwise(F.array("actarm"))
-
-    def side_by_side(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-        return (
-            record_counts(rows, ["actarm", *by], "n")
-            .withColumn("compared_arm", F.explode(comparisons))
-            .groupBy("compared_arm", *by)
-            .agg(
-                _sum_where(~is_control, "n").alias(f"{name}_arm"),
-                _sum_where(is_control, "n").alias(f"{name}_placebo"),
-            )
-            .withColumnRenamed("compared_arm", "actarm")
-        )
+    sizes = written(record_counts(population, ["actarm", *strata], "denom_arm"), "arm-sizes")
+    controls = sizes.where(is_control).select(*strata, F.col("denom_arm").alias("denom_placebo"))
+    comparable = full_grid(sizes.where(~is_control), controls, strata)
 
     named = adae.where(F.isnotnull("aeterm"))
     affected = affected_subjects(named, population, event, keep=["actarm", *strata])
-    counts = side_by_side(affected, [*strata, *event], "n")
-    sizes = side_by_side(population, strata, "denom")
-    comparable = sizes.where(F.least("denom_arm", "denom_placebo") > 0)
-    return join_null_safe(counts, comparable, ["actarm", *strata])
+    counts = checkpointed(record_counts(affected, ["actarm", *strata, *event], "n_arm"))
+    in_control = counts.where(is_control).select(*strata, *event, F.col("n_arm").alias("n_placebo"))
+    side_by_side = (
+        full_grid(in_control, sizes.where(~is_control).drop("denom_arm"), strata)
+        .unionByName(counts.where(~is_control), allowMissingColumns=True)
+        .groupBy("actarm", *strata, *event)
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_arm", "n_placebo")))
+    )
+    keys = ["actarm", *strata]
+    return lookup_join(side_by_side, written(comparable, "pairs"), keys, "inner", null_matches=True)
 
 
 def placebo_comparison(

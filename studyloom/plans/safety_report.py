@@ -1,7 +1,8 @@
 """The safety report: a table of TEAE incidence, and the data of its two figures.
 
 An event counts under the arm stated on the event, whether or not its subject is in the subject
-table. Denominators come from the subject table's safety population.
+table. Denominators come from the subject table's safety population: an arm's is its number of
+rows, and the overall one counts each subject once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -23,13 +24,14 @@ from studyloom.operators.counting import (
     attach_denominator,
     pivot_cells,
     record_counts,
-    row_count,
+    subject_count,
     subject_counts,
     subject_counts_with_total,
 )
-from studyloom.operators.joins import union_all
+from studyloom.operators.joins import lookup_join, union_all
 from studyloom.operators.ordering import sort_and_number
 from studyloom.plans.populations import safety_population, teae_records, teaes
+from studyloom.sources.lookups import literal_table
 
 REPORT_ROW = ("aesoc", "aeterm")
 TOTAL_TITLE = "Total"
@@ -42,7 +44,7 @@ def teae_incidence(adae: DataFrame, subjects: DataFrame) -> DataFrame:
     """
     population = safety_population(subjects)
     counts = subject_counts_with_total(teaes(adae), REPORT_ROW)
-    overall = F.nullif(row_count(population), F.lit(0))
+    overall = F.nullif(subject_count(population), F.lit(0))
     return (
         attach_denominator(counts, population, ["actarm"])
         .withColumn("denom", F.when(F.col("is_total"), overall).otherwise(F.col("denom")))
@@ -55,21 +57,26 @@ def summary_table(incidence: DataFrame, arm_columns: Mapping[str, str | None]) -
 
     ``arm_columns`` maps each column title to its arm. ``Total`` and ``row_no`` follow them.
     """
-    is_total = F.col("is_total")
-    columns = {
-        title: ~is_total & F.col("actarm").eqNullSafe(arm) for title, arm in arm_columns.items()
-    }
-    cell = count_percent_cell("n_subjects", percent("n_subjects", "denom"))
+    titles = [*arm_columns, TOTAL_TITLE]
+    shown = [*((False, arm) for arm in arm_columns.values()), (True, None)]
+    layout = literal_table(
+        incidence.sparkSession,
+        ((*column, position) for position, column in enumerate(shown)),
+        "is_total boolean, actarm string, position int",
+    )
     table = (
-        incidence.withColumn("cell", cell)
+        lookup_join(incidence, layout, ["is_total", "actarm"], "inner", null_matches=True)
+        .withColumn("cell", count_percent_cell("n_subjects", percent("n_subjects", "denom")))
         .groupBy(*REPORT_ROW)
         .agg(
-            *pivot_cells({**columns, TOTAL_TITLE: is_total}, "cell", fill=EMPTY_CELL),
-            F.max(F.when(is_total, F.col("n_subjects"))).alias("_n_total"),
+            pivot_cells("position", "cell", len(titles), fill=EMPTY_CELL).alias("cells"),
+            F.max(F.when(F.col("is_total"), F.col("n_subjects"))).alias("n_total"),
         )
     )
-    order = [F.desc("_n_total"), *(F.asc_nulls_last(name) for name in REPORT_ROW)]
-    return sort_and_number(table, order, "row_no").drop("_n_total")
+    order = [F.desc("n_total"), *(F.asc_nulls_last(name) for name in REPORT_ROW)]
+    cells = (f"cells[{position}]" for position in range(len(titles)))
+    numbered = sort_and_number(table, order, "row_no")
+    return numbered.selectExpr(*REPORT_ROW, *cells, "row_no").toDF(*REPORT_ROW, *titles, "row_no")
 
 
 def report_numbers(report: DataFrame) -> DataFrame:
@@ -107,7 +114,7 @@ def top_terms_with_ci(
         subject_counts(teaes(adae), ["aeterm"], "n")
         .orderBy(F.desc("n"), alphabetical)
         .limit(k)
-        .withColumn("denom", row_count(safety_population(subjects)))
+        .withColumn("denom", subject_count(safety_population(subjects)))
     )
     ci_low, ci_high = exact_binomial_interval("n", "denom", level)
     return most_frequent.withColumns(
@@ -125,7 +132,7 @@ def report_basis(adae: DataFrame, subjects: DataFrame) -> DataFrame:
     population = safety_population(subjects)
     metrics = {
         "teae_records": record_counts(teae_records(adae), [], "n"),
-        "population": record_counts(population, [], "n"),
+        "population": subject_counts(population, [], "n"),
         "arm_size": record_counts(population, ["actarm"], "n"),
     }
     labelled = (counts.withColumn("metric", F.lit(name)) for name, counts in metrics.items())

@@ -21,41 +21,43 @@ def _events_and_subjects(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return Domains(spark, data_dir).load("adae", "dm")
 
 
+def _report_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return report_job.load_inputs(Domains(spark, data_dir))
+
+
 def teae_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published report of subjects with TEAEs by organ class and term, per planned arm."""
-    output = scratch_folder(spark, "safety-report")
-    report_job.run(*_events_and_subjects(spark, data_dir), output)
-    return report_job.read_planned_arms(output)
+    return report_job.run(*_report_inputs(spark, data_dir), scratch_folder(spark, "safety-report"))
 
 
 def teae_summary_all_arms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published report as it is stored, with one column for every arm stated on a TEAE."""
     output = scratch_folder(spark, "safety-report")
-    return report_job.publish_report(*_events_and_subjects(spark, data_dir), output)
+    long_form = report_job.publish_incidence(*_report_inputs(spark, data_dir), output)
+    return report_job.publish_all_arms(long_form, output)
 
 
 def report_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published report's cells turned back into numbers, for checking and reuse."""
-    output = scratch_folder(spark, "safety-report")
-    report_job.publish_report(*_events_and_subjects(spark, data_dir), output)
-    return safety_report.report_numbers(report_job.read_planned_arms(output))
+    long_form, output = teae_incidence_long(spark, data_dir), scratch_folder(spark, "safety-report")
+    return safety_report.report_numbers(report_job.publish_planned_arms(long_form, output))
 
 
 def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """TEAE records per arm and severity: the data of the report's stacked bar chart."""
-    output = scratch_folder(spark, "safety-report")
-    return report_job.publish_severity(Domains(spark, data_dir)["adae"], output)
+    (adae,) = Domains(spark, data_dir).load_with(adae=report_job.EVENT_COLUMNS)
+    return report_job.publish_severity(adae, scratch_folder(spark, "safety-report"))
 
 
 def top_terms_with_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms with most subjects, with exact intervals: the report's forest plot."""
     output = scratch_folder(spark, "safety-report")
-    return report_job.publish_top_terms(*_events_and_subjects(spark, data_dir), output)
+    return report_job.publish_top_terms(*_report_inputs(spark, data_dir), output)
 
 
 def safety_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of TEAE records behind the report, and its denominators."""
-    adae, dm = _events_and_subjects(spark, data_dir)
+    adae, dm = _report_inputs(spark, data_dir)
     output = scratch_folder(spark, "safety-report")
     top_terms = report_job.publish_top_terms(adae, dm, output)
     return report_job.publish_log(adae, dm, top_terms, output, outputs=[report_job.TOP_TERMS])
@@ -63,7 +65,7 @@ def safety_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def teae_incidence_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's numbers with one row per arm that occurs, and one over all arms."""
-    return safety_report.teae_incidence(*_events_and_subjects(spark, data_dir))
+    return safety_report.teae_incidence(*_report_inputs(spark, data_dir))
 
 
 def teae_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +129,11 @@ def term_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return co_occurrence.term_pairs(Domains(spark, data_dir)["adae"])
 
 
+def terms_starting_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms that start within a week of each other, with the number of subjects in whom they do."""
+    return co_occurrence.terms_starting_together(Domains(spark, data_dir)["adae"])
+
+
 def frequent_term_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of TEAE terms, of any size, that many subjects share."""
     return co_occurrence.frequent_term_sets(Domains(spark, data_dir)["adae"])

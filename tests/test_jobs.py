@@ -119,6 +119,18 @@ class TestReportingRun:
         assert notes["inputs"] and notes["columns"]
         assert all(StoredTable(resumed_run / name).exists() for name in notes["outputs"])
 
+    def test_logs_name_the_tables_that_were_read(self, spark, empty_dir, resumed_run, output):
+        def inputs(folder, job):
+            return StoredTable(folder / job.LOG).notes()["inputs"]
+
+        domains = Domains(spark, empty_dir)
+        subject_level.run(domains, output)
+        safety_report.run(*safety_report.load_inputs(domains), output)
+        assert inputs(output, subject_level)[4:] == ["ds_raw", "study_ct", "manual_map"]
+        assert inputs(resumed_run, subject_level)[4:] == ["ds"]
+        assert inputs(output, safety_report) == ["adae", "dm"]
+        assert inputs(resumed_run, safety_report) == ["adae", "adsl"]
+
     def test_logs_show_the_first_records_and_the_top_terms(self, awkward_dir, resumed_run):
         def preview(job):
             rows = StoredTable(resumed_run / job.LOG).notes()["preview"]
@@ -186,6 +198,18 @@ class TestMerges:
         store.merge(amendments)
         assert_same_rows(store.read().collect(), stated_rows(awkward_dir, "merge_event_amendments"))
 
+    def test_a_rerun_takes_up_events_that_came_since(self, spark, output):
+        def run(events):
+            tables = {"adae": events, "ae_amendments": [{"row_id": 3, "aeterm": "amended"}]}
+            inputs = {name: table(spark, name, records) for name, records in tables.items()}
+            merged = event_store.run(Domains(spark, "", inputs), output)
+            return rows_of(merged, "row_id", "aeterm", "origin")
+
+        assert run([{"aeterm": "a"}]) == [(1, "a", "original"), (3, "amended", "inserted")]
+        later = [{"aeterm": term} for term in "Abc"]
+        expected = [(1, "A", "original"), (2, "b", "original"), (3, "amended", "updated")]
+        assert run(later) == run(later) == expected
+
     def test_each_load_is_applied_once_and_writes_only_changes(self, spark, awkward_dir, output):
         domains = Domains(spark, awkward_dir)
         subject_refresh.run(domains, output, LOAD_CUT_OFFS[:2])
@@ -195,5 +219,5 @@ class TestMerges:
 
         stored = subject_refresh.SubjectDates(output / subject_refresh.TABLE)
         assert stored.applied_cut_offs() == list(LOAD_CUT_OFFS)
-        first, *later = (spark.read.parquet(path).count() for path in stored.table.locations())
+        first, *later = (spark.read.parquet(path).count() for path in stored.table.parts())
         assert len(later) == 2 and max(later) < first == domains["dm"].count()
