@@ -1,7 +1,7 @@
 """Operators on days and ranges of days.
 
-Rows are reduced to one per group and day before any window, so no window is longer than the
-calendar, however many rows one group holds.
+Rows are reduced to a few per group and day before any window, so the calendar bounds every
+window, however many rows one group holds.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -9,11 +9,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studyloom.functions.dates import calendar_block, dtc_to_date
+from studyloom.functions.dates import dtc_to_date
 from studyloom.operators.joins import lookup_join
 from studyloom.operators.ordering import last_record
 
-_MASK_DAYS = 64
+# Counted from this many days before 1970, every day of the years 1 to 9999 has at most 22 bits.
+_DAYS_BEFORE_1970 = 1 << 20
+_DAY_BITS = 22
+_UNCOVERED = float("-inf")
 
 
 def with_dates(df: DataFrame, **dtc_columns: str) -> DataFrame:
@@ -88,58 +91,60 @@ def covered_days(df: DataFrame, by: Sequence[str], start: str, end: str, level:
     """Summarise the days that each group's ranges cover, counting overlaps once.
 
     Returns ``first_day``, ``last_day``, ``n_days``, ``n_runs`` (unbroken stretches) and
-    ``level_sum``, the sum over the days of the highest ``level`` covering each. Rather than one
-    row per day, a range becomes one bit mask per 64 days, and overlaps are merged by bitwise or.
+    ``level_sum``, the sum over the days of the highest ``level`` covering each. It sweeps over the
+    days on which something changes, three per range however long that is.
     """
-    day_after_end = F.date_add(end, 1)
-    blocks = F.sequence(
-        calendar_block(start, _MASK_DAYS), calendar_block(day_after_end, _MASK_DAYS)
+    in_order = Window.partitionBy(*by).orderBy("_day")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    per_lane = (
+        F.last(F.when(F.col("_lane") == lane, F.col("_level")), ignorenulls=True).over(so_far)
+        for lane in range(_DAY_BITS)
     )
-    span = [F.min(start).alias(start), F.max(end).alias(end)]
-    per_level = (
-        df.withColumn("_block", F.explode(blocks))
-        .groupBy(*by, "_block", level)
-        .agg(
-            F.bit_or(_day_mask(F.col(start), F.col(end))).alias("_days"),
-            F.bit_or(_day_mask(F.date_add(start, 1), day_after_end)).alias("_next_days"),
-            *span,
-        )
+    is_covered, length = F.col("_highest") > _UNCOVERED, F.col("_until") - F.col("_day")
+    stretches = (
+        _lane_steps(df, by, start, end, level)
+        .withColumns({"_highest": F.greatest(*per_lane), "_until": F.lead("_day").over(in_order)})
+        .where(length > 0)
+        .withColumn("_continues", F.lag(is_covered, default=False).over(in_order))
+        .where(is_covered)
     )
-
-    higher_levels = (
-        Window.partitionBy(*by, "_block")
-        .orderBy(F.desc(level))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    outranked = F.coalesce(F.bit_or("_days").over(higher_levels), F.lit(0))
-    per_block = (
-        per_level.withColumn("_own_days", _count_without(F.col("_days"), outranked))
-        .groupBy(*by, "_block")
-        .agg(
-            F.sum("_own_days").alias("n_days"),
-            # A run starts on every covered day that does not follow a covered day.
-            _count_without(F.bit_or("_days"), F.bit_or("_next_days")).alias("n_runs"),
-            F.sum(F.nullif("_own_days", F.lit(0)) * F.col(level)).alias("level_sum"),
-            *span,
-        )
-    )
-    return per_block.groupBy(*by).agg(
-        F.min(start).alias("first_day"),
-        F.max(end).alias("last_day"),
-        *(F.sum(name).alias(name) for name in ("n_days", "n_runs", "level_sum")),
+    return stretches.groupBy(*by).agg(
+        F.date_from_unix_date(F.min("_day") - _DAYS_BEFORE_1970).alias("first_day"),
+        F.date_from_unix_date(F.max("_until") - _DAYS_BEFORE_1970 - 1).alias("last_day"),
+        F.sum(length).alias("n_days"),
+        F.count_if(~F.col("_continues")).alias("n_runs"),
+        F.sum(length * F.col("_highest")).alias("level_sum"),
     )
 
 
-def _day_mask(first: Column, last: Column) -> Column:
-    """One bit for each day from ``first`` through ``last`` that lies in the row's block."""
+def _lane_steps(df: DataFrame, by: Sequence[str], start: str, end: str, level: str) -> DataFrame:
+    """The highest ``_level`` among the ranges of each ``_lane``, from each ``_day`` to its next.
 
-    def days_from(date: Column) -> Column:
-        offset = F.greatest(F.unix_date(date) - F.col("_block") * _MASK_DAYS, F.lit(0))
-        onwards = F.call_function("shiftleft", F.lit(-1).cast("long"), offset.cast("int"))
-        return F.when(offset < _MASK_DAYS, onwards).otherwise(0)
-
-    return days_from(first).bitwiseXOR(days_from(F.date_add(last, 1)))
+    A running maximum cannot take back a range that has ended. So ranges are filed as in an interval
+    tree: the lane is the highest bit in which a range's two ends differ, and its pivot the day on
+    which that bit turns. Ranges of one lane overlap only if they share the pivot, and then none
+    ends before it or starts after it. A running maximum towards the pivot is right on both sides.
+    """
+    opens, closes = F.unix_date(start) + _DAYS_BEFORE_1970, F.unix_date(end) + _DAYS_BEFORE_1970 + 1
+    lane, day = F.col("_lane"), F.col("_day")
 
+    def shifted(direction: str, number: Column) -> Column:
+        return F.call_function(f"shift{direction}", number, lane)
 
-def _count_without(mask: Column, excluded: Column) -> Column:
-    return F.bit_count(mask.bitwiseAND(F.bitwise_not(excluded)))
+    pivot = shifted("left", shifted("right", closes))
+    is_before_pivot = F.getbit(day, lane) == 0
+    towards_pivot = Window.partitionBy(*by, lane, shifted("right", day)).orderBy(
+        F.when(is_before_pivot, day).otherwise(-day)
+    )
+    started, not_ended = (
+        F.max(level).over(towards_pivot.rowsBetween(Window.unboundedPreceding, last))
+        for last in (0, -1)
+    )
+    active = F.when(is_before_pivot, started).otherwise(not_ended)
+    return (
+        df.withColumn("_lane", F.length(F.bin(opens.bitwiseXOR(closes))) - 1)
+        .withColumn("_day", F.explode(F.array(opens, pivot, closes)))
+        .groupBy(*by, lane, day)
+        .agg(F.max(level).alias(level))
+        .select(*by, lane, day, F.coalesce(active, F.lit(_UNCOVERED)).alias("_level"))
+    )

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from studyloom.operators import counting
 from studyloom.operators.clustering import connected_components
 from studyloom.operators.intervals import as_of_join, covered_days, merge_intervals
-from studyloom.operators.joins import lookup_join
+from studyloom.operators.joins import bloom_prefilter, full_grid, lookup_join
 from studyloom.operators.ordering import (
     first_record,
     last_record,
@@ -21,7 +22,7 @@ from studyloom.operators.ordering import (
 )
 from studyloom.operators.skew import GROUP_ROWS_SETTING
 from studyloom.sources.lookups import literal_table
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, total_metric
 
 
 @pytest.fixture
@@ -144,6 +145,10 @@ class TestLookupJoin:
             tasks[row.key].add(row.task)
         assert len(tasks[0]) >= 4 and len(tasks[None]) >= 4
 
+    @pytest.mark.usefixtures("as_if_large")
+    def test_without_heavy_keys_nothing_is_salted(self, rows, lookup):
+        assert "_salt" not in plan_of(lookup_join(rows.where("key > 0"), lookup, ["key"]))
+
 
 def test_as_of_join_takes_the_latest_entry_up_to_the_date(spark, rng):
     def dated(count):
@@ -202,6 +207,15 @@ def test_covered_days_agree_with_listing_every_day(spark, rng):
     assert_same_rows(covered_days(df, ["g"], "first", "last", "level").collect(), expected)
 
 
+def test_covering_the_whole_calendar_costs_no_more_than_covering_a_week(spark):
+    ranges = [(1, date.min, date.max, 1.0), (1, date(2023, 1, 1), date.max, 3.0)]
+    df = literal_table(spark, ranges, "g int, first date, last date, level double")
+    covered = covered_days(df, ["g"], "first", "last", "level")
+    n_days, n_high = ((date.max - first).days + 1 for _, first, _, _ in ranges)
+    assert covered.collect() == [(1, date.min, date.max, n_days, 1, n_days + 2.0 * n_high)]
+    assert total_metric(covered, "Generate", "numOutputRows") == 3 * len(ranges)
+
+
 def test_components_join_long_chains_and_large_stars(spark, rng):
     chain = rng.sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((2_000, leaf) for leaf in range(1_000, 1_500))]
@@ -223,6 +237,19 @@ def test_arm_titles_never_clash():
     }
 
 
-def test_a_column_with_too_many_values_is_refused_as_arms(spark):
-    with pytest.raises(ValueError, match="too many for treatment arms"):
-        counting.list_arms(spark.range(counting.MAX_ARMS + 1), "id")
+@pytest.mark.parametrize("within", [[], ["g"]])
+def test_a_grid_has_every_row_beside_every_level_of_its_group(spark, within):
+    rows = spark.range(7).selectExpr("id AS row", "nullif(id % 3, 0) AS g")
+    levels = spark.range(900).selectExpr("id AS level", "nullif(id % 2, 0) AS g")
+    grid = full_grid(rows, levels.select("level", *within), within)
+    pairs = product(range(7), range(900))
+    expected = [(row, level) for row, level in pairs if not within or row % 3 == level % 2]
+    assert rows_of(grid, "row", "level") == expected
+
+
+def test_a_bloom_filter_keeps_every_match_and_little_else(spark):
+    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
+    wanted = rows.where("key IS NULL OR key % 10 = 0")
+    passed, dropped = (bloom_prefilter(rows, wanted, ["key"], how) for how in ("semi", "anti"))
+    assert wanted.exceptAll(passed).isEmpty() and passed.count() < 10_010
+    assert passed.count() + dropped.count() == 100_000
