@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyloom.conventions import HIGH_DOSE_ARM, LOW_DOSE_ARM, PLACEBO_ARM
-from studyloom.functions.columns import is_finite
+from studyloom.functions.columns import is_finite, labels_that_apply
 from studyloom.functions.statistics import log_sigmoid, sigmoid
 from studyloom.models.likelihood import Likelihood, maximise
 from studyloom.plans.populations import flag_any_teae
@@ -44,7 +44,8 @@ def teae_odds_model(
         "age": F.col("age"),
         "female": F.col("sex") == "F",
     }
-    fit = maximise(patterns, _logistic([x.cast("double") for x in predictors.values()]))
+    values = [x.cast("double") for x in predictors.values()]
+    fit = maximise(patterns, _logistic(values), _outcome_contrasts(patterns, values))
 
     n_subjects = patterns.agg(F.sum("n")).first()[0] or 0
     unknown = [(None, None, None)] * len(predictors)
@@ -57,6 +58,23 @@ def teae_odds_model(
     )
 
 
+def _outcome_contrasts(patterns: DataFrame, predictors: Sequence[Column]) -> list[tuple]:
+    """The predictors of the affected subjects, and those of the spared ones negated.
+
+    The youngest and oldest of each arm, sex and outcome imply all between, so these are a few rows.
+    """
+    n_affected = F.col("n_affected")
+    signs = labels_that_apply([(n_affected > 0, 1), (n_affected < F.col("n"), -1)])
+    return (
+        patterns.withColumn("sign", F.explode(signs))
+        .groupBy("actarm", "sex", "sign")
+        .agg(F.array(F.min("age"), F.max("age")).alias("ages"))
+        .withColumn("age", F.explode("ages"))
+        .select(*(F.col("sign") * x for x in predictors))
+        .collect()
+    )
+
+
 def _logistic(predictors: Sequence[Column]) -> Likelihood:
     n, affected, logit = F.col("n"), F.col("n_affected"), F.col("logit")
     spared = n - affected
@@ -102,7 +120,7 @@ def teae_hazard_ratios(
         )
         .withColumn("at_risk", F.array(*at_risk))
     )
-    fit = maximise(days, _breslow(len(dose_arms)))
+    fit = maximise(days, _breslow(len(dose_arms)), _risk_contrasts(days, len(dose_arms)))
 
     def total_per_dose(name: str) -> Column:
         sums = (F.sum(F.col(name)[arm_no]) for arm_no in range(len(dose_arms)))
@@ -118,6 +136,21 @@ def teae_hazard_ratios(
     )
 
 
+def _risk_contrasts(days: DataFrame, n_doses: int) -> list[list[int]]:
+    """The dose indicators of each arm with an event, less those of each arm then at risk."""
+    meetings = (
+        days.select(F.posexplode("events").alias("struck", "n_events"), "at_risk")
+        .select("struck", "n_events", F.posexplode("at_risk").alias("exposed", "n_at_risk"))
+        .where(F.least("n_events", "n_at_risk") > 0)
+        .select("struck", "exposed")
+        .distinct()
+    )
+    return [
+        [(dose == struck) - (dose == exposed) for dose in range(n_doses)]
+        for struck, exposed in meetings.collect()
+    ]
+
+
 def _breslow(n_doses: int) -> Likelihood:
     """The partial likelihood of arrays of daily counts, in which the control arm comes last."""
     doses = range(n_doses)

@@ -4,18 +4,22 @@ MLlib has no Cox model, and its logistic regression does not tell when no maximu
 happens in small trials as soon as everyone in one arm has an event.
 """
 
-from collections.abc import Callable, Sequence
-from itertools import chain
+from collections.abc import Callable, Iterable, Sequence
+from fractions import Fraction
+from itertools import chain, product
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_EVALUATIONS = 60
 _STEP_TOLERANCE = 1e-9
-# Relative to the start, less curvature than this in any direction means the likelihood is flat.
-_MIN_CURVATURE = 1e-12
+# An outlier costs about five steps per power of ten. This allows for any whose square is finite.
+_PATIENCE = 1000
+
+
+class ConvergenceError(ArithmeticError):
+    """A maximum exists, but double precision does not suffice to find it."""
 
 
 class Likelihood(NamedTuple):
@@ -39,8 +43,14 @@ class Fit(NamedTuple):
         return np.exp(self.coefficients).tolist()
 
 
-def maximise(rows: DataFrame, likelihood: Likelihood) -> Fit | None:
-    """The maximum and its standard errors, or None if there is no unique, finite one."""
+def maximise(
+    rows: DataFrame, likelihood: Likelihood, contrasts: Sequence[Sequence[float]]
+) -> Fit | None:
+    """The maximum and its standard errors, or None if there is no unique, finite one.
+
+    That is decided exactly and beforehand from the ``contrasts``: vectors such that the likelihood
+    never falls along a direction just if the direction's product with each is at least zero.
+    """
     size = len(likelihood.score)
     terms = [likelihood.value, *likelihood.score, *chain(*likelihood.information)]
     totals = [F.coalesce(F.sum(term), F.lit(0.0)) for term in terms]
@@ -49,16 +59,16 @@ def maximise(rows: DataFrame, likelihood: Likelihood) -> Fit | None:
         sums = np.array(rows.withColumns(likelihood.at(point.tolist())).agg(*totals).first())
         return sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size)
 
-    point = np.zeros(size)
+    if has_free_direction(contrasts, size):
+        return None
+    # A coefficient is settled once its step is small beside itself or beside its predictor's unit.
+    units = 1 / np.abs(contrasts).max(axis=0)
+    point, damping = np.zeros(size), 1.0
     value, score, information = evaluate(point)
-    scale = np.sqrt(np.diag(information))
-    damping = 1.0
-    for _ in range(_MAX_EVALUATIONS):
-        if not _is_curved(information, scale):
-            return None
-        covariance = np.linalg.inv(information)
+    for _ in range(_PATIENCE):
+        covariance = _inverse(information)
         step = covariance @ score
-        if np.all(np.abs(step) < _STEP_TOLERANCE * (1 + np.abs(point))):
+        if np.all(np.abs(step) < _STEP_TOLERANCE * (units + np.abs(point))):
             return Fit((point + step).tolist(), np.sqrt(np.diag(covariance)).tolist())
         candidate = point + damping * step
         outcome = evaluate(candidate)
@@ -68,10 +78,34 @@ def maximise(rows: DataFrame, likelihood: Likelihood) -> Fit | None:
             value, score, information = outcome
         else:
             damping /= 2
-    return None
+    raise ConvergenceError(f"The estimates have not settled after {_PATIENCE} steps")
+
 
+def has_free_direction(contrasts: Iterable[Sequence[float]], size: int) -> bool:
+    """Whether some direction has no negative product with any contrast.
 
-def _is_curved(information: np.ndarray, scale: np.ndarray) -> bool:
-    if not (np.all(np.isfinite(information)) and np.all(scale > 0)):
-        return False
-    return np.linalg.eigvalsh(information / np.outer(scale, scale))[0] > _MIN_CURVATURE
+    That covers both separated outcomes and predictors that depend on each other. Coordinates are
+    removed one by one, by Fourier-Motzkin elimination in exact fractions.
+    """
+    rows = {tuple(map(Fraction, contrast)) for contrast in contrasts}
+    remaining = set(range(size))
+    while remaining:
+        axis = min(remaining, key=lambda axis: sum(row[axis] != 0 for row in rows))
+        remaining.remove(axis)
+        scaled = {tuple(x / abs(row[axis]) for x in row) for row in rows if row[axis]}
+        rising, falling = ([row for row in scaled if row[axis] == sign] for sign in (1, -1))
+        if not (rising and falling):
+            return True
+        rows = {row for row in rows if not row[axis]}
+        rows |= {tuple(map(sum, zip(*pair))) for pair in product(rising, falling)}
+    return False
+
+
+def _inverse(information: np.ndarray) -> np.ndarray:
+    """Inverted at a unit diagonal, so that predictors of very different size lose no digits."""
+    scale = np.sqrt(np.diag(information))
+    if np.all(np.isfinite(information)) and np.all(scale > 0):
+        scales = np.outer(scale, scale)
+        if np.linalg.matrix_rank(information / scales) == len(scale):
+            return np.linalg.inv(information / scales) / scales
+    raise ConvergenceError("The information matrix cannot be inverted in double precision")
