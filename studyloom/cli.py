@@ -25,7 +25,7 @@ from studyloom.jobs import (
 from studyloom.models import coding, dropout, language_model
 from studyloom.queries import catalog
 from studyloom.session import build_session
-from studyloom.sources.domains import Domains
+from studyloom.sources.domains import CsvOptions, Domains
 from studyloom.sources.folders import Folder
 from studyloom.sources.lookups import builtin_terminology
 from studyloom.sources.schemas import SchemaError
@@ -71,8 +71,12 @@ def _subject_level(domains: Domains, output: Folder, options: Options) -> DataFr
 
 def _safety_report(domains: Domains, output: Folder, options: Options) -> DataFrame:
     """Publish the report of treatment-emergent events, the data of its figures, and its log."""
-    subjects = _published(domains.spark, options.subjects)
-    safety_report.run(domains["adae"], domains["dm"] if subjects is None else subjects, output)
+    if options.subjects is None:
+        safety_report.run(*safety_report.load_inputs(domains), output)
+    else:
+        (adae,) = domains.load_with(adae=safety_report.EVENT_COLUMNS)
+        subjects = _published(domains.spark, options.subjects)
+        safety_report.run(adae, subjects, output, subjects_name=options.subjects)
     return _show_log(output / safety_report.LOG)
 
 
@@ -114,9 +118,12 @@ def _dropout_risk(domains: Domains, output: Folder, _options: Options) -> DataFr
 
 def _route_with_model(domains: Domains, output: Folder, options: Options) -> DataFrame:
     """Have a language model turn every question into a filter, resuming after any stop."""
-    model = resolve_name(options.model) if options.model else language_model.keyword_model()
+    policy = language_model.RequestPolicy(
+        timeout_seconds=options.timeout, tasks=options.tasks, requests_per_task=options.per_task
+    )
+    model = language_model.LanguageModel(options.model, resolve_name(options.model))
     replies = output / "model_replies"
-    routed = language_model.route_with_language_model(domains["questions"], model, replies)
+    routed = language_model.route_with_language_model(domains["questions"], model, replies, policy)
     return StoredTable(output / "model_filters").replace(routed)
 
 
@@ -139,7 +146,7 @@ def _query(domains: Domains, output: Folder, options: Options) -> DataFrame:
 
 def _ask(domains: Domains, _output: None, options: Options) -> DataFrame:
     """Answer a few questions about the adverse events, without storing anything."""
-    return cohorts.ask(domains["adae"], options.questions)
+    return cohorts.ask(*domains.load_with(adae=cohorts.EVENT_COLUMNS), options.questions)
 
 
 def _published(spark: SparkSession, path: str | None) -> DataFrame | None:
@@ -174,6 +181,9 @@ def build_parser() -> argparse.ArgumentParser:
         add = subparser.add_argument
         add("--input", required=True, help="folder of input tables, or catalog:DATABASE")
         add("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+        add("--number-csv-rows", action="store_true", help="make row_id from the records' order")
+        add("--csv-received-at", type=datetime.fromisoformat, help="received_at, if CSV lacks it")
+        add("--single-line-csv", action="store_true", help="no field holds a line break")
         if stores:
             add("--output", required=True, help="folder under which the results are published")
         if codes:
@@ -203,7 +213,11 @@ def build_parser() -> argparse.ArgumentParser:
     command("suggest-classes", _suggest_classes)
     command("dropout-risk", _dropout_risk)
     add = command("route-with-model", _route_with_model)
-    add("--model", metavar="MODULE:FUNCTION", help="default: an offline keyword stand-in")
+    add("--model", metavar="MODULE:FUNCTION", required=True, help="the function that replies")
+    policy = language_model.RequestPolicy()
+    add("--timeout", type=float, default=policy.timeout_seconds, help="seconds to wait for a reply")
+    add("--tasks", type=int, help="tasks that send requests (default: one for each core)")
+    add("--per-task", type=int, default=policy.requests_per_task, help="open requests in a task")
     add = command("stream", _stream, codes=True)
     add("table", choices=LIVE_TABLES)
     add("--landing", required=True, help="folder with one subfolder of Parquet files per feed")
@@ -222,8 +236,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(f"studyloom {options.command}", settings=settings)
     terminology = builtin_terminology(spark) if options.builtin_terminology else None
     output = Folder(spark, options.output) if options.output else None
+    # Made-up record numbers do no harm where nothing is stored.
+    number_rows = options.number_csv_rows or output is None
+    csv = CsvOptions(number_rows, options.csv_received_at, options.single_line_csv)
     try:
-        result = options.job(Domains(spark, options.input, terminology), output, options)
+        result = options.job(Domains(spark, options.input, terminology, csv), output, options)
     except (FileNotFoundError, SchemaError, reporting_run.RunIdTaken) as bad_input:
         sys.exit(f"studyloom: {bad_input}")
     result.show(truncate=80)

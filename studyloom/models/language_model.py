@@ -5,18 +5,20 @@ executors, so it must be picklable. Each distinct question is asked once, and as
 after a failure.
 """
 
-import json
+import hashlib
 import math
+import queue
+import threading
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.conventions import FALLBACK_FILTER, KEYWORD_RULES, CohortFilter, KeywordRule
 from studyloom.functions.filter_specs import filter_spec_json
 from studyloom.operators.joins import lookup_join
 from studyloom.plans.routing import validate_filter_specs
@@ -25,8 +27,6 @@ from studyloom.sources.lookups import literal_table
 from studyloom.sources.scratch import written
 from studyloom.sources.stored import KeyedTable
 
-LanguageModel = Callable[[str, str], str]
-
 INSTRUCTIONS = """\
 Translate a question about a clinical trial's adverse events into one equality filter.
 Filter on AESEV if it is about how bad events were (MILD, MODERATE or SEVERE), on AESOC if it is
@@ -34,36 +34,28 @@ about a whole organ class, and on AETERM if it is about one particular complaint
 Answer with nothing but a JSON object whose string members are "target_column" and
 "filter_value", the value in capitals."""
 
-_REPLY_SCHEMA = "question string, attempts int, reply string, error string"
+_REPLY_SCHEMA = "question string, attempts int, n_replies int, reply string, error string"
+
+
+class LanguageModel(NamedTuple):
+    """Replies are kept under ``name``, so it must change whenever the model does."""
+
+    name: str
+    reply: Callable[[str, str], str]
 
 
 @dataclass(frozen=True)
 class RequestPolicy:
-    """How hard to press the model. At most ``tasks * requests_per_task`` requests are open."""
+    """How hard to press the model. At most ``tasks * requests_per_task`` requests are awaited."""
 
     max_attempts: int = 3
     first_retry_seconds: float = 1.0
-    tasks: int = 8
+    timeout_seconds: float = 60.0
+    # By default, one for each core of the cluster.
+    tasks: int | None = None
     requests_per_task: int = 4
-    # A stop loses the replies since the last commit, so at most about this many.
-    questions_per_commit: int = 500_000
-
-
-def keyword_model(
-    rules: Sequence[KeywordRule] = KEYWORD_RULES, fallback: CohortFilter = FALLBACK_FILTER
-) -> LanguageModel:
-    """A stand-in that replies by the keyword rules, for use where no hosted model is set up."""
-    replies = [
-        (keyword.lower(), json.dumps(CohortFilter(column, value)._asdict()))
-        for keyword, column, value in rules
-    ]
-    fallback_reply = json.dumps(fallback._asdict())
-
-    def reply(_instructions: str, question: str) -> str:
-        lower_case = question.lower()
-        return next((text for keyword, text in replies if keyword in lower_case), fallback_reply)
-
-    return reply
+    # A stop loses the replies since the last commit, so at most about this many for each task.
+    questions_per_commit: int = 50_000
 
 
 def route_with_language_model(
@@ -75,26 +67,30 @@ def route_with_language_model(
     """Each question's filter, with the ``status`` of its last reply and the ``attempts`` made.
 
     A failed request (``request_failed``) or an unusable reply is tried again, with doubling
-    pauses. Replies are stored in ``folder``; a later call with it asks only what is still open.
+    pauses. Replies are stored in ``folder`` by model and instructions, and a later call asks only
+    what is still open. Only unusable replies count against a question for good, so after an outage
+    the next call has all its attempts again.
     """
     spark = questions.sparkSession
     asked = questions.select("question_id", F.coalesce("question", F.lit("")).alias("question"))
     texts = written(asked.select("question").distinct(), "distinct-questions")
-    replies = KeyedTable(folder, keys=["question"])
+    version = hashlib.sha256(f"{model.name}\n{INSTRUCTIONS}".encode()).hexdigest()[:16]
+    replies = KeyedTable(folder / version, keys=["question"])
+    n_tasks = policy.tasks or spark.sparkContext.defaultParallelism
     replies.create_if_absent(_validated(literal_table(spark, [], _REPLY_SCHEMA)).schema)
 
     for retry in range(policy.max_attempts):
         still_open = _open_questions(texts, replies.read(), policy.max_attempts)
-        n_commits = math.ceil(still_open.count() / policy.questions_per_commit)
+        n_commits = math.ceil(still_open.count() / (policy.questions_per_commit * n_tasks))
         if n_commits == 0:
             break
         if retry:
             time.sleep(policy.first_retry_seconds * 2 ** (retry - 1))
         commit = F.pmod(F.hash("question"), F.lit(n_commits))
-        queue = written(still_open.withColumn("commit", commit), "open-questions", "commit")
+        waiting = written(still_open.withColumn("commit", commit), "open-questions", "commit")
         for number in range(n_commits):
-            requests = queue.where(F.col("commit") == number)
-            replies.merge(_validated(_ask(requests, model, policy)))
+            requests = waiting.where(F.col("commit") == number).repartition(n_tasks)
+            replies.merge(_validated(_ask(requests, model, policy)), model=model.name)
 
     return lookup_join(asked, replies.read(), ["question"]).select(
         "question_id",
@@ -108,38 +104,50 @@ def route_with_language_model(
 
 def _open_questions(texts: DataFrame, replies: DataFrame, max_attempts: int) -> DataFrame:
     """The questions to ask next. After an unusable reply, the instructions say what was wrong."""
-    attempt = F.coalesce("attempts", F.lit(0)) + 1
+    n_replies = F.coalesce("n_replies", F.lit(0))
     complaint = F.when(
         F.isnull("error"), F.concat(F.lit("Your previous answer was rejected as: "), "status")
     )
     return (
         texts.join(replies, "question", "left")
-        .where(~F.col("status").eqNullSafe("ok") & (attempt <= max_attempts))
+        .where(~F.col("status").eqNullSafe("ok") & (n_replies < max_attempts))
         .select(
             "question",
-            attempt.alias("attempts"),
+            (F.coalesce("attempts", F.lit(0)) + 1).alias("attempts"),
+            n_replies.alias("n_replies"),
             F.concat_ws("\n", F.lit(INSTRUCTIONS), complaint).alias("instructions"),
         )
     )
 
 
 def _ask(requests: DataFrame, model: LanguageModel, policy: RequestPolicy) -> DataFrame:
-    n_threads = policy.requests_per_task
+    reply, n_threads, timeout = model.reply, policy.requests_per_task, policy.timeout_seconds
 
     def request(instructions: str, question: str) -> tuple[str | None, str | None]:
+        outcome = queue.SimpleQueue()
+
+        def call() -> None:
+            try:
+                outcome.put((reply(instructions, question), None))
+            except Exception as failure:
+                outcome.put((None, repr(failure)))
+
+        # A call cannot be interrupted, so it gets a thread that can be left behind.
+        threading.Thread(target=call, daemon=True).start()
         try:
-            return model(instructions, question), None
-        except Exception as failure:
-            return None, repr(failure)
+            return outcome.get(timeout=timeout)
+        except queue.Empty:
+            return None, f"No reply within {timeout} seconds"
 
     def ask_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(n_threads) as pool:
             for batch in batches:
                 outcomes = pool.map(request, batch["instructions"], batch["question"])
                 answered = pd.DataFrame(outcomes, columns=["reply", "error"], index=batch.index)
-                yield batch[["question", "attempts"]].join(answered)
+                n_replies = batch["n_replies"] + answered["error"].isna()
+                yield batch[["question", "attempts"]].assign(n_replies=n_replies).join(answered)
 
-    return requests.repartition(policy.tasks).mapInPandas(ask_batches, _REPLY_SCHEMA)
+    return requests.mapInPandas(ask_batches, _REPLY_SCHEMA)
 
 
 def _validated(answered: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studyloom.jobs.disposition import load_dictionary
-from studyloom.models import coding, dose_response, dropout, language_model, safety_signals
+from studyloom.models import coding, dose_response, dropout, safety_signals
 from studyloom.sources.domains import Domains
 from studyloom.sources.scratch import scratch_folder
 
@@ -45,10 +45,3 @@ def dropout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's risk, judged after four weeks of treatment, of stopping before week 24."""
     tables = Domains(spark, data_dir).load("dm", "adae", "vs")
     return dropout.dropout_risk(*tables, scratch_folder(spark, "dropout"))
-
-
-def language_model_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every question's filter by way of the language-model job, run with its offline stand-in."""
-    questions, folder = Domains(spark, data_dir)["questions"], scratch_folder(spark, "replies")
-    model = language_model.keyword_model()
-    return language_model.route_with_language_model(questions, model, folder)

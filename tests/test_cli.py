@@ -68,3 +68,13 @@ def test_a_missing_input_ends_the_job_with_a_plain_message(tmp_path, output):
 def test_questions_are_answered_on_the_spot(awkward_dir, capsys):
     main(["ask", "--input", awkward_dir, "any dizziness?"])
     assert "DIZZINESS" in capsys.readouterr().out
+
+
+def test_plain_csv_files_with_only_the_columns_used_are_enough(tmp_path, output, capsys):
+    events = "USUBJID,ACTARM,AESOC,AETERM,AESEV,TRTEMFL\n1-7,Placebo,SKIN,RASH,MILD,Y\n"
+    (tmp_path / "adae.csv").write_text(events)
+    (tmp_path / "dm.csv").write_text("USUBJID,ACTARM\n1-7,Placebo\n1-8,Placebo\n")
+    main(["ask", "--input", str(tmp_path), "any rash?"])
+    assert "[1-7]" in capsys.readouterr().out
+    main(["safety-report", "--input", str(tmp_path), "--output", output.path])
+    assert StoredTable(output / "teae_summary").read().first().Total == "1 (50%)"

@@ -1,14 +1,14 @@
 """The language-model job. The models, their replies and the questions are made up for the tests."""
 
 import json
+import time
 import uuid
 from collections import Counter
 from itertools import count
 
 import pytest
 
-from studyloom.models.language_model import RequestPolicy, route_with_language_model
-from studyloom.queries import cohorts, models
+from studyloom.models.language_model import LanguageModel, RequestPolicy, route_with_language_model
 from studyloom.sources.stored import KeyedTable
 from tests.support import rows_of, table
 
@@ -36,7 +36,7 @@ class ScriptedModel:
             is_chatty = question == "chatty" and "not_json" not in instructions
             return f"Sure! {spec}" if is_chatty else spec
 
-        return reply
+        return LanguageModel("scripted", reply)
 
 
 def questions_of(spark, texts):
@@ -61,14 +61,14 @@ def test_failures_are_retried_and_repeats_are_asked_once(spark, tmp_path, output
 
 def test_a_stopped_job_asks_only_what_is_still_open(spark, tmp_path, output):
     model, texts = ScriptedModel(tmp_path), [f"question {number}" for number in range(12)]
-    policy = RequestPolicy(tasks=2, questions_per_commit=4)
+    policy = RequestPolicy(tasks=2, questions_per_commit=2)
     arguments = (questions_of(spark, texts), model.function(), output, policy)
     merge, merges = KeyedTable.merge, count()
 
-    def merge_only_once(*args):
+    def merge_only_once(*args, **notes):
         if next(merges):
             raise OSError("power cut")
-        merge(*args)
+        merge(*args, **notes)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(KeyedTable, "merge", merge_only_once)
@@ -79,8 +79,17 @@ def test_a_stopped_job_asks_only_what_is_still_open(spark, tmp_path, output):
     assert model.requests() == Counter(texts)
 
 
-def test_the_stand_in_routes_like_the_keyword_rules(spark, any_data_dir):
-    columns = ["question_id", "target_column", "filter_value", "spec_json"]
-    by_model = models.language_model_routing(spark, any_data_dir)
-    by_rules = cohorts.route_questions(spark, any_data_dir)
-    assert rows_of(by_model, *columns) == rows_of(by_rules, *columns)
+def test_an_outage_is_made_good_and_another_model_is_asked_afresh(spark, output):
+    def route(name, value, delay=0):
+        def reply(_instructions, _question):
+            time.sleep(delay)
+            return json.dumps({"target_column": "AETERM", "filter_value": value})
+
+        policy = RequestPolicy(max_attempts=2, first_retry_seconds=0, timeout_seconds=1, tasks=1)
+        asked, model = questions_of(spark, ["any cough?"]), LanguageModel(name, reply)
+        routed = route_with_language_model(asked, model, output, policy)
+        return rows_of(routed, "status", "attempts", "filter_value")
+
+    assert route("first", "late", delay=60) == [("request_failed", 2, None)]
+    assert route("first", "cough") == route("first", "never asked") == [("ok", 3, "COUGH")]
+    assert route("second", "cold") == [("ok", 1, "COLD")]
