@@ -51,9 +51,16 @@ def output(spark: SparkSession, tmp_path: Path) -> Folder:
 
 
 @pytest.fixture(scope="session")
-def programme_dir() -> str:
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.01")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def programme_dir(data_root: str) -> str:
     """A pooled programme of 1,500 subjects."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -13,8 +13,23 @@ from tests.support import AS_IF_LARGE, assert_same_rows, plan_of, run_sql
 SETTINGS = {"programme_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
 
 
+def assert_scales(df):
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(df))
+
+
+@pytest.fixture(scope="module")
+def checked_writes(spark):
+    """Checks every plan whose rows are stored, since the plan that reads them back is one scan."""
+    frame = type(spark.range(0))
+    write, checkpoint = frame.write.fget, frame.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(lambda df: assert_scales(df) or write(df)))
+        patch.setattr(frame, "checkpoint", lambda df: assert_scales(df) or checkpoint(df))
+        yield
+
+
 @pytest.fixture(scope="module")
-def results(request, spark):
+def results(request, spark, checked_writes):
     """The selected cases' results, computed side by side since one query leaves cores idle."""
     sessions = {tables: spark.newSession() for tables in SETTINGS}
     for tables, session in sessions.items():
@@ -23,7 +38,8 @@ def results(request, spark):
 
     def run(name, session, data_dir):
         result = catalog()[name](session, data_dir)
-        return result.columns, result.collect(), plan_of(result)
+        assert_scales(result)
+        return result.columns, result.collect()
 
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(max_workers=5)
@@ -37,9 +53,8 @@ def results(request, spark):
 @pytest.mark.parametrize("name", stated_queries())
 @pytest.mark.parametrize("tables", SETTINGS)
 def test_query_matches_its_sql(request, results, name, tables):
-    columns, rows, plan = results[name, tables].result()
+    columns, rows = results[name, tables].result()
     expected_columns, expected_rows = run_sql(request.getfixturevalue(tables), sql_statement(name))
     assert expected_rows or tables == "empty_dir"
     assert columns == expected_columns
     assert_same_rows(rows, expected_rows)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
