@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from studyloom.operators.joins import bloom_prefilter
 from studyloom.plans.vitals import label_study_and_year
 from studyloom.sources.domains import Domains
 from studyloom.sources.folders import Folder
