@@ -93,10 +93,11 @@ def test_demographics_medians(run):
 
 
 def test_enrolment_by_month(run):
-    spans = [("2022-12-31", "2023-03-01"), ("2023-01-05", "2023-01-05"), ("2023-01-09", "2022-01-01")]
+    spans = [("2022-12-31", "2023-03-01"), ("2023-01-05", "2023-01-05")]
+    spans += [("2023-01-09", "2022-01-01"), ("2023-02", "2023-09-01")]
     dm = [
         {"usubjid": start, "studyid": "A", "rfstdtc": start, "rfendtc": end}
-        for start, end in [*spans, ("2023-02", "2023-09-01")]
+        for start, end in spans
     ]
     assert rows_of(run("enrolment_by_month", dm=dm).drop("studyid")) == [
         (date(2022, 12, 1), 1, 0, 1, 1),
