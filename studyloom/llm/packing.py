@@ -75,22 +75,21 @@ def pack_pieces(
     Repeated rows are all placed. Other columns pass through unless they have the two new names.
     """
     prepare_workers(pieces.sparkSession)
-    rows = set_aside(pieces, length=F.col("length").cast("long"))
-    ranked = sort_and_number(rows, [F.desc("length"), "row.doc_id", "row.piece"], "rank")
+    # Generated keys differ from run to run, so they are written down before anything uses them.
+    rows = written(set_aside(pieces, key=F.monotonically_increasing_id()), "pieces")
+    lengths = rows.select("key", "row.doc_id", "row.piece", "row.length")
+    ranked = sort_and_number(lengths, [F.desc("length"), "doc_id", "piece", "key"], "rank")
     n_groups = max(1, math.ceil(ranked.count() / pieces_per_group))
 
     def pack_group(group: pa.Table) -> pa.Table:
         group = group.sort_by("rank")
         opener, offset = _pack_until_settled(group["length"].to_numpy(), capacity)
-        rank = group["rank"]
-        return pa.table({"rank": rank, "sequence_id": rank.take(opener), "offset": offset})
+        sequence_id = group["rank"].take(opener)
+        return pa.table({"key": group["key"], "sequence_id": sequence_id, "offset": offset})
 
-    places = (
-        ranked.select("rank", "length")
-        .groupBy(F.col("rank") % n_groups)
-        .applyInArrow(pack_group, "rank long, sequence_id long, offset long")
-    )
-    return restored(ranked.join(places, "rank"), "sequence_id", "offset")
+    groups = ranked.groupBy(F.col("rank") % n_groups)
+    places = groups.applyInArrow(pack_group, "key long, sequence_id long, offset long")
+    return restored(rows.join(places, "key"), "sequence_id", "offset")
 
 
 def _pack_until_settled(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
