@@ -5,6 +5,7 @@ that its predecessor kept. All but the last return the columns that they were gi
 are called. An empty table stays empty through every stage.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from studyloom.llm.queries import WORD_VOCABULARY
 from studyloom.llm.simhash import drop_near_duplicates
 from studyloom.llm.tables import read_documents, read_training_labels
 from studyloom.llm.tokenizer import vocabulary_path
+from studyloom.session import build_session
 from studyloom.sources.scratch import written
 
 
@@ -71,3 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

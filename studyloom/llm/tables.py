@@ -3,10 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studyloom.operators.joins import estimated_bytes
+
+_BYTES_PER_TASK = 2 << 20
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``documents``: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    """``documents``: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``.
+
+    Spark cannot split a row group, so a single small file is dealt out to keep the cores busy.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    size = estimated_bytes(docs)
+    n_tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    if n_tasks > 1 and size <= _ROW_GROUP_BYTES and len(docs.inputFiles()) == 1:
+        return docs.repartition(n_tasks)
+    return docs
 
 
 def read_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
