@@ -218,8 +218,8 @@ class PartitionedTable(StoredTable):
         reader = self.folder.spark.read.schema(StructType([*schema, *folders]))
         # Taking the values from the folders' names lets a filter on them skip whole folders.
         columns = (quoted(copies.get(name, name)).alias(name) for name in schema.names)
-        literal = (re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths)
-        return reader.option("basePath", self.folder.path).parquet(*literal).select(*columns)
+        reader = reader.option("basePath", self.folder.path)
+        return reader.parquet(*map(_without_wildcards, paths)).select(*columns)
 
     def _write_partitions(self, df: DataFrame) -> list[str]:
         parts = [self._write_part(df)]
@@ -234,6 +234,10 @@ class PartitionedTable(StoredTable):
         balanced.withColumns(copies).write.parquet(path, partitionBy=list(copies))
 
 
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def _partitions_in(folder: Folder) -> list[str]:
     return [name for name in folder.names() if "=" in name]
 

@@ -1,5 +1,6 @@
 """Live safety monitoring: incidence, severity under amendments, alerts and cohort answers."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from studyloom.conventions import KEYWORD_RULES, KeywordRule
 from studyloom.functions.columns import is_filled
 from studyloom.jobs.event_store import EventStore
 from studyloom.operators.counting import attach_proportion
+from studyloom.operators.joins import estimated_bytes
+from studyloom.plans.amendments import original_records
 from studyloom.plans.cohorts import FILTER_KEYS, cohort_members, cohort_sizes, reachable_filters
 from studyloom.plans.exposure import serious_events_on_dose
 from studyloom.plans.populations import safety_population, teae_records, teaes
@@ -54,39 +57,41 @@ def _severity_counts(records: DataFrame) -> DataFrame:
 def live_amended_severity(amendments: DataFrame, adae: DataFrame, folder: Folder) -> LiveTable:
     """TEAE records per arm and severity, starting from ``adae``, as amendments stream in.
 
-    Each change counts its new record in and the record that it replaces out. Events that have
-    joined ``adae`` since the last start are taken up in the same way.
+    Each change counts its new record in and the record that it replaces out. If the files of
+    ``adae`` have changed in name or size since the last start, its new events are taken up too.
     """
     events = EventStore(folder / "events")
     counts = KeyedTable(
         folder / "counts", ["actarm", "aesev"], totals={"n_events": F.sum, "n_amended": F.sum}
     )
+    files = sorted(adae.inputFiles()), estimated_bytes(adae)
+    originals = hashlib.sha256(repr(files).encode()).hexdigest()
 
-    def store(changes: DataFrame, note: str, number: int) -> None:
+    def store(changes: DataFrame, **note: str | int) -> None:
         # The counts go first: once the events are merged, the replaced records are out of sight.
-        if counts.notes().get(note, -1) < number:
+        if not note.items() <= counts.notes().items():
             added = changes.drop("old").withColumn("weight", F.lit(1))
             taken_back = changes.select("old.*", F.lit(-1).alias("weight"))
             both = added.unionByName(taken_back, allowMissingColumns=True)
-            counts.merge(_severity_counts(both), **{note: number})
-        events.table.merge(changes.drop("old"), **{note: number})
+            counts.merge(_severity_counts(both), **note)
+        events.table.merge(changes.drop("old"), **note)
 
     def take_up_originals() -> None:
-        if not (changes := events.original_changes(adae)).isEmpty():
-            store(changes, "load_no", events.table.notes().get("load_no", 0) + 1)
+        if events.table.notes().get("originals") != originals:
+            store(events.original_changes(adae), originals=originals)
 
     def is_half_stored() -> bool:
         return counts.notes().get("batch_id") != events.table.notes().get("batch_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         was_interrupted = is_half_stored()
-        store(checkpointed(events.changes(batch)), "batch_id", batch_id)
+        store(checkpointed(events.changes(batch)), batch_id=batch_id)
         if was_interrupted:
             take_up_originals()
 
     if not counts.exists():
-        events.start_from(adae)
-        counts.replace(_severity_counts(events.table.read().withColumn("weight", F.lit(1))))
+        stored = events.table.replace(original_records(adae), originals=originals)
+        counts.replace(_severity_counts(stored.withColumn("weight", F.lit(1))))
     elif not is_half_stored():  # An interrupted batch must meet the events as it left them.
         take_up_originals()
     writer = for_each_batch(amendments, events.table, apply)

@@ -89,6 +89,14 @@ def file_states(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def lose_executor(spark: SparkSession) -> None:
+    """Drop all shuffle output and cached blocks, as if the only executor had died."""
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan; after ``collect``, the one that ran."""
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

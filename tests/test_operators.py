@@ -22,7 +22,7 @@ from studyloom.operators.ordering import (
 )
 from studyloom.operators.skew import GROUP_ROWS_SETTING
 from studyloom.sources.lookups import literal_table
-from tests.support import assert_same_rows, plan_of, rows_of, total_metric
+from tests.support import assert_same_rows, lose_executor, plan_of, rows_of, total_metric
 
 
 @pytest.fixture
@@ -91,11 +91,7 @@ def test_numbers_and_salts_survive_the_loss_of_everything_an_executor_held(spark
     numbered = sequence_number(sort_and_number(rows, [F.desc("id")], "rank"), ["key"], ["id"], "n")
     result = lookup_join(numbered, spark.range(6_000).toDF("key"), ["key"], "inner")
     before = rows_of(result)
-
-    executor = spark._jvm.org.apache.spark.SparkEnv.get()
-    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
-    for cached in spark._jsc.getPersistentRDDs().values():
-        cached.unpersist(True)
+    lose_executor(spark)
     assert rows_of(result) == before and len(before) == 6_000
 
 
