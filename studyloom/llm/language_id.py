@@ -32,7 +32,7 @@ from studyloom.sources.scratch import written
 
 UNDETERMINED = "und"
 
-_ORDERS = (2, 3, 4)
+_ORDERS = range(2, 5)
 _HASH_BITS = 18
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 # The model is broadcast, so with over 64 languages each gets fewer hash buckets.
@@ -196,7 +196,7 @@ def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         stretch = slice(first, first + CHUNK_BYTES + max(_ORDERS) - 1)
         content, word = data[stretch], owners[stretch]
         codes = content.astype(np.uint32)
-        for order in range(2, max(_ORDERS) + 1):
+        for order in _ORDERS:
             codes = codes[:-1] << 8 | content[order - 1 :]
             starts = np.flatnonzero((word[: len(codes)] == word[order - 1 :])[:CHUNK_BYTES])
             yield word[starts], (codes[starts] * _HASH_FACTOR >> 32 - _HASH_BITS).astype(np.intp)

@@ -7,6 +7,7 @@ Regularization", 2018).
 
 No edge spans two bytes that stand together in no piece, so the lattice falls apart into segments,
 roughly words. Each distinct segment is filtered once, and all occurrences are sampled side by side.
+A run of over 1,024 characters without such a place is cut there too, which bounds a task's memory.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from sentencepiece import SentencePieceProcessor
 from studyloom.llm.batches import CHUNK_BYTES, as_list, blocks, flatten, offsets_of, unflatten
 
 _SPACE_MARK = "\u2581"
+_LONGEST_SEGMENT = 1024
+# An ordinary chunk of texts is one block, and a very long text several.
+_BLOCK_BYTES = CHUNK_BYTES * 5 // 4
 
 
 class _Edges(NamedTuple):
@@ -73,14 +77,11 @@ class PieceModel:
         texts = texts.cast(pa.binary())
         prefixes = pc.if_else(pc.equal(texts, b""), b"", self._prefix)
         data, offsets = flatten(pc.binary_join_element_wise(prefixes, texts, b""))
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~self._is_joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, offsets)
 
         # Each piece is noted at the place of its last byte.
         chosen = np.full(len(data), -1, np.int32)
-        for first, end in blocks(cuts, CHUNK_BYTES + CHUNK_BYTES // 4):
+        for first, end in blocks(cuts, _BLOCK_BYTES):
             bounds = cuts[first : end + 1]
             segments = unflatten(data, bounds).dictionary_encode()
             distinct, distinct_offsets = flatten(segments.dictionary)
@@ -107,6 +108,18 @@ class PieceModel:
         texts = (text.removeprefix(self._prefix) for text in as_list(spelled))
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the segments start, and where the last one ends."""
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._is_joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        for segment in np.flatnonzero(np.diff(cuts) > _LONGEST_SEGMENT):
+            start, end = cuts[segment : segment + 2]
+            characters = start + np.flatnonzero(_starts_character(data[start:end]))
+            is_cut[characters[::_LONGEST_SEGMENT]] = True
+        return np.flatnonzero(is_cut)
+
     def _filter_forward(self, data: np.ndarray, offsets: np.ndarray, alpha: float) -> _Edges:
         """The edges into the node after each byte of the segments, with their chances."""
         depth = np.arange(len(data)) - offsets[:-1].repeat(np.diff(offsets))
@@ -151,8 +164,7 @@ class PieceModel:
         such a piece it leads nowhere, so it is never drawn.
         """
         found = list(self._trie.matches(data, place, depth))
-        starts_character = (data & 0xC0) != 0x80
-        character = np.cumsum(starts_character, dtype=np.int32)
+        character = np.cumsum(_starts_character(data), dtype=np.int32)
         needs_byte = np.ones(len(data), bool)
         for node, _, n_bytes in found[:4]:
             last = place[node]
@@ -210,6 +222,10 @@ def _log_probabilities(library: SentencePieceProcessor, ordinary: list[int]) ->
     return values
 
 
+def _starts_character(data: np.ndarray) -> np.ndarray:
+    return (data & 0xC0) != 0x80
+
+
 def _pick(edges: _Edges, node: np.ndarray, draw: np.ndarray) -> np.ndarray:
     edge = edges.first.take(node)
     undecided = np.flatnonzero(draw >= edges.limit.take(edge))

@@ -1,14 +1,18 @@
 """Slow, plain definitions of what the corpus operators compute."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from functools import cache
-from itertools import combinations
+from itertools import accumulate, combinations
 
+import numpy as np
+from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+from studyloom.llm.queries import BYTE_VOCABULARY
 from studyloom.llm.spot_signatures import FUNCTION_WORDS
+from studyloom.llm.tokenizer import vocabulary_path
 
 
 def words_of(text: str | None) -> list[str]:
@@ -84,3 +88,35 @@ def lowest_reachable(ids: Sequence, values: Sequence, are_linked: Callable) -> l
             for member in merged:
                 groups[member] = merged
     return [min((ids[at] for at in group if ids[at] is not None), default=None) for group in groups]
+
+
+def are_close(one: int, other: int) -> bool:
+    return ((one ^ other) % 2**64).bit_count() <= 4
+
+
+def simhash_groups(rows: Sequence[Sequence]) -> list[tuple]:
+    """The id, signed fingerprint and group of each row of id and text."""
+    ids, fingerprints = [row[0] for row in rows], [simhash(row[1]) for row in rows]
+    signed = np.array(fingerprints, np.uint64).view(np.int64).tolist()
+    return list(zip(ids, signed, lowest_reachable(ids, fingerprints, are_close)))
+
+
+def count_valid_sequences(placed: Sequence, capacity: int) -> int:
+    """The number of sequences, each of which must be gapless and within the capacity."""
+    sequences = defaultdict(list)
+    for row in placed:
+        sequences[row.sequence_id].append((row.offset, row.length))
+    for pieces in sequences.values():
+        offsets, lengths = zip(*sorted(pieces))
+        assert offsets == tuple(accumulate(lengths[:-1], initial=0)) and sum(lengths) <= capacity
+    return len(sequences)
+
+
+@cache
+def library_ids(text: str | None, name: str = BYTE_VOCABULARY) -> list[int]:
+    return _tokenizer(name).encode(text or "", add_special_tokens=False).ids
+
+
+@cache
+def _tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(vocabulary_path(name))

@@ -1,8 +1,7 @@
 """Cutting documents into pieces and packing those into sequences."""
 
 import random
-from collections import Counter, defaultdict
-from itertools import accumulate
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,20 +11,10 @@ from studyloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces, s
 from studyloom.llm.queries import WORD_VOCABULARY
 from studyloom.llm.tokenizer import vocabulary_path
 from studyloom.sources.lookups import literal_table
-from tests.llm.test_tokens import library_ids
+from tests.llm.brute_force import count_valid_sequences, library_ids
 from tests.support import assert_same_rows, rows_of
 
 
-def count_valid_sequences(placed, capacity):
-    sequences = defaultdict(list)
-    for row in placed:
-        sequences[row.sequence_id].append((row.offset, row.length))
-    for pieces in sequences.values():
-        offsets, lengths = zip(*sorted(pieces))
-        assert offsets == tuple(accumulate(lengths[:-1], initial=0)) and sum(lengths) <= capacity
-    return len(sequences)
-
-
 def test_each_item_goes_where_the_sum_of_squares_is_least():
     capacity, rng = 20, random.Random(0)
     lengths = [rng.randint(1, capacity) for _ in range(400)]

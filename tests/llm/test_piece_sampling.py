@@ -65,6 +65,12 @@ def test_any_text_decodes_to_itself_whatever_its_neighbours(texts, seed):
     assert model().sample(pa.array(texts[-1:]), seeds[-1:], 0.2)[0] == ids[-1]
 
 
+@pytest.mark.parametrize("unit", ["a", " ", "на"])
+def test_a_text_of_one_vast_word_round_trips(unit):
+    texts = pa.array([unit * 1_000_000])
+    assert model().decode(model().sample(texts, np.zeros(1, np.int64), 0.2)) == texts
+
+
 def test_every_awkward_row_round_trips(awkward_docs, awkward_rows, no_docs):
     rows = decode_pieces(sample_pieces(awkward_docs, model()), model()).collect()
     assert len(rows) == len(awkward_rows)

@@ -12,10 +12,8 @@ from studyloom.llm.tables import read_documents
 from studyloom.sources.lookups import literal_table
 from studyloom.sources.scratch import written
 from tests.llm import brute_force
-from tests.llm.test_packing import count_valid_sequences
-from tests.llm.test_simhash import expected_groups
-from tests.llm.test_tokens import library_ids
-from tests.support import assert_same_rows, read_records, rows_of
+from tests.llm.brute_force import count_valid_sequences, library_ids, simhash_groups
+from tests.support import assert_same_rows, lose_executor, read_records, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -85,7 +83,7 @@ def test_quality_verdicts(run, texts, quality):
 
 
 def test_near_duplicates(run, texts):
-    expected = expected_groups(sorted(texts.items()))
+    expected = simhash_groups(sorted(texts.items()))
     in_hex = [(doc_id, f"{value % 2**64:016x}", group) for doc_id, value, group in expected]
     assert_same_rows(run(queries.near_duplicates), in_hex)
 
@@ -101,6 +99,15 @@ def test_packed_pieces(spark, corpus_dir, texts):
     assert count_valid_sequences(placed, 2048) < 1.01 * n_tokens / 2048
 
 
+@pytest.mark.parametrize("query", [queries.token_counts, queries.packed_pieces])
+@pytest.mark.usefixtures("as_if_large")
+def test_results_survive_the_loss_of_everything_an_executor_held(spark, corpus_dir, query):
+    result = query(spark, corpus_dir)
+    before = rows_of(result)
+    lose_executor(spark)
+    assert rows_of(result) == before
+
+
 class TestPipeline:
     def stage_results(self, spark, docs, folder):
         columns = docs.dtypes
@@ -118,7 +125,7 @@ class TestPipeline:
         long_enough = {row.doc_id for row in scored if len(row.text.split()) >= 50}
         assert {row.doc_id for row in ruled} <= long_enough and len(ruled) > 0.99 * len(long_enough)
 
-        groups = {group for _, _, group in expected_groups(ruled)}
+        groups = {group for _, _, group in simhash_groups(ruled)}
         assert sorted(row.doc_id for row in distinct) == sorted(groups)
         assert len(distinct) < len(ruled)
 

@@ -13,15 +13,11 @@ from studyloom.llm.simhash import (
 from studyloom.llm.union_find import UnionFind
 from studyloom.llm.vantage_trees import VantageTree, forest_views
 from studyloom.sources.lookups import literal_table
-from tests.llm.brute_force import lowest_reachable, simhash
+from tests.llm.brute_force import are_close, lowest_reachable, simhash, simhash_groups
 from tests.llm.corpus import edited, numbered, prose
 from tests.support import assert_same_rows, rows_of
 
 
-def are_close(one, other):
-    return ((one ^ other) % 2**64).bit_count() <= 4
-
-
 def planted_fingerprints():
     """Chains with steps of 1 to 5 bits, a dense ball, and many that share a third of the bits."""
     rng = random.Random(0)
@@ -38,12 +34,6 @@ def planted_fingerprints():
     return np.unique(np.array(values, np.uint64))
 
 
-def expected_groups(rows):
-    ids, fingerprints = [row[0] for row in rows], [simhash(row[1]) for row in rows]
-    signed = np.array(fingerprints, np.uint64).view(np.int64).tolist()
-    return list(zip(ids, signed, lowest_reachable(ids, fingerprints, are_close)))
-
-
 @pytest.mark.parametrize("n_trees", [1, 2, 3, 5])
 def test_every_close_pair_meets_in_a_leaf(n_trees):
     points = planted_fingerprints()
@@ -87,7 +77,7 @@ def test_components_are_exact_however_the_work_is_cut(spark, configure, n_trees,
 
 
 def test_awkward_rows_get_their_fingerprints_and_groups(awkward_docs, awkward_rows, no_docs):
-    assert_same_rows(near_duplicate_groups(awkward_docs).collect(), expected_groups(awkward_rows))
+    assert_same_rows(near_duplicate_groups(awkward_docs).collect(), simhash_groups(awkward_rows))
     assert near_duplicate_groups(no_docs).isEmpty()
 
 
@@ -98,7 +88,7 @@ def test_dominant_groups_of_exact_and_near_copies(spark):
     texts = [prose(rng, 40) for _ in range(50)] + ["the same"] * 50
     texts += [edited(rng, page, 1) for _ in range(50)]
     rng.shuffle(texts)
-    expected = expected_groups(list(enumerate(texts)))
+    expected = simhash_groups(list(enumerate(texts)))
     assert len({group for _, _, group in expected}) < 70
     assert_same_rows(near_duplicate_groups(numbered(spark, texts)).collect(), expected)
 

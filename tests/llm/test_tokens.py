@@ -20,22 +20,14 @@ from studyloom.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 from studyloom.llm.token_counts import count_tokens
 from studyloom.llm.token_files import TokenShard, read_token_files, write_token_files
 from studyloom.llm.tokenizer import SegmentTokenizer, vocabulary_path
+from tests.llm.brute_force import library_ids
 from tests.llm.corpus import AWKWARD_TEXTS, numbered
 from tests.support import assert_same_rows, rows_of
 
 FRAGMENTS = [*"aZé1 \n\t.'=|<  ̸\x1c€я😀", "  ", "'s", "<|endoftext|>", "word"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(max_size=12)
 
-
-@cache
-def tokenizers_of(name):
-    path = vocabulary_path(name)
-    return SegmentTokenizer.from_file(path), Tokenizer.from_file(path)
-
-
-@cache
-def library_ids(text, name=BYTE_VOCABULARY):
-    return tokenizers_of(name)[1].encode(text or "", add_special_tokens=False).ids
+segment_tokenizer = cache(SegmentTokenizer.from_file)
 
 
 class TestSegmentTokenizer:
@@ -43,7 +35,8 @@ class TestSegmentTokenizer:
     @settings(max_examples=400, deadline=None)
     @given(texts=st.lists(TEXTS, min_size=1, max_size=4))
     def test_ids_and_piece_counts_equal_the_librarys(self, name, texts):
-        tokenizer, expected = tokenizers_of(name)[0], [library_ids(text, name) for text in texts]
+        tokenizer = segment_tokenizer(vocabulary_path(name))
+        expected = [library_ids(text, name) for text in texts]
         ids, offsets = tokenizer.encode(pa.array(texts), end_id=7)
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [[*e, 7] for e in expected]
 
