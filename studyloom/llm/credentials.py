@@ -17,6 +17,7 @@ from itertools import accumulate, compress
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,6 +105,8 @@ KINDS = (
 )
 CERTAIN_KINDS = tuple(kind.name for kind in KINDS if kind.evidence is Evidence.CERTAIN)
 
+# Nothing is reported without a certain part or a secret, and each of those holds a match of this.
+_TELLTALE = f"(?i)(?:{_PASSWORD_NAMES}){_IS}|://[^ /@]*@|{_BASE64}{{20}}"
 _SCOPE_BREAK = re.compile(r"\n[\t\r ]*+\n")
 _SPANS = "array<struct<kind: string, role: string, start: long, end: long, credential: long>>"
 _SPANS_IN_ARROW = pa.list_(
@@ -124,7 +127,7 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        spans = pa.array([link_parts(text, reach) for text in as_list(texts)], _SPANS_IN_ARROW)
+        spans = pa.array(scan_texts(texts, reach), _SPANS_IN_ARROW)
         return pa.StructArray.from_arrays([spans], ["spans"])
 
     scanned = chunk_function(docs.sparkSession, scan, f"spans {_SPANS}")
@@ -137,26 +140,30 @@ def redact_credentials(docs: DataFrame, mask: str = "[REDACTED]", reach: int = R
     All rows stay. Null texts stay null, and no other column changes.
     """
 
-    def redact_one(text: str) -> str:
+    def redact_one(text: str, spans: list[dict]) -> str:
         kept, done = [], 0
-        for span in link_parts(text, reach):
+        for span in spans:
             if span["start"] >= done:
                 kept += [text[done : span["start"]], mask]
             done = max(done, span["end"])
         return "".join([*kept, text[done:]])
 
     def redact(texts: pa.Array) -> pa.Array:
-        return pa.array(map(redact_one, as_list(texts)), pa.string())
+        return pa.array(map(redact_one, as_list(texts), scan_texts(texts, reach)), pa.string())
 
     redacted = chunk_function(docs.sparkSession, redact, "string")(whole_text())
     return docs.withColumn("text", F.when(F.isnotnull("text"), redacted))
 
 
-def link_parts(text: str, reach: int = REACH) -> list[dict]:
-    """The spans that ``find_credentials`` reports for one text."""
+def scan_texts(texts: pa.Array, reach: int = REACH) -> list[list[dict]]:
+    """The spans of each text. One quick pass rules out most texts before any kind is searched."""
+    is_suspect = pc.match_substring_regex(texts, _TELLTALE).to_pylist()
+    suspects = (_link_parts(text, reach) for text in as_list(texts.filter(is_suspect)))
+    return [next(suspects) if flag else [] for flag in is_suspect]
+
+
+def _link_parts(text: str, reach: int) -> list[dict]:
     parts = _candidates(text)
-    if not parts:
-        return []
     breaks = [match.end() for match in _SCOPE_BREAK.finditer(text)]
 
     def interval(part: Part) -> tuple[int, int]:
@@ -183,13 +190,7 @@ def link_parts(text: str, reach: int = REACH) -> list[dict]:
 
 
 def _candidates(text: str) -> list[Part]:
-    """All certain parts, and the weak ones that overlap no part of an earlier kind.
-
-    Nothing is reported without a certain part or a secret, so most texts need no further search.
-    """
-    essential = (kind for kind in KINDS if kind.role == SECRET or kind.evidence is Evidence.CERTAIN)
-    if not any(any(kind.find(text)) for kind in essential):
-        return []
+    """All certain parts, and the weak ones that overlap no part of an earlier kind."""
     parts: list[Part] = []
     for kind in KINDS:
         found = list(kind.find(text))

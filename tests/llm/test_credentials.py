@@ -2,6 +2,7 @@
 
 import time
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,8 +11,8 @@ from studyloom.llm.credentials import (
     CERTAIN_KINDS,
     REACH,
     find_credentials,
-    link_parts,
     redact_credentials,
+    scan_texts,
 )
 from tests.llm.brute_force import certain_secrets
 from tests.llm.corpus import numbered
@@ -21,8 +22,12 @@ ACCESS_KEY = "AKIA" + "MADEUP00" * 2
 OPAQUE = "madeUp0/madeUp1+madeUp2zMadeUp3zMadeUp4z"
 
 
+def spans_of(text):
+    return scan_texts(pa.array([text]))[0]
+
+
 def reported(text):
-    return [(span["kind"], text[span["start"] : span["end"]]) for span in link_parts(text)]
+    return [(span["kind"], text[span["start"] : span["end"]]) for span in spans_of(text)]
 
 
 FRAGMENTS = [
@@ -34,7 +39,7 @@ FRAGMENTS = [
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 def test_certain_spans_are_exactly_those_of_their_definitions(text):
-    spans = [span for span in link_parts(text) if span["kind"] in CERTAIN_KINDS]
+    spans = [span for span in spans_of(text) if span["kind"] in CERTAIN_KINDS]
     assert [(span["kind"], span["start"], span["end"]) for span in spans] == certain_secrets(text)
 
 
@@ -80,14 +85,14 @@ def test_links_end_at_the_reach_and_at_a_blank_line():
 
 
 def test_parts_are_numbered_by_the_credential_that_they_form():
-    spans = link_parts(f"{ACCESS_KEY} {OPAQUE}\n\nuser=bob secret=madeup1")
+    spans = spans_of(f"{ACCESS_KEY} {OPAQUE}\n\nuser=bob secret=madeup1")
     assert [span["credential"] for span in spans] == [0, 0, 1, 1]
 
 
 @pytest.mark.parametrize("unit", ["z", "a.", "://a:", "\n ", "pwd= ", "user=a pwd=b ", "1.", "x@"])
 def test_time_stays_linear_on_hostile_texts(unit):
     started = time.process_time()
-    link_parts(f"{ACCESS_KEY} {unit * (200_000 // len(unit))}")
+    spans_of(f"{ACCESS_KEY} {unit * (200_000 // len(unit))}")
     assert time.process_time() - started < 5
 
 
