@@ -33,7 +33,8 @@ FUNCTION_WORDS = tuple(
     """.split()
 )
 
-_WORD = r"[a-z\p{L}\p{M}\p{N}]+"
+# Anything but a letter, mark or digit. The common characters are ruled out first, which is faster.
+_SEPARATOR = r"[[^a-z ]&&[^\p{L}\p{M}\p{N}]]"
 # Keeps rounding in products and logarithms from pruning a pair that is exactly at the threshold.
 _SLACK = 1e-9
 _CELL = ["signature", "partition"]
@@ -79,7 +80,7 @@ def spot_signatures(text: Column, settings: SpotSettings = SpotSettings()) -> Co
             .otherwise(F.array(F.xxhash64(text))),
         )
 
-    words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    words = F.array_remove(F.split(F.regexp_replace(F.lower(text), _SEPARATOR, " "), " "), "")
     return F.sort_array(F.array_distinct(let(words, of_words)))
 
 
