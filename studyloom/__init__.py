@@ -1,6 +1,6 @@
 """Clinical-trial data derivation and safety reporting on Apache Spark.
 
-The packages build on each other in this order:
+The packages, from the most general to the most specific:
 
 - ``functions``: column expressions (dates, flags, report cells, exact statistics).
 - ``sources``: declared schemas, readers, and tables that are replaced atomically.
