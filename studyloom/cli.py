@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from studyloom.jobs import (
     cohorts,
     disposition,
+    event_analysis,
+    event_pool,
     event_store,
+    extract_report,
     intake,
     reporting_run,
     safety_report,
@@ -46,6 +49,8 @@ _PLAIN_JOBS = {
     "deduplicate-vitals": intake.deduplicate_vitals,
     "merge-amendments": event_store.run,
     "event-history": event_store.publish_history,
+    "pool-events": event_pool.run,
+    "event-analysis": event_analysis.run,
 }
 
 
@@ -71,12 +76,18 @@ def _subject_level(domains: Domains, output: Folder, options: Options) -> DataFr
 
 def _safety_report(domains: Domains, output: Folder, options: Options) -> DataFrame:
     """Publish the report of treatment-emergent events, the data of its figures, and its log."""
-    if options.subjects is None:
-        safety_report.run(*safety_report.load_inputs(domains), output)
-    else:
-        (adae,) = domains.load_with(adae=safety_report.EVENT_COLUMNS)
-        subjects = _published(domains.spark, options.subjects)
-        safety_report.run(adae, subjects, output, subjects_name=options.subjects)
+    if (events := _published(domains.spark, options.events)) is None:
+        (events,) = domains.load_with(adae=safety_report.EVENT_COLUMNS)
+    if (subjects := _published(domains.spark, options.subjects)) is None:
+        (subjects,) = domains.load_with(dm=safety_report.SUBJECT_COLUMNS)
+    names = safety_report.InputNames(options.events or "adae", options.subjects or "dm")
+    safety_report.run(events, subjects, output, names)
+    return _show_log(output / safety_report.LOG)
+
+
+def _extract_report(domains: Domains, output: Folder, _options: Options) -> DataFrame:
+    """Publish the safety report and the standing cohorts from extracts without record ids."""
+    extract_report.run(*safety_report.load_inputs(domains), output)
     return _show_log(output / safety_report.LOG)
 
 
@@ -200,6 +211,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("--disposition", metavar="TABLE", help="a published disposition table (default: the forms)")
     add = command("safety-report", _safety_report)
     add("--subjects", metavar="TABLE", help="a published subject table (default: demographics)")
+    add("--events", metavar="TABLE", help="a published event table (default: the adverse events)")
+    command("extract-report", _extract_report)
     for name, job in _PLAIN_JOBS.items():
         command(name, _without_options(job), codes=job is intake.validate_forms)
     add = command("ask", _ask, stores=False)

@@ -1,8 +1,8 @@
 """Dates collected as text.
 
-A *DTC* is an ISO 8601 date or datetime that may be partial (``2023-04``) or simply wrong. Partial
-dates are never completed: whatever is not a real day gives null. No result depends on the
-session's time zone or ANSI mode.
+A *DTC* is an ISO 8601 date or datetime that may be partial (``2023-04``) or simply wrong. Only
+``impute_date`` completes partial dates: elsewhere, whatever is not a real day gives null. No result
+depends on the session's time zone or ANSI mode.
 """
 
 from datetime import datetime
@@ -17,6 +17,7 @@ _TIME_LENGTH = len("HH:mm:ss")
 
 # Spark's casts are fast but lenient ("2023-04" would be 1 April), so shapes are checked first.
 _MONTH_DAY_YEAR = r"^(\d\d?-\d\d?)-((?!0000)\d{4})"
+_YEAR_OR_MONTH = r"^(?!0000)\d{4}(-(0[1-9]|1[0-2]))?\z"
 _TIME_OF_DAY = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 
@@ -37,6 +38,22 @@ def dtc_to_date(dtc: ColumnOrName) -> Column:
     return F.when(_has_iso_shape(dtc), F.substring(dtc, 1, _DATE_LENGTH).try_cast("date"))
 
 
+def impute_date(dtc: ColumnOrName, preferred: ColumnOrName) -> Column:
+    """Like ``dtc_to_date``, but a text that is just a month or a year gives a day too.
+
+    That day is ``preferred`` if it lies within the period, and otherwise the period's first.
+    """
+    text, day = as_column(dtc), as_column(preferred)
+    completed = F.when(day.cast("string").startswith(text), day).otherwise(text.try_cast("date"))
+    return F.when(text.rlike(_YEAR_OR_MONTH), completed).otherwise(dtc_to_date(dtc))
+
+
+def date_imputation_flag(dtc: ColumnOrName) -> Column:
+    """What ``impute_date`` fills in: ``D`` for the day, ``M`` for month and day, else null."""
+    filled_in = F.when(F.length(dtc) == len("yyyy"), "M").otherwise("D")
+    return F.when(as_column(dtc).rlike(_YEAR_OR_MONTH), filled_in)
+
+
 def collected_date(text: ColumnOrName) -> Column:
     """The month-day-year date that starts a form field, such as ``4-7-2023 (by phone)``."""
     reordered = F.regexp_replace(text, rf"(?s){_MONTH_DAY_YEAR}.*", "$2-$1")

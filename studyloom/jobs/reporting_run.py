@@ -30,7 +30,8 @@ def _steps(domains: Domains, output: Folder) -> dict[str, Callable[[], DataFrame
     def top_terms_and_log() -> DataFrame:
         adsl = read_adsl()
         top_terms = safety_report.publish_top_terms(adae, adsl, output)
-        safety_report.publish_log(adae, adsl, top_terms, output, subject_level.TABLE)
+        names = safety_report.InputNames(subjects=subject_level.TABLE)
+        safety_report.publish_log(adae, adsl, top_terms, output, names)
         return top_terms
 
     return {

@@ -1,6 +1,7 @@
 """The safety report job: the incidence table, the data of both figures, and the log."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from studyloom.operators.counting import arm_titles, list_arms
 from studyloom.plans import safety_report as plans
 from studyloom.sources.domains import Domains
 from studyloom.sources.folders import Folder
+from studyloom.sources.schemas import conform_columns, declared_columns
 from studyloom.sources.stored import StoredTable
 
 REPORT, SEVERITY, TOP_TERMS = "teae_summary", "severity_distribution", "top_terms_with_ci"
@@ -25,6 +27,23 @@ SUBJECT_COLUMNS = ("usubjid", "actarm")
 PLANNED_ARMS = {"high_dose": HIGH_DOSE_ARM, "low_dose": LOW_DOSE_ARM, "placebo": PLACEBO_ARM}
 
 
+class InputNames(NamedTuple):
+    """What the log and error messages call the two inputs."""
+
+    events: str = "adae"
+    subjects: str = "dm"
+
+
+def checked_inputs(
+    events: DataFrame, subjects: DataFrame, names: InputNames
+) -> tuple[DataFrame, DataFrame]:
+    """Tables from anywhere, cut to the columns that the job needs; one missing is an error."""
+    return (
+        conform_columns(events, declared_columns("adae", EVENT_COLUMNS), names.events),
+        conform_columns(subjects, declared_columns("dm", SUBJECT_COLUMNS), names.subjects),
+    )
+
+
 def load_inputs(domains: Domains) -> list[DataFrame]:
     """The adverse events and demographics, checked for just the columns that the job needs."""
     return domains.load_with(adae=EVENT_COLUMNS, dm=SUBJECT_COLUMNS)
@@ -76,14 +95,14 @@ def publish_log(
     subjects: DataFrame,
     top_terms: DataFrame,
     output: Folder,
-    subjects_name: str = "dm",
+    names: InputNames = InputNames(),
     outputs: Sequence[str] = (INCIDENCE, REPORT, PLANNED_REPORT, SEVERITY, TOP_TERMS),
 ) -> DataFrame:
     """Log the records and denominators behind the report, with the most frequent terms."""
     return write_run_log(
         output / LOG,
         plans.report_basis(adae, subjects),
-        inputs=("adae", subjects_name),
+        inputs=names,
         outputs=outputs,
         columns=top_terms.columns,
         preview=top_terms.orderBy(F.desc("n"), "level_rank").select("aeterm", "n", "pct"),
@@ -91,13 +110,14 @@ def publish_log(
 
 
 def run(
-    adae: DataFrame, subjects: DataFrame, output: Folder, subjects_name: str = "dm"
+    adae: DataFrame, subjects: DataFrame, output: Folder, names: InputNames = InputNames()
 ) -> DataFrame:
     """Publish the TEAE report, the data of its two figures, and its log."""
+    adae, subjects = checked_inputs(adae, subjects, names)
 
     def top_terms_and_log() -> None:
         top_terms = publish_top_terms(adae, subjects, output)
-        publish_log(adae, subjects, top_terms, output, subjects_name)
+        publish_log(adae, subjects, top_terms, output, names)
 
     report, *_ = run_together(
         adae.sparkSession,

@@ -36,10 +36,10 @@ def reachable_filters(
     return list(dict.fromkeys([*routed, fallback]))
 
 
-def _filter_matches(adae: DataFrame, columns: Iterable[str]) -> DataFrame:
+def _filter_matches(adae: DataFrame, columns: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """Each event once per target column, with the value by which a filter would match it."""
     capitals = adae.where(F.isnotnull("usubjid")).select(
-        F.struct("usubjid", "row_id").alias("_event"),
+        F.struct("usubjid", *keep).alias("_event"),
         *(F.upper(column.lower()).alias(column) for column in columns),
     )
     return capitals.unpivot("_event", None, *FILTER_KEYS).select(*FILTER_KEYS, "_event.*")
@@ -52,8 +52,9 @@ def _as_struct(cohort_filter: CohortFilter) -> Column:
     )
 
 
-def cohort_members(adae: DataFrame, filters: Sequence[CohortFilter]) -> DataFrame:
-    """One row per filter and matching subject, with the ``first_row_id`` at which it was seen."""
+def _matching_events(
+    adae: DataFrame, filters: Sequence[CohortFilter], keep: Sequence[str] = ()
+) -> DataFrame:
     values = {}
     for column, value in filters:
         values.setdefault(column, []).append(value.upper())
@@ -61,12 +62,18 @@ def cohort_members(adae: DataFrame, filters: Sequence[CohortFilter]) -> DataFram
         (F.col("target_column") == column) & F.col("filter_value").isin(wanted)
         for column, wanted in values.items()
     )
-    return (
-        _filter_matches(adae, values or FILTER_COLUMNS)
-        .where(is_wanted)
-        .groupBy(*FILTER_KEYS, "usubjid")
-        .agg(F.min("row_id").alias("first_row_id"))
-    )
+    return _filter_matches(adae, values or FILTER_COLUMNS, keep).where(is_wanted)
+
+
+def cohort_subjects(adae: DataFrame, filters: Sequence[CohortFilter]) -> DataFrame:
+    """One row per filter and matching subject. The events need no ``row_id``."""
+    return _matching_events(adae, filters).distinct()
+
+
+def cohort_members(adae: DataFrame, filters: Sequence[CohortFilter]) -> DataFrame:
+    """One row per filter and matching subject, with the ``first_row_id`` at which it was seen."""
+    matches = _matching_events(adae, filters, keep=["row_id"])
+    return matches.groupBy(*FILTER_KEYS, "usubjid").agg(F.min("row_id").alias("first_row_id"))
 
 
 def cohort_sizes(members: DataFrame) -> DataFrame:

@@ -52,6 +52,12 @@ def teae_incidence(adae: DataFrame, subjects: DataFrame) -> DataFrame:
     )
 
 
+def with_cells(incidence: DataFrame) -> DataFrame:
+    """Add each row's ``cell``, such as ``18 (25%)``; null without a denominator."""
+    cell = count_percent_cell("n_subjects", percent("n_subjects", "denom"))
+    return incidence.withColumn("cell", cell)
+
+
 def summary_table(incidence: DataFrame, arm_columns: Mapping[str, str | None]) -> DataFrame:
     """Lay ``teae_incidence`` out as ``n (p%)`` cells, most frequent term first.
 
@@ -64,9 +70,9 @@ def summary_table(incidence: DataFrame, arm_columns: Mapping[str, str | None]) -
         ((*column, position) for position, column in enumerate(shown)),
         "is_total boolean, actarm string, position int",
     )
+    placed = lookup_join(incidence, layout, ["is_total", "actarm"], "inner", null_matches=True)
     table = (
-        lookup_join(incidence, layout, ["is_total", "actarm"], "inner", null_matches=True)
-        .withColumn("cell", count_percent_cell("n_subjects", percent("n_subjects", "denom")))
+        with_cells(placed)
         .groupBy(*REPORT_ROW)
         .agg(
             pivot_cells("position", "cell", len(titles), fill=EMPTY_CELL).alias("cells"),

@@ -1,11 +1,11 @@
-"""The disposition and subject-level tables, their logs, and traces of how they were derived."""
+"""The disposition, subject and event tables, their logs, and traces of how they were derived."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from studyloom.jobs import disposition as disposition_job
-from studyloom.jobs import reporting_run, subject_refresh
+from studyloom.jobs import event_analysis, reporting_run, subject_refresh
 from studyloom.jobs import subject_level as subject_level_job
 from studyloom.jobs.disposition import load_dictionary, load_records
 from studyloom.plans import disposition, subject_level
@@ -64,6 +64,11 @@ def subject_level_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return subject_level_job.publish_log(adsl, output)
 
 
+def build_event_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every adverse event with its completed onset, duration and first-occurrence flags."""
+    return event_analysis.run(Domains(spark, data_dir), scratch_folder(spark, "event-analysis"))
+
+
 def treatment_start_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exposure record behind each first dose, and its distance from the stated start."""
     return subject_level.treatment_start_trace(*Domains(spark, data_dir).load("ex", "dm"))

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyloom.jobs import event_store, intake, vitals_snapshot
+from studyloom.jobs import event_pool, event_store, intake, vitals_snapshot
 from studyloom.plans import amendments, events, quality, spelling, vitals
 from studyloom.sources.domains import Domains
 from studyloom.sources.scratch import scratch_folder
@@ -65,6 +65,11 @@ def merge_event_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_store.run(Domains(spark, data_dir), scratch_folder(spark, "event-store"))
 
 
+def pool_supplier_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amended adverse events and the second supplier's records as one traceable table."""
+    return event_pool.run(Domains(spark, data_dir), scratch_folder(spark, "event-pool"))
+
+
 def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of adverse events: each version, when it held and what it changed."""
     return event_store.publish_history(Domains(spark, data_dir), scratch_folder(spark, "history"))

@@ -14,7 +14,7 @@ from studyloom.functions.dates import wall_clock
 from studyloom.operators.ordering import sort_and_number
 from studyloom.sources.csv_files import read_csv, read_header
 from studyloom.sources.folders import Folder
-from studyloom.sources.schemas import SCHEMAS, conform_columns, standard_name
+from studyloom.sources.schemas import SCHEMAS, conform_columns, declared_columns, standard_name
 
 CATALOG_PREFIX = "catalog:"
 
@@ -118,8 +118,7 @@ class Domains:
         def load_one(name: str) -> DataFrame:
             stored = self._as_stored(name)
             kept = {*needed[name], *map(standard_name, stored.columns)}
-            declared = StructType([field for field in SCHEMAS[name] if field.name in kept])
-            return conform_columns(stored, declared, name)
+            return conform_columns(stored, declared_columns(name, kept), name)
 
         return run_together(self.spark, *(partial(load_one, name) for name in needed))
 

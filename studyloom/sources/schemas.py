@@ -1,5 +1,6 @@
 """Declared schemas of the input tables, and the check against them."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -141,6 +142,11 @@ def source_name(name: str) -> str:
     return capitals.replace("IT_", "IT.", 1) if capitals.startswith("IT_") else capitals
 
 
+def declared_columns(table_name: str, names: Collection[str]) -> StructType:
+    """The part of a table's declared schema that has these names."""
+    return StructType([field for field in SCHEMAS[table_name] if field.name in names])
+
+
 def check_schema(actual: StructType, declared: StructType, table_name: str) -> None:
     """Raise a ``SchemaError`` naming every declared column that is absent or mistyped."""
     found = {standard_name(field.name): field.dataType.simpleString() for field in actual}
