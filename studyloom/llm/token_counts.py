@@ -5,6 +5,8 @@ on its own. So pieces are counted once per distinct pre-token of the corpus, and
 is the sum of its pre-token frequencies times those counts.
 """
 
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -19,6 +21,8 @@ from studyloom.sources.scratch import written
 # Rows that agree in these are copies of each other. Unlike a row number, they survive a task rerun.
 _DOCUMENT = ["doc_id", "text_hash"]
 _BROADCAST_BYTES_PER_PRE_TOKEN = 64
+# Frequencies are graded on a logarithmic scale, so 64-bit counts have at most 64 times this many.
+_GRADES_PER_DOUBLING = 64
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, n_broadcast: int = 400_000) -> DataFrame:
@@ -28,18 +32,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, n_broadcast: int = 400_00
     texts count 0, and long ones are counted whole. Rows with a null or repeated id, and repeated
     rows, each get their own row. Other columns are ignored, and an empty table gives no rows.
 
-    The ``n_broadcast`` most frequent short pre-tokens are joined by broadcast and summed before
-    any shuffle. The rare rest is joined by shuffle, so the number changes no result.
+    Up to ``n_broadcast`` of the most frequent short pre-tokens are joined by broadcast and summed
+    before any shuffle. The rare rest is joined by shuffle, so the number changes no result.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(SegmentTokenizer.from_file(tokenizer_path))
     texts = docs.select(whole_text().alias("text"), F.col("doc_id").cast("long"))
     pieces = written(_piece_counts(texts, tokenizer), "piece-counts")
-    frequent = (
-        pieces.where(F.octet_length("pre_token") <= _BROADCAST_BYTES_PER_PRE_TOKEN)
-        .orderBy(F.desc("occurrences"), "pre_token")
-        .limit(n_broadcast)
-        .drop("occurrences")
-    )
+    short = pieces.where(F.octet_length("pre_token") <= _BROADCAST_BYTES_PER_PRE_TOKEN)
+    frequent = most_frequent(short, n_broadcast).drop("occurrences")
     is_rare = F.isnull("n_pieces") & F.isnotnull("pre_token")
     partly_summed = (
         _pre_token_frequencies(texts, tokenizer)
@@ -67,6 +67,21 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, n_broadcast: int = 400_00
     return _repeated(counts, "n_copies").select("doc_id", "n_bytes", "n_tokens")
 
 
+def most_frequent(pre_tokens: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows, and nearly as many, with the most ``occurrences``. Ties go by hash.
+
+    The cut is read off a histogram of bounded size. A top-k would instead send ``limit`` rows from
+    every partition to a single task.
+    """
+    tie_break = F.pmod(F.xxhash64("pre_token"), F.lit(1 << 20)) / (1 << 20)
+    grade = F.floor(F.log2(F.col("occurrences") + tie_break) * _GRADES_PER_DOUBLING)
+    histogram = dict(pre_tokens.groupBy(grade).count().collect())
+    grades = sorted(histogram, reverse=True)
+    totals = accumulate(histogram[value] for value in grades)
+    left_out = next((value for value, total in zip(grades, totals) if total > limit), -1)
+    return pre_tokens.where(grade > left_out)
+
+
 def _piece_counts(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
     """``occurrences`` and ``n_pieces`` of each distinct ``pre_token``."""
 

@@ -17,12 +17,12 @@ from tokenizers import Tokenizer
 from studyloom.llm.batches import Memo
 from studyloom.llm.elias_fano import EliasFano
 from studyloom.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
-from studyloom.llm.token_counts import count_tokens
+from studyloom.llm.token_counts import count_tokens, most_frequent
 from studyloom.llm.token_files import TokenShard, read_token_files, write_token_files
 from studyloom.llm.tokenizer import SegmentTokenizer, vocabulary_path
 from tests.llm.brute_force import library_ids
 from tests.llm.corpus import AWKWARD_TEXTS, numbered
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 FRAGMENTS = [*"aZé1 \n\t.'=|<  ̸\x1c€я😀", "  ", "'s", "<|endoftext|>", "word"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(max_size=12)
@@ -77,6 +77,17 @@ class TestTokenCounts:
     def test_an_empty_table(self, no_docs):
         assert count_tokens(no_docs, vocabulary_path(BYTE_VOCABULARY)).isEmpty()
 
+    @pytest.mark.parametrize("limit", [0, 100, 7000, 10_000])
+    def test_the_broadcast_stays_within_its_bound_despite_ties(self, spark, limit):
+        zipf = "string(id) AS pre_token", "10000 div id AS occurrences"
+        pre_tokens = spark.range(1, 10_001).selectExpr(*zipf)
+        frequent = most_frequent(pre_tokens, limit)
+        chosen, everything = set(frequent.collect()), set(pre_tokens.collect())
+        assert 0.95 * limit <= len(chosen) <= limit
+        best_left_out = max((row.occurrences for row in everything - chosen), default=0)
+        assert all(row.occurrences >= best_left_out for row in chosen)
+        assert "Exchange" not in plan_of(frequent) and "TakeOrdered" not in plan_of(frequent)
+
 
 class TestEliasFano:
     @settings(deadline=None)
