@@ -82,9 +82,9 @@ def drop_near_duplicates(
         .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
         .groupBy("component", "doc_id")
         .agg(F.min("text_hash").alias("text_hash"))
-        .select(F.struct("doc_id", "text_hash").alias("identity"))
+        .select(_as_key("doc_id", "text_hash").alias("identity"))
     )
-    once_each = set_aside(docs, identity=_identity()).dropDuplicates(["identity"])
+    once_each = set_aside(docs, identity=_as_key(*_identity())).dropDuplicates(["identity"])
     return once_each.join(keepers, "identity", "semi").select("row.*")
 
 
@@ -116,15 +116,19 @@ def fingerprint_components(
     return components.withColumnRenamed("node", "fingerprint")
 
 
-def _identity() -> Column:
-    doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+def _identity() -> tuple[Column, Column]:
+    return F.col("doc_id").cast("long"), F.xxhash64(whole_text())
+
+
+def _as_key(doc_id: Column | str, text_hash: Column | str) -> Column:
+    """One string, never null. Spark would cast a struct for a join, and shuffle the texts again."""
+    return F.concat_ws(" ", doc_id, text_hash)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     fingerprint = simhash(docs.sparkSession, whole_text(), shingle_words)
-    rows = docs.select(_identity().alias("identity"), fingerprint.alias("fingerprint"))
-    rows = written(rows.select("identity.*", "fingerprint"), "fingerprints")
+    rows = docs.select(*_identity(), fingerprint).toDF("doc_id", "text_hash", "fingerprint")
+    rows = written(rows, "fingerprints")
     distinct = written(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct")
     members = distinct.join(fingerprint_components(distinct, max_distance), "fingerprint", "left")
     component = F.coalesce("component", "fingerprint")

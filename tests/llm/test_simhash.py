@@ -1,6 +1,7 @@
 """SimHash fingerprints, the vantage-point search and the groups, against brute force."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from studyloom.llm.vantage_trees import VantageTree, forest_views
 from studyloom.sources.lookups import literal_table
 from tests.llm.brute_force import are_close, lowest_reachable, simhash, simhash_groups
 from tests.llm.corpus import edited, numbered, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def planted_fingerprints():
@@ -100,3 +101,10 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(awkward_docs,
     for row in sorted(awkward_rows, key=lambda row: (row[0] is None, row[0] or 0)):
         first_of_group.setdefault(simhash(row[1]), row)
     assert_same_rows(rows_of(kept, "doc_id", "text", "lang"), first_of_group.values())
+
+
+def test_dropping_copies_shuffles_the_texts_and_the_keepers_once_each(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = drop_near_duplicates(numbered(spark, ["a b", "a b", "c"]).repartition(2))
+    assert len(re.findall(r"Exchange hashpartitioning\((?:cast\()?identity", plan_of(kept))) == 2
+    assert rows_of(kept, "text") == [("a b",), ("c",)]
