@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from studyloom.llm.columns import let, restored, set_aside, whole_text
 from studyloom.operators.joins import lookup_join
 from studyloom.operators.ordering import top_k
+from studyloom.session import shuffle_partitions
 from studyloom.sources.scratch import written
 
 MIN_WORDS = 50
@@ -32,6 +33,8 @@ _N_CLASSES = len(_RARER_CLASSES) + 3
 _LONGEST_COMMON_WORD = 6
 # A language with this share of the corpus is major, so there are at most a hundred of them.
 _MAJOR_SHARE = 0.01
+# The other references can be any number, so a text meets them in blocks of about this many.
+_BLOCK_SIZE = 100
 
 
 @dataclass(frozen=True)
@@ -94,7 +97,8 @@ def apply_quality_rules(
     three-word windows that occur more than once). ``base_failed`` means fewer than 50 words, or
     over half of them repeated. Any other text is kept if both ``character_distance`` and
     ``word_distance`` are at most their limits for the reference of its ``lang``, or failing that
-    for the nearest major language, so that a null or wrong ``lang`` costs no good text. A text in a
+    for any other, so that a null or wrong ``lang`` costs no good text. The major languages are
+    tried first, and a text that fits no reference gets the distances of its best fit. A text in a
     language too small for a reference cannot be judged and is kept; so is any without references.
 
     Null and empty texts have no words and fail. Distances are null below ``rules.min_words`` and
@@ -119,15 +123,19 @@ def apply_quality_rules(
         fit(F.col("reference")),
         lambda own: F.when(own["excess"] <= 0, own).otherwise(F.least(own, nearest_major)),
     )
-    best = F.when(F.isnull("lang"), nearest_major).when(F.isnotnull("reference"), own_or_nearest)
+    best = F.when(F.isnull("reference"), nearest_major).otherwise(own_or_nearest)
     n_words = F.col("n_words")
+    is_judged = (n_words >= max(rules.min_words, 1)) & (F.isnull("lang") | F.isnotnull("reference"))
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
     rows = rows.withColumns(
         {
-            "fit": F.when(n_words >= max(rules.min_words, 1), best),
+            "is_judged": is_judged,
+            "fit": F.when(is_judged, best),
             "base_failed": (n_words < MIN_WORDS) | is_repetitive,
         }
     )
+    rows = rows.drop("lang", "reference", "majors", "text", "words")
+    rows = _refitted(rows, references.where(~is_major), rules)
     kept = ~F.col("base_failed") & F.coalesce(F.col("fit.excess") <= 0, F.lit(True))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return restored(rows, *counts, "base_failed", kept.alias("kept"), "fit.distances.*")
@@ -143,6 +151,34 @@ def jensen_shannon_distance(one: Column, other: Column) -> Column:
     return F.sqrt(F.greatest(_total(terms) / 2, F.lit(0.0)))
 
 
+def _refitted(rows: DataFrame, references: DataFrame, rules: DivergenceRules) -> DataFrame:
+    """Compare the judged rows that fit nothing yet with all ``references``; keep each best ``fit``.
+
+    Only those rows are shuffled. Their fits are reduced to one per row before they meet it again.
+    """
+    n_blocks = math.ceil(references.count() / _BLOCK_SIZE)
+    if n_blocks == 0:
+        return rows
+    blocks = references.groupBy(F.pmod(F.xxhash64("lang"), F.lit(n_blocks)).alias("number"))
+    blocks = written(blocks.agg(F.collect_list("reference").alias("block")), "reference-blocks")
+    is_open = F.col("is_judged") & F.coalesce(F.col("fit.excess") > 0, F.lit(True))
+    # Ids may repeat, so the open rows are numbered. Writing them down keeps the numbers stable.
+    numbered = rows.withColumn("open_no", F.when(is_open, F.monotonically_increasing_id()))
+    numbered = written(numbered, "first-fits")
+    open_rows = numbered.where(F.isnotnull("open_no"))
+    open_rows = open_rows.repartition(shuffle_partitions(rows.sparkSession), "open_no")
+
+    def nearest(words: Column) -> Column:
+        fits = F.transform("block", lambda other: _fit(words, F.col("classes"), other, rules))
+        return F.array_min(fits)
+
+    best = F.least("fit", let(_words(whole_text("row.text")), nearest))
+    per_block = open_rows.crossJoin(blocks).select("open_no", best.alias("fit"))
+    fits = per_block.groupBy("open_no").agg(F.min("fit").alias("fit"))
+    refitted = open_rows.drop("fit").join(fits, "open_no")
+    return numbered.where(F.isnull("open_no")).unionByName(refitted).drop("open_no")
+
+
 def _fit(words: Column, classes: Column, reference: Column, rules: DivergenceRules) -> Column:
     """Both distances from a reference, after ``excess``: how far the worse is over its limit."""
     common = reference["common_words"]
@@ -246,7 +282,7 @@ def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
     return let(F.sort_array(items), twins)
 
 
-def _words(text: str) -> Column:
+def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 

@@ -15,7 +15,7 @@ from studyloom.llm.quality_rules import (
     language_references,
 )
 from tests.llm.brute_force import base_counts, words_of
-from tests.llm.corpus import LANGUAGES, as_documents, junk, numbered, prose
+from tests.llm.corpus import LANGUAGES, as_documents, junk, numbered, prose, with_clashing_columns
 from tests.support import evaluate, plan_of, rows_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -84,6 +84,28 @@ def test_prose_stays_and_junk_goes_whatever_language_is_stated(spark, references
     assert verdicts(spark, references, good + bad) == [True] * len(good) + [False] * len(bad)
 
 
+def test_prose_in_a_minor_language_stays_under_a_null_or_wrong_lang(spark):
+    rng = random.Random(4)
+    corpus = [(0, prose(rng, 3000), "en")] * 100 + [(0, prose(rng, 2400, "de"), "de")]
+    skewed = language_references(as_documents(spark, corpus))
+    assert skewed.where("lang = 'de'").first().corpus_share < 0.01
+    rows = list(product([prose(rng, 900, "de"), junk(rng, 900, 0)], [None, "en", "de"]))
+    assert verdicts(spark, skewed, rows) == [True] * 3 + [False] * 3
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_best_fit_is_found_among_hundreds_of_minor_languages(spark, references):
+    rng = random.Random(5)
+    tags = F.explode(F.lit([f"en-{number}" for number in range(350)]))
+    dialects = references.where("lang = 'en'").withColumn("lang", tags)
+    long_tail = dialects.union(references).withColumn("corpus_share", F.lit(1 / 353))
+    texts = [prose(rng, 900, "de"), prose(rng, 900, "fr"), junk(rng, 900, 1), "short", None]
+    docs = with_clashing_columns(as_documents(spark, [(None, text, None) for text in texts] * 2))
+    found = apply_quality_rules(docs, long_tail).collect()
+    assert Counter(found) == Counter(apply_quality_rules(docs, references).collect())
+    assert Counter(row.kept for row in found) == {True: 4, False: 6}
+
+
 def test_the_guards_and_the_base_rules_at_their_limits(spark, references):
     unique = [f"#{number}" for number in range(50)]
     texts = [unique[:49], unique, unique[:45] + unique[:15], unique[:44] + unique[:16]]
