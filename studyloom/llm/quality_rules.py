@@ -99,10 +99,11 @@ def apply_quality_rules(
     ``word_distance`` are at most their limits for the reference of its ``lang``, or failing that
     for any other, so that a null or wrong ``lang`` costs no good text. The major languages are
     tried first, and a text that fits no reference gets the distances of its best fit. A text in a
-    language too small for a reference cannot be judged and is kept; so is any without references.
+    language too small for a reference has unknown common words, so it is judged by its
+    ``character_distance`` from the others alone. Without any references the base rules decide.
 
     Null and empty texts have no words and fail. Distances are null below ``rules.min_words`` and
-    where a text is not judged. Long texts are read whole. Every row is judged on its own, so ids
+    where they do not apply. Long texts are read whole. Every row is judged on its own, so ids
     and repeats do not matter. Input columns with the added names are replaced. ``references``
     default to those of ``docs``.
     """
@@ -111,12 +112,13 @@ def apply_quality_rules(
     majors = references.where(is_major).agg(F.collect_list("reference")).scalar()
     rows = set_aside(docs, lang=F.col("lang").cast("string"))
     rows = lookup_join(rows, references.select("lang", "reference"), ["lang"])
+    rows = rows.withColumn("words_apply", F.isnull("lang") | F.isnotnull("reference"))
     rows = rows.withColumns({"text": whole_text("row.text"), "majors": majors})
     rows = _with_counts(rows.withColumn("words", _words("text")))
     rows = rows.withColumn("classes", _class_counts(F.col("text"), F.col("word_chars")))
 
     def fit(reference: Column) -> Column:
-        return _fit(F.col("words"), F.col("classes"), reference, rules)
+        return _fit(F.col("words"), reference, rules)
 
     nearest_major = F.array_min(F.transform("majors", fit))
     own_or_nearest = let(
@@ -125,7 +127,7 @@ def apply_quality_rules(
     )
     best = F.when(F.isnull("reference"), nearest_major).otherwise(own_or_nearest)
     n_words = F.col("n_words")
-    is_judged = (n_words >= max(rules.min_words, 1)) & (F.isnull("lang") | F.isnotnull("reference"))
+    is_judged = n_words >= max(rules.min_words, 1)
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
     rows = rows.withColumns(
         {
@@ -169,8 +171,7 @@ def _refitted(rows: DataFrame, references: DataFrame, rules: DivergenceRules) ->
     open_rows = open_rows.repartition(shuffle_partitions(rows.sparkSession), "open_no")
 
     def nearest(words: Column) -> Column:
-        fits = F.transform("block", lambda other: _fit(words, F.col("classes"), other, rules))
-        return F.array_min(fits)
+        return F.array_min(F.transform("block", lambda reference: _fit(words, reference, rules)))
 
     best = F.least("fit", let(_words(whole_text("row.text")), nearest))
     per_block = open_rows.crossJoin(blocks).select("open_no", best.alias("fit"))
@@ -179,9 +180,12 @@ def _refitted(rows: DataFrame, references: DataFrame, rules: DivergenceRules) ->
     return numbered.where(F.isnull("open_no")).unionByName(refitted).drop("open_no")
 
 
-def _fit(words: Column, classes: Column, reference: Column, rules: DivergenceRules) -> Column:
-    """Both distances from a reference, after ``excess``: how far the worse is over its limit."""
-    common = reference["common_words"]
+def _fit(words: Column, reference: Column, rules: DivergenceRules) -> Column:
+    """Both distances from a reference, after ``excess``: how far the worse is over its limit.
+
+    The row must hold its ``classes`` and ``words_apply``, without which the word distance is null.
+    """
+    classes, words_apply, common = F.col("classes"), F.col("words_apply"), reference["common_words"]
     uses = let(
         F.array_remove(F.transform(words, lambda word: F.array_position(common, word)), 0),
         lambda ranks: F.transform(
@@ -190,7 +194,7 @@ def _fit(words: Column, classes: Column, reference: Column, rules: DivergenceRul
     )
     word_shares = _shares(_with_rest(uses, F.size(words)))
     by_class = jensen_shannon_distance(_shares(classes), reference["class_shares"])
-    by_word = jensen_shannon_distance(word_shares, reference["word_shares"])
+    by_word = F.when(words_apply, jensen_shannon_distance(word_shares, reference["word_shares"]))
     distances = F.struct(by_class.alias("character_distance"), by_word.alias("word_distance"))
     # A sample of n from k + 1 categories diverges from their shares by about k / (8 n ln 2) bits.
     noise = rules.noise_factor / (8 * math.log(2))
@@ -201,7 +205,8 @@ def _fit(words: Column, classes: Column, reference: Column, rules: DivergenceRul
     def judged(both: Column) -> Column:
         by_class, by_word = both["character_distance"], both["word_distance"]
         over = by_class - rules.max_character_distance, by_word - rules.max_word_distance
-        excess = F.greatest(F.least(*over), by_class - character_limit, by_word - word_limit)
+        over_both = F.when(words_apply, F.least(*over))
+        excess = F.greatest(over_both, by_class - character_limit, by_word - word_limit)
         return F.struct(excess.alias("excess"), both.alias("distances"))
 
     return let(distances, judged)

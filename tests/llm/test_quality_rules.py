@@ -110,7 +110,28 @@ def test_the_guards_and_the_base_rules_at_their_limits(spark, references):
     unique = [f"#{number}" for number in range(50)]
     texts = [unique[:49], unique, unique[:45] + unique[:15], unique[:44] + unique[:16]]
     rows = [(" ".join(words), "rare") for words in texts]
-    assert verdicts(spark, references, rows) == [False, True, True, False]
+    assert verdicts(spark, references.limit(0), rows) == [False, True, True, False]
+    judged = apply_quality_rules(numbered(spark, map(" ".join, texts), "rare"), references)
+    found = sorted(judged.collect())
+    assert [row.base_failed for row in found] == [True, False, False, True]
+    assert [row.character_distance is None for row in found] == [True, False, False, False]
+    assert not any(row.kept for row in found)
+
+
+@pytest.mark.parametrize("corpus_share", [0.3, 0.001])
+def test_a_lang_without_a_reference_is_judged_by_its_characters(spark, references, corpus_share):
+    rng = random.Random(6)
+    foreign = references.where("lang != 'de'").withColumn("corpus_share", F.lit(corpus_share))
+    class_shares = [row.reference.class_shares for row in foreign.collect()]
+    texts = [prose(rng, 900, "de"), junk(rng, 120, 0), junk(rng, 120, 1)]
+    docs = as_documents(spark, product([0], texts, ["", "EN", "de"]))
+    found = apply_quality_rules(docs, foreign).collect()
+    assert len(found) == 9 and [row.text for row in found if row.kept] == [texts[0]] * 3
+    for row in found:
+        classes = Counter(map(character_class, row.text))
+        counts = [classes[place] for place in range(6)]
+        nearest = min(distance(counts, shares) for shares in class_shares)
+        assert row.character_distance == pytest.approx(nearest) and row.word_distance is None
 
 
 def test_repeated_words_and_lines_are_counted_exactly(spark, references):
