@@ -37,6 +37,8 @@ FUNCTION_WORDS = tuple(
 _SEPARATOR = r"[[^a-z ]&&[^\p{L}\p{M}\p{N}]]"
 # Keeps rounding in products and logarithms from pruning a pair that is exactly at the threshold.
 _SLACK = 1e-9
+# Prose starts a chain about every fifth word. Much rarer chains describe only a scrap of a text.
+_MAX_WORDS_PER_CHAIN = 8
 _CELL = ["signature", "partition"]
 
 
@@ -53,8 +55,9 @@ def spot_signatures(text: Column, settings: SpotSettings = SpotSettings()) -> Co
     """The sorted set of the text's signatures, as 64-bit hashes. It is never empty.
 
     Case and punctuation are ignored, a run of anchors counts as its last, and the end of the text
-    may cut a chain short. In a text without any chain every word is an anchor, and a text without
-    words is its own signature, so that such texts are not all alike.
+    may cut a chain short. In a text with less than one chain in eight words, every word starts a
+    signature too, so that a line of prose does not stand for all of it. A text without words is its
+    own signature, so that such texts are not all alike.
     """
     steps = [settings.distance * link - 1 for link in range(1, settings.chain_length + 1)]
 
@@ -73,12 +76,14 @@ def spot_signatures(text: Column, settings: SpotSettings = SpotSettings()) -> Co
         def content_place(word: Column, place: Column) -> Column:
             return F.when(~word.isin(*settings.anchors), place)
 
-        return let(
-            let(F.array_compact(F.transform(words, content_place)), chains),
-            lambda anchored: F.when(F.size(anchored) > 0, anchored)
-            .when(F.size(words) > 0, F.transform(words, unanchored))
-            .otherwise(F.array(F.xxhash64(text))),
-        )
+        def completed(anchored: Column) -> Column:
+            return (
+                F.when(F.size(words) == 0, F.array(F.xxhash64(text)))
+                .when(F.size(anchored) >= F.size(words) / _MAX_WORDS_PER_CHAIN, anchored)
+                .otherwise(F.concat(anchored, F.transform(words, unanchored)))
+            )
+
+        return let(let(F.array_compact(F.transform(words, content_place)), chains), completed)
 
     words = F.array_remove(F.split(F.regexp_replace(F.lower(text), _SEPARATOR, " "), " "), "")
     return F.sort_array(F.array_distinct(let(words, of_words)))

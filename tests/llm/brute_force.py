@@ -66,13 +66,15 @@ def spot_signatures(text: str | None, chain_length: int = 2, distance: int = 1)
     def chain(following: list[str]) -> tuple:
         return tuple(following[distance - 1 :: distance][:chain_length])
 
-    anchored = {
+    anchored = [
         (word, *chain([later for later in words[place + 1 :] if later not in anchors]))
         for place, word in enumerate(words[:-1])
         if word in anchors and words[place + 1] not in anchors
-    }
+    ]
     everywhere = {(word, *chain(words[place + 1 :])) for place, word in enumerate(words)}
-    return frozenset(anchored or everywhere or {text or ""})
+    if 8 * len(anchored) < len(words):
+        return frozenset(everywhere.union(anchored))
+    return frozenset(anchored or {text or ""})
 
 
 def jaccard(one: frozenset, other: frozenset) -> float:

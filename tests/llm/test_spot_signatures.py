@@ -38,6 +38,16 @@ def test_a_fingerprint_ignores_menus_case_and_punctuation(spark):
     assert row.fingerprint == row.later_fingerprint and row.near_later == 1
 
 
+def test_a_shared_footer_does_not_make_unlike_lists_alike(spark):
+    # The lists and their footer are made up for the test.
+    footer = "Thanks for reading the weekly digest"
+    bolts, teas = (" ".join(f"{item}{n}" for n in range(60)) for item in ("bolt", "tea"))
+    texts = [f"{body}\n{footer}" for body in ("", bolts, teas, teas.replace("tea30", "coffee"))]
+    (row,) = compared(spark, [(texts[1], texts[2])])
+    assert row.fingerprint != row.later_fingerprint and row.near_later < 0.1
+    assert rows_of(similarity_classes(numbered(spark, texts))) == [(0, 0), (1, 1), (2, 2), (3, 2)]
+
+
 def test_awkward_rows_are_fingerprinted_without_python(awkward_docs, awkward_rows, no_docs):
     result = fingerprint_documents(awkward_docs)
     assert not any(word in plan_of(result) for word in ("Python", "Arrow", "Exchange"))
