@@ -1,8 +1,8 @@
 """Routing a table of questions with a language model, validating and keeping every reply.
 
 The model is any function from instructions and a question to the reply's text. It runs on the
-executors, so it must be picklable. Each distinct question is asked once, and asked again only
-after a failure.
+executors, so it must be picklable. A ``BulkModel`` answers a whole table of requests instead. Each
+distinct question is asked once, and asked again only after a failure.
 """
 
 import hashlib
@@ -44,6 +44,18 @@ class LanguageModel(NamedTuple):
     reply: Callable[[str, str], str]
 
 
+class BulkModel(NamedTuple):
+    """A model that answers a table of requests at once, for instance from recorded replies.
+
+    ``answer`` gets rows with ``question``, ``instructions`` and ``attempts``, this one included. It
+    returns them all with two more text columns: ``reply``, and ``error`` where the request failed.
+    Timeouts are its own concern. Replies are kept under ``name``.
+    """
+
+    name: str
+    answer: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class RequestPolicy:
     """How hard to press the model. At most ``tasks * requests_per_task`` requests are awaited."""
@@ -60,7 +72,7 @@ class RequestPolicy:
 
 def route_with_language_model(
     questions: DataFrame,
-    model: LanguageModel,
+    model: LanguageModel | BulkModel,
     folder: Folder,
     policy: RequestPolicy = RequestPolicy(),
 ) -> DataFrame:
@@ -120,7 +132,14 @@ def _open_questions(texts: DataFrame, replies: DataFrame, max_attempts: int) ->
     )
 
 
-def _ask(requests: DataFrame, model: LanguageModel, policy: RequestPolicy) -> DataFrame:
+def _ask(requests: DataFrame, model: LanguageModel | BulkModel, policy: RequestPolicy) -> DataFrame:
+    if not isinstance(model, BulkModel):
+        return _ask_one_by_one(requests, model, policy)
+    n_replies = (F.col("n_replies") + F.isnull("error").cast("int")).alias("n_replies")
+    return model.answer(requests).select("question", "attempts", n_replies, "reply", "error")
+
+
+def _ask_one_by_one(requests: DataFrame, model: LanguageModel, policy: RequestPolicy) -> DataFrame:
     reply, n_threads, timeout = model.reply, policy.requests_per_task, policy.timeout_seconds
 
     def request(instructions: str, question: str) -> tuple[str | None, str | None]:
