@@ -1,5 +1,6 @@
 """Finding the keys that hold too many rows for one task, and spreading their rows."""
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -13,6 +14,9 @@ from studyloom.session import shuffle_partitions
 # The session setting for the most rows of one key that are left to a single task.
 GROUP_ROWS_SETTING = "spark.studyloom.maxGroupRowsPerTask"
 _DEFAULT_GROUP_ROWS = "10000"
+# The session setting for the rows, of all keys together, that a task groups in memory.
+TASK_ROWS_SETTING = "spark.studyloom.rowsPerTask"
+_DEFAULT_TASK_ROWS = "500000"
 
 # The 1,000 heaviest keys include every key with a thousandth of the rows. Lighter skew is left to
 # adaptive execution.
@@ -67,26 +71,47 @@ class HeavyKeys:
         last_salt = F.when(self.is_heavy, self._n_salts - 1).otherwise(0)
         return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
 
+    def in_bounded_tasks(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Shuffle rows of the sampled table into as many tasks as its number of rows calls for.
+
+        Adaptive execution merges partitions by their compressed size, which is a small part of what
+        a hash table or a sort takes. So it may choose only while one task per core is enough.
+        """
+        spark = rows.sparkSession
+        if self._n_tasks <= min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
+            return rows.repartition(*by)
+        return rows.repartition(self._n_tasks, *by)
+
+    @property
+    def _n_tasks(self) -> int:
+        task_rows = int(self._rows.sparkSession.conf.get(TASK_ROWS_SETTING, _DEFAULT_TASK_ROWS))
+        return math.ceil(self._estimated_rows.get(None, 0) / task_rows)
+
     @property
     def _n_salts(self) -> int:
-        return shuffle_partitions(self._rows.sparkSession)
+        return max(shuffle_partitions(self._rows.sparkSession), self._n_tasks)
 
     @property
     def _key_hash(self) -> Column:
         schema = self._rows.schema
         return F.xxhash64(*(F.col(key).try_cast(schema[key].dataType) for key in self._keys))
 
-    @cached_property
+    @property
     def _hashes(self) -> list[int]:
+        return [key_hash for key_hash in self._estimated_rows if key_hash is not None]
+
+    @cached_property
+    def _estimated_rows(self) -> dict[int | None, float]:
+        """The rows per key hash, and of the whole table under ``None``, where over the limit."""
         limit = max_group_rows(self._rows.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS / limit)
         heaviest = (
             self._rows.select(self._key_hash.alias("key_hash"))
             .sample(fraction, seed=0)
-            .groupBy("key_hash")
+            .rollup("key_hash")
             .count()
             .where(F.col("count") > limit * fraction)
             .orderBy(F.desc("count"))
-            .take(_LISTED_KEYS)
+            .take(_LISTED_KEYS + 1)
         )
-        return [row.key_hash for row in heaviest]
+        return {key_hash: count / fraction for key_hash, count in heaviest}

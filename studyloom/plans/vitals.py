@@ -132,6 +132,7 @@ def vitals_change_from_baseline(vs: DataFrame, subjects: DataFrame) -> DataFrame
 
     One shuffle by subject serves the join, the totals and the baseline. Only the totals of heavy
     subjects, whose readings are spread over all tasks, have to be brought together again.
+    More readings get more tasks, and each task holds only the starts of its own subjects.
     """
     readings = numeric_readings(vs).select(*DAY_KEYS, "visit", "vsstresn")
     starts = safety_population(subjects).select(
@@ -144,8 +145,8 @@ def vitals_change_from_baseline(vs: DataFrame, subjects: DataFrame) -> DataFrame
     on_treatment = F.col("reading_date") > F.col("start")
     # One total for each day up to the start, and one for each visit after it.
     totals = (
-        readings.repartition(*placement)
-        .join(starts.dropna(), placement)
+        heavy.in_bounded_tasks(readings, placement)
+        .join(starts.dropna().hint("shuffle_hash"), placement)
         .groupBy(
             *placement,
             "vstestcd",
