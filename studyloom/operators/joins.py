@@ -97,8 +97,15 @@ def add_subject_columns(
     how: str = "left",
     heavy: HeavyKeys | None = None,
 ) -> DataFrame:
-    """Add columns or expressions of a one-row-per-subject table. A null id matches nothing."""
-    return lookup_join(records, subjects.select("usubjid", *columns), ["usubjid"], how, heavy=heavy)
+    """Add columns or expressions of a one-row-per-subject table. A null id matches nothing.
+
+    The records stream past the subjects, unsorted. If those are too many to broadcast, each task
+    holds only its own share of them.
+    """
+    lookup = subjects.select("usubjid", *columns)
+    if not fits_broadcast(lookup):
+        lookup = lookup.hint("shuffle_hash")
+    return lookup_join(records, lookup, ["usubjid"], how, heavy=heavy)
 
 
 def full_grid(rows: DataFrame, levels: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -20,12 +20,14 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A write into a few partition folders then needs no sort.
+WRITE_DEFAULTS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 # Defaults that give way to whatever the cluster or the caller has set.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A write into a few partition folders then needs no sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    **WRITE_DEFAULTS,
 }
 
 

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructField, StructType
 
 from studyloom.functions.columns import quoted
 from studyloom.operators.joins import bloom_prefilter, fits_broadcast, lookup_join, union_all
+from studyloom.session import WRITE_DEFAULTS, apply_defaults
 from studyloom.sources.csv_files import read_csv, write_csv
 from studyloom.sources.folders import Folder
 from studyloom.sources.lookups import literal_table
@@ -163,6 +164,9 @@ class StoredTable:
         return StructType.fromJson(state["schema"])
 
     def _write_files(self, df: DataFrame, path: str) -> None:
+        if self.partition_by:
+            # It stays set, since a write in another thread may have been planned without a sort.
+            apply_defaults(df.sparkSession, WRITE_DEFAULTS)
         df.write.parquet(path, partitionBy=self.partition_by or None)
 
     def _read_files(self, path: str, schema: StructType) -> DataFrame:

@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from studyloom.jobs import intake
 from studyloom.operators.skew import GROUP_ROWS_SETTING, TASK_ROWS_SETTING, HeavyKeys
 from studyloom.plans import vitals
 from studyloom.queries.statements import sql_statement
 from studyloom.sources.domains import Domains
+from studyloom.sources.folders import Folder
 from tests.support import assert_same_rows, plan_of, run_sql, write_tables
 
 TASK_ROWS = 200
@@ -57,3 +60,28 @@ def test_a_heavy_key_is_spread_over_more_tasks_than_the_session_has_partitions(s
     heavy = HeavyKeys(rows, ["key"])
     placed = heavy.in_bounded_tasks(heavy.salted(rows), ["key", "_salt"])
     assert len(set(placed.select(F.spark_partition_id()).collect())) > 16
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_validation_sorts_no_records_in_a_plain_session(
+    spark, tmp_path, awkward_dir, monkeypatch, broadcast_threshold
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
+    session.conf.set(GROUP_ROWS_SETTING, "4")
+    write, writes = DataFrameWriter.parquet, []
+
+    def watched_write(writer, *args, **kwargs):
+        open_files = int(session.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        writes.append((plan_of(writer._df), open_files))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    result = intake.validate_domains(Domains(session, awkward_dir), Folder(session, str(tmp_path)))
+    _, expected = run_sql(awkward_dir, sql_statement("validate_domains"))
+    assert_same_rows(result.collect(), expected)
+    assert len(writes) == 3
+    for plan, open_files in writes:
+        assert "Sort" not in plan
+        # Spark sorts a task's rows by outcome unless it may keep more than both files open.
+        assert open_files > 2
