@@ -52,7 +52,17 @@ def sum_to_mean(totals: DataFrame) -> DataFrame:
 
 
 def deduplicate_vitals(vs: DataFrame) -> DataFrame:
-    """One row per measurement however often it was sent, with the count and span of its copies."""
+    """One row per measurement however often it was sent, with the count and span of its copies.
+
+    Most rows have no copy, so counting before the shuffle would hold a whole input split in memory
+    and save next to nothing. Only measurements with too many copies for one task are counted there.
+    """
+    heavy = HeavyKeys(vs, MEASUREMENT_COLUMNS)
+    counted = _count_copies(heavy.in_bounded_tasks(vs.where(~heavy.is_heavy), MEASUREMENT_COLUMNS))
+    return counted.union(_count_copies(vs.where(heavy.is_heavy))) if heavy else counted
+
+
+def _count_copies(vs: DataFrame) -> DataFrame:
     return vs.groupBy(*MEASUREMENT_COLUMNS).agg(
         F.count("*").alias("n_copies"),
         F.min("received_at").alias("first_received"),

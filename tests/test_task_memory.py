@@ -1,6 +1,7 @@
 """What one task holds in memory must not grow with the tables. All rows are made up."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,7 +13,7 @@ from studyloom.plans import vitals
 from studyloom.queries.statements import sql_statement
 from studyloom.sources.domains import Domains
 from studyloom.sources.folders import Folder
-from tests.support import assert_same_rows, plan_of, run_sql, write_tables
+from tests.support import assert_same_rows, plan_of, run_sql, total_metric, write_tables
 
 TASK_ROWS = 200
 
@@ -85,3 +86,27 @@ def test_validation_sorts_no_records_in_a_plain_session(
         assert "Sort" not in plan
         # Spark sorts a task's rows by outcome unless it may keep more than both files open.
         assert open_files > 2
+
+
+@pytest.mark.parametrize("n_subjects", [500, 2000])
+def test_copies_are_counted_in_bounded_tasks_and_not_in_the_scan(spark, tmp_path, n_subjects):
+    vs = Domains(spark, write_tables(tmp_path, **study(n_subjects)))["vs"]
+    result = vitals.deduplicate_vitals(vs).withColumn("task", F.spark_partition_id())
+    rows_by_task = Counter(row.task for row in result.collect())
+    assert rows_by_task.total() == 4 * n_subjects
+    assert max(rows_by_task.values()) < 1.5 * TASK_ROWS
+    _, before_the_shuffle = plan_of(result).split("Exchange")
+    assert "Aggregate" not in before_the_shuffle
+
+
+@pytest.mark.parametrize("task_rows", [TASK_ROWS, 1_000_000])
+def test_a_flood_of_copies_is_counted_in_full_without_meeting_in_one_task(
+    spark, tmp_path, configure, task_rows
+):
+    configure(TASK_ROWS_SETTING, str(task_rows))
+    flood = [reading(0, 2, 0.0), {}] * 1500 + [reading(0, 2, -0.0), reading(1, 1, 61)]
+    data_dir = write_tables(tmp_path, **study(100, flood))
+    result = vitals.deduplicate_vitals(Domains(spark, data_dir)["vs"])
+    _, expected = run_sql(data_dir, sql_statement("deduplicate_vitals"))
+    assert_same_rows(result.collect(), expected)
+    assert total_metric(result, "Exchange", "shuffleRecordsWritten") < 500
