@@ -3,7 +3,8 @@
 No result depends on these settings, so any other session works too.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +62,19 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     for key in unchosen:
         spark.conf.set(key, defaults[key])
     return unchosen
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply the settings within a ``with`` block, and then put back what the session had."""
+    chosen = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in chosen.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

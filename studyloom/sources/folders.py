@@ -49,6 +49,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder and its subfolders."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def move_to(self, target: Folder) -> None:
         """Rename to a path that is still free."""
         file_system, path = self._resolve()

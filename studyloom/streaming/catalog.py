@@ -11,6 +11,7 @@ from studyloom.sources.scratch import scratch_folder
 from studyloom.streaming import safety, subjects, vitals
 from studyloom.streaming.feeds import deliver, read_feed
 from studyloom.streaming.live_table import LiveTable
+from studyloom.streaming.sizing import TaskSizing
 
 
 class Wiring(NamedTuple):
@@ -19,6 +20,8 @@ class Wiring(NamedTuple):
     build: Callable[..., LiveTable]
     feeds: tuple[str, ...]
     standing: tuple[str, ...] = ()
+    # The feed, if any, whose size decides the number of tasks.
+    sized_by: str | None = None
 
 
 _SUBJECTS_AND_TERMINOLOGY = ("dm", "study_ct", "manual_map")
@@ -33,7 +36,7 @@ LIVE_TABLES = {
     "amended_severity": Wiring(safety.live_amended_severity, ("ae_amendments",), ("adae",)),
     "serious_event_alerts": Wiring(safety.live_serious_event_alerts, ("adae", "ex")),
     "answers": Wiring(safety.live_answers, ("questions",), ("adae",)),
-    "daily_vitals": Wiring(vitals.live_daily_vitals, ("vs",)),
+    "daily_vitals": Wiring(vitals.live_daily_vitals, ("vs",), sized_by="vs"),
 }
 
 
@@ -41,7 +44,10 @@ def open_live_table(name: str, domains: Domains, landing: Folder, output: Folder
     """The live table ``output/<name>``, fed from ``landing``. It resumes where it last stopped."""
     wiring = LIVE_TABLES[name]
     feeds = (read_feed(landing, feed) for feed in wiring.feeds)
-    return wiring.build(*feeds, *domains.load(*wiring.standing), output / name)
+    live_table = wiring.build(*feeds, *domains.load(*wiring.standing), output / name)
+    if wiring.sized_by is None:
+        return live_table
+    return live_table.sized_by(TaskSizing(landing / wiring.sized_by, output / name))
 
 
 def replay(spark: SparkSession, data_dir: str, name: str, instalments: int = 3) -> DataFrame:

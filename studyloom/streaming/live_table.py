@@ -7,9 +7,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from studyloom.session import apply_defaults, is_local
+from studyloom.session import apply_defaults, is_local, overridden
 from studyloom.sources.folders import Folder
 from studyloom.sources.stored import KeyedTable, StoredTable, Transform
+from studyloom.streaming.sizing import TaskSizing
 
 # Records are accepted however late, so state only grows, and belongs on disk and not on the heap.
 _STATE_DEFAULTS = {
@@ -29,10 +30,13 @@ class LiveTable:
     spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    sizing: TaskSizing | None = None
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last stop, then stop again."""
-        self._start(availableNow=True).awaitTermination()
+        # A feed's scan follows the session that opened it, and not the stream's copy of it.
+        with overridden(self.spark, self.sizing.scan_settings() if self.sizing else {}):
+            self._start(availableNow=True).awaitTermination()
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing new arrivals until the returned query is stopped."""
@@ -42,6 +46,10 @@ class LiveTable:
         """The same table, with ``view`` applied whenever it is read."""
         return replace(self, read=lambda: view(self.read()))
 
+    def sized_by(self, sizing: TaskSizing) -> "LiveTable":
+        """The same table, kept by as many tasks as ``sizing`` calls for."""
+        return replace(self, sizing=sizing)
+
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream, which copies the session's settings, and leave those as they were.
 
@@ -55,7 +63,8 @@ class LiveTable:
         with _STARTING:
             applied = apply_defaults(self.spark, defaults)
             try:
-                return self.writer.trigger(**trigger).start()
+                with overridden(self.spark, self.sizing.state_settings() if self.sizing else {}):
+                    return self.writer.trigger(**trigger).start()
             finally:
                 for key in applied:
                     self.spark.conf.unset(key)

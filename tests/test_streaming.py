@@ -1,5 +1,6 @@
 """Live tables after each batch, and after a stop at the worst possible moment."""
 
+import math
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
@@ -9,12 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from studyloom.queries.statements import sql_statement
+from studyloom.session import shuffle_partitions
 from studyloom.sources.domains import Domains
 from studyloom.sources.folders import Folder
 from studyloom.sources.schemas import source_name
 from studyloom.sources.stored import KeyedTable
 from studyloom.streaming.catalog import open_live_table
-from tests.support import arrow_table, rows_of, write_tables
+from studyloom.streaming.sizing import TASK_BYTES_SETTING, WRITE_BUFFER_SETTING, TaskSizing
+from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, write_tables
 
 
 class Site:
@@ -143,6 +147,70 @@ def test_readings_count_once_across_batches_and_crashes(spark, tmp_path):
     assert rows_of(days) == [("a", "T", date(2023, 5, 1), 3, 60.0, 70.0, 90.0)]
 
 
+def tasks_by_stage(spark, query) -> list[int]:
+    """The number of tasks in each stage of a stream's last job."""
+    tracker = spark.sparkContext.statusTracker()
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    last_job = tracker.getJobInfo(max(tracker.getJobIdsForGroup(query.runId)))
+    return [tracker.getStageInfo(stage).numTasks for stage in sorted(last_job.stageIds)]
+
+
+def test_more_readings_get_more_tasks_which_a_resumed_stream_keeps(
+    spark, tmp_path, configure, monkeypatch
+):
+    def reading(n, **odd):
+        taken = f"2023-05-{1 + n % 28:02d}T{n % 24:02d}"
+        return {"usubjid": f"S{n % 50}", "vstestcd": "T", "vsdtc": taken, "vsstresn": n / 8, **odd}
+
+    # Made-up readings, with missing and unusable fields, a flood of copies and rows sent again.
+    odd = [reading(1, **{name: None}) for name in ("usubjid", "vstestcd", "vsdtc", "vsstresn")]
+    odd += [reading(2, usubjid=""), reading(3, vsdtc="2023-02-30"), reading(4, vsstresn=math.nan)]
+    first = [*map(reading, range(2000)), *odd, *[reading(5)] * 500]
+    second = [*map(reading, range(1500, 3500)), *odd]
+
+    merge, queries = KeyedTable.merge, []
+
+    def watched_merge(*args, **kwargs):
+        queries.extend(spark.streams.active)
+        merge(*args, **kwargs)
+
+    monkeypatch.setattr(KeyedTable, "merge", watched_merge)
+    site = Site(spark, tmp_path, "daily_vitals")
+    assert site.deliver().isEmpty()
+    site.send(vs=first)
+    n_tasks = shuffle_partitions(spark) + 4
+    files = [tmp_path / f"landing/vs/{number}.parquet" for number in range(2)]
+    task_bytes = math.ceil(files[0].stat().st_size / n_tasks)
+    configure(TASK_BYTES_SETTING, str(task_bytes))
+    before = spark.conf.getAll
+    site.deliver_and_crash(1)
+    days = site.deliver(vs=second)
+
+    all_at_once = write_tables(tmp_path / "all", vs=first + second)
+    _, expected = run_sql(all_at_once, sql_statement("stream_daily_vitals"))
+    assert_same_rows(days.collect(), expected)
+    for query, file in zip(queries, files, strict=True):
+        n_splits = math.ceil(file.stat().st_size / task_bytes)
+        assert tasks_by_stage(spark, query) == [n_splits, n_tasks, n_tasks]
+    assert spark.conf.getAll == before
+
+
+def test_added_partitions_share_the_write_buffers_unless_the_session_has_chosen(
+    spark, output, configure
+):
+    feed, usual = (output / "feed").create(), shuffle_partitions(spark)
+    sizing = TaskSizing(feed, output / "table")
+    configure(TASK_BYTES_SETTING, "100")
+    feed.write_bytes("few", bytes(100))
+    assert sizing.state_settings() == {}
+    feed.write_bytes("many", bytes(300 * usual))
+    settings = sizing.state_settings()
+    assert settings["spark.sql.shuffle.partitions"] > 3 * usual
+    assert settings["spark.sql.shuffle.partitions"] * settings[WRITE_BUFFER_SETTING] <= 64 * usual
+    configure(WRITE_BUFFER_SETTING, "32")
+    assert WRITE_BUFFER_SETTING not in sizing.state_settings()
+
+
 def test_a_known_subject_can_still_bring_an_earlier_receipt(spark, tmp_path):
     def event(received):
         return {"usubjid": "a", "actarm": "X", "trtemfl": "Y", "received_at": received}
