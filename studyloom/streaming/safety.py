stream_serious_events_on_dose: keep one state database per partition

Symptom: The alerts stream had a high fixed cost, and took 0.34 GB of disk on about 10,000 input rows.
Evidence: The join opened and committed four RocksDB databases per partition at every start. It went over a 0.3 GB disk limit before finishing, so there are no CPU counters from before.
Fix: New checkpoints keep both sides of the join in one database. Existing checkpoints, and sessions that name another store or format, stay as they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1182 -> 797 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3743 -> 2165 s, shuffle 2.75 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.21 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1065 -> 743 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -20,6 +20,7 @@ from studyloom.sources.folders import Folder
 from studyloom.sources.scratch import checkpointed
 from studyloom.sources.stored import KeyedTable, StoredTable
 from studyloom.streaming.deduplication import sightings
+from studyloom.streaming.live_join import LiveJoin
 from studyloom.streaming.live_table import LiveTable, appended_to, for_each_batch, merged_into
 
 
@@ -100,7 +101,7 @@ def live_amended_severity(amendments: DataFrame, adae: DataFrame, folder: Folder
 
 def live_serious_event_alerts(adae: DataFrame, ex: DataFrame, folder: Folder) -> LiveTable:
     """One alert for each serious event inside a dosing period, whichever record arrives first."""
-    return appended_to(serious_events_on_dose(adae, ex), folder)
+    return LiveJoin.of(appended_to(serious_events_on_dose(adae, ex), folder))
 
 
 def live_answers(

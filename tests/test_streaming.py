@@ -11,12 +11,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from studyloom.queries.statements import sql_statement
-from studyloom.session import shuffle_partitions
+from studyloom.session import overridden, shuffle_partitions
 from studyloom.sources.domains import Domains
 from studyloom.sources.folders import Folder
 from studyloom.sources.schemas import source_name
 from studyloom.sources.stored import KeyedTable
 from studyloom.streaming.catalog import open_live_table
+from studyloom.streaming.live_join import FORMAT_SETTING, STORE_SETTING
 from studyloom.streaming.sizing import TASK_BYTES_SETTING, WRITE_BUFFER_SETTING, TaskSizing
 from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, write_tables
 
@@ -255,6 +256,43 @@ def test_an_alert_is_raised_once_whichever_record_comes_first(spark, tmp_path):
     assert rows_of(alerts, "event_row_id", "dose_row_id") == [(1, 1), (1, 2), (2, 2)]
 
 
+def serious_event(row_id, **others):
+    return {"row_id": row_id, "usubjid": "a", "aeser": "Y", "aestdtc": "2023-01-15", **others}
+
+
+def january_dose(row_id, **others):
+    period = {"exstdtc": "2023-01-01", "exendtc": "2023-01-31"}
+    return {"row_id": row_id, "usubjid": "a", "exdose": 1.0, **period, **others}
+
+
+def test_alerts_keep_one_database_per_partition_and_pair_odd_rows_rightly(spark, tmp_path):
+    # Made-up records: repeated ids, null and empty subjects, and dates that are none.
+    subjects = [{}, {}, {"usubjid": None}, {"usubjid": ""}]
+    events = [serious_event(1, **odd) for odd in (*subjects, {"aestdtc": "2023-01"})]
+    doses = [january_dose(2, **odd) for odd in (*subjects, {"exendtc": None})]
+    site, before = Site(spark, tmp_path, "serious_event_alerts"), spark.conf.getAll
+    site.deliver(adae=[*events, {}], ex=[])
+    assert rows_of(site.deliver(ex=[*doses, {}]), "usubjid") == [("",), *[("a",)] * 4]
+    assert spark.conf.getAll == before
+    assert not list(tmp_path.glob("serious_event_alerts/_checkpoint/state/0/1/left-*"))
+
+
+def test_alerts_resume_from_a_checkpoint_of_the_earlier_format(spark, tmp_path):
+    site = Site(spark, tmp_path, "serious_event_alerts")
+    with overridden(spark, {FORMAT_SETTING: "2"}):
+        site.deliver(adae=[serious_event(1)], ex=[january_dose(1)])
+    alerts = site.deliver(adae=[serious_event(2)], ex=[january_dose(2)])
+    assert rows_of(alerts, "event_row_id", "dose_row_id") == [(1, 1), (1, 2), (2, 1), (2, 2)]
+    assert list(tmp_path.glob("serious_event_alerts/_checkpoint/state/0/1/left-*"))
+
+
+def test_alerts_run_on_the_state_store_that_the_session_names(spark, tmp_path, configure):
+    on_the_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    configure(STORE_SETTING, on_the_heap)
+    site = Site(spark, tmp_path, "serious_event_alerts")
+    assert site.deliver(adae=[serious_event(1)], ex=[january_dose(1)]).count() == 1
+
+
 def test_a_followed_table_keeps_answering(spark, tmp_path):
     site = Site(spark, tmp_path, "answers", adae=[{"usubjid": "a", "aeterm": "Rash"}])
     site.deliver(questions=[{"question_id": 1, "question": "rash"}])
