stream_serious_events_on_dose: resume from a snapshot of the join

Symptom: Each catch-up of the alerts cost more CPU than the one before, for the same number of new rows.
Evidence: The stream stopped before Spark took a snapshot, so every start replayed all earlier change logs. The join took 15.0, 17.6 and 24.1 JVM CPU seconds for three equal batches.
Fix: Catching up saves the state's files at commit instead of a change log. A followed stream keeps its change logs, and existing checkpoints still resume.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1182 -> 797 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3743 -> 2165 s, shuffle 2.75 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.21 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1065 -> 743 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -7,6 +7,7 @@ from studyloom.streaming.live_table import LiveTable
 
 STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 FORMAT_SETTING = "spark.sql.streaming.join.stateFormatVersion"
+CHANGE_LOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 class LiveJoin(LiveTable):
@@ -21,6 +22,10 @@ class LiveJoin(LiveTable):
         if "RocksDB" in conf.get(STORE_SETTING, "RocksDB"):
             # One database per partition instead of four. An existing checkpoint keeps its format.
             defaults[FORMAT_SETTING] = "3"
+        if trigger.get("availableNow"):
+            # The stream stops before Spark snapshots its state in the background, so with change
+            # logs every start would put all earlier rows into the database again.
+            defaults[CHANGE_LOG_SETTING] = "false"
         unchosen = {key: value for key, value in defaults.items() if conf.get(key, None) is None}
         with overridden(self.spark, unchosen):
             return super()._start(**trigger)

@@ -17,7 +17,7 @@ from studyloom.sources.folders import Folder
 from studyloom.sources.schemas import source_name
 from studyloom.sources.stored import KeyedTable
 from studyloom.streaming.catalog import open_live_table
-from studyloom.streaming.live_join import FORMAT_SETTING, STORE_SETTING
+from studyloom.streaming.live_join import CHANGE_LOG_SETTING, FORMAT_SETTING, STORE_SETTING
 from studyloom.streaming.sizing import TASK_BYTES_SETTING, WRITE_BUFFER_SETTING, TaskSizing
 from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, write_tables
 
@@ -277,13 +277,15 @@ def test_alerts_keep_one_database_per_partition_and_pair_odd_rows_rightly(spark,
     assert not list(tmp_path.glob("serious_event_alerts/_checkpoint/state/0/1/left-*"))
 
 
-def test_alerts_resume_from_a_checkpoint_of_the_earlier_format(spark, tmp_path):
+def test_alerts_resume_from_an_earlier_checkpoint_and_leave_a_snapshot(spark, tmp_path):
     site = Site(spark, tmp_path, "serious_event_alerts")
-    with overridden(spark, {FORMAT_SETTING: "2"}):
+    with overridden(spark, {FORMAT_SETTING: "2", CHANGE_LOG_SETTING: "true"}):
         site.deliver(adae=[serious_event(1)], ex=[january_dose(1)])
     alerts = site.deliver(adae=[serious_event(2)], ex=[january_dose(2)])
     assert rows_of(alerts, "event_row_id", "dose_row_id") == [(1, 1), (1, 2), (2, 1), (2, 2)]
-    assert list(tmp_path.glob("serious_event_alerts/_checkpoint/state/0/1/left-*"))
+    store = tmp_path / "serious_event_alerts/_checkpoint/state/0/1/left-keyToNumValues"
+    assert (store / "1.changelog").exists()
+    assert (store / "2.zip").exists() and not (store / "2.changelog").exists()
 
 
 def test_alerts_run_on_the_state_store_that_the_session_names(spark, tmp_path, configure):
